@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.operators import pages
-from roomtide.operators.keyed import first_per_key, latest_per_key
+from roomtide.operators.keyed import latest_per_key
 from roomtide.schemas import FETCH_ORDER, ROOM, STAY
 
 # Sightings within one crawl are ordered by night, then by page, then down the page.
@@ -46,6 +46,7 @@ def zero_fill(daily_pages: DataFrame, room_master: DataFrame) -> DataFrame:
 
 def master_rows(sightings: DataFrame, **extra: Column) -> DataFrame:
     """A room master row from each room's sighting with the most rooms free, which is taken as its capacity."""
-    candidates = sightings.select(*ROOM, "room_type", "available", "price", *SIGHTING_ORDER)
-    best = first_per_key(candidates, ROOM, [-F.col("available"), *SIGHTING_ORDER], **extra)
-    return best.drop(*SIGHTING_ORDER).withColumnRenamed("available", "max_available").withColumn("active", F.lit(True))
+    values = F.struct("room_type", F.col("available").alias("max_available"), F.lit(True).alias("active"), "price")
+    best = F.min_by(values, F.struct(-F.col("available"), *SIGHTING_ORDER)).alias("best")
+    rooms = sightings.groupBy(*ROOM).agg(best, *(column.alias(name) for name, column in extra.items()))
+    return rooms.select(*ROOM, "best.*", *extra)

@@ -107,7 +107,7 @@ def stream_crawl_sessions(
     store = Store(spark, data_dir, store_dir)
     fetches = arrivals(store, HOTEL_PAGES, files_per_batch).select(*_VISITOR, *FETCH_ORDER, "checkin", "status")
     store = run_stateful_stream(store, "crawl_sessions", first_deliveries(fetches), _merge_sessions, follow)
-    return store.read(CRAWL_SESSIONS).withColumn("checkins", F.size("checkins")).withColumnRenamed("checkins", "nights")
+    return store.read(CRAWL_SESSIONS).withColumn("checkins", F.size("checkins").cast("bigint")).withColumnRenamed("checkins", "nights")
 
 
 def match_retries(fetches: DataFrame) -> DataFrame:
