@@ -143,6 +143,7 @@ def run_sql(sql: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: Path) -> None:
     columns, expected = run_sql(expected_sql(name), data_dir)
+    assert expected, "an empty result would prove nothing"
     assert result.columns == columns
     assert_same_rows(rows_of(result), expected)
 

@@ -1,21 +1,32 @@
-"""Every job whose result SQL can state is compared with that SQL on the sample tables."""
+"""Every job whose result SQL can state is compared with that SQL, on the sample tables and on odd ones."""
+
+from pathlib import Path
 
 import pytest
 
 from roomtide.cli import find_jobs
 from roomtide.expected_sql import has_expected_sql
 from roomtide.jobs.catalogue import import_hotels
-from tests.support import assert_matches_sql
+from tests.odd_tables import OddTables
+from tests.support import Collector, assert_matches_sql
 
 JOBS = {name: job for name, job in find_jobs().items() if has_expected_sql(name)}
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def data_dir(request, spark, sample_data, tmp_path_factory) -> Path:
+    if request.param == "sample":
+        return sample_data / "sf0.01"
+    collector = Collector(spark, tmp_path_factory.mktemp("odd"))
+    for table, rows in OddTables(seed=1).all():
+        collector.add(table, *rows)
+    return collector.data_dir
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, sample_data, name):
-    data_dir = sample_data / "sf0.01"
+def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, str(data_dir)), name, data_dir)
 
 
-def test_imported_hotels_match_their_sql(spark, sample_data):
-    data_dir = sample_data / "sf0.01"
+def test_imported_hotels_match_their_sql(spark, data_dir):
     assert_matches_sql(import_hotels(spark, str(data_dir)).drop("hotel_id"), "imported_hotels", data_dir)
