@@ -40,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="the folder of the collector's tables")
         command.add_argument("--store", help="the folder that keeps what jobs write; without it, this is a trial run")
-        command.add_argument("--output", help="a new folder for the result as Parquet; without it, a few rows are shown")
+        command.add_argument("--output", help="a new folder for the result as Parquet; else a few rows are shown")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))

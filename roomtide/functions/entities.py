@@ -53,4 +53,5 @@ def _code_point(entity: Column) -> Column:
 def _character(code_point: Column) -> Column:
     exists = code_point.between(1, 0x10FFFF) & ~code_point.between(0xD800, 0xDFFF)
     character = F.decode(F.unhex(F.format_string("0000FEFF%08X", code_point)), "UTF-32")
-    return F.when(exists, F.translate(character, _CONTROL_CHARACTERS, _WINDOWS_1252)).otherwise("\N{REPLACEMENT CHARACTER}")
+    printable = F.translate(character, _CONTROL_CHARACTERS, _WINDOWS_1252)
+    return F.when(exists, printable).otherwise("\N{REPLACEMENT CHARACTER}")

@@ -60,7 +60,7 @@ def result_links(page: Column) -> Column:
 
 
 def room_table(page: Column) -> Column:
-    return html.own_table(html.element(page, ROOM_TABLE))
+    return html.own_table(page, ROOM_TABLE)
 
 
 def body_rows(table: Column) -> Column:
@@ -113,7 +113,8 @@ def notice(page: Column, table: Column) -> Column:
             .otherwise(page_state("empty")),
         )
 
-    return F.when(page.rlike(CLOSED_NOTICE), page_state("not_bookable")).otherwise(let(html.own_text(page, ALERT), read))
+    if_open = let(html.own_text(page, ALERT), read)
+    return F.when(page.rlike(CLOSED_NOTICE), page_state("not_bookable")).otherwise(if_open)
 
 
 def page_state(name: str, min_nights: Column | None = None) -> Column:

@@ -100,7 +100,7 @@ def last_element(markup: Column | str, name: str) -> Column:
 
 
 def up_to(markup: Column | str, text: str) -> Column:
-    return F.substring_index(markup, text, 1)
+    return F.split(markup, re.escape(text), 2)[0]
 
 
 def up_to_last_tag(markup: Column | str) -> Column:
@@ -145,18 +145,22 @@ def is_closed(of: Column) -> Column:
     return let(_walk(of), _has_ended)
 
 
-def own_table(table: Column) -> Column:
-    """A table up to its end, in which nested tables keep their content but lose their rows and cells."""
+def own_table(markup: Column | str, tag: str) -> Column:
+    """The first table whose start tag matches. Nested tables keep their content but lose their rows and cells."""
 
     def add(state: Column, piece: Column) -> Column:
-        depth = state["depth"] + F.when(piece.startswith("/"), -1).otherwise(1)
+        # A piece runs from one table tag's name to the next one's "<" or "</".
+        # The depth is 0 before the table and null after it.
+        depth = state["depth"] + F.when(state["markup"].endswith("/"), -1).otherwise(1)
+        is_outside = depth.isNull() | ((state["depth"] == 0) & ~piece.rlike(rf"\A{tag.removeprefix('<table')}"))
         flattened = F.regexp_replace(piece, rf"</?t(?:head|body|foot|r|d|h){_NAME_END}[^>]*>", _GAP)
-        markup = F.concat(state["markup"], F.lit("<"), F.when(depth == 1, piece).otherwise(flattened))
-        ended = F.struct(F.lit(None).cast("int").alias("depth"), state["markup"].alias("markup"))
-        return F.when(depth > 0, F.struct(depth.alias("depth"), markup.alias("markup"))).otherwise(ended)
+        content = F.when(depth == 0, ">").when(depth == 1, piece).otherwise(flattened)
+        longer = F.concat(state["markup"], F.lit("table"), content).alias("markup")
+        return F.when(is_outside, state).otherwise(F.struct(F.when(depth > 0, depth).alias("depth"), longer))
 
-    pieces = F.split(F.substr(table, F.lit(2)), f"<(?=/?table{_NAME_END})")
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit("").alias("markup")), add)["markup"]
+    # Java skips through text quickly only when a pattern begins with a word, hence the look-behind.
+    pieces = F.split(markup, f"table(?<=</?table){_NAME_END}")
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit("<").alias("markup")), add)["markup"]
 
 
 def _up_to_attribute(name: str) -> str:

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from roomtide.functions.binding import let
 from roomtide.functions.text import all_matches, first_match, replace_each, second_last_word
 
+# A price with cents that `all_digits` has read is this many times too high.
+MISREAD_FACTOR = 100
+
 
 def whole_number(text: Column | str, data_type: str = "bigint") -> Column:
     """Text made of digits only."""

@@ -20,6 +20,11 @@ def trim_to_null(text: Column | str) -> Column:
     return F.nullif(trim(text), F.lit(""))
 
 
+def is_blank(text: Column | str) -> Column:
+    """Null, empty or only white space. Cheaper than trimming, as it stops at the first other character."""
+    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) == "", F.lit(True))
+
+
 def label(text: Column | str) -> Column:
     """A place or amenity as it is grouped by: trimmed, in lower case, null if blank."""
     return F.lower(trim_to_null(text))

@@ -1,11 +1,14 @@
 """Finding hotels: links from search results, and regions and hotels from the listing API."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide import defaults
 from roomtide.functions.urls import link_key, localise_link
 from roomtide.operators.keyed import first_per_key, with_new_ids
-from roomtide.operators.merge import unknown_links
+from roomtide.operators.merge import unknown_links, unknown_listings
 from roomtide.operators.pages import found_links
 from roomtide.schemas import API_PAYLOADS, FETCH_ORDER, HOTEL_LINKS, HOTELS, SEARCH_PAGES, Table
 from roomtide.session import materialize
@@ -33,6 +36,24 @@ def collect_links(
     return table.select("link", F.col("page_id").isNotNull().alias("is_new"), "page_id")
 
 
+def adopt_collected_links(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, run_date: date = defaults.RUN_DATE
+) -> DataFrame:
+    """Make a hotel of each collected listing that is none yet, so that the next details crawl fills it in.
+
+    The hotel gets a new id and the listing's earliest link, unless a hotel's link has the same first 255
+    characters. Returns the added hotels with the `link_id` they came from.
+    """
+    store = Store(spark, data_dir, store_dir)
+    hotels = store.read(HOTELS)
+    listings = unknown_listings(store.read(HOTEL_LINKS), hotels).withColumn("link_key", link_key("link"))
+    unknown = unknown_links(first_per_key(listings, ["link_key"], ["id"]), hotels).select(
+        "link", F.col("id").alias("link_id"), F.lit(False).alias("processed"), F.lit(run_date).alias("created_at")
+    )
+    added = store.append(HOTELS, with_new_ids(unknown, "hotel_id", hotels, ["link"]))
+    return added.select("hotel_id", "link", "link_id")
+
+
 def import_regions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace the text list of region ids with those in the region API's answers.
 

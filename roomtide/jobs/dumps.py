@@ -1,6 +1,7 @@
 """Backing the stored tables up as CSV, and rebuilding them from such a backup."""
 
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,23 +26,41 @@ def reload_tables_from_dump(
     store = Store(spark, data_dir, store_dir)
     folder = dump_dir or f"{store.root}/dumps/{uuid.uuid4().hex}"
 
-    def reload(table: Table) -> DataFrame:
+    def reload(table: Table) -> None:
         if dump_dir is None:
             write_dump(store.read(table), table, f"{folder}/{table.name}")
-        return profile_columns(store.replace(table, read_dump(spark, table, f"{folder}/{table.name}")), table)
+        store.replace(table, read_dump(spark, table, f"{folder}/{table.name}"))
 
-    return reduce(DataFrame.union, concurrently(spark, reload, DUMPED_TABLES))
+    concurrently(spark, reload, DUMPED_TABLES)
+    return profile_columns(store, DUMPED_TABLES)
 
 
-def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per column with its rows, nulls, distinct values and, for text, its UTF-8 bytes."""
+def profile_columns(store: Store, tables: Sequence[Table]) -> DataFrame:
+    """One row per table and column with its rows, nulls, exact distinct values and, for text, its UTF-8 bytes."""
+    columns = [(table.name, *column) for table in tables for column in table.columns.items()]
 
-    def measures(name: str, data_type: str) -> str:
-        text_bytes = f"coalesce(sum(octet_length({name})), 0)" if data_type == "string" else "CAST(NULL AS bigint)"
-        return f"'{name}', count(*), count(*) - count({name}), count(DISTINCT {name}), {text_bytes}"
+    def cells(table: Table) -> DataFrame:
+        rows = [f"{place}, {_slots(*column)}" for place, (name, *column) in enumerate(columns) if name == table.name]
+        return store.read(table).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (place, number, text, moment)")
 
-    all_measures = ", ".join(measures(name, data_type) for name, data_type in table.columns.items())
-    return rows.selectExpr(
-        f"'{table.name}' AS table_name",
-        f"stack({len(table.columns)}, {all_measures}) AS (column_name, row_count, null_count, distinct_count, text_bytes)",
+    listed = ", ".join(str((place, *column)) for place, column in enumerate(columns))
+    names = store.spark.sql(f"VALUES {listed} AS names(place, table_name, column_name, data_type)")
+    tallies = reduce(DataFrame.union, map(cells, tables)).groupBy("place", "number", "text", "moment").count()
+    count, has_value = F.col("count"), F.expr("number IS NOT NULL OR text IS NOT NULL OR moment IS NOT NULL")
+    measures = tallies.groupBy("place").agg(
+        F.sum(count).alias("row_count"),
+        F.sum(F.when(~has_value, count)).alias("null_count"),
+        F.count_if(has_value).alias("distinct_count"),
+        F.sum(F.octet_length("text") * count).alias("text_bytes"),
     )
+    text_bytes = F.when(F.col("data_type") == "string", F.col("text_bytes"))
+    profile = names.join(measures, "place", "left").fillna(0)
+    return profile.withColumn("text_bytes", text_bytes).drop("place", "data_type")
+
+
+def _slots(name: str, data_type: str) -> str:
+    """A value as a number, a text or a moment, so that all columns share one aggregation without being formatted."""
+    slots = ("bigint", "string", "timestamp_ntz")
+    own = data_type if data_type in slots else "bigint"
+    value = f"unix_date({name})" if data_type == "date" else name
+    return ", ".join(f"CAST({value if slot == own else 'NULL'} AS {slot})" for slot in slots)

@@ -8,27 +8,28 @@ from roomtide.schemas import HOTEL_PAGES, Table
 from roomtide.sources.landing import read_landing
 from roomtide.sources.store import Store
 
-PAGE_ARCHIVE = Table("page_archive", HOTEL_PAGES.columns, partition_by=("run_date", "crawl"))
 QUARANTINED_LINES = Table("quarantined_lines", {"source_file": "string", "line": "string", "problem": "string"})
 
 
-def ingest_page_files(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, landing_dir: str) -> DataFrame:
-    """Add each page in `landing_dir` to `page_archive` once and unchanged, laid out by run date and crawl.
+def ingest_page_files(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, landing_dir: str
+) -> DataFrame:
+    """Add each page in `landing_dir` to the archive once and unchanged, laid out by run date and crawl.
 
-    Lines that are no page go to `quarantined_lines`. Loading the same files again adds nothing to either.
-    Returns the archive with the size and SHA-256 of each page's HTML in place of the HTML.
+    The archive is the store's part of `hotel_pages`, so every batch job reads these pages from then on. Lines that
+    are no page go to `quarantined_lines`. Loading the same files again adds nothing to either. Returns the archive
+    with the size and SHA-256 of each page's HTML in place of the HTML.
     """
     store = Store(spark, data_dir, store_dir)
     landed, is_page = read_landing(spark, landing_dir), F.col("problem").isNull()
-    arrivals = [
-        (PAGE_ARCHIVE, once_per_page(landed.where(is_page).select("page.*").select(*HOTEL_PAGES.columns)), ["page_id"]),
-        (QUARANTINED_LINES, landed.where(~is_page).drop("page").distinct(), ["source_file", "line"]),
-    ]
-    for table, rows, key in arrivals:
-        store.append(table, rows.join(store.read(table), key, "left_anti"))
+
+    pages = once_per_page(landed.where(is_page).select("page.*").select(*HOTEL_PAGES.columns))
+    store.append(HOTEL_PAGES, pages.join(store.read_written(HOTEL_PAGES), "page_id", "left_anti"))
+    bad_lines = landed.where(~is_page).drop("page").distinct()
+    store.append(QUARANTINED_LINES, bad_lines.join(store.read(QUARANTINED_LINES), ["source_file", "line"], "left_anti"))
 
     html = F.col("html").cast("binary")
-    return store.read(PAGE_ARCHIVE).select(
+    return store.read_written(HOTEL_PAGES).select(
         *(name for name in HOTEL_PAGES.columns if name not in ("link", "html")),
         F.octet_length(html).cast("bigint").alias("html_bytes"),
         F.sha2(html, 256).alias("html_sha256"),

@@ -2,11 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions import layout
-from roomtide.functions.text import trim_to_null
+from roomtide.functions.text import is_blank
 from roomtide.functions.urls import link_key
 from roomtide.operators import pages
 from roomtide.operators.merge import repeated_keys
@@ -48,7 +48,7 @@ def validate_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None
     count, price = F.col("available_rooms"), F.col("price")
     rules = {
         "missing_room_id": ~has_room_id(),
-        "missing_room_type": trim_to_null("room_type").isNull(),
+        "missing_room_type": is_blank("room_type"),
         "bad_count": count.isNull() | (count < 0),
         "bad_price": (count > 0) & (price.isNull() | (price <= 0)),
         "bad_stay": F.col("checkout") <= F.col("checkin"),
@@ -98,42 +98,34 @@ def cascade_delete_hotels(spark: SparkSession, data_dir: str, store_dir: str | N
     of each table.
     """
     store = Store(spark, data_dir, store_dir)
-    tables = (HOTELS, *DEPENDENT_TABLES)
-    before = {table.name: store.read(table) for table in tables}
     closures = _closures(store.read(HOTEL_PAGES))
-    fates = materialize(before[HOTELS.name].select("hotel_id").join(closures, "hotel_id", "left").fillna(False))
-    surviving = fates.where(~F.col("is_closed"))
+    fates = materialize(store.read(HOTELS).select("hotel_id").join(closures, "hotel_id", "left").fillna(False))
 
     def rewrite(table: Table) -> DataFrame:
-        return store.replace(table, before[table.name].join(surviving, "hotel_id", "left_semi"))
-
-    dependents = concurrently(spark, rewrite, DEPENDENT_TABLES)
-    after = dict(zip(before, (rewrite(HOTELS), *dependents)))
-
-    def tally(table_rows: dict[str, DataFrame], column: str) -> DataFrame:
-        named = (rows.select(F.lit(name).alias("table_name"), "hotel_id") for name, rows in table_rows.items())
-        return reduce(DataFrame.union, named).withColumn(column, F.lit(1))
-
-    held, closed = F.col("held"), F.col("is_closed")
-    per_hotel = tally(before, "held").groupBy("table_name", "hotel_id").agg(F.sum(held).alias("held"))
-    counts = {
-        "rows_before": held,
-        "rows_deleted": F.when(closed, held),
-        "rows_orphaned": F.when(closed.isNull(), held),
-        "rows_after": F.col("kept"),
-    }
-    return (
-        per_hotel.join(fates, "hotel_id", "left")
-        .unionByName(tally(after, "kept"), allowMissingColumns=True)
-        .unionByName(spark.tvf.explode(F.lit(list(before))).toDF("table_name"), allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(*(F.sum(F.coalesce(count, F.lit(0))).alias(name) for name, count in counts.items()))
-    )
+        before = store.read(table)
+        after = store.replace(table, before.join(fates.where(~F.col("is_closed")), "hotel_id", "left_semi"))
+        return _removal_counts(table, before, after, fates)
+
+    counts = concurrently(spark, rewrite, DEPENDENT_TABLES)
+    return reduce(DataFrame.union, counts, rewrite(HOTELS))
+
+
+def _removal_counts(table: Table, before: DataFrame, after: DataFrame, fates: DataFrame) -> DataFrame:
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    counts = before.groupBy("hotel_id").count().join(fates, "hotel_id", "left")
+    return counts.agg(
+        F.lit(table.name).alias("table_name"),
+        rows_where(F.lit(True)).alias("rows_before"),
+        rows_where(F.col("is_closed")).alias("rows_deleted"),
+        rows_where(F.col("is_closed").isNull()).alias("rows_orphaned"),
+    ).withColumn("rows_after", after.agg(F.count("*")).scalar())
 
 
 def _closures(hotel_pages: DataFrame) -> DataFrame:
     """Whether each hotel `is_closed` by its latest complete page. Only pages that may say so are parsed."""
-    html = F.col("html")
-    suspects = hotel_pages.where(pages.is_complete()).withColumn("html", F.when(html.contains(layout.NOT_BOOKABLE), html))
+    if_suspect = F.when(F.col("html").contains(layout.NOT_BOOKABLE), F.col("html"))
+    suspects = hotel_pages.where(pages.is_complete()).withColumn("html", if_suspect)
     is_closed = F.max_by(F.col("state") == "not_bookable", F.struct(*FETCH_ORDER))
     return pages.with_state(suspects).groupBy("hotel_id").agg(is_closed.alias("is_closed"))

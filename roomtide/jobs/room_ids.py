@@ -1,4 +1,4 @@
-"""Repairing snapshot rows that were stored without a room id, from the room master's names."""
+"""Repairing snapshot rows that were stored without a room id or a room name, from the room master."""
 
 import logging
 from datetime import date
@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide import defaults
-from roomtide.functions.text import plain_name
+from roomtide.functions.text import is_blank, plain_name
 from roomtide.operators.readings import has_room_id
 from roomtide.operators.similar_names import similar_names
-from roomtide.schemas import DAILY_SNAPSHOTS, ROOM_MASTER, ROOM_NAME, Table
+from roomtide.schemas import DAILY_SNAPSHOTS, ROOM, ROOM_MASTER, ROOM_NAME, Table
 from roomtide.session import materialize
 from roomtide.sources.store import Store
 
@@ -52,6 +52,24 @@ def recover_room_ids(
     return store.replace(DAILY_SNAPSHOTS, repaired).select("id", *ROOM_NAME, "checkin", "old_room_id", "room_id")
 
 
+def recover_room_names(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rewrite the daily snapshots with the master's name on each row that has a room id but no name.
+
+    Nights on which a whole hotel was sold out were stored that way, so every figure by room name misses exactly
+    the best nights. Returns the rows that got a name.
+    """
+    store = Store(spark, data_dir, store_dir)
+    named = store.read(ROOM_MASTER).where(has_room_id() & ~is_blank("room_type"))
+    repaired = (
+        store.read(DAILY_SNAPSHOTS)
+        .join(named.select(*ROOM, F.col("room_type").alias("master_type")), ROOM, "left")
+        .withColumn("was_named", F.col("room_type").isNull() & F.col("master_type").isNotNull())
+        .withColumn("room_type", F.coalesce("room_type", "master_type"))
+        .drop("master_type")
+    )
+    return store.replace(DAILY_SNAPSHOTS, repaired).where("was_named").select("id", *ROOM, "checkin", "room_type")
+
+
 def recoverable_room_keys(
     spark: SparkSession,
     data_dir: str,

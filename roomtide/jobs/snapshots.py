@@ -43,18 +43,20 @@ def take_daily_snapshot(
     *,
     shard: int | None = None,
     since: date | None = None,
+    name_sold_out: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """Append each room's availability and price from the daily pages to the daily snapshots; return the new rows.
 
     Only the latest informative page of a stay counts. Active rooms that it does not show are sold out and get
-    a row with nothing free. Pages that are already recorded are skipped; `since` skips earlier runs unread.
+    a row with nothing free; if the whole hotel is, these rows carry a name only under `name_sold_out`. Pages
+    that are already recorded are skipped; `since` skips earlier runs unread.
     """
     store = Store(spark, data_dir, store_dir, run_id)
     captured = in_shard(pages.of_crawl(store.read(HOTEL_PAGES), "daily", since=since), shard)
     latest = _not_yet_recorded(latest_daily_pages(captured), captured, store, DAILY_SNAPSHOTS)
-    rows = zero_fill(latest, store.read(ROOM_MASTER)).withColumnRenamed("fetched_at", "created_at")
-    numbered = with_new_ids(rows, "id", store.read(DAILY_SNAPSHOTS), ["page_id"], order=["row_idx", "room_id"])
+    rows = zero_fill(latest, store.read(ROOM_MASTER), name_sold_out).withColumnRenamed("fetched_at", "created_at")
+    numbered = with_new_ids(rows, "id", store.read(DAILY_SNAPSHOTS), ["page_id", "room_id"], order=["row_idx"])
     return store.append(DAILY_SNAPSHOTS, numbered.drop("row_idx")).select(
         "page_id", "hotel_id", "room_id", "room_type", "available_rooms", "price", "checkin", "checkout", "origin"
     )
@@ -88,7 +90,7 @@ def take_month_snapshot(
         .withColumn("created_at", _on_run_date(F.col("fetched_at"), F.col("run_date")))
         .drop("fetched_at")
     )
-    numbered = with_new_ids(totals, "id", store.read(MONTH_SNAPSHOTS), ["page_id"], order=["room_type"])
+    numbered = with_new_ids(totals, "id", store.read(MONTH_SNAPSHOTS), ["page_id", "room_type"])
     return store.append(MONTH_SNAPSHOTS, numbered).select(
         "hotel_id", "run_date", "checkin", "checkout", "room_type", F.col("total").alias("max_available_rooms")
     )
@@ -120,9 +122,7 @@ def current_availability(
 
 def _not_yet_recorded(latest: DataFrame, captured: DataFrame, store: Store, table: Table) -> DataFrame:
     """Drop the pages whose rows an earlier run appended. History before the pages' first night is not read."""
-    if not store.folders(table):
-        return latest
-    recent = store.read(table).where(F.col("checkin") >= captured.agg(F.min("checkin")).scalar())
+    recent = store.read_written(table).where(F.col("checkin") >= captured.agg(F.min("checkin")).scalar())
     return latest.join(recent.select("page_id").dropna().distinct(), "page_id", "left_anti")
 
 

@@ -43,12 +43,11 @@ def forecast_availability(
     """
     store = Store(spark, data_dir, store_dir)
     known = _readings_until(store, last_night)
-    model = _fit(known, first_night, last_night)
-    held_out = _with_features(known.where(F.col("checkin") >= first_night), known, first_night)
-    forecasts = materialize(
-        _predict(model, held_out).select(*ROOM, "checkin", F.col("available_rooms").alias("actual"), "baseline", "predicted")
-    )
-    errors = (F.sqrt(F.avg((F.col(name) - F.col("actual")) ** 2)).alias(f"{name}_rmse") for name in ("baseline", "predicted"))
+    examples, held_out = _examples(known, known.where(F.col("checkin") >= first_night), first_night, last_night)
+    model = _fit(examples)
+    actual = F.col("available_rooms").alias("actual")
+    forecasts = _predict(model, held_out).select(*ROOM, "checkin", actual, "baseline", "predicted")
+    errors = (_rmse(name).alias(f"{name}_rmse") for name in ("baseline", "predicted"))
     training.publish(store, MODEL, model, forecasts.agg(*errors).first().asDict())
     return forecasts
 
@@ -68,28 +67,38 @@ def forecast_missing_nights(
     """
     store = Store(spark, data_dir, store_dir)
     known = _readings_until(store, last_night)
-    model = training.load(store, MODEL) or _fit(known, first_night, last_night)
-    nights = F.explode(F.sequence(F.lit(first_night), F.lit(last_night)))
-    due = store.read(ROOM_MASTER).where("active").withColumn("checkin", nights)
+    nights = F.explode(F.sequence(F.lit(first_night), F.lit(last_night))).alias("checkin")
+    due = store.read(ROOM_MASTER).where("active").select(*ROOM, "max_available", nights)
     missing = due.join(known.where(F.col("checkin") >= first_night), [*ROOM, "checkin"], "left_anti")
+    examples, targets = _examples(known, missing, first_night, last_night)
+    model = training.load(store, MODEL) or _fit(examples)
     capacity = F.when(F.col("max_available") > 0, F.col("max_available")).otherwise(F.ceil("predicted"))
-    return _predict(model, _with_features(missing, known, first_night)).select(
+    return _predict(model, targets).select(
         *ROOM, "checkin", "predicted", room_count(F.col("predicted"), capacity).alias("available_rooms")
     )
 
 
+def _rmse(guess: str) -> Column:
+    return F.sqrt(F.avg((F.col(guess) - F.col("actual")) ** 2))
+
+
 def _readings_until(store: Store, last_night: date) -> DataFrame:
     return materialize(readings(as_observed(store.read(DAILY_SNAPSHOTS)).where(F.col("checkin") <= last_night)))
 
 
-def _fit(known: DataFrame, first_night: date, last_night: date) -> PipelineModel | None:
-    """Learn from a gap of the same length that ends just before the real one."""
-    origin = first_night - (last_night - first_night) - timedelta(days=1)
-    targets = known.where((F.col("checkin") >= origin) & (F.col("checkin") < first_night))
-    deviation = (F.col("available_rooms") - F.col("baseline")).alias("label")
-    examples = materialize(_with_features(targets, known, origin).select(*FEATURES, deviation))
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LinearRegression(regParam=0.01, solver="normal")]
-    return training.fit(stages, examples)
+def _examples(known: DataFrame, targets: DataFrame, first_night: date, last_night: date) -> tuple[DataFrame, DataFrame]:
+    """With features: the readings of an equally long gap just before the real one, to learn from, and the targets."""
+    rehearsal, night = first_night - (last_night - first_night) - timedelta(days=1), F.col("checkin")
+    rows = known.where((night >= rehearsal) & (night < first_night)).unionByName(targets, allowMissingColumns=True)
+    origin = F.when(night < first_night, rehearsal).otherwise(first_night)
+    described = materialize(_with_features(rows.withColumn("origin", origin), known, [rehearsal, first_night]))
+    return described.where(night < first_night), described.where(night >= first_night)
+
+
+def _fit(examples: DataFrame) -> PipelineModel | None:
+    regression = LinearRegression(regParam=0.01, solver="normal")
+    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), regression]
+    return training.fit(stages, examples.withColumn("label", F.col("available_rooms") - F.col("baseline")))
 
 
 def _predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
@@ -97,13 +106,14 @@ def _predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     return corrected.withColumn("predicted", F.greatest(F.col("baseline") + F.col("prediction"), F.lit(0.0)))
 
 
-def _with_features(targets: DataFrame, known: DataFrame, origin: date) -> DataFrame:
-    """Add the `baseline` and the features, all from readings before `origin`, to the targets that have any."""
-    count, room = F.col("available_rooms").cast("double"), Window.partitionBy(*ROOM)
-    recent_count = F.when(F.col("checkin") >= origin - timedelta(days=RECENT_DAYS), count)
+def _with_features(targets: DataFrame, known: DataFrame, origins: list[date]) -> DataFrame:
+    """Add the `baseline` and the features, all from readings before a target's `origin`, if it has any."""
+    count, room = F.col("available_rooms").cast("double"), Window.partitionBy(*ROOM, "origin")
+    recent_count = F.when(F.col("checkin") >= F.col("origin") - RECENT_DAYS, count)
     weekdays = (
-        known.where(F.col("checkin") < origin)
-        .groupBy(*ROOM, F.weekday("checkin").alias("weekday"))
+        known.withColumn("origin", F.explode(F.lit(origins)))
+        .where(F.col("checkin") < F.col("origin"))
+        .groupBy(*ROOM, "origin", F.weekday("checkin").alias("weekday"))
         .agg(
             F.count("*").alias("nights"),
             F.sum(count).alias("total"),
@@ -126,17 +136,20 @@ def _with_features(targets: DataFrame, known: DataFrame, origin: date) -> DataFr
             "recent_effect": recent_excess / (of_room("recent_nights") + _PRIOR_NIGHTS),
         }
     )
-    rooms = weekdays.groupBy(*ROOM, "baseline", "spread", "recent_effect").agg(
-        F.map_from_entries(F.collect_list(F.struct("weekday", F.col("excess") / (nights + _PRIOR_NIGHTS)))).alias("by_weekday")
+    own_effect = F.struct("weekday", F.col("excess") / (nights + _PRIOR_NIGHTS))
+    rooms = weekdays.groupBy(*ROOM, "origin", "baseline", "spread", "recent_effect").agg(
+        F.map_from_entries(F.collect_list(own_effect)).alias("by_weekday")
     )
     # In units of each room's own spread, so that large and small rooms can share their hotel's pattern.
-    swing = F.try_divide(F.sum("excess"), F.sum(nights * F.col("spread"))) * F.sum(nights) / (F.sum(nights) + _PRIOR_NIGHTS)
-    hotels = weekdays.groupBy("hotel_id", "weekday").agg(swing.alias("swing"))
+    trust = F.sum(nights) / (F.sum(nights) + _PRIOR_NIGHTS)
+    swing = F.try_divide(F.sum("excess"), F.sum(nights * F.col("spread"))) * trust
+    hotels = weekdays.groupBy("hotel_id", "origin", "weekday").agg(swing.alias("swing"))
     return (
         targets.withColumn("weekday", F.weekday("checkin"))
-        .join(rooms, ROOM)
-        .join(hotels, ["hotel_id", "weekday"], "left")
+        .join(rooms, [*ROOM, "origin"])
+        .join(hotels, ["hotel_id", "origin", "weekday"], "left")
         .withColumn("hotel_weekday_effect", F.col("swing") * F.col("spread"))
         .withColumn("room_weekday_effect", F.try_element_at("by_weekday", "weekday"))
+        .select(*targets.columns, "baseline", *FEATURES)
         .fillna(0.0, FEATURES)
     )

@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.functions.numbers import MISREAD_FACTOR
 from roomtide.functions.text import UNKNOWN, all_matches, label
 from roomtide.models import training
 from roomtide.schemas import HOTEL_FACILITIES, HOTELS, ROOM, ROOM_MASTER, Table
@@ -23,8 +24,6 @@ CITY_PRICE_LEVELS = Table("city_price_levels", {"country": "string", "city": "st
 
 # Every fifth hotel is held out whole, since rooms of one hotel would give each other's prices away.
 HOLDOUT_MODULUS = 5
-# A price with cents that was read as digits only is this many times too high.
-MISREAD_FACTOR = 100
 # The estimate while there is no price at all to learn from.
 FALLBACK_PRICE = 100.0
 
@@ -50,7 +49,8 @@ def estimate_room_prices(spark: SparkSession, data_dir: str, store_dir: str | No
     median_price = rooms.where(F.col("subset") == "train").agg(F.percentile_approx("price", 0.5)).scalar()
     tested = estimates.where(F.col("subset") == "test").withColumn("median_price", median_price)
     scores = tested.agg(
-        test_error(F.col("predicted_price")).alias("test_error"), test_error(F.col("median_price")).alias("baseline_error")
+        test_error(F.col("predicted_price")).alias("test_error"),
+        test_error(F.col("median_price")).alias("baseline_error"),
     )
     training.publish(store, MODEL, model, scores.first().asDict())
     return estimates.select(*ROOM, "subset", "price", "predicted_price")
@@ -67,8 +67,9 @@ def _describe_rooms(store: Store) -> DataFrame:
     """Every master room with its `subset`, place, `size`, `amenities`, and `traits` as words."""
     traits = {"star": F.col("star").cast("string"), "type": label("property_type"), "country": label("country")}
     hotels = store.read(HOTELS).withColumns(traits | {"city": label("city")}).select("hotel_id", "city", *traits)
-    amenities = store.read(HOTEL_FACILITIES).groupBy("hotel_id").agg(F.collect_set("facility_id").alias("amenities"))
-    is_held_out = F.col("hotel_id") % HOLDOUT_MODULUS == 0
+    linked = store.read(HOTEL_FACILITIES).dropna()
+    amenities = linked.groupBy("hotel_id").agg(F.collect_set("facility_id").alias("amenities"))
+    if_priced = F.when(F.col("hotel_id") % HOLDOUT_MODULUS == 0, "test").otherwise("train")
     name_words = all_matches(F.lower(F.coalesce("room_type", F.lit(""))), r"[\p{L}\p{N}]+")
     return (
         store.read(ROOM_MASTER)
@@ -79,9 +80,9 @@ def _describe_rooms(store: Store) -> DataFrame:
             *ROOM,
             *_PLACE,
             "price",
-            F.when(F.col("price") > 0, F.when(is_held_out, "test").otherwise("train")).otherwise("unpriced").alias("subset"),
+            F.when(F.col("price") > 0, if_priced).otherwise("unpriced").alias("subset"),
             F.log1p(F.greatest("max_available", F.lit(0))).alias("size"),
-            F.coalesce(F.col("amenities").cast("array<string>"), F.array()).alias("amenities"),
+            F.coalesce(F.col("amenities").cast("array<string>"), F.lit([UNKNOWN])).alias("amenities"),
             F.concat(name_words, F.array(*(F.concat(F.lit(f"{name}="), name) for name in traits))).alias("traits"),
         )
     )

@@ -30,7 +30,8 @@ def segment_hotels(
     sales = with_sales(readings(as_observed(store.read(DAILY_SNAPSHOTS))), store.read(ROOM_MASTER))
     assigned = _cluster(materialize(weekly_profiles(sales).where(F.col("nights") >= min_nights)), segments)
     mean_profile = F.array(*(F.avg(F.col("profile")[day]) for day in WEEKDAYS))
-    store.replace(SEGMENT_PROFILES, assigned.groupBy("segment").agg(F.count("*").alias("hotels"), mean_profile.alias("profile")))
+    profiles = assigned.groupBy("segment").agg(F.count("*").alias("hotels"), mean_profile.alias("profile"))
+    store.replace(SEGMENT_PROFILES, profiles)
     return assigned.select("hotel_id", "nights", "segment")
 
 
@@ -48,7 +49,7 @@ def weekly_profiles(sales: DataFrame) -> DataFrame:
 
 
 def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
 

@@ -37,13 +37,13 @@ def predict_sellout(
     examples = materialize(_with_features(readings(as_observed(store.read(DAILY_SNAPSHOTS)))))
     model = _fit(examples.where(F.col("checkin") < first_night))
     held_out = _predict(model, examples.where(F.col("checkin") >= first_night))
-    scored = held_out.select(*ROOM, "checkin", "sold_out", "probability")
-
-    scores = held_out.agg(F.avg("label").alias("share_sold_out"), F.avg("probability").alias("mean_probability")).first()
-    has_both_outcomes = 0 < (scores.share_sold_out or 0) < 1
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(held_out) if has_both_outcomes else None
-    training.publish(store, MODEL, model, scores.asDict() | {"area_under_roc": area})
-    return scored
+    means = held_out.agg(F.avg("label").alias("share_sold_out"), F.avg("probability").alias("mean_probability"))
+    scores = means.first().asDict()
+    has_both_outcomes = 0 < (scores["share_sold_out"] or 0) < 1
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    scores["area_under_roc"] = evaluator.evaluate(held_out) if has_both_outcomes else None
+    training.publish(store, MODEL, model, scores)
+    return held_out.select(*ROOM, "checkin", "sold_out", "probability")
 
 
 def score_next_night(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -8,13 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.urls import link_key
-from roomtide.operators.keyed import join_summary
+from roomtide.functions.urls import link_key, listing
+from roomtide.operators.keyed import first_per_key, join_summary
 
 
 def unknown_links(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The candidates whose `link_key` no stored `link` has: what an insert that ignores duplicates would add."""
-    return candidates.join(stored.select(link_key("link").alias("link_key")), "link_key", "left_anti")
+    return candidates.join(stored.select(link_key("link").alias("link_key")).distinct(), "link_key", "left_anti")
+
+
+def unknown_listings(links: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Each `listing` among collected links that no hotel has, with its earliest link and its `link_count`."""
+    listed = links.withColumn("listing", listing("link"))
+    collected = first_per_key(listed, ["listing"], ["id"], link_count=F.count("*"))
+    return collected.join(hotels.select(listing("link").alias("listing")).distinct(), "listing", "left_anti")
 
 
 def update_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str], flag: str = "updated") -> DataFrame:

@@ -54,7 +54,8 @@ def neighbour_medians(places: DataFrame, key: str, value: str, radius_km: float,
 
     others = F.col("in_reach") - 1
     median = F.when(others % 2 == 1, among_others(0)).when(others > 0, (among_others(0) + among_others(1)) / 2)
-    return join_summary(points, middle, ["spot"]).select(*places.columns, others.alias("neighbours"), median.alias("median"))
+    described = join_summary(points, middle, ["spot"])
+    return described.select(*places.columns, others.alias("neighbours"), median.alias("median"))
 
 
 def _counts_per_band(tiles: DataFrame, bands: DataFrame, reach: float) -> DataFrame:
@@ -66,11 +67,17 @@ def _counts_per_band(tiles: DataFrame, bands: DataFrame, reach: float) -> DataFr
 
     # Only ids are paired; the arrays join them after the pairs of a crowded cell have been spread over tasks.
     tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = tiles.select("cell", "tile").join(bands.select("cell", "band"), "cell")
-    blocks = pairs.repartition(tasks, "cell", "tile", "band").join(tiles, ["cell", "tile"]).join(bands, ["cell", "band"])
-    counted = blocks.select("cell", "tile", "band", "spots", count(F.flatten("spots"), F.flatten("members.spot")).alias("counts"))
-    per_spot = counted.select("cell", "tile", "band", F.inline(F.arrays_zip("spots", "counts")).alias("spot", "found"))
-    return per_spot.where(F.col("found") > 0)
+    block = ["cell", "tile", "band"]
+    return (
+        tiles.select("cell", "tile")
+        .join(bands.select("cell", "band"), "cell")
+        .repartition(tasks, *block)
+        .join(tiles, ["cell", "tile"])
+        .join(bands, ["cell", "band"])
+        .withColumn("counts", count(F.flatten("spots"), F.flatten("members.spot")))
+        .select(*block, F.inline(F.arrays_zip("spots", "counts")).alias("spot", "found"))
+        .where(F.col("found") > 0)
+    )
 
 
 def _middle_values(counts: DataFrame, bands: DataFrame, value: str, reach: float) -> DataFrame:

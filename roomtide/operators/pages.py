@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roomtide.functions import layout, markup
 from roomtide.functions.binding import computed_once
 from roomtide.functions.urls import link_key, strip_query
+from roomtide.session import use_all_cores
 
 # The crawls that ask again for a longer stay when a hotel demands a minimum.
 RETRYING_CRAWLS = ("daily", "master", "week", "weekly", "far")
@@ -36,19 +37,10 @@ def once_per_page(parsed: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(["page_id"])
 
 
-def use_all_cores(pages: DataFrame, scan: DataFrame) -> DataFrame:
-    """Spread pages out if their `scan` has far fewer splits than there are cores. Large inputs are left alone.
-
-    Pages compress so well that minutes of parsing can fit in one split.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages if scan.rdd.getNumPartitions() * 2 > cores else pages.repartition(cores)
-
-
 def with_markup(pages: DataFrame, usable: Column | None = None) -> DataFrame:
     """Replace `html` by its cleaned `markup`, which is null unless the page is complete (or else `usable`)."""
     cleaned = F.when(is_complete() if usable is None else usable, _cleaned())
-    spread = pages if pages.isStreaming else use_all_cores(pages, scan=pages)
+    spread = pages if pages.isStreaming else use_all_cores(pages)
     return spread.select("*", computed_once(markup=cleaned)).drop("html")
 
 

@@ -21,11 +21,12 @@ def latest_daily_pages(daily_pages: DataFrame) -> DataFrame:
     return latest_per_key(informative.select(*STAY, *FETCH_ORDER, "state", "rooms"), STAY, FETCH_ORDER)
 
 
-def zero_fill(daily_pages: DataFrame, room_master: DataFrame) -> DataFrame:
+def zero_fill(daily_pages: DataFrame, room_master: DataFrame, name_sold_out: bool = False) -> DataFrame:
     """A snapshot row for each room on a page, and one with nothing free for each active room that is not.
 
     The site simply leaves sold-out rooms out. `origin` is "page" for a room shown, "absent" for one missing
-    beside others, and "sold_out" if the page has no rooms at all; those rows carry no name, like the history.
+    beside others, and "sold_out" if the page has no rooms at all. Like the stored history, those last rows
+    have no name unless `name_sold_out` is set.
     """
     page = [*STAY, *FETCH_ORDER]
     shown = pages.room_rows(daily_pages.select(*page, "rooms")).withColumn("origin", F.lit("page"))
@@ -36,7 +37,7 @@ def zero_fill(daily_pages: DataFrame, room_master: DataFrame) -> DataFrame:
         .select(
             *page,
             "room_id",
-            F.when(has_rooms, F.col("room_type")).alias("room_type"),
+            F.when(has_rooms | name_sold_out, F.col("room_type")).alias("room_type"),
             F.lit(0).alias("available"),
             F.when(has_rooms, "absent").otherwise("sold_out").alias("origin"),
         )

@@ -33,7 +33,8 @@ def plan_search_probes(
     store = Store(spark, data_dir, store_dir)
     offsets = F.sequence(F.lit(1), F.lit(RESULTS_PER_SEARCH), F.lit(RESULTS_PER_PAGE))
     requests = read_search_filters(store, filters_file).withColumn("result_offset", F.explode(offsets))
-    return store.replace(SEARCH_REQUESTS, requests.withColumn("url", search_url("search_filter", F.col("result_offset"))))
+    url = search_url("search_filter", F.col("result_offset"))
+    return store.replace(SEARCH_REQUESTS, requests.withColumn("url", url))
 
 
 def plan_api_requests(

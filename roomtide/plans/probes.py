@@ -10,6 +10,7 @@ from roomtide.functions.dates import SCHEDULES, scheduled_nights
 from roomtide.functions.urls import fill_template, probe_template
 from roomtide.operators.selection import selected_by
 from roomtide.schemas import HOTELS, Table
+from roomtide.session import use_all_cores
 from roomtide.sources.store import Store
 
 DETAIL_REQUESTS = Table(
@@ -52,7 +53,7 @@ def plan_room_probes(
 ) -> DataFrame:
     """Write every request of the five room crawls for a run day, one partition per crawl; no night is skipped."""
     store = Store(spark, data_dir, store_dir)
-    hotels = store.read(HOTELS).where(F.col("link").isNotNull())
+    hotels = use_all_cores(store.read(HOTELS).where(F.col("link").isNotNull()))
     return store.replace(ROOM_REQUESTS, one_night_probes(hotels, run_date, ROOM_CRAWLS).select(*ROOM_REQUESTS.columns))
 
 

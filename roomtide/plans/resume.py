@@ -14,6 +14,7 @@ from roomtide import defaults
 from roomtide.operators.selection import in_shard, shard_of
 from roomtide.plans.probes import one_night_probes
 from roomtide.schemas import DAILY_SNAPSHOTS, HOTELS, MONTH_SNAPSHOTS, Table
+from roomtide.session import use_all_cores
 from roomtide.sources.store import Store
 
 DAILY_REQUESTS = Table(
@@ -77,8 +78,9 @@ def resume_month_run(
     """
     store = Store(spark, data_dir, store_dir)
     hotels, incomplete_rows = _remaining_work(store, MONTH_SNAPSHOTS, run_date, shard)
+    linked = use_all_cores(hotels.where(F.col("link").isNotNull()), scan=store.read(HOTELS))
     requests = (
-        one_night_probes(hotels.where(F.col("link").isNotNull()), run_date, ("month",))
+        one_night_probes(linked, run_date, ("month",))
         .withColumn("priority", F.col("seq") - 1)
         .select(*MONTH_REQUESTS.columns)
         .orderBy("shard", F.desc("priority"), "hotel_id")

@@ -8,10 +8,11 @@ from roomtide.functions.dates import scheduled_nights
 from roomtide.functions.urls import probe_url
 from roomtide.operators import pages
 from roomtide.operators.keyed import first_per_key, latest_per_key
-from roomtide.schemas import CHAIN, FETCH_ORDER, HOTEL_PAGES, PROBE, Table
+from roomtide.schemas import CHAIN, FETCH_ORDER, HOTEL_PAGES, HOTELS, PROBE, Table
 from roomtide.sources.store import Store
 
 RETRY_REQUESTS = Table("retry_requests", HOTEL_PAGES.pick(*PROBE, "page_id") | {"url": "string"})
+REFETCH_REQUESTS = Table("refetch_requests", HOTEL_PAGES.pick(*PROBE) | {"attempts": "bigint", "url": "string"})
 
 CHAINED_CRAWLS = ("month", "master", "week", "weekly", "far")
 
@@ -60,6 +61,25 @@ def missing_probes(spark: SparkSession, data_dir: str, store_dir: str | None = N
     )
 
 
+def plan_refetches(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, max_attempts: int = 3
+) -> DataFrame:
+    """Write a one-night request for each of the `missing_probes` that has had fewer than `max_attempts` tries.
+
+    The address is built from the hotel's current link, so hotels that have since been deleted are not asked.
+    """
+    store = Store(spark, data_dir, store_dir)
+    links = store.read(HOTELS).select("hotel_id", "link").dropna()
+    requests = (
+        missing_probes(spark, data_dir, store_dir)
+        .where(F.col("attempts") < max_attempts)
+        .join(links, "hotel_id")
+        .withColumn("checkout", F.col("checkin") + 1)
+        .select(*PROBE, "attempts", probe_url("link", F.col("checkin"), F.col("checkout")).alias("url"))
+    )
+    return store.replace(REFETCH_REQUESTS, requests)
+
+
 def follow_retry_chains(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Follow each one-night probe through ever longer minimum stays to the stay at which the hotel answered.
 

@@ -10,7 +10,9 @@ from roomtide.operators.readings import has_room_id
 from roomtide.schemas import DAILY_SNAPSHOTS, ROOM, Table
 from roomtide.sources.store import Store
 
-DAILY_COVERAGE = Table("daily_coverage", {"checkin": "date", "row_count": "bigint", "hotels": "binary", "rooms": "binary"})
+DAILY_COVERAGE = Table(
+    "daily_coverage", {"checkin": "date", "row_count": "bigint", "hotels": "binary", "rooms": "binary"}
+)
 
 # 2**14 HyperLogLog registers: at most 16 kB per sketch, and a standard error of 0.8%.
 _SKETCH_BITS = 14

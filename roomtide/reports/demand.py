@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomtide.operators.keyed import join_summary
 from roomtide.operators.medians import describe_groups
 from roomtide.operators.readings import forward_counts, forward_totals, readings, with_run_date
 from roomtide.schemas import DAILY_SNAPSHOTS, HOTELS, MONTH_SNAPSHOTS, ROOM_NAME
+from roomtide.session import materialize
 from roomtide.sources.store import Store
 
 UNKNOWN_STARS = -1
@@ -19,9 +19,11 @@ def multi_night_availability(
 
     A night without a count is sold out.
     """
-    counted = with_run_date(Store(spark, data_dir, store_dir).read(MONTH_SNAPSHOTS)).where("max_available_rooms >= 0")
-    last_runs = counted.groupBy("hotel_id").agg(F.max("run_date").alias("run_date"))
-    free = forward_counts(join_summary(counted, last_runs, ["hotel_id", "run_date"])).where(F.col("available") > 0)
+    snapshots = Store(spark, data_dir, store_dir).read(MONTH_SNAPSHOTS)
+    counted = with_run_date(snapshots).where(F.col("max_available_rooms") >= 0)
+    # Knowing this table's size, Spark filters the raw rows by it if it can be broadcast, and else the counts.
+    last_runs = materialize(counted.groupBy("hotel_id").agg(F.max("run_date").alias("run_date")))
+    free = forward_counts(snapshots).join(last_runs, last_runs.columns, "left_semi").where(F.col("available") > 0)
     onwards = Window.partitionBy(*ROOM_NAME).orderBy("checkin")
 
     def stay(nights: int) -> Column:
@@ -80,7 +82,8 @@ def forward_vs_actual(
     """
     store = Store(spark, data_dir, store_dir)
     night = ["hotel_id", "checkin"]
-    actual = readings(store.read(DAILY_SNAPSHOTS)).groupBy(*night).agg(F.sum("available_rooms").alias("actual_available"))
+    on_the_day = readings(store.read(DAILY_SNAPSHOTS))
+    actual = on_the_day.groupBy(*night).agg(F.sum("available_rooms").alias("actual_available"))
     forward = (
         forward_totals(store.read(MONTH_SNAPSHOTS))
         .where(F.datediff("checkin", "run_date") >= min_lead_days)

@@ -7,7 +7,8 @@ from roomtide.functions.hotels import image_list
 from roomtide.functions.text import trim_to_null
 from roomtide.functions.urls import listing, pair_name, pair_value, percent_decode, photo_name, query_pairs
 from roomtide.operators.components import connected_components
-from roomtide.operators.keyed import first_per_key, join_summary
+from roomtide.operators.keyed import join_summary
+from roomtide.operators.merge import unknown_listings
 from roomtide.schemas import FACILITIES, HOTEL_FACILITIES, HOTEL_LINKS, HOTELS
 from roomtide.sources.store import Store
 
@@ -15,9 +16,7 @@ from roomtide.sources.store import Store
 def uncatalogued_links(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The collected listings that no hotel has yet, each with its earliest link and the number of its links."""
     store = Store(spark, data_dir, store_dir)
-    links = store.read(HOTEL_LINKS).withColumn("listing", listing("link"))
-    collected = first_per_key(links, ["listing"], ["id"], link_count=F.count("*"))
-    return collected.join(store.read(HOTELS).select(listing("link").alias("listing")).distinct(), "listing", "left_anti")
+    return unknown_listings(store.read(HOTEL_LINKS), store.read(HOTELS))
 
 
 def link_parameters(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -58,7 +57,9 @@ def duplicate_listing_groups(
     photos = hotels.select("hotel_id", F.lit("photo").alias("kind"), F.explode(photo_names).alias("name"))
     stock = photos.groupBy("name").count().where(F.col("count") > max_hotels_per_photo)
     evidence = pages.unionByName(join_summary(photos, stock, ["name"], "left_anti")).where(F.col("name") != "")
-    groups = connected_components(evidence.select(F.col("hotel_id").alias("node"), F.struct("kind", "name").alias("bond")))
+    groups = connected_components(evidence.select("hotel_id", F.struct("kind", "name")).toDF("node", "bond"))
     return hotels.join(groups.withColumnRenamed("node", "hotel_id"), "hotel_id", "left").select(
-        "hotel_id", F.coalesce("component", "hotel_id").alias("group_id"), F.coalesce("size", F.lit(1)).alias("group_size")
+        "hotel_id",
+        F.coalesce("component", "hotel_id").alias("group_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
     )

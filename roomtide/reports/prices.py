@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.binding import computed_once
 from roomtide.functions.dates import month_start
 from roomtide.functions.hotels import position
+from roomtide.functions.numbers import MISREAD_FACTOR
 from roomtide.functions.text import UNKNOWN, label
 from roomtide.operators.neighbours import neighbour_medians
 from roomtide.operators.readings import is_one_night_price, night_by_night, readings
@@ -22,13 +23,14 @@ def price_history(spark: SparkSession, data_dir: str, store_dir: str | None = No
     `valid_to` is the next period's first night, and null for the current one.
     """
     history = night_by_night()
+    whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         _priced_readings(Store(spark, data_dir, store_dir))
         .withColumns(
             {
                 "price_change": F.col("price") - F.lag("price").over(history),
                 "place": F.row_number().over(history),
-                "past_the_end": F.count("*").over(history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) + 1,
+                "past_the_end": F.count("*").over(whole_history) + 1,
             }
         )
         .where(~F.col("price_change").eqNullSafe(0))
@@ -43,16 +45,33 @@ def price_history(spark: SparkSession, data_dir: str, store_dir: str | None = No
     )
 
 
+def misread_prices(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_ratio: float = 30.0
+) -> DataFrame:
+    """The one-night readings whose price had cents that were stored as digits, with the `corrected_price`.
+
+    They are told by costing at least `min_ratio` times their room's `usual_price`, the median of its readings.
+    """
+    usual_price = F.median("price").over(Window.partitionBy(*ROOM))
+    corrected = (F.col("price").cast("decimal(19,0)") / MISREAD_FACTOR).cast("decimal(19,2)")
+    return (
+        _priced_readings(Store(spark, data_dir, store_dir))
+        .select(*ROOM, "checkin", "price", usual_price.alias("usual_price"), corrected.alias("corrected_price"))
+        .where(F.col("price") >= F.col("usual_price") * min_ratio)
+    )
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Percentiles of one-night prices per country and month, from mergeable sketches, to within 0.05% in rank."""
     store = Store(spark, data_dir, store_dir)
     countries = store.read(HOTELS).select("hotel_id", label("country").alias("country"))
-    estimates = F.percentile_approx("price", list(PERCENTILES.values()), _PERCENTILE_ACCURACY)
+    sketch = F.percentile_approx("price", list(PERCENTILES.values()), _PERCENTILE_ACCURACY)
+    estimates = (sketch[place].alias(name) for place, name in enumerate(PERCENTILES))
     return (
         _priced_readings(store)
         .join(countries, "hotel_id", "left")
         .groupBy(F.coalesce("country", F.lit(UNKNOWN)).alias("country"), month_start("checkin").alias("month_start"))
-        .agg(F.count("*").alias("price_count"), *(estimates[place].alias(name) for place, name in enumerate(PERCENTILES)))
+        .agg(F.count("*").alias("price_count"), *estimates)
     )
 
 

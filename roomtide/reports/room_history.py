@@ -160,7 +160,9 @@ def room_lineage(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
     # A room with any predecessor follows the name's first room to end, one with any successor precedes its last
     # room to begin, and those two are linked. So the linked bearers of a name are one group; no pairs are needed.
-    extremes = bearers.groupBy(*ROOM_NAME).agg(F.min("last_seen").alias("first_end"), F.max("first_seen").alias("last_start"))
+    extremes = bearers.groupBy(*ROOM_NAME).agg(
+        F.min("last_seen").alias("first_end"), F.max("first_seen").alias("last_start")
+    )
     is_linked = (F.col("first_seen") > F.col("first_end")) | (F.col("last_seen") < F.col("last_start"))
     linked = join_summary(bearers, extremes, ROOM_NAME).where(is_linked)
     lineages = connected_components(linked.select(F.struct(*ROOM).alias("node"), F.struct(*ROOM_NAME).alias("bond")))

@@ -48,6 +48,7 @@ HOTEL_PAGES = Table(
         "status": "string",
         "html": "string",
     },
+    partition_by=("run_date", "crawl"),
 )
 
 SEARCH_PAGES = Table(

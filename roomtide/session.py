@@ -65,28 +65,36 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy outlives lost executors, has no lineage, and has a true size for Spark to choose joins by.
     """
-    return _write_and_read(rows, scratch_dir(rows.sparkSession, "rows"))
+    folder = scratch_dir(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, after which the folder made here is removed again."""
-    own_folder = scratch_dir(rows.sparkSession, "batch")
-    copy = _write_and_read(rows, own_folder)
+def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` into a session for the length of a block, after which the folder made here is removed."""
+    own_folder = scratch_dir(spark, "batch")
+    rows.write.parquet(own_folder)
     try:
-        yield copy
+        yield spark.read.schema(rows.schema).parquet(own_folder)
     finally:
-        file_system, location = files.locate(rows.sparkSession, own_folder)
+        file_system, location = files.locate(spark, own_folder)
         file_system.delete(location, True)
 
 
+def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal out rows that are costly to process, if their files have too few splits to keep the cores busy.
+
+    Pages compress so well that minutes of parsing can fit in one split. Large inputs are never shuffled.
+    `scan` is the plain read that the rows stem from, if they are not one themselves.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < cores else rows
+
+
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Sequence[T]) -> list[R]:
     """Submit independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(items)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
-
-
-def _write_and_read(rows: DataFrame, new_folder: str) -> DataFrame:
-    rows.write.parquet(new_folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)

@@ -13,6 +13,7 @@ _ROWS_PER_FILE = 1_000_000
 _OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "nullValue": NULL_MARK,
     "ignoreLeadingWhiteSpace": "false",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.binding import computed_once, let
 from roomtide.functions.numbers import whole_number
+from roomtide.session import use_all_cores
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -16,12 +17,15 @@ def with_items(payloads: DataFrame, endpoint: str, *fields: str) -> DataFrame:
     so that an odd one costs only its own fields.
     """
     # Spark stops reading at the end of the first value. A field after the body proves that nothing trails it.
-    wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"read_to_the_end":true}'))
-    answer = F.from_json(wrapped, "body struct<result: array<string>>, read_to_the_end boolean", _STRICT_JSON)
-    result = let(answer, lambda parsed: F.when(parsed["read_to_the_end"], parsed["body"]["result"]))
+    wrapped = F.concat(F.lit('{"values":['), "body", F.lit('],"ended":true}'))
+    result = let(
+        F.from_json(wrapped, "values array<struct<result: array<string>>>, ended boolean", _STRICT_JSON),
+        lambda body: F.when(body["ended"] & (F.size(body["values"]) == 1), body["values"][0]["result"]),
+    )
     item_schema = ", ".join(f"{name} variant" for name in fields)
     items = F.transform(result, lambda item: F.from_json(item, item_schema, _STRICT_JSON))
-    return payloads.where(F.col("endpoint") == endpoint).select("payload_id", "fetched_at", computed_once(items=items))
+    answers = use_all_cores(payloads.where(F.col("endpoint") == endpoint))
+    return answers.select("payload_id", "fetched_at", computed_once(items=items))
 
 
 def json_string(value: Column) -> Column:

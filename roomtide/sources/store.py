@@ -70,24 +70,16 @@ class Store:
     def read(self, table: Table, version: int | None = None) -> DataFrame:
         """The table with its declared schema, now or as of an earlier version."""
         state = self._current(table) if version is None else self._load(table, version)
-        if not state.writes:
-            return self._collected(table)
-        rows = self.spark.read.load(
-            [self._folder(table, write_id) for write_id in state.writes],
-            table.file_format,
-            f"{table.ddl}, write_id string" + (", is_removal boolean" if state.upserts else ""),
-            basePath=f"{self.root}/{table.name}",
-        )
-        upserted = rows.where(F.col("write_id").isin(state.upserts))
-        if state.includes_collected:
-            rows = rows.unionByName(self._collected(table).withColumn("write_id", F.lit("")), allowMissingColumns=True)
-        for write_id, condition in state.replaced_where.items():
-            rows = rows.where(f"write_id >= '{write_id}' OR ({condition}) IS NOT TRUE")
-        if state.upserts:
-            superseded = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in table.upsert_key]
-            superseded.append(F.col("old.write_id") < F.col("new.write_id"))
-            rows = rows.alias("old").join(upserted.alias("new"), superseded, "left_anti").where("is_removal IS NULL")
-        return rows.select(*table.types)
+        return self._rows(table, state, state.includes_collected)
+
+    def read_written(self, table: Table) -> DataFrame:
+        """Only the rows that jobs have written, without those in the collector's own files."""
+        return self._rows(table, self._current(table), with_collected=False)
+
+    def create_views(self, *tables: Table) -> None:
+        """Make these tables, or all the collector's, as they are now, available to `spark.sql` by name."""
+        for table in tables or COLLECTED_TABLES:
+            self.read(table).createOrReplaceTempView(table.name)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows. Like `replace`, returns them as written, with any extra columns that they came with."""
@@ -102,9 +94,9 @@ class Store:
             version.replaced_where[version.writes[-1]] = where
         return self._commit(table, rows, version)
 
-    def delete(self, table: Table, where: str) -> None:
-        """Commit the table without the rows that meet a SQL condition. The other rows need no rewriting."""
-        self.replace(table, self.read(table).limit(0), where)
+    def delete(self, table: Table, where: str | None = None) -> None:
+        """Commit the table without the rows that meet a SQL condition, or empty. Nothing needs rewriting."""
+        self.replace(table, self._no_rows(table), where)
 
     def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Put rows in place of all stored rows with their keys. Keys in `cleared` lose their stored rows too."""
@@ -123,6 +115,31 @@ class Store:
         version.upserts.append(version.writes[-1])
         self._commit(table, rows, version)
 
+    def _rows(self, table: Table, state: Version, with_collected: bool) -> DataFrame:
+        collected = self.spark.read.schema(table.ddl).parquet(self.collected_path(table)) if with_collected else None
+        if not state.writes:
+            return collected if with_collected else self._no_rows(table)
+        rows = self.spark.read.load(
+            [self._folder(table, write_id) for write_id in state.writes],
+            table.file_format,
+            f"{table.ddl}, write_id string" + (", is_removal boolean" if state.upserts else ""),
+            basePath=f"{self.root}/{table.name}",
+        )
+        upserted = rows.where(F.col("write_id").isin(state.upserts))
+        if with_collected:
+            rows = rows.unionByName(collected.withColumn("write_id", F.lit("")), allowMissingColumns=True)
+        for write_id, condition in state.replaced_where.items():
+            rows = rows.where(f"write_id >= '{write_id}' OR ({condition}) IS NOT TRUE")
+        if state.upserts:
+            superseded = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in table.upsert_key]
+            superseded.append(F.col("old.write_id") < F.col("new.write_id"))
+            rows = rows.alias("old").join(upserted.alias("new"), superseded, "left_anti").where("is_removal IS NULL")
+        return rows.selectExpr(*table.types)
+
+    def _no_rows(self, table: Table) -> DataFrame:
+        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()]
+        return self.spark.range(1).limit(0).selectExpr(*nulls)
+
     def _commit(self, table: Table, rows: DataFrame, version: Version) -> DataFrame:
         given = rows.columns
         typed = [f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in table.types.items()]
@@ -158,12 +175,6 @@ class Store:
             return Version(includes_collected=table in COLLECTED_TABLES)
         return Version(**json.loads(files.read_file(self.spark, self._version_file(table, number))))
 
-    def _collected(self, table: Table) -> DataFrame:
-        if table in COLLECTED_TABLES:
-            return self.spark.read.schema(table.ddl).parquet(self.collected_path(table))
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()]
-        return self.spark.range(1).limit(0).selectExpr(*nulls)
-
     def _folder(self, table: Table, write_id: str) -> str:
         return f"{self.root}/{table.name}/write_id={write_id}"
 

@@ -107,7 +107,8 @@ def stream_crawl_sessions(
     store = Store(spark, data_dir, store_dir)
     fetches = arrivals(store, HOTEL_PAGES, files_per_batch).select(*_VISITOR, *FETCH_ORDER, "checkin", "status")
     store = run_stateful_stream(store, "crawl_sessions", first_deliveries(fetches), _merge_sessions, follow)
-    return store.read(CRAWL_SESSIONS).withColumn("checkins", F.size("checkins").cast("bigint")).withColumnRenamed("checkins", "nights")
+    sessions = store.read(CRAWL_SESSIONS).withColumnRenamed("checkins", "nights")
+    return sessions.withColumn("nights", F.size("nights").cast("bigint"))
 
 
 def match_retries(fetches: DataFrame) -> DataFrame:
@@ -126,7 +127,8 @@ def match_retries(fetches: DataFrame) -> DataFrame:
     later_rows = backwards.orderBy(*map(F.desc, FETCH_ORDER)).rowsBetween(Window.unboundedPreceding, -1)
     candidate = F.when(F.col("answer").isNotNull(), F.struct("answer", "runner_up"))
     # A page that demands the very stay it was fetched for would otherwise be its own retry.
-    retry = F.when(F.col("first.answer.page_id") == F.col("page_id"), F.col("first.runner_up")).otherwise(F.col("first.answer"))
+    is_itself = F.col("first.answer.page_id") == F.col("page_id")
+    retry = F.when(is_itself, F.col("first.runner_up")).otherwise(F.col("first.answer"))
     in_time = retry["fetched_at"] <= shifted(F.col("fetched_at"), RETRY_SECONDS)
     return (
         timeline.withColumn("runner_up", F.min("answer").over(later_rows))
@@ -175,14 +177,15 @@ def _merge_sessions(fetches: DataFrame, tables: Store) -> None:
     )
     first_fetch, last_fetch = F.col("first_fetch"), F.col("last_fetch")
     touched = fetches.groupBy(*_VISITOR).agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
-    stored = tables.read(CRAWL_SESSIONS).join(touched, _VISITOR).where(_overlaps(first_fetch, last_fetch, SESSION_GAP_SECONDS))
+    is_near = _overlaps(first_fetch, last_fetch, SESSION_GAP_SECONDS)
+    stored = tables.read(CRAWL_SESSIONS).join(touched, _VISITOR).where(is_near)
 
     in_order = Window.partitionBy(*_VISITOR).orderBy(first_fetch)
-    open_until = shifted(F.max(last_fetch).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), SESSION_GAP_SECONDS)
+    last_before = F.max(last_fetch).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
         pieces.select(*CRAWL_SESSIONS.columns)
         .union(stored.select(*CRAWL_SESSIONS.columns))
-        .withColumn("follows_a_gap", first_fetch > open_until)
+        .withColumn("follows_a_gap", first_fetch > shifted(last_before, SESSION_GAP_SECONDS))
         .withColumn("session", F.count_if("follows_a_gap").over(in_order))
         .groupBy(*_VISITOR, "session")
         .agg(

@@ -66,7 +66,8 @@ def stream_room_master(
         unseen = tables.read(ROOM_MASTER).join(first_visits, "hotel_id", "left_semi").join(seen, ROOM, "left_anti")
         tables.upsert(ROOM_MASTER, seen.unionByName(unseen.withColumn("active", F.lit(False))))
 
-    merged = run_stateful_stream(store, "room_master", master_rows(with_visits, is_first=is_first_arrival()), merge, follow)
+    fullest = master_rows(with_visits, is_first=is_first_arrival())
+    merged = run_stateful_stream(store, "room_master", fullest, merge, follow)
     return merged.read(ROOM_MASTER).select(*ROOM, "room_type", "max_available", "active", "price")
 
 

@@ -9,9 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.operators.pages import use_all_cores
 from roomtide.schemas import Table
-from roomtide.session import default_settings, temporary_copy
+from roomtide.session import default_settings, temporary_copy, use_all_cores
 from roomtide.sources import files
 from roomtide.sources.store import Store
 
@@ -64,10 +63,11 @@ def run_stateful_stream(store: Store, name: str, changes: DataFrame, apply: Batc
     """`run_stream` for an aggregation, whose batches hold the groups that have changed.
 
     Reading such a batch is what saves the state, so it is read in full exactly once, whatever `apply` does.
+    The copy belongs to the caller's session: the stream's own has adaptive execution, and so skew handling, off.
     """
 
     def apply_to_copy(batch: DataFrame, tables: Store) -> None:
-        with temporary_copy(batch) as copy:
+        with temporary_copy(store.spark, batch) as copy:
             if not copy.isEmpty():
                 apply(copy, tables)
 
@@ -82,7 +82,7 @@ def run_stream(store: Store, name: str, changes: DataFrame, apply: BatchStep, fo
     spark, root = store.spark, store.root
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply(batch, Store(batch.sparkSession, store.data_dir, root, run_id=f"{name}/{batch_id}"))
+        apply(batch, Store(spark, store.data_dir, root, run_id=f"{name}/{batch_id}"))
 
     writer = changes.writeStream.outputMode("update").foreachBatch(on_batch)
     if not follow:

@@ -8,8 +8,12 @@ TEXTS = [
     "There is a minimum length of stay of 4 nights", "There is a minimum length of stay of four nights",
 ]
 NUMBERS = ["1", "2", "007", "", "n/a", " 3", "-1", "2147483648", "9223372036854775807", "9223372036854775808", "&#52;"]
-URLS = ["https://img.stays.example/photos/max300/1.jpg?a=1&amp;b=2", "https://img.stays.example/photos/max1024x768/2.jpg",
-        "https://ads.example/max300/3.png", ""]
+URLS = [
+    "https://img.stays.example/photos/max300/1.jpg?a=1&amp;b=2",
+    "https://img.stays.example/photos/max1024x768/2.jpg",
+    "https://ads.example/max300/3.png",
+    "",
+]
 LOOK_ALIKES = [
     '<!-- <table id="hprt-table"><tbody><tr><td rowspan="1">old</td></tr></tbody></table> -->',
     "<script>var a='<span class=\"bui-alert__title\">no</span><!--', b=1<2;</script>",
@@ -47,7 +51,8 @@ class OddPage:
     def attribute(self, name: str, value: str) -> str:
         quote = self.dice.choice(['"', '"', "'", "" if value.isalnum() else '"'])
         name = name.upper() if self.dice.random() < 0.05 else name
-        return f"{self.dice.choice([' ', ' ', chr(10)])}{name}{self.dice.choice(['=', '=', ' = '])}{quote}{value}{quote}"
+        gap, equals = self.dice.choice("  \n"), self.dice.choice(["=", "=", " = "])
+        return f"{gap}{name}{equals}{quote}{value}{quote}"
 
     def maybe(self, markup: str, chance: float = 0.8) -> str:
         return markup if self.dice.random() < chance else ""

@@ -32,7 +32,7 @@ class OddTables:
             (schemas.SEARCH_PAGES, self.deliveries(self.search_page, "page_id", 12)),
             (schemas.API_PAYLOADS, self.deliveries(self.payload, "payload_id", 30)),
             (schemas.LIST_LINES, [{"list_name": name, "line_text": line} for name in ("filters", "regions") for line in lines]),
-            (schemas.HOTEL_LINKS, [{"id": number, "link": link} for number, link in enumerate(LINKS[3:7])]),
+            (schemas.HOTEL_LINKS, [{"id": number, "link": link} for number, link in enumerate(LINKS[3:9])]),
             (schemas.HOTELS, [self.hotel() | {"hotel_id": hotel} for hotel in STORED_HOTELS]),
             (schemas.ROOM_MASTER, [self.room() | key for key in self.dice.sample(ids, 38)]),
             (schemas.ROOMS, [self.room() | key for key in self.dice.sample(names, 30)]),
@@ -59,9 +59,10 @@ class OddTables:
     def hotel_page(self) -> dict:
         rows = [self.offer() for _ in range(self.dice.randint(0, 5))]
         photo = self.pick("", f'<a data-thumb-url="https://img/max300/{self.dice.randrange(99)}.jpg?a&amp;b"></a>')
+        address = self.pick("1 Quay, Port Kelmar, O", "2, Rise, 803 Ba Dung, V", "A, B")
         details = (
-            f'<h2 class="pp-header__title">{self.pick("Sea Villas", "Inn", " ")}</h2><p class="a53cbfa6de b3efd73f69">Nice</p>'
-            f'<div class="a53cbfa6de f17adf7576">{self.pick("1 Quay, Port Kelmar, O", "2, Rise, 803 Ba Dung, V", "A, B")}</div>'
+            f'<h2 class="pp-header__title">{self.pick("Sea Villas", "Inn", " ")}</h2>'
+            f'<p class="a53cbfa6de b3efd73f69">Nice</p><div class="a53cbfa6de f17adf7576">{address}</div>'
         )
         html = self.pick(
             *[page(photo, details, room_table(*rows, heading=self.pick("Price", "Price for 2 nights")))] * 4,
@@ -138,7 +139,7 @@ class OddTables:
             "room_id": self.pick(*ROOM_IDS, *ROOM_IDS, successor, 0, None),
             "room_type": self.pick(*NAMES, None),
             "available_rooms": self.pick(0, 0, 0, 1, 2, 4, -1, None),
-            "price": self.pick(80, 80, 95, 0, None),
+            "price": self.pick(80, 80, 80, 95, 8050, 0, None),
             "checkin": checkin,
             "nights": self.pick(1, 1, 1, 1, 3, 0),
             "created_at": datetime.fromordinal(checkin.toordinal()) + timedelta(microseconds=self.pick(0, 0, 1, -1)),

@@ -6,7 +6,7 @@ import pytest
 
 from roomtide.cli import find_jobs
 from roomtide.expected_sql import has_expected_sql
-from roomtide.jobs.catalogue import import_hotels
+from roomtide.jobs.catalogue import adopt_collected_links, import_hotels
 from tests.odd_tables import OddTables
 from tests.support import Collector, assert_matches_sql
 
@@ -28,5 +28,6 @@ def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, str(data_dir)), name, data_dir)
 
 
-def test_imported_hotels_match_their_sql(spark, data_dir):
-    assert_matches_sql(import_hotels(spark, str(data_dir)).drop("hotel_id"), "imported_hotels", data_dir)
+@pytest.mark.parametrize(("job", "name"), [(import_hotels, "imported_hotels"), (adopt_collected_links, "adopted_links")])
+def test_new_hotels_match_their_sql_but_for_their_ids(spark, data_dir, job, name):
+    assert_matches_sql(job(spark, str(data_dir)).drop("hotel_id"), name, data_dir)

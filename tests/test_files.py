@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 
 from roomtide.jobs.dumps import DUMPED_TABLES, reload_tables_from_dump
-from roomtide.jobs.ingest import PAGE_ARCHIVE, QUARANTINED_LINES, ingest_page_files
-from roomtide.schemas import HOTEL_LINKS, HOTELS
+from roomtide.jobs.ingest import QUARANTINED_LINES, ingest_page_files
+from roomtide.schemas import HOTEL_LINKS, HOTEL_PAGES, HOTELS
 from roomtide.sources.csv_dumps import read_dump
 from tests.support import rows_of
 
@@ -62,9 +62,9 @@ def test_landed_pages_are_archived_once_and_unchanged(collector, tmp_path):
     collector.run(ingest_page_files, landing_dir=str(landing))
     archive = collector.run(ingest_page_files, landing_dir=str(landing))
 
-    assert collector.stored(PAGE_ARCHIVE, "page_id", "html") == list(enumerate(TEXTS))
+    assert collector.stored(HOTEL_PAGES, "page_id", "html") == list(enumerate(TEXTS))
     digests = [(n, len(text.encode()), hashlib.sha256(text.encode()).hexdigest()) for n, text in enumerate(TEXTS) if n]
     assert rows_of(archive, "page_id", "html_bytes", "html_sha256") == [(0, None, None), *digests]
     assert set(rows_of(archive, "fetched_at")) == {(datetime(2024, 11, 11, 12, 0, 0, 1),)}
     assert collector.stored(QUARANTINED_LINES, "line") == [(line,) for line in sorted(bad_lines)]
-    assert Path(collector.store().folders(PAGE_ARCHIVE)[0], "run_date=2024-11-11", "crawl=daily").is_dir()
+    assert Path(collector.store().folders(HOTEL_PAGES)[0], "run_date=2024-11-11", "crawl=daily").is_dir()

@@ -34,6 +34,14 @@ def test_a_condition_replaces_only_rows_stored_before_and_spares_nulls(collector
     assert collector.stored(HOTEL_LINKS) == [(8, "a")]
 
 
+def test_tables_can_be_queried_by_name_and_emptied(spark, collector, links):
+    collector.store().create_views()
+    assert spark.sql("SELECT max(id) FROM hotel_links").first()[0] == 2
+    collector.store().delete(HOTEL_LINKS)
+    emptied = collector.store().read(HOTEL_LINKS)
+    assert emptied.isEmpty() and dict(emptied.dtypes) == HOTEL_LINKS.columns
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(collector, links):
     failing = links((3, "c"), (4, "d")).withColumn("link", F.when(F.col("id") == 4, F.raise_error("lost")).otherwise("c"))
     with pytest.raises(Exception, match="lost"):
@@ -87,7 +95,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_temporary_copy_is_removed_after_use(spark):
-    with session.temporary_copy(spark.range(3)) as copy:
+    with session.temporary_copy(spark, spark.range(3)) as copy:
         assert copy.count() == 3
         folder = Path.from_uri(copy.inputFiles()[0]).parent
     assert not folder.exists() and folder.parent.exists()

@@ -65,7 +65,8 @@ def test_a_later_batch_never_deactivates_a_room_seen_before(collector):
     for room in (11, 12):
         collector.add(HOTEL_PAGES, {"crawl": "master", "html": rooms_page(room_row(room, "Twin", 2))})
         collector.run(stream_room_master)
-    assert collector.stored(ROOM_MASTER, "room_id", "max_available", "active") == [(11, 2, True), (12, 2, True), (13, 9, False)]
+    master = collector.stored(ROOM_MASTER, "room_id", "max_available", "active")
+    assert master == [(11, 2, True), (12, 2, True), (13, 9, False)]
 
 
 def test_a_late_row_moves_a_sell_out(collector):

@@ -50,6 +50,7 @@ def fail_commits_to(patch, table) -> None:
     [
         (catalogue.collect_links, HOTEL_LINKS, ["id"]),
         (catalogue.import_hotels, HOTELS, ["hotel_id"]),
+        (catalogue.adopt_collected_links, HOTELS, ["hotel_id"]),
         (hotels.update_hotel_details, HOTELS, ["hotel_id"]),
         (hotels.reset_processed_flags, HOTELS, ["hotel_id"]),
         (snapshots.take_daily_snapshot, DAILY_SNAPSHOTS, ["id"]),
@@ -82,6 +83,7 @@ def test_a_job_keeps_keys_unique_and_a_second_run_changes_nothing(stocked, job,
         (hotels.update_gallery_images, HOTELS, "images"),
         (hotels.reset_processed_flags, HOTELS, "processed"),
         (room_ids.recover_room_ids, DAILY_SNAPSHOTS, "room_id"),
+        (room_ids.recover_room_names, DAILY_SNAPSHOTS, "room_type"),
         (backfill.backfill_snapshots, DAILY_SNAPSHOTS, "available_rooms"),
     ],
 )
@@ -139,11 +141,20 @@ def test_shards_and_since_narrow_a_snapshot(collector, job):
     assert rows_of(collector.run(job), "hotel_id") == [(2,)]
 
 
+@pytest.mark.parametrize(("name_sold_out", "name"), [(False, None), (True, "Twin")])
+def test_a_sold_out_hotel_gives_zeros_for_its_active_rooms(collector, name_sold_out, name):
+    collector.add(ROOM_MASTER, {"room_id": 11, "room_type": "Twin", "active": True}, {"room_id": 12, "active": False})
+    collector.add(HOTEL_PAGES, {"html": page()})
+    collector.run(snapshots.take_daily_snapshot, name_sold_out=name_sold_out)
+    assert collector.stored(DAILY_SNAPSHOTS, "room_id", "room_type", "available_rooms") == [(11, name, 0)]
+
+
 def test_a_month_page_fetched_after_midnight_stays_with_its_run(collector):
     html = rooms_page(room_row(11, "Twin", 2), room_row(12, "Twin", 4))
     collector.add(HOTEL_PAGES, {"crawl": "month", "fetched_at": at(13 * 3600), "html": html})
     collector.run(snapshots.take_month_snapshot)
-    assert collector.stored(MONTH_SNAPSHOTS, "max_available_rooms", "created_at") == [(6, datetime(2024, 11, 11, 23, 59, 59))]
+    end_of_run_day = datetime(2024, 11, 11, 23, 59, 59)
+    assert collector.stored(MONTH_SNAPSHOTS, "max_available_rooms", "created_at") == [(6, end_of_run_day)]
 
 
 @pytest.mark.parametrize(("mode", "selected"), [("all", [1, 2, 3]), ("priority", [2]), ("3", [3])])
