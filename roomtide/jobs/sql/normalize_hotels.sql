@@ -1,7 +1,8 @@
 WITH parts AS (
     SELECT hotel_id, images, replace(trim(score, :white_space), ',', '.') AS score_text,
         list_transform(string_split(coordinates, ','), lambda part: CASE
-            WHEN regexp_full_match(trim(part, :white_space), '-?[0-9]+(\.[0-9]+)?') THEN trim(part, :white_space)::DOUBLE
+            WHEN regexp_full_match(trim(part, :white_space), '-?[0-9]+(\.[0-9]+)?')
+                THEN trim(part, :white_space)::DOUBLE
         END) AS pair,
         len(pair) = 2 AND abs(pair[1]) <= 90 AND abs(pair[2]) <= 180 AND (pair[1] <> 0 OR pair[2] <> 0) AS is_place
     FROM hotels

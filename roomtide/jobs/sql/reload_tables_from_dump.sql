@@ -7,7 +7,8 @@ WITH records(table_name, record) AS (
     UNION ALL SELECT 'month_snapshots', to_json(t) FROM month_snapshots t
 ), cells AS (
     SELECT table_name, column_name, data_type, record ->> column_name AS value
-    FROM records JOIN (SELECT DISTINCT table_name, column_name, data_type FROM information_schema.columns) USING (table_name)
+    FROM records JOIN (SELECT DISTINCT table_name, column_name, data_type
+        FROM information_schema.columns) USING (table_name)
 )
 SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
     count(DISTINCT value) AS distinct_count,

@@ -3,9 +3,11 @@ WITH keys(table_name, key_text) AS (
     UNION ALL SELECT 'hotel_links', left(link, 255) FROM hotel_links
     UNION ALL SELECT 'rooms', hotel_id || '|' || room_type FROM rooms
     UNION ALL SELECT 'room_master', room_id::VARCHAR FROM room_master
-    UNION ALL SELECT 'daily_snapshots', hotel_id || '|' || room_id || '|' || checkin || '|' || checkout FROM daily_snapshots
+    UNION ALL SELECT 'daily_snapshots', hotel_id || '|' || room_id || '|' || checkin || '|' || checkout
+    FROM daily_snapshots
     UNION ALL SELECT 'month_snapshots',
-        hotel_id || '|' || room_type || '|' || checkin || '|' || checkout || '|' || created_at::DATE FROM month_snapshots
+        hotel_id || '|' || room_type || '|' || checkin || '|' || checkout || '|' || created_at::DATE
+        FROM month_snapshots
     UNION ALL SELECT 'facilities', title FROM facilities
     UNION ALL SELECT 'hotel_facilities', hotel_id || '|' || facility_id FROM hotel_facilities
 )

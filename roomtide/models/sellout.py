@@ -26,7 +26,11 @@ _PRIOR_SELLOUT_RATE = 0.2
 
 
 def predict_sellout(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, first_night: date = defaults.HOLDOUT_FIRST_NIGHT
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    first_night: date = defaults.HOLDOUT_FIRST_NIGHT,
 ) -> DataFrame:
     """Fit and save the model on the readings before `first_night`, and try it on all later ones.
 

@@ -1,6 +1,7 @@
 WITH tagged AS (
     SELECT fetched_at, page_id,
-        regexp_extract_all(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '<a [^>]*data-testid=.title-link[^>]*>') AS tags
+        regexp_extract_all(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '<a [^>]*data-testid=.title-link[^>]*>')
+            AS tags
     FROM search_pages
     WHERE status = 'ok' AND contains(html, '</html>')
 ), links AS (

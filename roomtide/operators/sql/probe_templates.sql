@@ -8,7 +8,8 @@ WITH links AS (
     SELECT link, unnest(pairs) AS pair, generate_subscripts(pairs, 1) AS place
     FROM (SELECT link, string_split(regexp_extract(split_part(link, '#', 1), '(?s)\?(.*)', 1), '&') AS pairs FROM links)
 ), listed AS (
-    SELECT link, split_part(pair, '=', 1) AS name, pair, [0, place] AS place FROM given WHERE length(pair) > length(name) + 1
+    SELECT link, split_part(pair, '=', 1) AS name, pair, [0, place] AS place
+    FROM given WHERE length(pair) > length(name) + 1
     UNION ALL
     SELECT link, unnest((SELECT list(name ORDER BY place) FROM ours)), NULL, [1, unnest(range(6))] FROM links
 ), merged AS (

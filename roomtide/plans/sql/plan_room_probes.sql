@@ -1,6 +1,7 @@
 -- uses: probe_templates
 WITH spans(crawl, first_night, nights, step) AS (
-    VALUES ('master', DATE '2024-12-02', 7, 1), ('master', DATE '2025-01-06', 7, 1), ('master', DATE '2025-02-03', 7, 1),
+    VALUES ('master', DATE '2024-12-02', 7, 1), ('master', DATE '2025-01-06', 7, 1),
+        ('master', DATE '2025-02-03', 7, 1),
         ('week', DATE '2024-12-03', 7, 1), ('weekly', DATE '2024-11-18', 4, 7),
         ('far', DATE '2025-01-10', 2, 1), ('offers', DATE '2025-02-11', 1, 1)
 ), nights AS (

@@ -2,7 +2,8 @@
 WITH days AS (
     SELECT CAST(created_at AS DATE) AS run_date FROM hotels UNION SELECT run_date FROM hotel_pages
 ), ahead AS (
-    SELECT run_date, days, run_date + days AS checkin FROM (SELECT run_date, unnest(range(200))::INTEGER AS days FROM days)
+    SELECT run_date, days, run_date + days AS checkin
+    FROM (SELECT run_date, unnest(range(200))::INTEGER AS days FROM days)
 ), months AS (
     SELECT run_date, (date_trunc('month', run_date) + to_months(unnest([1, 2, 3])))::DATE AS first_day FROM days
 ), weeks AS (
@@ -18,4 +19,5 @@ UNION ALL SELECT run_date, 'month', checkin FROM ahead WHERE days < 30
 UNION ALL SELECT run_date, 'weekly', checkin FROM ahead WHERE days IN (7, 14, 21, 28)
 UNION ALL SELECT run_date, 'week', checkin FROM ahead WHERE days BETWEEN 22 AND 28
 UNION ALL SELECT run_date, 'far', checkin FROM ahead WHERE days IN (60, 61)
-UNION ALL SELECT run_date, 'first_week', checkin FROM ahead WHERE date_diff('month', run_date, checkin) = 5 AND day(checkin) <= 7
+UNION ALL SELECT run_date, 'first_week', checkin
+FROM ahead WHERE date_diff('month', run_date, checkin) = 5 AND day(checkin) <= 7

@@ -1,6 +1,7 @@
 -- uses: readings
 WITH estimates AS (
-    SELECT hotel_id, room_id, least(round_even(avg(available_rooms), 0), coalesce(any_value(max_available), 0)) AS estimate
+    SELECT hotel_id, room_id,
+        least(round_even(avg(available_rooms), 0), coalesce(any_value(max_available), 0)) AS estimate
     FROM readings JOIN room_master USING (hotel_id, room_id)
     WHERE checkin BETWEEN '2024-09-15' AND '2024-10-14'
     GROUP BY hotel_id, room_id

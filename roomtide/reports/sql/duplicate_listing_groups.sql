@@ -6,7 +6,8 @@ WITH RECURSIVE photos AS (
     UNION ALL
     SELECT hotel_id, 'page', regexp_replace(regexp_extract(link, '^[^?#]*'), '\.en-gb\.html$', '.html') FROM hotels
 ), linked AS (
-    SELECT DISTINCT a.hotel_id AS one, b.hotel_id AS other FROM evidence a JOIN evidence b USING (kind, name) WHERE name <> ''
+    SELECT DISTINCT a.hotel_id AS one, b.hotel_id AS other
+    FROM evidence a JOIN evidence b USING (kind, name) WHERE name <> ''
 ), reached AS (
     SELECT hotel_id, hotel_id AS one FROM hotels
     UNION

@@ -20,6 +20,7 @@ SELECT page_id, hotel_id, text[1] AS title, text[2] AS description, text[3] AS a
     regexp_extract_all(markup, 'data-atlas-latlng=["'']([^"'']*)', 1)[1] AS coordinates,
     regexp_extract_all(markup, '<picture>(?:<source[^>]*>)*<img[^>]* src=["'']([^"'']*)', 1)
         .list_filter(lambda url: contains(url, 'https://img.stays.example/photos/'))
-        .list_transform(lambda url: regexp_replace(replace(url, '&amp;', '&'), 'max300|max1024x768', 'max500', 'g')) AS images,
+        .list_transform(lambda url: regexp_replace(replace(url, '&amp;', '&'), 'max300|max1024x768', 'max500',
+            'g')) AS images,
     TRY_CAST(replace(regexp_extract(text[6], '([0-9,]+) \S+$', 1), ',', '') AS INTEGER) AS review_count
 FROM texts

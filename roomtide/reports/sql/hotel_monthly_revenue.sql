@@ -1,6 +1,7 @@
 -- uses: sales
 WITH prices AS (
-    SELECT hotel_id, room_id, checkin, price / (checkout - checkin) AS nightly FROM readings WHERE price > 0 AND checkout > checkin
+    SELECT hotel_id, room_id, checkin, price / (checkout - checkin) AS nightly
+    FROM readings WHERE price > 0 AND checkout > checkin
 ), rated AS (
     SELECT sales.*, coalesce(nightly, CASE WHEN master_price > 0 THEN master_price END) AS rate
     FROM sales ASOF LEFT JOIN prices USING (hotel_id, room_id, checkin)

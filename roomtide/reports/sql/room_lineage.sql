@@ -12,4 +12,5 @@ WITH RECURSIVE seen AS (
     UNION
     SELECT hotel_id, room_id, first_seen, last_seen, other FROM reached JOIN linked USING (hotel_id, one)
 )
-SELECT hotel_id, room_id, first_seen, last_seen, min(one) AS lineage_id, count(*) AS lineage_size FROM reached GROUP BY ALL
+SELECT hotel_id, room_id, first_seen, last_seen, min(one) AS lineage_id, count(*) AS lineage_size
+FROM reached GROUP BY ALL

@@ -1,6 +1,7 @@
 -- uses: sales, hotel_places
 WITH totals AS (
-    SELECT hotel_id, sum(capacity)::BIGINT AS capacity, sum(sold)::BIGINT AS sold, sum(sold) / sum(capacity) AS occupancy
+    SELECT hotel_id, sum(capacity)::BIGINT AS capacity, sum(sold)::BIGINT AS sold,
+        sum(sold) / sum(capacity) AS occupancy
     FROM sales
     GROUP BY hotel_id
     HAVING count(DISTINCT checkin) >= 14

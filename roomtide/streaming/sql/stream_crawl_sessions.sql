@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY hotel_id, crawl ORDER BY fetched_at) + INTERVAL 10 MINUTE AS begins
+    SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY hotel_id, crawl ORDER BY fetched_at) + INTERVAL 10 MINUTE
+        AS begins
     FROM (SELECT DISTINCT page_id, hotel_id, crawl, checkin, fetched_at, status FROM hotel_pages)
 ), numbered AS (
     SELECT *, count(*) FILTER (begins) OVER (PARTITION BY hotel_id, crawl ORDER BY fetched_at) AS visit FROM gaps

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -29,3 +30,18 @@ def sample_data() -> Path:
 @pytest.fixture
 def collector(spark, tmp_path) -> Collector:
     return Collector(spark, tmp_path)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Do the work of a test that has a parameter `name` for all its selected names at once.
+
+    A small job keeps only one core busy, so this saves minutes. A failure surfaces in its own test.
+    """
+
+    def side_by_side(test, work) -> dict[str, Future]:
+        selected = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.obj is test)
+        with ThreadPoolExecutor(5) as pool:
+            return {name: pool.submit(work, name) for name in selected}
+
+    return side_by_side

@@ -92,7 +92,9 @@ class OddPage:
             self.other_table(3),
         ]
         spans = ({"rowspan": self.number()} if self.dice.random() < 0.2 else {} for _ in contents)
-        cells = (self.tag("td", self.noise() + cell, **span) for cell, span in zip(self.dice.sample(contents, 5), spans))
+        cells = (
+            self.tag("td", self.noise() + cell, **span) for cell, span in zip(self.dice.sample(contents, 5), spans)
+        )
         return self.tag("tr", "".join(cells)) + "\n"
 
     def notices(self) -> str:

@@ -15,7 +15,20 @@ ROOM_IDS = [11, 12, 2**35]
 NAMES = ["Twin", "twin", " Twin\xa0", "Twin  Room", "Cabaña", "Two-Bedroom Villa", ""]
 LONG_LINK = "https://stays.example/" + "x" * 240
 LINKS = [f"{LONG_LINK}a.html", f"{LONG_LINK}b.html", *(f"https://stays.example/{name}.html" for name in "aAbcdefgh")]
-CRAWLS = ["daily", "daily", "daily", "details", "images", "tonight", "month", "master", "week", "weekly", "far", "offers"]
+CRAWLS = [
+    "daily",
+    "daily",
+    "daily",
+    "details",
+    "images",
+    "tonight",
+    "month",
+    "master",
+    "week",
+    "weekly",
+    "far",
+    "offers",
+]
 
 
 class OddTables:
@@ -31,7 +44,10 @@ class OddTables:
             (schemas.HOTEL_PAGES, self.deliveries(self.hotel_page, "page_id", 1500)),
             (schemas.SEARCH_PAGES, self.deliveries(self.search_page, "page_id", 12)),
             (schemas.API_PAYLOADS, self.deliveries(self.payload, "payload_id", 30)),
-            (schemas.LIST_LINES, [{"list_name": name, "line_text": line} for name in ("filters", "regions") for line in lines]),
+            (
+                schemas.LIST_LINES,
+                [{"list_name": name, "line_text": line} for name in ("filters", "regions") for line in lines],
+            ),
             (schemas.HOTEL_LINKS, [{"id": number, "link": link} for number, link in enumerate(LINKS[3:9])]),
             (schemas.HOTELS, [self.hotel() | {"hotel_id": hotel} for hotel in STORED_HOTELS]),
             (schemas.ROOM_MASTER, [self.room() | key for key in self.dice.sample(ids, 38)]),
@@ -119,7 +135,9 @@ class OddTables:
             "images": self.pick(",".join(photos), str(photos), "[]", "[]", "", None),
             "priority": self.pick(0, 2, None),
             "processed": self.pick(True, False, None),
-            "created_at": self.pick(datetime(2024, 1, 31, 23, 59), datetime(2023, 11, 30), datetime(2024, 3, 10, 2, 30)),
+            "created_at": self.pick(
+                datetime(2024, 1, 31, 23, 59), datetime(2023, 11, 30), datetime(2024, 3, 10, 2, 30)
+            ),
         }
 
     def room(self) -> dict:

@@ -7,7 +7,9 @@ from html.parser import HTMLParser
 
 VOID = {"br", "img", "meta", "source", "input", "hr"}
 # Start tags that end an open element of one of these names.
-ENDS = {"li": {"li", "p"}, "option": {"option"}} | {name: {"p"} for name in ("p", "div", "table", "ul", "ol", "h2", "form")}
+ENDS = {"li": {"li", "p"}, "option": {"option"}} | {
+    name: {"p"} for name in ("p", "div", "table", "ul", "ol", "h2", "form")
+}
 
 
 @dataclass
@@ -143,6 +145,8 @@ def hotel_fields(document: Node) -> dict:
         "breadcrumb": nth(document.all("a", "bui_breadcrumb__link"), 2).text,
         "star": len(document.first("span", data_testid="rating-stars").children("span")),
         "coordinates": next(iter(values(document.all("a"), "data-atlas-latlng")), None),
-        "images": [re.sub("max300|max1024x768", "max500", url) for url in sources if "//img.stays.example/photos/" in url],
+        "images": [
+            re.sub("max300|max1024x768", "max500", url) for url in sources if "//img.stays.example/photos/" in url
+        ],
         "review_count": number(second_last_word(review).replace(",", ""), 32),
     }

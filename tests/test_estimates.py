@@ -38,7 +38,10 @@ def records(name: str, collector: Collector) -> list[dict]:
 
 
 def counts_read(collector: Collector) -> dict[tuple, int]:
-    return {(row["hotel_id"], row["room_id"], row["checkin"]): row["available_rooms"] for row in records("readings", collector)}
+    return {
+        (row["hotel_id"], row["room_id"], row["checkin"]): row["available_rooms"]
+        for row in records("readings", collector)
+    }
 
 
 def scores(collector: Collector, model: str) -> dict[str, float]:
@@ -68,7 +71,9 @@ def test_coverage_estimates_are_close_and_ignore_repeats(sample):
     _, exact = run_sql(expected_sql("exact_room_coverage"), collector.data_dir)
     estimated = rows_of(collector.run(approx_room_coverage))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert np.array([row[3:] for row in estimated]) == pytest.approx(np.array([row[3:] for row in exact]), rel=0.03, abs=1)
+    assert np.array([row[3:] for row in estimated]) == pytest.approx(
+        np.array([row[3:] for row in exact]), rel=0.03, abs=1
+    )
     collector.add(DAILY_SNAPSHOTS, *read_rows(collector.data_dir, DAILY_SNAPSHOTS))
     assert [row[3:] for row in rows_of(collector.run(approx_room_coverage))] == [row[3:] for row in estimated]
 
@@ -82,8 +87,14 @@ def test_the_forecast_beats_the_mean_without_seeing_held_out_nights(sample):
     held_out = [key for key in counts if HOLDOUT_FIRST_NIGHT <= key[2] <= HOLDOUT_LAST_NIGHT and key[:2] in history]
 
     forecasts = rows_of(collector.run(availability.forecast_availability))
-    assert_same_rows([row[:5] for row in forecasts], sorted((*key, counts[key], statistics.fmean(history[key[:2]])) for key in held_out))
-    errors = {name: rmse((row[column], row[3]) for row in forecasts) for name, column in [("baseline_rmse", 4), ("predicted_rmse", 5)]}
+    assert_same_rows(
+        [row[:5] for row in forecasts],
+        sorted((*key, counts[key], statistics.fmean(history[key[:2]])) for key in held_out),
+    )
+    errors = {
+        name: rmse((row[column], row[3])
+        for row in forecasts) for name, column in [("baseline_rmse", 4), ("predicted_rmse", 5)]
+    }
     assert errors["predicted_rmse"] < 0.8 * errors["baseline_rmse"] and min(row[5] for row in forecasts) >= 0
     assert scores(collector, availability.MODEL) == pytest.approx(errors)
 
@@ -101,7 +112,9 @@ def test_the_saved_forecast_fills_nights_that_were_taken_out(sample, monkeypatch
     with_gap = sample(daily_snapshots=lambda row: row if row["checkin"] <= HOLDOUT_FIRST_NIGHT else None)
     with_gap.store_dir = whole.store_dir
     monkeypatch.delattr(training, "fit")
-    fills = with_gap.run(availability.forecast_missing_nights, first_night=HOLDOUT_FIRST_NIGHT, last_night=HOLDOUT_LAST_NIGHT)
+    fills = with_gap.run(
+        availability.forecast_missing_nights, first_night=HOLDOUT_FIRST_NIGHT, last_night=HOLDOUT_LAST_NIGHT
+    )
     predicted = {row[:3]: row[3] for row in rows_of(fills)}
     assert not predicted.keys() & counts_read(with_gap).keys()
     shared = sorted(predicted.keys() & tried.keys())

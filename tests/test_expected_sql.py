@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 
 from roomtide.cli import find_jobs
-from roomtide.expected_sql import has_expected_sql
+from roomtide.expected_sql import expected_sql, has_expected_sql
 from roomtide.jobs.catalogue import adopt_collected_links, import_hotels
 from tests.odd_tables import OddTables
-from tests.support import Collector, assert_matches_sql
+from tests.support import Collector, assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 JOBS = {name: job for name, job in find_jobs().items() if has_expected_sql(name)}
 
@@ -23,11 +23,25 @@ def data_dir(request, spark, sample_data, tmp_path_factory) -> Path:
     return collector.data_dir
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, side_by_side):
+    def both_ways(name: str):
+        result = JOBS[name](spark, str(data_dir))
+        return (result.columns, rows_of(result)), run_sql(expected_sql(name), data_dir)
+
+    return side_by_side(test_job_matches_its_sql, both_ways)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, str(data_dir)), name, data_dir)
+def test_job_matches_its_sql(results, name):
+    (columns, rows), (expected_columns, expected_rows) = results[name].result()
+    assert expected_rows, "an empty result would prove nothing"
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
-@pytest.mark.parametrize(("job", "name"), [(import_hotels, "imported_hotels"), (adopt_collected_links, "adopted_links")])
+@pytest.mark.parametrize(
+    ("job", "name"), [(import_hotels, "imported_hotels"), (adopt_collected_links, "adopted_links")]
+)
 def test_new_hotels_match_their_sql_but_for_their_ids(spark, data_dir, job, name):
     assert_matches_sql(job(spark, str(data_dir)).drop("hotel_id"), name, data_dir)

@@ -38,7 +38,9 @@ def test_three_ways_to_read_a_price(check):
 
 
 def test_whole_numbers_are_digits_only(check):
-    check(numbers.whole_number, {"007": 7, "0" * 30 + "5": 5} | dict.fromkeys(["", " 7", "7\n", "-7", "12.0", "9" * 19]))
+    check(
+        numbers.whole_number, {"007": 7, "0" * 30 + "5": 5} | dict.fromkeys(["", " 7", "7\n", "-7", "12.0", "9" * 19])
+    )
 
 
 def test_guests_and_reviews(check):
@@ -54,7 +56,9 @@ def test_room_counts_round_half_to_even_within_capacity(check):
 
 def test_draws_are_uniform_and_independent_of_partitioning(spark):
     def draws(partitions: int, seed: int) -> dict:
-        return dict(spark.range(0, 20_000, 1, partitions).select("id", numbers.stable_uniform("id", seed=seed)).collect())
+        return dict(
+            spark.range(0, 20_000, 1, partitions).select("id", numbers.stable_uniform("id", seed=seed)).collect()
+        )
 
     first = draws(1, 0)
     assert first == draws(7, 0) != draws(1, 1)
@@ -81,7 +85,18 @@ def test_probe_urls_keep_the_links_own_parameters(check):
 def test_percent_coding_agrees_with_python(check):
     plain = ["uf=-5;class=3", "old town/~2*+", "São 和 \U0001f3e8", "%7E%2F"]
     check(urls.percent_encode, {value: quote(value) for value in plain})
-    coded = ["sea+view%2B", "caf%C3%a9", "100%", "%zz%4", "%FF%C3", "%E2%82x", "%ED%A0%80", "%F0%9F%8F", "%C0%AF", "é%-1"]
+    coded = [
+        "sea+view%2B",
+        "caf%C3%a9",
+        "100%",
+        "%zz%4",
+        "%FF%C3",
+        "%E2%82x",
+        "%ED%A0%80",
+        "%F0%9F%8F",
+        "%C0%AF",
+        "é%-1",
+    ]
     check(urls.percent_decode, {value: unquote_plus(value) for value in coded})
 
 

@@ -19,7 +19,9 @@ from tests.support import assert_same_rows, in_order, rows_of
 
 
 def test_picking_a_row_keeps_its_nulls(spark):
-    rows = spark.createDataFrame([(None, 1, "x"), (None, 2, None), ("a", 1, None), ("a", 2, "y")], "k string, t int, v string")
+    rows = spark.createDataFrame(
+        [(None, 1, "x"), (None, 2, None), ("a", 1, None), ("a", 2, "y")], "k string, t int, v string"
+    )
     assert rows_of(latest_per_key(rows, ["k"], ["t"], n=F.count("*"))) == [(None, 2, None, 2), ("a", 2, "y", 2)]
     assert rows_of(first_per_key(rows, ["k"], ["t"])) == [(None, 1, "x"), ("a", 1, None)]
 
@@ -101,8 +103,12 @@ def test_medians_are_exact_within_and_across_buckets(spark):
     groups = defaultdict(list, {-1: [0.0, 1.0], -2: [0.5], -3: [0.25] * 500 + [0.75] * 500})
     for _ in range(3000):
         groups[dice.randrange(40)].append(dice.choice([dice.random(), dice.randrange(5) / 4]))
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "k int, v double")
-    expected = [(key, len(values), statistics.fmean(values), statistics.median(values)) for key, values in groups.items()]
+    rows = spark.createDataFrame(
+        [(key, value) for key, values in groups.items() for value in values], "k int, v double"
+    )
+    expected = [
+        (key, len(values), statistics.fmean(values), statistics.median(values)) for key, values in groups.items()
+    ]
     assert_same_rows(rows_of(describe_groups(rows, ["k"], "v", bucket_width=0.1)), sorted(expected))
 
 

@@ -49,7 +49,9 @@ def test_states(spark, texts):
 
 def test_hotel_fields(spark, texts):
     parsed = pages.hotel_fields(captured(spark, texts))
-    assert_each_page(parsed, texts, lambda row: {name: row[name] for name in layout.HOTEL_FIELDS}, plain_reader.hotel_fields)
+    assert_each_page(
+        parsed, texts, lambda row: {name: row[name] for name in layout.HOTEL_FIELDS}, plain_reader.hotel_fields
+    )
 
 
 def test_galleries(spark, texts):
@@ -58,9 +60,22 @@ def test_galleries(spark, texts):
 
 
 def test_every_entity_decodes_as_in_python(spark):
-    numeric = ["&#39;", "&#x27", "&#X1f600;", "&#150;", "&#129;", "&#0;", "&#xD800;", "&#1114112;", "&#99999999999;", "&#xFEFF;"]
+    numeric = [
+        "&#39;",
+        "&#x27",
+        "&#X1f600;",
+        "&#150;",
+        "&#129;",
+        "&#0;",
+        "&#xD800;",
+        "&#1114112;",
+        "&#99999999999;",
+        "&#xFEFF;",
+    ]
     texts = [f"a&{name} b" for name in html5] + numeric + ["&amp;amp;", "&", "&;", "&#;", "&unknown;", "a & b", ""]
-    decoded = spark.createDataFrame([(text,) for text in texts], "text string").select("text", decode_entities(F.col("text")))
+    decoded = spark.createDataFrame([(text,) for text in texts], "text string").select(
+        "text", decode_entities(F.col("text"))
+    )
     assert dict(decoded.collect()) == {text: html.unescape(text) for text in texts}
 
 

@@ -11,7 +11,9 @@ WHOLE = page(
     '<div class="a53cbfa6de f17adf7576">1 Quay, Kelmar, Ostrelle</div><a data-atlas-latlng="1.25,2.75">map</a>',
     '<div id="js--hp-gallery-scorecard"><div>Top 5 pick</div><div>1,234 reviews</div></div>',
     '<picture><img src="https://img.stays.example/photos/max300/1.jpg"></picture>',
-    room_table(room_row(11, "Twin", 12, "US$237", rowspan=2), room_row(price="US$9", rowspan=None), room_row(12, "Suite")),
+    room_table(
+        room_row(11, "Twin", 12, "US$237", rowspan=2), room_row(price="US$9", rowspan=None), room_row(12, "Suite")
+    ),
 )
 ROOMS = {0: (11, "Twin", 237, 12), 2: (12, "Suite", None, 0)}
 
@@ -19,7 +21,9 @@ ROOMS = {0: (11, "Twin", 237, 12), 2: (12, "Suite", None, 0)}
 def test_a_page_cut_at_every_character(collector):
     # Deliberately corrupted for the test: the page id is the number of characters that arrived.
     cut_pages = [{"page_id": length, "html": WHOLE[:length]} for length in range(len(WHOLE) + 1)]
-    collector.add(HOTEL_PAGES, *cut_pages, *cut_pages, {"page_id": -1}, {"page_id": -2, "status": "http_503", "html": page()})
+    collector.add(
+        HOTEL_PAGES, *cut_pages, *cut_pages, {"page_id": -1}, {"page_id": -2, "status": "http_503", "html": page()}
+    )
     salvaged = collector.run(salvage_broken_pages).collect()
     hotel = plain_reader.hotel_fields(plain_reader.parse(WHOLE))
 

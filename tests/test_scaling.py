@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job still works on a large, skewed table."""
 
 import re
+from collections import defaultdict
 from datetime import date
 
 import pytest
@@ -23,48 +24,61 @@ LARGE_TABLES = {
 }
 
 
-@pytest.fixture
-def plans_of(spark, monkeypatch, capsys):
+def final_plan(rows: DataFrame) -> str:
+    """The plan as adaptive execution left it."""
+    rows.collect()
+    one_line_per_step = re.sub(r"\n(?![ :+])", " ", rows._jdf.queryExecution().executedPlan().toString())
+    return re.sub(r"\n([ :]*)\+- == Initial Plan ==(?:\n\1 .*)*", "", one_line_per_step)
+
+
+@pytest.fixture(scope="module")
+def plans_of(spark):
     """Run a job, and give the final physical plan of everything it writes and of its result."""
-    computed: list[DataFrame] = []
+    computed: dict[str, list[DataFrame]] = defaultdict(list)
+    context = spark.sparkContext
 
     def record(writer, rows, create=DataFrameWriter.__init__):
-        computed.append(rows)
+        computed[context.getLocalProperty("job under test")].append(rows)
         create(writer, rows)
 
-    def final_plan(rows: DataFrame) -> str:
-        rows.collect()
-        capsys.readouterr()
-        rows.explain()
-        one_line_per_step = re.sub(r"\n(?![ :+])", " ", capsys.readouterr().out)
-        return re.sub(r"\n([ :]*)\+- == Initial Plan ==(?:\n\1 .*)*", "", one_line_per_step)
-
     def plans_of(name: str, data_dir) -> list[str]:
-        computed.append(JOBS[name](spark, str(data_dir)))
-        return [final_plan(rows) for rows in computed]
+        context.setLocalProperty("job under test", name)
+        result = JOBS[name](spark, str(data_dir))
+        return [final_plan(rows) for rows in (*computed.pop(name, ()), result)]
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
     for setting, value in LARGE_TABLES.items():
         spark.conf.set(setting, value)
-    yield plans_of
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", record)
+        yield plans_of
     for setting in LARGE_TABLES:
         spark.conf.unset(setting)
 
 
+@pytest.fixture(scope="module")
+def sample_plans(plans_of, sample_data, side_by_side):
+    test = test_no_job_pairs_all_rows_forces_a_broadcast_or_reads_pages_twice
+    return side_by_side(test, lambda name: plans_of(name, sample_data / "sf0.001"))
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_job_pairs_all_rows_forces_a_broadcast_or_reads_pages_twice(plans_of, sample_data, name):
-    plans = "\n".join(plans_of(name, sample_data / "sf0.001"))
+def test_no_job_pairs_all_rows_forces_a_broadcast_or_reads_pages_twice(sample_plans, name):
+    plans = "\n".join(sample_plans[name].result())
     assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BroadcastHashJoin|BatchEvalPython", plans)
     assert not re.findall(r"windowspecdefinition\((?:specifiedwindowframe|[^,]* (?:ASC|DESC) )", plans)
     page_scans = re.findall(r"FileScan parquet \[[^\]]*\bhtml#", plans)
     assert len(page_scans) <= (len(STAGES) if name == "run_crawl_cycle" else 1)
 
 
-@pytest.mark.parametrize(("name", "joins"), [("recover_room_ids", 1), ("validate_snapshots", 2), ("cascade_delete_hotels", 1)])
+@pytest.mark.parametrize(
+    ("name", "joins"), [("recover_room_ids", 1), ("validate_snapshots", 2), ("cascade_delete_hotels", 1)]
+)
 def test_joins_of_raw_snapshot_rows_split_a_hot_hotel(plans_of, collector, name, joins):
     collector.add(HOTELS, *({"hotel_id": hotel} for hotel in range(20)))
     collector.add(ROOM_MASTER, *({"hotel_id": hotel, "room_id": 11, "room_type": "Twin"} for hotel in range(20)))
-    rows = [{"hotel_id": hotel, "room_type": "Twin", "checkin": date(2024, 9, 1)} for hotel in [1] * 2000 + [*range(20)]]
+    rows = [
+        {"hotel_id": hotel, "room_type": "Twin", "checkin": date(2024, 9, 1)} for hotel in [1] * 2000 + [*range(20)]
+    ]
     for _ in range(4):
         collector.add(DAILY_SNAPSHOTS, *rows)
     assert max(plan.count("skew=true") for plan in plans_of(name, collector.data_dir)) == joins

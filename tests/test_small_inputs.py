@@ -6,16 +6,26 @@ import pytest
 
 from roomtide.cli import find_jobs
 from roomtide.schemas import DAILY_SNAPSHOTS, ROOM_MASTER
-from tests.support import rows_of
+from tests.support import Collector, rows_of
 
 JOBS = find_jobs()
 ROWS_ABOUT_TABLES = {"run_crawl_cycle": 5, "cascade_delete_hotels": 6, "reload_tables_from_dump": 48}
 
 
+@pytest.fixture(scope="module")
+def results(spark, tmp_path_factory, side_by_side):
+    folder, landing = tmp_path_factory.mktemp("empty"), tmp_path_factory.mktemp("landing")
+
+    def run(name: str) -> list:
+        options = {"landing_dir": str(landing)} if name == "ingest_page_files" else {}
+        return Collector(spark, folder / name).run(JOBS[name], **options).collect()
+
+    return side_by_side(test_every_job_runs_on_empty_tables, run)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_every_job_runs_on_empty_tables(collector, tmp_path_factory, name):
-    options = {"landing_dir": str(tmp_path_factory.mktemp("landing"))} if name == "ingest_page_files" else {}
-    assert len(collector.run(JOBS[name], **options).collect()) == ROWS_ABOUT_TABLES.get(name, 0)
+def test_every_job_runs_on_empty_tables(results, name):
+    assert len(results[name].result()) == ROWS_ABOUT_TABLES.get(name, 0)
 
 
 @pytest.mark.parametrize("days", [13, 60])

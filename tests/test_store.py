@@ -43,7 +43,9 @@ def test_tables_can_be_queried_by_name_and_emptied(spark, collector, links):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(collector, links):
-    failing = links((3, "c"), (4, "d")).withColumn("link", F.when(F.col("id") == 4, F.raise_error("lost")).otherwise("c"))
+    failing = links((3, "c"), (4, "d")).withColumn(
+        "link", F.when(F.col("id") == 4, F.raise_error("lost")).otherwise("c")
+    )
     with pytest.raises(Exception, match="lost"):
         collector.store().replace(HOTEL_LINKS, failing)
     assert collector.stored(HOTEL_LINKS, "id") == [(1,), (2,)]

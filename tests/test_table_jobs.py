@@ -127,7 +127,9 @@ def test_a_stopped_cascade_leaves_no_rows_of_a_deleted_hotel(stocked, monkeypatc
 
 def test_every_checked_row_is_either_clean_or_quarantined(stocked):
     with_problems = set(rows_of(stocked.run(integrity.validate_snapshots), "id"))
-    expected = [(*row, "quarantined" if row in with_problems else "clean") for row in stocked.stored(DAILY_SNAPSHOTS, "id")]
+    expected = [
+        (*row, "quarantined" if row in with_problems else "clean") for row in stocked.stored(DAILY_SNAPSHOTS, "id")
+    ]
     assert stocked.stored(integrity.CHECKED_SNAPSHOTS, "id", "verdict") == expected
 
 
@@ -135,7 +137,9 @@ def test_every_checked_row_is_either_clean_or_quarantined(stocked):
 def test_shards_and_since_narrow_a_snapshot(collector, job):
     html = rooms_page(room_row(11, "Twin", 2))
     visits = [{"hotel_id": hotel, "run_date": day(run)} for hotel, run in [(-3, 0), (2, 0), (4, 1)]]
-    collector.add(HOTEL_PAGES, *(visit | {"crawl": crawl, "html": html} for visit in visits for crawl in ("daily", "month")))
+    collector.add(
+        HOTEL_PAGES, *(visit | {"crawl": crawl, "html": html} for visit in visits for crawl in ("daily", "month"))
+    )
     assert rows_of(collector.run(job, shard=1), "hotel_id") == [(-3,)]
     assert rows_of(collector.run(job, since=day(1)), "hotel_id") == [(4,)]
     assert rows_of(collector.run(job), "hotel_id") == [(2,)]
@@ -164,7 +168,9 @@ def test_modes_select_the_hotels_to_refresh(collector, mode, selected):
     for hotel, priority in [(1, None), (2, 5), (3, 0)]:
         collector.add(HOTELS, {"hotel_id": hotel, "priority": priority})
         collector.add(ROOM_MASTER, {"hotel_id": hotel, "room_id": 11, "active": True})
-        collector.add(HOTEL_PAGES, *({"hotel_id": hotel, "crawl": crawl, "html": details} for crawl in ("details", "master")))
+        collector.add(
+            HOTEL_PAGES, *({"hotel_id": hotel, "crawl": crawl, "html": details} for crawl in ("details", "master"))
+        )
     expected = [(hotel,) for hotel in selected]
     assert rows_of(collector.run(hotels.update_hotel_details, mode=mode).where("updated"), "hotel_id") == expected
     assert rows_of(collector.run(rooms.refresh_room_master, mode=mode).where("NOT active"), "hotel_id") == expected
@@ -178,8 +184,15 @@ def test_unreachable_hotels_can_be_spared(collector):
 
 
 def test_the_region_list_is_text_and_bad_payloads_are_reported(collector):
-    bodies = ['{"result": [{"region_id": "007"}, 3, {"region_id": 1, "region_id": 8}]}', '{"result": []}', '{"result": null}', None]
-    collector.add(API_PAYLOADS, *({"payload_id": n, "endpoint": "regions", "body": body} for n, body in enumerate(bodies)))
+    bodies = [
+        '{"result": [{"region_id": "007"}, 3, {"region_id": 1, "region_id": 8}]}',
+        '{"result": []}',
+        '{"result": null}',
+        None,
+    ]
+    collector.add(
+        API_PAYLOADS, *({"payload_id": n, "endpoint": "regions", "body": body} for n, body in enumerate(bodies))
+    )
     collector.run(catalogue.import_regions)
     assert rows_of(collector.run(catalogue.import_regions)) == [(0, 0, 7), (0, 2, 8)]
     assert text_lines(collector, catalogue.REGION_LIST) == ["7", "8"]
@@ -196,8 +209,12 @@ def test_the_hotel_list_is_text(collector):
 def test_a_fill_never_destroys_an_observation(collector, keep_observed, first_night):
     collector.add(ROOM_MASTER, {"room_id": 11, "room_type": "Twin", "max_available": 9})
     observed = {"room_id": 11, "room_type": "Twin", "price": 80}
-    collector.add(DAILY_SNAPSHOTS, observed | {"available_rooms": 2}, observed | {"checkin": day(1), "available_rooms": 5})
-    collector.run(backfill.backfill_snapshots, as_of=at(0), first_night=day(1), last_night=day(2), keep_observed=keep_observed)
+    collector.add(
+        DAILY_SNAPSHOTS, observed | {"available_rooms": 2}, observed | {"checkin": day(1), "available_rooms": 5}
+    )
+    collector.run(
+        backfill.backfill_snapshots, as_of=at(0), first_night=day(1), last_night=day(2), keep_observed=keep_observed
+    )
     stored = collector.stored(DAILY_SNAPSHOTS, "checkin", "available_rooms", "observed_rooms", "origin")
     assert stored == [(day(0), 2, None, None), (day(1), *first_night), (day(2), 2, None, "backfill")]
     assert collector.stored(backfill.INCOMPLETE_FILLS, "checkin", "price") == [(day(2), None)]
@@ -206,13 +223,17 @@ def test_a_fill_never_destroys_an_observation(collector, keep_observed, first_ni
 @pytest.mark.parametrize(("keep_stored_ids", "ids"), [(False, [(12,), (12,)]), (True, [(7,), (12,)])])
 def test_a_repair_can_leave_stored_ids_alone(collector, keep_stored_ids, ids):
     collector.add(ROOM_MASTER, {"room_id": 11, "room_type": "Twin"}, {"room_id": 12, "room_type": "Twin"})
-    collector.add(DAILY_SNAPSHOTS, {"room_type": "Twin", "checkin": date(2024, 10, 10)}, {"room_type": "Twin", "room_id": 7})
+    collector.add(
+        DAILY_SNAPSHOTS, {"room_type": "Twin", "checkin": date(2024, 10, 10)}, {"room_type": "Twin", "room_id": 7}
+    )
     collector.run(room_ids.recover_room_ids, keep_stored_ids=keep_stored_ids)
     assert collector.stored(DAILY_SNAPSHOTS, "room_id") == ids
     assert collector.stored(room_ids.ROOM_ID_REPAIRS) == [(1, "Twin", 12, 2)]
 
 
-@pytest.mark.parametrize(("job", "table"), [(resume.resume_daily_run, DAILY_SNAPSHOTS), (resume.resume_month_run, MONTH_SNAPSHOTS)])
+@pytest.mark.parametrize(
+    ("job", "table"), [(resume.resume_daily_run, DAILY_SNAPSHOTS), (resume.resume_month_run, MONTH_SNAPSHOTS)]
+)
 def test_resuming_deletes_only_that_days_rows_of_the_shards_last_hotel(collector, job, table):
     collector.add(HOTELS, *({"hotel_id": hotel} for hotel in range(1, 8)))
     yesterday = at(-13 * 3600)
