@@ -1,11 +1,15 @@
-"""Rewriting the snapshot tables with one row per key, which the collector's database never enforced."""
+"""Rewriting the snapshot tables with one row per key, which the collector's database never enforced.
+
+Each file is written in date order, so that readers of a few days can still skip most of it. The date leads the
+grouping key, which makes that the order in which the rows come anyway.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.operators.keyed import latest_per_key
 from roomtide.operators.readings import has_room_id, with_run_date
-from roomtide.schemas import DAILY_SNAPSHOTS, INSERT_ORDER, MONTH_SNAPSHOTS, STAY
+from roomtide.schemas import DAILY_SNAPSHOTS, INSERT_ORDER, MONTH_SNAPSHOTS
 from roomtide.sources.store import Store
 
 
@@ -17,8 +21,9 @@ def compact_daily_snapshots(spark: SparkSession, data_dir: str, store_dir: str |
     store = Store(spark, data_dir, store_dir)
     identity = {"by_id": F.when(has_room_id(), F.col("room_id")), "by_name": F.when(~has_room_id(), F.col("room_type"))}
     rows = store.read(DAILY_SNAPSHOTS).withColumns(identity)
-    latest = latest_per_key(rows, [*STAY, *identity], INSERT_ORDER, versions=F.count("*"))
-    return store.replace(DAILY_SNAPSHOTS, latest.drop(*identity)).select(*DAILY_SNAPSHOTS.columns, "versions")
+    latest = latest_per_key(rows, ["checkin", "hotel_id", "checkout", *identity], INSERT_ORDER, versions=F.count("*"))
+    written = store.replace(DAILY_SNAPSHOTS, latest.drop(*identity).sortWithinPartitions("checkin"))
+    return written.select(*DAILY_SNAPSHOTS.columns, "versions")
 
 
 def compact_month_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -27,7 +32,9 @@ def compact_month_snapshots(spark: SparkSession, data_dir: str, store_dir: str |
     Stored rows are running totals, so the latest one with a count is the total and nothing is added up.
     """
     store = Store(spark, data_dir, store_dir)
-    key = ["hotel_id", "run_date", "room_type", "checkin", "checkout"]
+    stay = ["room_type", "checkin", "checkout"]
     order = [F.col("max_available_rooms").isNotNull(), *INSERT_ORDER]
-    final = latest_per_key(with_run_date(store.read(MONTH_SNAPSHOTS)), key, order, versions=F.count("*"))
-    return store.replace(MONTH_SNAPSHOTS, final).select(*key, "id", "max_available_rooms", "versions")
+    rows = with_run_date(store.read(MONTH_SNAPSHOTS))
+    final = latest_per_key(rows, ["run_date", "hotel_id", *stay], order, versions=F.count("*"))
+    written = store.replace(MONTH_SNAPSHOTS, final.sortWithinPartitions("run_date"))
+    return written.select("hotel_id", "run_date", *stay, "id", "max_available_rooms", "versions")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roomtide.operators.pages import once_per_page
 from roomtide.schemas import HOTEL_PAGES, Table
-from roomtide.sources.landing import read_landing
+from roomtide.sources.landing import landed_pages, unusable_lines
 from roomtide.sources.store import Store
 
 QUARANTINED_LINES = Table("quarantined_lines", {"source_file": "string", "line": "string", "problem": "string"})
@@ -21,11 +21,9 @@ def ingest_page_files(
     with the size and SHA-256 of each page's HTML in place of the HTML.
     """
     store = Store(spark, data_dir, store_dir)
-    landed, is_page = read_landing(spark, landing_dir), F.col("problem").isNull()
-
-    pages = once_per_page(landed.where(is_page).select("page.*").select(*HOTEL_PAGES.columns))
+    pages = once_per_page(landed_pages(spark, landing_dir))
     store.append(HOTEL_PAGES, pages.join(store.read_written(HOTEL_PAGES), "page_id", "left_anti"))
-    bad_lines = landed.where(~is_page).drop("page").distinct()
+    bad_lines = unusable_lines(spark, landing_dir).distinct()
     store.append(QUARANTINED_LINES, bad_lines.join(store.read(QUARANTINED_LINES), ["source_file", "line"], "left_anti"))
 
     html = F.col("html").cast("binary")

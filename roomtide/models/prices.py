@@ -16,7 +16,7 @@ from roomtide.functions.numbers import MISREAD_FACTOR
 from roomtide.functions.text import UNKNOWN, all_matches, label
 from roomtide.models import training
 from roomtide.schemas import HOTEL_FACILITIES, HOTELS, ROOM, ROOM_MASTER, Table
-from roomtide.session import materialize
+from roomtide.session import materialize, use_all_cores
 from roomtide.sources.store import Store
 
 MODEL = "room_price"
@@ -39,7 +39,7 @@ def estimate_room_prices(spark: SparkSession, data_dir: str, store_dir: str | No
     rooms, and that of always guessing the median price, are listed in `room_price_model`.
     """
     store = Store(spark, data_dir, store_dir)
-    rooms = materialize(_describe_rooms(store))
+    rooms = materialize(use_all_cores(_describe_rooms(store), scan=store.read(ROOM_MASTER)))
     model = _fit(store, rooms.where(F.col("subset") == "train"))
     estimates = predict_prices(model, store.read(CITY_PRICE_LEVELS), rooms)
 

@@ -94,6 +94,7 @@ def _remaining_work(store: Store, snapshots: Table, run_date: date, shard: int |
     """The hotels to fetch, and the SQL condition for the stored rows that may be incomplete."""
     of_this_run = f"created_at >= TIMESTAMP_NTZ '{run_date}'"
     stored = in_shard(store.read(snapshots).where(of_this_run), shard)
+    # One number per shard.
     last_per_shard = [row.last for row in stored.groupBy(shard_of()).agg(F.max("hotel_id").alias("last")).collect()]
     is_redo = f"hotel_id IN ({', '.join(map(str, last_per_shard))})" if last_per_shard else "false"
     hotels = (

@@ -1,6 +1,6 @@
 """CSV files that give back exactly the rows that were written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.schemas import Table
@@ -23,7 +23,7 @@ _OPTIONS = {
 
 def write_dump(rows: DataFrame, table: Table, path: str) -> None:
     """Write to a new folder. Text that looks like the null mark gains a backslash, which `read_dump` removes."""
-    text = _replace_in_strings(rows, table, r"\A(\\+N)\z", r"\\$1")
+    text = _rewrite_look_alikes(rows, table, r"\A(\\+N)\z", r"\\$1")
     # As text, timestamps keep their microseconds, which the CSV writer's own format drops.
     text = text.select(*(F.col(name).cast("string") for name in table.types))
     text.write.options(**_OPTIONS, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
@@ -32,9 +32,11 @@ def write_dump(rows: DataFrame, table: Table, path: str) -> None:
 def read_dump(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """Read with the table's schema. A header or value that does not fit fails the job instead of losing data."""
     reader = spark.read.schema(table.ddl).options(**_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return _replace_in_strings(reader.csv(path), table, r"\A\\(\\+N)\z", "$1")
+    return _rewrite_look_alikes(reader.csv(path), table, r"\A\\(\\+N)\z", "$1")
 
 
-def _replace_in_strings(rows: DataFrame, table: Table, pattern: str, replacement: str) -> DataFrame:
-    strings = (name for name, data_type in table.types.items() if data_type == "string")
-    return rows.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in strings})
+def _rewrite_look_alikes(rows: DataFrame, table: Table, pattern: str, replacement: str) -> DataFrame:
+    def replaced(text: Column) -> Column:
+        return F.when(text.endswith(NULL_MARK), F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+    return rows.withColumns({name: replaced(F.col(name)) for name, kind in table.types.items() if kind == "string"})

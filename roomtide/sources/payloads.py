@@ -7,23 +7,31 @@ from roomtide.functions.binding import computed_once, let
 from roomtide.functions.numbers import whole_number
 from roomtide.session import use_all_cores
 
+_WRAPPER = "struct<values: array<struct<result: array<{item}>>>, ended: boolean>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_items(payloads: DataFrame, endpoint: str, *fields: str) -> DataFrame:
     """An endpoint's payloads with `items`, the named fields of each result as variants.
 
-    `items` is null unless the whole body is a JSON object with a result array. Items are parsed one by one,
-    so that an odd one costs only its own fields.
+    `items` is null unless the whole body is a JSON object with a result array. An item that is no object has
+    null fields, and does no harm to the others.
     """
     # Spark stops reading at the end of the first value. A field after the body proves that nothing trails it.
     wrapped = F.concat(F.lit('{"values":['), "body", F.lit('],"ended":true}'))
-    result = let(
-        F.from_json(wrapped, "values array<struct<result: array<string>>>, ended boolean", _STRICT_JSON),
-        lambda body: F.when(body["ended"] & (F.size(body["values"]) == 1), body["values"][0]["result"]),
-    )
     item_schema = ", ".join(f"{name} variant" for name in fields)
-    items = F.transform(result, lambda item: F.from_json(item, item_schema, _STRICT_JSON))
+
+    def typed(item: Column) -> Column:
+        return F.struct(*(F.try_variant_get(item, f"$.{name}", "variant").alias(name) for name in fields))
+
+    items = F.coalesce(
+        F.transform(_result(F.try_parse_json(wrapped).try_cast(_WRAPPER.format(item="variant"))), typed),
+        # A variant cannot hold an object that repeats a key, though that is valid JSON. Its last value counts.
+        F.transform(
+            _result(F.from_json(wrapped, _WRAPPER.format(item="string"), _STRICT_JSON)),
+            lambda item: F.from_json(item, item_schema, _STRICT_JSON),
+        ),
+    )
     answers = use_all_cores(payloads.where(F.col("endpoint") == endpoint))
     return answers.select("payload_id", "fetched_at", computed_once(items=items))
 
@@ -38,3 +46,7 @@ def json_id(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint")).otherwise(
         whole_number(json_string(value))
     )
+
+
+def _result(wrapper: Column) -> Column:
+    return let(wrapper, lambda body: F.when(body["ended"] & (F.size(body["values"]) == 1), body["values"][0]["result"]))

@@ -21,8 +21,8 @@ from roomtide.schemas import COLLECTED_TABLES, Table
 from roomtide.session import scratch_dir
 from roomtide.sources import files
 
-# Upserts are cheap to write and cost a join to read; after this many the table is rewritten.
-MAX_PENDING_UPSERTS = 32
+# Small writes are cheap to make but slow down every read, so a table is rewritten when this many have piled up.
+MAX_PENDING_WRITES = 32
 
 
 @dataclass
@@ -83,6 +83,7 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows. Like `replace`, returns them as written, with any extra columns that they came with."""
+        self._consolidate(table)
         return self._commit(table, rows, self._next(table))
 
     def replace(self, table: Table, rows: DataFrame, where: str | None = None) -> DataFrame:
@@ -104,10 +105,7 @@ class Store:
         if not (state.writes or state.includes_collected):
             self.append(table, rows)
             return
-        if len(state.upserts) >= MAX_PENDING_UPSERTS:
-            housekeeping = Store(self.spark, self.data_dir, self.root)
-            housekeeping._versions = self._versions
-            housekeeping.replace(table, self.read(table))
+        self._consolidate(table)
         if cleared is not None:
             removals = cleared.select(*table.upsert_key, F.lit(True).alias("is_removal"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
@@ -140,6 +138,14 @@ class Store:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()]
         return self.spark.range(1).limit(0).selectExpr(*nulls)
 
+    def _consolidate(self, table: Table) -> None:
+        """Appends to the collector's tables do not count: they are few, and those tables are too large."""
+        state = self._current(table)
+        if len(state.upserts if table in COLLECTED_TABLES else state.writes) >= MAX_PENDING_WRITES:
+            outside_the_run = Store(self.spark, self.data_dir, self.root)
+            outside_the_run._versions = self._versions
+            outside_the_run.replace(table, self.read(table))
+
     def _commit(self, table: Table, rows: DataFrame, version: Version) -> DataFrame:
         given = rows.columns
         typed = [f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in table.types.items()]

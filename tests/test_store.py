@@ -69,7 +69,7 @@ def test_a_write_based_on_a_stale_read_is_refused(collector, links):
 
 
 def test_upserts_replace_and_clear_whole_keys_across_a_rewrite(spark, collector, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(store_module, "MAX_PENDING_WRITES", 3)
     steps = [
         ([("a", 1), ("a", 2), ("b", 1), ("c", 1)], [], [("a", 1), ("a", 2), ("b", 1), ("c", 1)]),
         ([("a", 3)], ["a", "b"], [("a", 3), ("c", 1)]),
@@ -83,6 +83,14 @@ def test_upserts_replace_and_clear_whole_keys_across_a_rewrite(spark, collector,
     assert len(collector.store().folders(COUNTS)) == 2
 
 
+def test_many_small_appends_do_not_pile_up(spark, collector, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_WRITES", 3)
+    for number in range(7):
+        collector.store(f"stream/{number}").append(COUNTS, spark.createDataFrame([("a", number)], COUNTS.ddl))
+    assert collector.stored(COUNTS) == [("a", number) for number in range(7)]
+    assert len(collector.store().folders(COUNTS)) <= 3
+
+
 def test_a_trial_run_writes_below_the_shared_folder(spark, collector, links):
     trial = Store(spark, str(collector.data_dir))
     trial.replace(HOTEL_LINKS, links((9, "z")))
