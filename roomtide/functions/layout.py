@@ -72,6 +72,11 @@ def body_rows(table: Column) -> Column:
     return F.flatten(F.transform(html.elements(table, "tbody"), rows))
 
 
+def has_body_rows(table: Column) -> Column:
+    """Whether `body_rows` would find any, without reading beyond the first."""
+    return table.rlike(f"{start_tag('tbody')}[^<]*(?:(?!{start_tag('tr')}|</tbody>|<tfoot)<[^<]*)*+{start_tag('tr')}")
+
+
 def is_header(row: Column) -> Column:
     """A header row opens a room, whose offers it spans."""
     return row.rlike(SPANNING_CELL)

@@ -17,7 +17,7 @@ def trim(text: Column | str) -> Column:
 
 
 def trim_to_null(text: Column | str) -> Column:
-    return F.nullif(trim(text), F.lit(""))
+    return first_match(text, f"(?s)[^{SPACE}](?:.*[^{SPACE}])?")
 
 
 def is_blank(text: Column | str) -> Column:

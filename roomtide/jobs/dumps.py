@@ -28,7 +28,8 @@ def reload_tables_from_dump(
 
     def reload(table: Table) -> None:
         if dump_dir is None:
-            write_dump(store.read(table), table, f"{folder}/{table.name}")
+            columns = table.types if store.folders(table) else table.columns
+            write_dump(store.read(table).select(*columns), f"{folder}/{table.name}")
         store.replace(table, read_dump(spark, table, f"{folder}/{table.name}"))
 
     concurrently(spark, reload, DUMPED_TABLES)

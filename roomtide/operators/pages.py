@@ -68,8 +68,8 @@ def found_links(search_pages: DataFrame) -> DataFrame:
 
 def with_rooms(pages: DataFrame, *fields: str, headers_only: bool = True) -> DataFrame:
     """The complete pages, each with an array `rooms` of `row_idx` and the named `layout.ROW_FIELDS`."""
-    rooms = _rooms(fields, headers_only)
-    return extract(pages, rows=_table_rows).select("*", computed_once(rooms=rooms)).drop("rows")
+    tables = extract(pages, room_table=layout.room_table)
+    return tables.select("*", computed_once(rooms=_rooms(fields, headers_only))).drop("room_table")
 
 
 def sightings(pages: DataFrame, *fields: str) -> DataFrame:
@@ -88,22 +88,11 @@ def with_state(pages: DataFrame, *room_fields: str) -> DataFrame:
 
     The state is the first that applies of failed, broken, rooms, not_bookable, min_stay, other_alert and empty.
     """
-    page, table = F.col("markup"), F.col("room_table")
-    outcome = (
-        F.when(F.col("status") != "ok", layout.page_state("failed"))
-        .when(page.isNull(), layout.page_state("broken"))
-        .when(F.size("rows") > 0, layout.page_state("rooms"))
-        .otherwise(_notice())
-    )
-    parsed = (
-        with_markup(pages)
-        .select("*", computed_once(room_table=_applied(layout.room_table)))
-        .select("*", computed_once(rows=layout.body_rows(table)))
-        .select("*", F.inline(F.array(outcome)))
-    )
+    tables = with_markup(pages).select("*", computed_once(room_table=_applied(layout.room_table)))
+    parsed = tables.select("*", F.inline(F.array(_state())))
     if room_fields:
-        parsed = parsed.select("*", computed_once(rooms=_rooms(room_fields, headers_only=True)))
-    return parsed.drop("markup", "room_table", "rows")
+        parsed = parsed.select("*", computed_once(rooms=_rooms(room_fields, True)))
+    return parsed.drop("markup", "room_table")
 
 
 def with_offer_rows(pages: DataFrame) -> DataFrame:
@@ -127,10 +116,6 @@ def offers(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _table_rows(page: Column) -> Column:
-    return layout.body_rows(layout.room_table(page))
-
-
 # These expressions take thousands of calls into the JVM to build, and refer to columns by name only.
 
 
@@ -145,8 +130,14 @@ def _applied(reader: Callable[[Column], Column]) -> Column:
 
 
 @cache
-def _notice() -> Column:
-    return layout.notice(F.col("markup"), F.col("room_table"))
+def _state() -> Column:
+    page, table = F.col("markup"), F.col("room_table")
+    return (
+        F.when(F.col("status") != "ok", layout.page_state("failed"))
+        .when(page.isNull(), layout.page_state("broken"))
+        .when(layout.has_body_rows(table), layout.page_state("rooms"))
+        .otherwise(layout.notice(page, table))
+    )
 
 
 @cache
@@ -155,4 +146,4 @@ def _rooms(fields: tuple[str, ...], headers_only: bool) -> Column:
         room = F.struct(row_idx.alias("row_idx"), *(layout.ROW_FIELDS[name](row).alias(name) for name in fields))
         return F.when(layout.is_header(row), room) if headers_only else room
 
-    return F.filter(F.transform("rows", read), lambda room: room.isNotNull())
+    return F.filter(F.transform(layout.body_rows(F.col("room_table")), read), lambda room: room.isNotNull())

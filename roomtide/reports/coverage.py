@@ -42,7 +42,9 @@ def coverage_by_period(daily_coverage: DataFrame) -> DataFrame:
     periods = F.create_map(F.lit("day"), day, F.lit("week"), monday_of(day), F.lit("month"), month_start(day))
 
     def estimate(sketch: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+        # Until a sketch has been merged with another, its estimate depends on the order in which it saw the rows.
+        merged = F.hll_union_agg(sketch)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
     return (
         daily_coverage.select("*", F.explode(periods).alias("grain", "period_start"))

@@ -1,5 +1,7 @@
 """CSV files that give back exactly the rows that were written."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,22 +23,27 @@ _OPTIONS = {
 }
 
 
-def write_dump(rows: DataFrame, table: Table, path: str) -> None:
+def write_dump(rows: DataFrame, path: str) -> None:
     """Write to a new folder. Text that looks like the null mark gains a backslash, which `read_dump` removes."""
-    text = _rewrite_look_alikes(rows, table, r"\A(\\+N)\z", r"\\$1")
+    escaped = _rewrite_look_alikes(rows, r"\A(\\+N)\z", r"\\$1")
     # As text, timestamps keep their microseconds, which the CSV writer's own format drops.
-    text = text.select(*(F.col(name).cast("string") for name in table.types))
+    text = escaped.select(*(F.col(name).cast("string") for name in rows.columns))
     text.write.options(**_OPTIONS, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def read_dump(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """Read with the table's schema. A header or value that does not fit fails the job instead of losing data."""
+    """Read with the table's schema; the provenance columns may be left out.
+
+    A header or value that does not fit fails the job instead of losing data.
+    """
+    if table.provenance and spark.read.options(**_OPTIONS).csv(path).columns == list(table.columns):
+        table = replace(table, provenance={})
     reader = spark.read.schema(table.ddl).options(**_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return _rewrite_look_alikes(reader.csv(path), table, r"\A\\(\\+N)\z", "$1")
+    return _rewrite_look_alikes(reader.csv(path), r"\A\\(\\+N)\z", "$1")
 
 
-def _rewrite_look_alikes(rows: DataFrame, table: Table, pattern: str, replacement: str) -> DataFrame:
+def _rewrite_look_alikes(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
     def replaced(text: Column) -> Column:
         return F.when(text.endswith(NULL_MARK), F.regexp_replace(text, pattern, replacement)).otherwise(text)
 
-    return rows.withColumns({name: replaced(F.col(name)) for name, kind in table.types.items() if kind == "string"})
+    return rows.withColumns({name: replaced(F.col(name)) for name, kind in rows.dtypes if kind == "string"})

@@ -78,6 +78,17 @@ def test_coverage_estimates_are_close_and_ignore_repeats(sample):
     assert [row[3:] for row in rows_of(collector.run(approx_room_coverage))] == [row[3:] for row in estimated]
 
 
+def test_coverage_estimates_do_not_depend_on_the_order_or_files_of_the_rows(spark, tmp_path):
+    rows = [{"hotel_id": number // 2, "room_id": number + 1} for number in range(30_000)]
+    in_one_file, reversed_in_two = Collector(spark, tmp_path / "one"), Collector(spark, tmp_path / "two")
+    in_one_file.add(DAILY_SNAPSHOTS, *rows)
+    reversed_in_two.add(DAILY_SNAPSHOTS, *rows[::-1])
+    reversed_in_two.add(DAILY_SNAPSHOTS, *rows[::3])
+    estimates = rows_of(in_one_file.run(approx_room_coverage), "hotel_estimate", "room_estimate")
+    assert estimates == rows_of(reversed_in_two.run(approx_room_coverage), "hotel_estimate", "room_estimate")
+    assert estimates == [pytest.approx((15_000, 30_000), rel=0.03)] * 3
+
+
 def test_the_forecast_beats_the_mean_without_seeing_held_out_nights(sample):
     collector = sample()
     counts, history = counts_read(collector), defaultdict(list)

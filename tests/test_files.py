@@ -10,9 +10,10 @@ import pytest
 
 from roomtide.jobs.dumps import DUMPED_TABLES, reload_tables_from_dump
 from roomtide.jobs.ingest import QUARANTINED_LINES, ingest_page_files
+from roomtide.jobs.snapshots import take_daily_snapshot
 from roomtide.schemas import HOTEL_LINKS, HOTEL_PAGES, HOTELS
 from roomtide.sources.csv_dumps import read_dump
-from tests.support import rows_of
+from tests.support import room_row, rooms_page, rows_of
 
 # Made up for the test: everything that CSV and JSON give a meaning to, in every order.
 PIECES = ["", " ", '"', ",", "\\", "N", "\\N", "\n", "\r", "\t", "\0", "#", "﻿", " ", "\U0001f3e8"]
@@ -33,6 +34,13 @@ def test_any_text_survives_a_dump_and_a_second_reload(collector):
     assert [collector.stored(table) for table in DUMPED_TABLES] == before
 
 
+def test_what_jobs_know_about_a_row_survives_a_reload(collector):
+    collector.add(HOTEL_PAGES, {"html": rooms_page(room_row(11, "Twin", 2))})
+    assert collector.run(take_daily_snapshot).count() == 1
+    collector.run(reload_tables_from_dump)
+    assert collector.run(take_daily_snapshot).isEmpty()
+
+
 @pytest.mark.parametrize("content", ["id,link\nx,a\n", "link,id\n1,1\n", "id,link\n1\n"])
 def test_a_dump_that_does_not_fit_is_refused(spark, tmp_path, content):
     (tmp_path / "links.csv").write_text(content)
