@@ -21,6 +21,6 @@ OUTAGE_LAST_NIGHT = date(2024, 11, 7)
 MISSING_IDS_FIRST_NIGHT = date(2024, 8, 1)
 MISSING_IDS_LAST_NIGHT = date(2024, 10, 10)
 
-# The observed nights that are held out to judge fills and forecasts.
+# The observed nights that are held out to test fills and forecasts.
 HOLDOUT_FIRST_NIGHT = date(2024, 10, 15)
 HOLDOUT_LAST_NIGHT = date(2024, 10, 26)

@@ -200,7 +200,15 @@ def _walk(of: Column) -> Column:
 
     nothing = F.array().cast("array<string>")
     start = F.struct(nothing.alias("open"), nothing.alias("nodes"), F.lit(0).alias("length"))
-    return F.aggregate(all_matches(of, "<[^>]*>|[^<]+"), start, step)
+    return F.aggregate(all_matches(_shortened(of), "<[^>]*>|[^<]+"), start, step)
+
+
+def _shortened(of: Column, depth: int = 6) -> Column:
+    """Spare `_walk` the rest of the page where a pattern can find the element's end tag; else leave it whole."""
+    content = other_tags = rf"[^<]*+(?:<(?!/?\1{_NAME_END})[^<]*)*+"
+    for _ in range(depth):
+        content = rf"{other_tags}(?:<\1{content}</\1>{other_tags})*+"
+    return F.regexp_extract(of, rf"(?s)\A(?:<({_ANY_NAME}){content}</\1>|.*)", 0)
 
 
 def _has_ended(walk: Column) -> Column:

@@ -85,12 +85,13 @@ def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal out rows that are costly to process, if their files have too few splits to keep the cores busy.
 
-    Pages compress so well that minutes of parsing can fit in one split. Large inputs are never shuffled.
+    Pages compress so well, and each crawl's lie so close together, that most of the parsing can fall into one
+    split. An input of several splits per core evens out by itself and is never shuffled.
     `scan` is the plain read that the rows stem from, if they are not one themselves.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if splits < cores else rows
+    return rows.repartition(cores) if splits <= 2 * cores else rows
 
 
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Sequence[T]) -> list[R]:
