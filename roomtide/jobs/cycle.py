@@ -46,7 +46,8 @@ def run_crawl_cycle(
     """Run all stages, or the one named, and return each table's row count before and after its stage.
 
     A stage's write and the record that this day's cycle has made it are one commit. So after a stop at any
-    point, running the cycle again skips exactly the finished stages and reports the same counts.
+    point, running the cycle again skips exactly the finished stages and reports the same counts. A stage that
+    is run by name works on the tables as they are, whether or not the stages before it have run.
     """
     chosen = [(number, step) for number, step in enumerate(STAGES, start=1) if stage in (None, step.name)]
     if not chosen:

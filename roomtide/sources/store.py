@@ -6,7 +6,8 @@ write goes to a folder of its own and takes effect when a small version file lis
     <store>/<table>/write_id=v00000002-5f1c09ab/part-*.parquet
     <store>/<table>/_versions/2.json
 
-A table starts out as the collector's `<data>/<table>.parquet`. Nothing is ever modified or deleted.
+A table starts out as the collector's `<data>/<table>.parquet`. Once a job has replaced it as a
+whole, those files are no longer read. No file is ever modified or deleted.
 """
 
 import json
@@ -82,7 +83,10 @@ class Store:
             self.read(table).createOrReplaceTempView(table.name)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows. Like `replace`, returns them as written, with any extra columns that they came with."""
+        """Add rows. Like every write, returns them as written, with any extra columns that they came with.
+
+        Such columns let a job report on its rows without computing them twice; `read` never shows them.
+        """
         self._consolidate(table)
         return self._commit(table, rows, self._next(table))
 
@@ -99,19 +103,19 @@ class Store:
         """Commit the table without the rows that meet a SQL condition, or empty. Nothing needs rewriting."""
         self.replace(table, self._no_rows(table), where)
 
-    def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+    def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Put rows in place of all stored rows with their keys. Keys in `cleared` lose their stored rows too."""
-        rows, state = rows.select(*table.types), self._current(table)
+        state = self._current(table)
         if not (state.writes or state.includes_collected):
-            self.append(table, rows)
-            return
-        self._consolidate(table)
+            return self.append(table, rows)
+        changes = rows.withColumn("is_removal", F.lit(None).cast("boolean"))
         if cleared is not None:
             removals = cleared.select(*table.upsert_key, F.lit(True).alias("is_removal"))
-            rows = rows.unionByName(removals, allowMissingColumns=True)
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self._consolidate(table)
         version = self._next(table)
         version.upserts.append(version.writes[-1])
-        self._commit(table, rows, version)
+        return self._commit(table, changes, version).where("is_removal IS NULL").drop("is_removal")
 
     def _rows(self, table: Table, state: Version, with_collected: bool) -> DataFrame:
         collected = self.spark.read.schema(table.ddl).parquet(self.collected_path(table)) if with_collected else None

@@ -1,6 +1,8 @@
 """Following each room's availability while snapshot rows arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.operators.keyed import latest_per_key
@@ -15,7 +17,13 @@ _HISTORY_ORDER = ["checkin", *INSERT_ORDER]
 LATEST_AVAILABILITY = Table(
     "latest_availability", _READING | {"last_price": "bigint", "rows_seen": "bigint"}, upsert_key=tuple(ROOM)
 )
-READING_LOG = Table("reading_log", _READING)
+# Keeping each room's last reading in files of its own lets a batch skip all files of settled nights.
+READING_HISTORY = Table(
+    "reading_history",
+    _READING | {"next_checkin": "date", "is_last": "boolean"},
+    upsert_key=(*ROOM, "checkin"),
+    partition_by=("is_last",),
+)
 SELLOUT_EVENTS = Table(
     "sellout_events",
     {
@@ -49,7 +57,7 @@ def stream_latest_availability(
     rooms = latest_per_key(rows, ROOM, _HISTORY_ORDER, last_price=last_price, rows_seen=F.count("*"))
 
     def publish(changed: DataFrame, tables: Store) -> None:
-        tables.upsert(LATEST_AVAILABILITY, changed)
+        tables.upsert(LATEST_AVAILABILITY, changed.drop("price"))
 
     return run_stateful_stream(store, "latest_availability", rooms, publish, follow).read(LATEST_AVAILABILITY)
 
@@ -64,7 +72,7 @@ def stream_sellout_events(
 ) -> DataFrame:
     """Keep `sellout_events`: each night on which a room "sold_out" or "reopened" since its reading before. Return it.
 
-    A late row can undo an event of any age, so the history is kept in the table `reading_log`, not in stream state.
+    A late row can undo an event of any age, so readings are kept in `reading_history`, not in stream state.
     """
     store = Store(spark, data_dir, store_dir)
     rows = arrivals(store, DAILY_SNAPSHOTS, files_per_batch).where(is_usable()).select(*_READING)
@@ -72,18 +80,31 @@ def stream_sellout_events(
 
 
 def _revise_events(rows: DataFrame, tables: Store) -> None:
-    """Work out a room's events anew from the earliest night that the batch touches."""
-    arrived = tables.append(READING_LOG, latest_per_key(rows, [*ROOM, "checkin"], INSERT_ORDER))
-    touched = arrived.groupBy(*ROOM).agg(F.min("checkin").alias("revise_from"))
-    is_revised = F.col("checkin") >= F.col("revise_from")
-    # Of all earlier nights only the last one matters, so they share one key and shrink before the shuffle.
-    history = tables.read(READING_LOG).join(touched, ROOM).withColumn("night", F.when(is_revised, F.col("checkin")))
-    is_sold_out = F.col("available_rooms") == 0
-    events = (
-        latest_per_key(history, [*ROOM, "night"], _HISTORY_ORDER)
-        .withColumn("previous_checkin", F.lag("checkin").over(night_by_night()))
-        .withColumn("previous_available", F.lag("available_rooms").over(night_by_night()))
-        .where(is_sold_out != (F.col("previous_available") == 0))
-        .withColumn("event", F.when(is_sold_out, "sold_out").otherwise("reopened"))
+    """Work out each room's events anew from the earliest night that the batch touches.
+
+    That takes the stored readings from this night on and the one before: those whose next is not earlier.
+    """
+    (earliest,) = rows.agg(F.min("checkin")).first()
+    if earliest is None:
+        return
+
+    def reaches(night: Column | date) -> Column:
+        return F.col("next_checkin").isNull() | (F.col("next_checkin") >= night)
+
+    touched = rows.groupBy(*ROOM).agg(F.min("checkin").alias("revise_from"))
+    recent = tables.read(READING_HISTORY).where(reaches(earliest))
+    affected = recent.join(touched, ROOM).where(reaches(F.col("revise_from"))).select(*_READING)
+    history = night_by_night()
+    linked = latest_per_key(rows.unionByName(affected), [*ROOM, "checkin"], INSERT_ORDER).withColumns(
+        {
+            "next_checkin": F.lead("checkin").over(history),
+            "previous_checkin": F.lag("checkin").over(history),
+            "previous_available": F.lag("available_rooms").over(history),
+        }
     )
-    tables.upsert(SELLOUT_EVENTS, events, cleared=tables.read(SELLOUT_EVENTS).join(touched, ROOM).where(is_revised))
+    written = tables.upsert(READING_HISTORY, linked.withColumn("is_last", F.col("next_checkin").isNull()))
+
+    revised, is_sold_out = written.where(F.col("previous_checkin").isNotNull()), F.col("available_rooms") == 0
+    changes = revised.where(is_sold_out != (F.col("previous_available") == 0))
+    events = changes.withColumn("event", F.when(is_sold_out, "sold_out").otherwise("reopened"))
+    tables.upsert(SELLOUT_EVENTS, events.select(*SELLOUT_EVENTS.columns), cleared=revised)

@@ -159,11 +159,12 @@ def _revise_matches(fetches: DataFrame, tables: Store) -> None:
     touched = arrived.groupBy(*night).agg(F.min(fetched_at).alias("since"), F.max(fetched_at).alias("until"))
     recent = tables.read(FETCH_LOG).where(F.col("run_date") >= arrived.agg(F.min("run_date")).scalar())
     nearby = join_summary(recent, touched, night).where(_overlaps(fetched_at, fetched_at, RETRY_SECONDS))
-    tables.upsert(RETRY_MATCHES, match_retries(nearby.distinct()).where(fetched_at <= F.col("until")))
+    matches = match_retries(nearby.distinct()).where(fetched_at <= F.col("until"))
+    tables.upsert(RETRY_MATCHES, matches.select(*RETRY_MATCHES.columns))
 
 
 def _merge_sessions(fetches: DataFrame, tables: Store) -> None:
-    """Join the batch's pages to the stored sessions that they touch.
+    """Join the batch's pages to the stored sessions that they touch. Sessions that ended long ago are not read.
 
     Pages in the same ten minutes of the clock always share a session. Summing those up first leaves the window
     below at most 144 rows a day, however hard a hotel is polled.
@@ -178,7 +179,8 @@ def _merge_sessions(fetches: DataFrame, tables: Store) -> None:
     first_fetch, last_fetch = F.col("first_fetch"), F.col("last_fetch")
     touched = fetches.groupBy(*_VISITOR).agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
     is_near = _overlaps(first_fetch, last_fetch, SESSION_GAP_SECONDS)
-    stored = tables.read(CRAWL_SESSIONS).join(touched, _VISITOR).where(is_near)
+    horizon = fetches.agg(shifted(F.min("fetched_at"), -SESSION_GAP_SECONDS)).scalar()
+    stored = tables.read(CRAWL_SESSIONS).where(last_fetch >= horizon).join(touched, _VISITOR).where(is_near)
 
     in_order = Window.partitionBy(*_VISITOR).orderBy(first_fetch)
     last_before = F.max(last_fetch).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -196,7 +198,7 @@ def _merge_sessions(fetches: DataFrame, tables: Store) -> None:
             F.sum("failed").alias("failed"),
         )
     )
-    tables.upsert(CRAWL_SESSIONS, merged, cleared=stored)
+    tables.upsert(CRAWL_SESSIONS, merged.drop("session"), cleared=stored)
 
 
 def _failures() -> Column:

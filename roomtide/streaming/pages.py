@@ -36,7 +36,8 @@ def stream_daily_snapshot(
     latest = latest_daily_pages(pages.of_crawl(pages_to_parse(store, HOTEL_PAGES, files_per_batch), "daily"))
 
     def replace_stays(stays: DataFrame, tables: Store) -> None:
-        tables.upsert(LIVE_SNAPSHOTS, zero_fill(stays, tables.read(ROOM_MASTER)), cleared=stays)
+        rows = zero_fill(stays, tables.read(ROOM_MASTER)).select(*LIVE_SNAPSHOTS.columns)
+        tables.upsert(LIVE_SNAPSHOTS, rows, cleared=stays)
 
     return run_stateful_stream(store, "daily_snapshot", latest, replace_stays, follow).read(LIVE_SNAPSHOTS)
 

@@ -55,7 +55,9 @@ class Collector:
         filled = [_DEFAULTS | dict.fromkeys(("id", "page_id", "payload_id"), next(self._ids)) | row for row in rows]
         filled = [{"checkout": row["checkin"] + timedelta(row.get("nights", 1))} | row for row in filled]
         path = self.data_dir / f"{table.name}.parquet" / f"part-{next(self._files)}.parquet"
-        pq.write_table(pa.Table.from_pylist(filled, schema), path)
+        unfinished = path.with_name(f"_{path.name}")
+        pq.write_table(pa.Table.from_pylist(filled, schema), unfinished)
+        unfinished.rename(path)
 
     def run(self, job, **options) -> DataFrame:
         return job(self.spark, str(self.data_dir), str(self.store_dir), **options)

@@ -1,14 +1,17 @@
 """Streams must end with the batch result, whatever the order of arrival, the batches, and the stops in between."""
 
 import random
+import time
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from roomtide.cli import find_jobs
 from roomtide.expected_sql import expected_sql
 from roomtide.schemas import DAILY_SNAPSHOTS, HOTEL_PAGES, ROOM_MASTER, SEARCH_PAGES
-from roomtide.sources import files
-from roomtide.streaming.availability import stream_sellout_events
+from roomtide.sources import files, store
+from roomtide.streaming.availability import LATEST_AVAILABILITY, stream_latest_availability, stream_sellout_events
 from roomtide.streaming.monitoring import stream_crawl_sessions, stream_retry_matches
 from roomtide.streaming.pages import stream_daily_snapshot, stream_room_master
 from tests.odd_tables import OddTables
@@ -51,6 +54,39 @@ def test_shuffled_files_and_a_crash_after_a_write_change_nothing(collector, monk
         assert_matches_sql(result, name, collector.data_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_sellout_events", "stream_retry_matches", "stream_crawl_sessions"])
+def test_rows_in_rough_time_order_across_table_rewrites(collector, monkeypatch, name):
+    """Here each batch touches only a short period, so what it leaves unread must really not matter."""
+    monkeypatch.setattr(store, "MAX_PENDING_WRITES", 3)
+    table, clock = (DAILY_SNAPSHOTS, "checkin") if name == "stream_sellout_events" else (HOTEL_PAGES, "fetched_at")
+    rows = sorted(next(rows for one, rows in OddTables(seed=4).all() if one == table), key=lambda row: row[clock])
+    dice, batches = random.Random(0), defaultdict(list)
+    for place, row in enumerate(rows):
+        batches[5 * place // len(rows) + (dice.random() < 0.02)].append(row)
+    for number in sorted(batches):
+        collector.add(table, *batches[number])
+        result = collector.run(STREAMS[name])
+    assert_matches_sql(result, name, collector.data_dir)
+
+
+def test_a_following_stream_takes_up_files_as_they_come(spark, collector):
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(collector.run, stream_latest_availability, follow=True)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for count in (3, 0):
+                collector.add(DAILY_SNAPSHOTS, {"room_id": 11, "available_rooms": count})
+                # The first wait can end on a look at the folder that began before the file came.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert collector.stored(LATEST_AVAILABILITY, "available_rooms") == [(count,)]
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "rows_seen") == [(2,)]
+
+
 def test_a_newer_page_replaces_a_stay_even_with_no_rows(collector):
     collector.add(HOTEL_PAGES, {"fetched_at": at(10), "html": rooms_page(room_row(11, "Twin", 2))})
     assert rows_of(collector.run(stream_daily_snapshot), "room_id", "available_rooms") == [(11, 2)]
