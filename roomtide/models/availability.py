@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roomtide import defaults
 from roomtide.functions.numbers import room_count
 from roomtide.models import training
+from roomtide.operators.keyed import join_summary
 from roomtide.operators.readings import as_observed, readings
 from roomtide.schemas import DAILY_SNAPSHOTS, ROOM, ROOM_MASTER
 from roomtide.session import materialize
@@ -144,10 +145,9 @@ def _with_features(targets: DataFrame, known: DataFrame, origins: list[date]) ->
     trust = F.sum(nights) / (F.sum(nights) + _PRIOR_NIGHTS)
     swing = F.try_divide(F.sum("excess"), F.sum(nights * F.col("spread"))) * trust
     hotels = weekdays.groupBy("hotel_id", "origin", "weekday").agg(swing.alias("swing"))
+    with_history = targets.withColumn("weekday", F.weekday("checkin")).join(rooms, [*ROOM, "origin"])
     return (
-        targets.withColumn("weekday", F.weekday("checkin"))
-        .join(rooms, [*ROOM, "origin"])
-        .join(hotels, ["hotel_id", "origin", "weekday"], "left")
+        join_summary(with_history, hotels, ["hotel_id", "origin", "weekday"], "left")
         .withColumn("hotel_weekday_effect", F.col("swing") * F.col("spread"))
         .withColumn("room_weekday_effect", F.try_element_at("by_weekday", "weekday"))
         .select(*targets.columns, "baseline", *FEATURES)

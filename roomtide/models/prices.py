@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.numbers import MISREAD_FACTOR
 from roomtide.functions.text import UNKNOWN, all_matches, label
 from roomtide.models import training
+from roomtide.operators.keyed import join_summary
 from roomtide.schemas import HOTEL_FACILITIES, HOTELS, ROOM, ROOM_MASTER, Table
 from roomtide.session import materialize, use_all_cores
 from roomtide.sources.store import Store
@@ -72,9 +73,7 @@ def _describe_rooms(store: Store) -> DataFrame:
     if_priced = F.when(F.col("hotel_id") % HOLDOUT_MODULUS == 0, "test").otherwise("train")
     name_words = all_matches(F.lower(F.coalesce("room_type", F.lit(""))), r"[\p{L}\p{N}]+")
     return (
-        store.read(ROOM_MASTER)
-        .join(hotels, "hotel_id", "left")
-        .join(amenities, "hotel_id", "left")
+        join_summary(store.read(ROOM_MASTER), hotels.join(amenities, "hotel_id", "full"), ["hotel_id"], "left")
         .fillna(UNKNOWN, ["city", *traits])
         .select(
             *ROOM,

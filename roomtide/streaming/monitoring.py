@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.dates import seconds_between, shifted, time_slot
 from roomtide.operators import pages
-from roomtide.operators.keyed import join_summary
 from roomtide.schemas import CHAIN, FETCH_ORDER, HOTEL_PAGES, PROBE, Table
 from roomtide.sources.store import Store
 from roomtide.streaming.runner import arrivals, first_deliveries, pages_to_parse, run_stateful_stream, run_stream
@@ -154,13 +153,20 @@ def _add_to_windows(fetches: DataFrame, tables: Store) -> None:
 
 
 def _revise_matches(fetches: DataFrame, tables: Store) -> None:
-    """Match anew the pages that the batch brings or could answer. Runs before the batch's first are not read."""
-    arrived, night, fetched_at = tables.append(FETCH_LOG, fetches.distinct()), [*CHAIN, "checkin"], F.col("fetched_at")
-    touched = arrived.groupBy(*night).agg(F.min(fetched_at).alias("since"), F.max(fetched_at).alias("until"))
+    """Match anew the pages of each hour that the batch touches and of the hour before, which it could answer.
+
+    That takes the fetches of those hours and the next. Runs before the batch's first are not read.
+    """
+    arrived = tables.append(FETCH_LOG, fetches.distinct())
+    night, hour = [*CHAIN, "checkin"], time_slot(F.col("fetched_at"), RETRY_SECONDS)
+    touched = (
+        arrived.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(*night, (hour + F.col("step")).alias("hour"))
+        .agg((F.min("step") < 1).alias("is_due"))
+    )
     recent = tables.read(FETCH_LOG).where(F.col("run_date") >= arrived.agg(F.min("run_date")).scalar())
-    nearby = join_summary(recent, touched, night).where(_overlaps(fetched_at, fetched_at, RETRY_SECONDS))
-    matches = match_retries(nearby.distinct()).where(fetched_at <= F.col("until"))
-    tables.upsert(RETRY_MATCHES, matches.select(*RETRY_MATCHES.columns))
+    nearby = recent.distinct().withColumn("hour", hour).join(touched, [*night, "hour"])
+    tables.upsert(RETRY_MATCHES, match_retries(nearby).where("is_due").select(*RETRY_MATCHES.columns))
 
 
 def _merge_sessions(fetches: DataFrame, tables: Store) -> None:
@@ -177,10 +183,10 @@ def _merge_sessions(fetches: DataFrame, tables: Store) -> None:
         _failures().alias("failed"),
     )
     first_fetch, last_fetch = F.col("first_fetch"), F.col("last_fetch")
-    touched = fetches.groupBy(*_VISITOR).agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
-    is_near = _overlaps(first_fetch, last_fetch, SESSION_GAP_SECONDS)
-    horizon = fetches.agg(shifted(F.min("fetched_at"), -SESSION_GAP_SECONDS)).scalar()
-    stored = tables.read(CRAWL_SESSIONS).where(last_fetch >= horizon).join(touched, _VISITOR).where(is_near)
+    since, until = shifted(F.min("fetched_at"), -SESSION_GAP_SECONDS), shifted(F.max("fetched_at"), SESSION_GAP_SECONDS)
+    touched = fetches.groupBy(*_VISITOR).agg(since.alias("since"), until.alias("until"))
+    recent = tables.read(CRAWL_SESSIONS).where(last_fetch >= fetches.agg(since).scalar())
+    stored = recent.join(touched, _VISITOR).where((last_fetch >= F.col("since")) & (first_fetch <= F.col("until")))
 
     in_order = Window.partitionBy(*_VISITOR).orderBy(first_fetch)
     last_before = F.max(last_fetch).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -203,8 +209,3 @@ def _merge_sessions(fetches: DataFrame, tables: Store) -> None:
 
 def _failures() -> Column:
     return F.count_if(F.col("status") != "ok")
-
-
-def _overlaps(start: Column, end: Column, margin_seconds: int) -> Column:
-    """Whether a period comes within a margin of the time from `since` to `until`."""
-    return (end >= shifted(F.col("since"), -margin_seconds)) & (start <= shifted(F.col("until"), margin_seconds))
