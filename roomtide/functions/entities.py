@@ -1,5 +1,6 @@
 """Decoding of HTML entities such as `&amp;` and `&#x27;`."""
 
+import zlib
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -8,13 +9,20 @@ from pyspark.sql import functions as F
 from roomtide.functions.binding import let
 from roomtide.functions.text import all_matches, first_match
 
-# All named entities as one searchable text, which is far cheaper to ship to tasks than a map literal.
-# It is searched from the end, where the usual ones stand.
-_USUAL = ("gt;", "lt;", "quot;", "nbsp;", "amp;")
-_NAME_END, _ENTRY_END = "\x01", "\x02"
-_NAMED = _ENTRY_END + "".join(
-    f"&{name}{_NAME_END}{html5[name]}{_ENTRY_END}" for name in sorted(html5, key=lambda name: name in _USUAL)
-)
+# All named entities as short searchable texts, one per checksum bucket. Spark scans a map literal entry by
+# entry, and would have to ship thousands of small objects to every task.
+_BUCKETS = 128
+_NAME_END, _ENTRY_END, _BUCKET_END = "\x01", "\x02", "\x03"
+
+
+def _named_entities() -> str:
+    buckets = [_ENTRY_END] * _BUCKETS
+    for name, character in html5.items():
+        buckets[zlib.crc32(f"&{name}".encode()) % _BUCKETS] += f"&{name}{_NAME_END}{character}{_ENTRY_END}"
+    return _BUCKET_END.join(buckets)
+
+
+_NAMED = _named_entities()
 
 # Numeric entities from 128 to 159 mean the Windows-1252 characters at these places.
 _WINDOWS_1252 = bytes(range(128, 160)).decode("cp1252", "ignore")
@@ -36,7 +44,8 @@ def decode_entities(text: Column, in_attribute: bool = False) -> Column:
 
 
 def _decode_piece(piece: Column) -> Column:
-    from_entry = F.call_function("substring_index", F.lit(_NAMED), F.concat(piece, F.lit(_NAME_END)), F.lit(-1))
+    bucket = F.split(F.lit(_NAMED), _BUCKET_END)[F.crc32(piece) % _BUCKETS]
+    from_entry = F.call_function("substring_index", bucket, F.concat(piece, F.lit(_NAME_END)), F.lit(-1))
     named = F.substring_index(from_entry, _ENTRY_END, 1)
     return (
         F.when(~piece.startswith("&"), piece)

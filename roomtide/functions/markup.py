@@ -25,12 +25,15 @@ _BLOCK = (
 # Every repeated group below is possessive: Java matches those in a loop, and others on the call stack.
 _ANY_NAME = r"[a-z][^\s/>]*+"
 _NAME_END = r"(?=[\s/>])"
+# A whole attribute; and, after an attribute's name, its value in either quotes, in none, or missing.
 _ATTRIBUTE = r"""[^\s/>=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?"""
 _VALUE = r"""(?:\s*=\s*["']?+)?+((?<=")[^"]*|(?<=')[^']*|(?<=[=\s])[^\s>]*|)"""
+# A tag that needs no cleaning: a lower-case name, and quoted values without angle brackets. Nearly all are.
 _TIDY_TAG = (
     rf"<(?:/[a-z][a-z0-9]*|(?!{_RAW_TEXT})[a-z][a-z0-9]*"
     r"""(?:[\s/][^<>=]*(?:=(?:"[^"<>]*"|'[^'<>]*')[^<>=]*)*+)?+)>"""
 )
+# Any other tag, a comment or declaration, and a script or the like. Each may be cut off by the end of the page.
 _ANY_TAG = r"""</?[A-Za-z](?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*+>?"""
 _COMMENT = r"<!--(?:-?>|[^-]*(?:-(?!-!?>)[^-]*)*+[^>]*>?)|<[!?][^>]*>?"
 _RAW_ELEMENT = rf"<((?i:{_RAW_TEXT})){_NAME_END}[^<]*(?:<(?!/(?i:\1){_NAME_END})[^<]*)*+[^>]*>?"
@@ -74,6 +77,7 @@ def clean(html: Column | str) -> Column:
             .otherwise(F.concat(opening, rest, F.lit(">")))
         )
 
+    # A whole run of tidy tags and text is one piece, so a page has only a few.
     pieces = all_matches(html, f"(?:{_TIDY_TAG}[^<]*)++|[^<]+|{_COMMENT}|{_RAW_ELEMENT}|{_ANY_TAG}|<")
     return F.array_join(F.transform(pieces, clean_piece), "")
 
@@ -90,7 +94,7 @@ def element(markup: Column | str, tag: str) -> Column:
 
 def elements(markup: Column | str, name: str) -> Column:
     """All elements with a name, each running on to the start of the next."""
-    pieces = let(F.split(markup, f"<{name}{_NAME_END}"), lambda parts: _drop(parts, F.lit(1)))
+    pieces = F.filter(F.split(markup, f"<{name}{_NAME_END}"), lambda _, place: place > 0)
     return F.transform(pieces, lambda piece: F.concat(F.lit(f"<{name}"), piece))
 
 
@@ -123,16 +127,16 @@ def own_text(markup: Column, tag: str = r"\A<[^>]*>") -> Column:
     """The first text of the first matching element that is not inside a child: decoded, trimmed, null if blank."""
 
     def first_text(within: Column) -> Column:
-        after_children = F.get(F.filter(_walk(element(within, tag))["nodes"], lambda node: ~node.startswith("<")), 0)
-        leading = F.regexp_extract(within, f"{tag}([^<]*)", 1)
-        return let(leading, lambda text: F.when(text == "", after_children).otherwise(text))
+        after_children = F.regexp_extract(_walk(element(within, tag))["own"], r"\A(?:<[^>]*>)*+([^<]*)", 1)
+        leading = F.regexp_extract(within, f"{tag}(<|[^<]*)", 1)
+        return let(leading, lambda text: F.when(text == "<", after_children).otherwise(text))
 
     return let(decode_entities(let(markup, first_text)), trim_to_null)
 
 
 def child_tags(parent: Column, name: str) -> Column:
     """The start tags of an element's direct children with a name."""
-    return F.filter(_walk(parent)["nodes"], lambda node: node.rlike(rf"\A<{name}{_NAME_END}"))
+    return all_matches(_walk(parent)["own"], start_tag(name))
 
 
 def extent(of: Column) -> Column:
@@ -170,36 +174,36 @@ def _up_to_attribute(name: str) -> str:
 
 
 def _walk(of: Column) -> Column:
-    """Follow an element to its end, tracking the `open` tags, innermost first.
+    """Follow an element to its end, tracking the `open` tags innermost first, as in "<b><span>".
 
-    `nodes` collects its own texts and the start tags of its children, and `length` counts its characters.
+    `own` collects its own texts and the start tags of its children, and `length` counts its characters. The
+    state is text because Spark rebuilds it at every step, which for arrays would be very slow.
     """
 
     def step(state: Column, token: Column) -> Column:
-        name = F.regexp_extract(token, r"\A</?([^\s/>]+)", 1)
+        bare_tag = F.concat(F.lit("<"), F.regexp_extract(token, r"\A</?([^\s/>]+)", 1), F.lit(">"))
 
         def advance(parents: Column) -> Column:
             # An end tag that matches nothing open belongs to an ancestor, and so ends the element as well.
-            closed = F.array_position(F.concat(parents, F.array(name)), name)
+            closed = F.length(F.call_function("substring_index", parents, bare_tag, F.lit(1))) + F.length(bare_tag)
             still_open = (
-                F.when((state["length"] > 0) & (F.size(parents) == 0), parents)
+                F.when((state["length"] > 0) & (parents == ""), parents)
                 .when(token.rlike(rf"\A(?:[^<]|<!|</?(?:{_VOID}){_NAME_END}|[^>]*/>)"), parents)
-                .when(token.startswith("</"), _drop(parents, closed))
-                .otherwise(F.concat(F.array(name), parents))
+                .when(token.startswith("</"), F.substr(parents, closed + 1))
+                .otherwise(F.concat(bare_tag, parents))
             )
-            is_own = (F.size(parents) == 1) & ~token.startswith("</")
+            is_own = (parents != "") & (F.locate("<", parents, 2) == 0) & ~token.startswith("</")
             return F.struct(
                 still_open.alias("open"),
-                F.when(is_own, F.concat(state["nodes"], F.array(token))).otherwise(state["nodes"]).alias("nodes"),
+                F.when(is_own, F.concat(state["own"], token)).otherwise(state["own"]).alias("own"),
                 (state["length"] + F.length(token)).alias("length"),
             )
 
-        ends_paragraph = (F.get(state["open"], 0) == "p") & token.rlike(rf"\A<(?:{_BLOCK}){_NAME_END}")
-        parents = F.when(ends_paragraph, _drop(state["open"], F.lit(1))).otherwise(state["open"])
+        ends_paragraph = state["open"].startswith("<p>") & token.rlike(rf"\A<(?:{_BLOCK}){_NAME_END}")
+        parents = F.when(ends_paragraph, F.substr(state["open"], F.lit(len("<p>") + 1))).otherwise(state["open"])
         return F.when(_has_ended(state), state).otherwise(let(parents, advance))
 
-    nothing = F.array().cast("array<string>")
-    start = F.struct(nothing.alias("open"), nothing.alias("nodes"), F.lit(0).alias("length"))
+    start = F.struct(F.lit("").alias("open"), F.lit("").alias("own"), F.lit(0).alias("length"))
     return F.aggregate(all_matches(_shortened(of), "<[^>]*>|[^<]+"), start, step)
 
 
@@ -212,8 +216,4 @@ def _shortened(of: Column, depth: int = 6) -> Column:
 
 
 def _has_ended(walk: Column) -> Column:
-    return (walk["length"] > 0) & (F.size(walk["open"]) == 0)
-
-
-def _drop(items: Column, count: Column) -> Column:
-    return F.slice(items, (count + 1).cast("int"), F.size(items))
+    return (walk["length"] > 0) & (walk["open"] == "")

@@ -1,6 +1,8 @@
 """The built-in expressions must read from a page exactly what a real HTML parser does."""
 
 import html
+import random
+import time
 from html.entities import html5
 
 import pytest
@@ -102,3 +104,23 @@ def test_huge_pages_are_read_to_the_end(spark):
     text = page(*padding, room_table(f"<tr><td>{nested}</td></tr>", *rows))
     rooms = pages.with_rooms(captured(spark, [text]), "room_id", "room_type", "available").first().rooms
     assert [tuple(room) for room in rooms] == [(number + 1, number, f"Room {number}", 3) for number in range(3000)]
+
+
+def test_no_garbage_stops_or_stalls_the_reading(spark):
+    # Deliberately corrupted for the test: stray bytes in ordinary pages, and one fragment repeated endlessly.
+    dice, damaged = random.Random(0), []
+    for seed in range(500):
+        content = bytearray(str(OddPage(seed)).encode())
+        for place in dice.choices(range(len(content)), k=dice.choice([3, 100])):
+            content[place] = dice.choice(b"<>\"'&#/=! \xff\xe2\0")
+        damaged.append(bytes(content))
+    opening = '<table id="hprt-table"><tbody><tr><td rowspan=1><span class="hprt-roomtype-icon-link pp-header__title">'
+    fragments = ("<a ", "<", "&x;", " ", "<div>", "<b></b>", "<table>", '<a class="', "<!--", "<picture>", "<p>", "9")
+    damaged += [(opening + fragment * 20_000).encode() for fragment in fragments]
+    rows = spark.createDataFrame([("ok", content + b"</html>") for content in damaged], "status string, html binary")
+    rows = rows.withColumn("html", F.col("html").cast("string"))
+
+    started = time.monotonic()
+    for parsed in (pages.with_state(rows, *layout.ROW_FIELDS), pages.hotel_fields(rows)):
+        parsed.write.format("noop").mode("append").save()
+    assert time.monotonic() - started < 180
