@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomtide.session import shuffle_partitions
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **extra: Column) -> DataFrame:
     """The last row of each key in the given order, with any `extra` aggregates over all of the key's rows."""
@@ -37,7 +39,7 @@ def with_new_ids(
     Keys are dealt into lanes by hash and each lane takes every n-th id. So no task sees all rows, few ids go
     unused, and a retried task hands out the same ids again.
     """
-    lanes = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = 4 * shuffle_partitions(rows.sparkSession)
     place = F.row_number().over(Window.partitionBy("lane").orderBy(*key, *order)).cast("bigint") - 1
     first_free = stored.agg(F.coalesce(F.max(id_column), F.lit(0)) + 1).scalar()
     return (

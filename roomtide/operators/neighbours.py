@@ -19,14 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.operators.keyed import join_summary
-from roomtide.session import materialize
+from roomtide.session import materialize, shuffle_partitions
 
 EARTH_RADIUS_KM = 6371.0
 _CELL_SIDE_IN_RADII = 4
 _STRIPS_PER_RADIUS = 16
 _SPOTS_PER_STEP = 128
+_BLOCK = ("cell", "tile", "band")
 
-# The two NumPy helpers below travel with their tasks, so executors need not have this package installed.
+# The NumPy helpers below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -66,16 +67,14 @@ def _counts_per_band(tiles: DataFrame, bands: DataFrame, reach: float) -> DataFr
         return pd.Series([_count_in_reach(*block, reach) for block in zip(spots, members)], dtype=object)
 
     # Only ids are paired; the arrays join them after the pairs of a crowded cell have been spread over tasks.
-    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = ["cell", "tile", "band"]
     return (
         tiles.select("cell", "tile")
         .join(bands.select("cell", "band"), "cell")
-        .repartition(tasks, *block)
+        .repartition(shuffle_partitions(tiles.sparkSession), *_BLOCK)
         .join(tiles, ["cell", "tile"])
         .join(bands, ["cell", "band"])
         .withColumn("counts", count(F.flatten("spots"), F.flatten("members.spot")))
-        .select(*block, F.inline(F.arrays_zip("spots", "counts")).alias("spot", "found"))
+        .select(*_BLOCK, F.inline(F.arrays_zip("spots", "counts")).alias("spot", "found"))
         .where(F.col("found") > 0)
     )
 
@@ -94,11 +93,12 @@ def _middle_values(counts: DataFrame, bands: DataFrame, value: str, reach: float
         .withColumn("step", F.explode(F.lit([0, 1, 2])))
         .withColumn("rank", F.expr("in_reach DIV 2 + step - before"))
         .where(F.col("rank").between(1, found))
-        .groupBy("cell", "tile", "band")
+        .groupBy(*_BLOCK)
         .agg(F.collect_list(F.struct("spot", "in_reach", "step", "rank")).alias("request"))
     )
     answers = (
         requests.join(bands, ["cell", "band"])
+        .repartition(shuffle_partitions(bands.sparkSession), *_BLOCK)
         .withColumn("index", locate(F.flatten("request.spot"), "request.rank", F.flatten("members.spot")))
         .withColumn("answer", F.transform("index", lambda index: F.col("members")[index][value]))
         .select(F.inline(F.arrays_zip("request", "answer")))

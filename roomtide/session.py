@@ -42,6 +42,10 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext

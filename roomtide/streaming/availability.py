@@ -1,7 +1,5 @@
 """Following each room's availability while snapshot rows arrive."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,15 +82,15 @@ def _revise_events(rows: DataFrame, tables: Store) -> None:
 
     That takes the stored readings from this night on and the one before: those whose next is not earlier.
     """
-    (earliest,) = rows.agg(F.min("checkin")).first()
+    (earliest,) = rows.agg(F.min("checkin").cast("string")).first()
     if earliest is None:
         return
 
-    def reaches(night: Column | date) -> Column:
+    def reaches(night: Column) -> Column:
         return F.col("next_checkin").isNull() | (F.col("next_checkin") >= night)
 
     touched = rows.groupBy(*ROOM).agg(F.min("checkin").alias("revise_from"))
-    recent = tables.read(READING_HISTORY).where(reaches(earliest))
+    recent = tables.read(READING_HISTORY).where(reaches(F.lit(earliest).cast("date")))
     affected = recent.join(touched, ROOM).where(reaches(F.col("revise_from"))).select(*_READING)
     history = night_by_night()
     linked = latest_per_key(rows.unionByName(affected), [*ROOM, "checkin"], INSERT_ORDER).withColumns(

@@ -24,6 +24,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark otherwise skips, without a word, a file that was written over a week before the newest.
+_MAX_FILE_AGE = "36500d"
+
 
 def arrivals(store: Store, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that appear in a collected table's folder, read with its declared schema."""
@@ -32,7 +35,7 @@ def arrivals(store: Store, table: Table, files_per_batch: int | None = None) ->
         # A file stream refuses the name of a single file, but accepts a pattern that matches it.
         path = f"{files.escape_glob(path[:-1])}[{path[-1]}]"
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return store.spark.readStream.schema(table.ddl).options(**limits).parquet(path)
+    return store.spark.readStream.schema(table.ddl).options(maxFileAge=_MAX_FILE_AGE, **limits).parquet(path)
 
 
 def pages_to_parse(store: Store, table: Table, files_per_batch: int | None = None) -> DataFrame:

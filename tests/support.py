@@ -49,7 +49,7 @@ class Collector:
             (self.data_dir / f"{table.name}.parquet").mkdir(parents=True)
             self.add(table)
 
-    def add(self, table: Table, *rows: dict) -> None:
+    def add(self, table: Table, *rows: dict) -> Path:
         """Deliver rows. Required columns that a row leaves out get defaults, and a stay lasts `nights` or one night."""
         schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in table.columns.items())
         filled = [_DEFAULTS | dict.fromkeys(("id", "page_id", "payload_id"), next(self._ids)) | row for row in rows]
@@ -57,7 +57,7 @@ class Collector:
         path = self.data_dir / f"{table.name}.parquet" / f"part-{next(self._files)}.parquet"
         unfinished = path.with_name(f"_{path.name}")
         pq.write_table(pa.Table.from_pylist(filled, schema), unfinished)
-        unfinished.rename(path)
+        return unfinished.rename(path)
 
     def run(self, job, **options) -> DataFrame:
         return job(self.spark, str(self.data_dir), str(self.store_dir), **options)

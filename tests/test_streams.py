@@ -1,5 +1,6 @@
 """Streams must end with the batch result, whatever the order of arrival, the batches, and the stops in between."""
 
+import os
 import random
 import time
 from collections import defaultdict
@@ -105,6 +106,14 @@ def test_a_later_batch_never_deactivates_a_room_seen_before(collector):
     assert master == [(11, 2, True), (12, 2, True), (13, 9, False)]
 
 
+def test_a_file_that_was_written_long_ago_still_counts(collector):
+    collector.add(DAILY_SNAPSHOTS, {"room_id": 11, "available_rooms": 1})
+    collector.run(stream_latest_availability)
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(collector.add(DAILY_SNAPSHOTS, {"room_id": 11, "available_rooms": 2}), (a_year_ago, a_year_ago))
+    assert rows_of(collector.run(stream_latest_availability), "rows_seen") == [(2,)]
+
+
 def test_a_late_row_moves_a_sell_out(collector):
     def reading(night: int, count: int) -> dict:
         return {"room_id": 11, "checkin": day(night), "available_rooms": count}
