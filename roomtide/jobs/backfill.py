@@ -54,7 +54,7 @@ def backfill_snapshots(
     # Dated at the start of its day, a fill gives way to any real observation that turns up later.
     new_rows = marked.where(~F.col("updated")).select(*_FIELDS, "origin", F.col("checkin").alias("created_at"))
     filled = update_by_key(stored, changes, ["id"]).unionByName(
-        with_new_ids(new_rows, "id", snapshots, _KEY), allowMissingColumns=True
+        with_new_ids(new_rows, "id", store.greatest(DAILY_SNAPSHOTS, "id"), _KEY), allowMissingColumns=True
     )
     store.replace(DAILY_SNAPSHOTS, filled.drop("updated"), where=in_outage)
     store.replace(INCOMPLETE_FILLS, fills.select(*_FIELDS).where(" OR ".join(f"{name} IS NULL" for name in _FIELDS)))

@@ -10,6 +10,7 @@ from roomtide.functions.urls import link_key, localise_link
 from roomtide.operators.keyed import first_per_key, with_new_ids
 from roomtide.operators.merge import unknown_links, unknown_listings
 from roomtide.operators.pages import found_links
+from roomtide.operators.selection import from_day
 from roomtide.schemas import API_PAYLOADS, FETCH_ORDER, HOTEL_LINKS, HOTELS, SEARCH_PAGES, Table
 from roomtide.session import materialize
 from roomtide.sources.payloads import json_id, json_string, with_items
@@ -20,18 +21,24 @@ UNUSABLE_REGION_PAYLOADS = Table("unusable_region_payloads", {"payload_id": "big
 
 
 def collect_links(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    since: date | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Add the unknown hotel links on complete search pages to the link table, and return that table.
 
     Links are the same if their first 255 characters are. Of several such the first found is added, with
-    `is_new` set and the `page_id` it was found on.
+    `is_new` set and the `page_id` it was found on. `since` leaves out pages fetched on earlier days.
     """
     store = Store(spark, data_dir, store_dir, run_id)
     stored = store.read(HOTEL_LINKS)
-    found = first_per_key(found_links(store.read(SEARCH_PAGES)), ["link_key"], [*FETCH_ORDER, "place"])
+    searches = store.read(SEARCH_PAGES).where(from_day("fetched_at", since))
+    found = first_per_key(found_links(searches), ["link_key"], [*FETCH_ORDER, "place"])
     unknown = unknown_links(found, stored).select("link", "page_id")
-    added = store.append(HOTEL_LINKS, with_new_ids(unknown, "id", stored, ["link"]))
+    added = store.append(HOTEL_LINKS, with_new_ids(unknown, "id", store.greatest(HOTEL_LINKS, "id"), ["link"]))
     table = stored.unionByName(added, allowMissingColumns=True)
     return table.select("link", F.col("page_id").isNotNull().alias("is_new"), "page_id")
 
@@ -50,7 +57,7 @@ def adopt_collected_links(
     unknown = unknown_links(first_per_key(listings, ["link_key"], ["id"]), hotels).select(
         "link", F.col("id").alias("link_id"), F.lit(False).alias("processed"), F.lit(run_date).alias("created_at")
     )
-    added = store.append(HOTELS, with_new_ids(unknown, "hotel_id", hotels, ["link"]))
+    added = store.append(HOTELS, with_new_ids(unknown, "hotel_id", store.greatest(HOTELS, "hotel_id"), ["link"]))
     return added.select("hotel_id", "link", "link_id")
 
 
@@ -97,5 +104,5 @@ def import_hotels(
         F.lit(False).alias("processed"),
         F.col("fetched_at").alias("created_at"),
     )
-    added = store.append(HOTELS, with_new_ids(unknown, "hotel_id", hotels, ["link"]))
+    added = store.append(HOTELS, with_new_ids(unknown, "hotel_id", store.greatest(HOTELS, "hotel_id"), ["link"]))
     return added.select("link", "hotel_id", "title", "country", "payload_id")

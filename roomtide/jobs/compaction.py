@@ -4,37 +4,47 @@ Each file is written in date order, so that readers of a few days can still skip
 grouping key, which makes that the order in which the rows come anyway.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.operators.keyed import latest_per_key
 from roomtide.operators.readings import has_room_id, with_run_date
+from roomtide.operators.selection import from_day
 from roomtide.schemas import DAILY_SNAPSHOTS, INSERT_ORDER, MONTH_SNAPSHOTS
 from roomtide.sources.store import Store
 
 
-def compact_daily_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def compact_daily_snapshots(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
     """Keep only the latest row of each room and stay; return those rows with the number of `versions` there were.
 
-    Rows without a room id are told apart by their name.
+    Rows without a room id are told apart by their name. With `since`, earlier nights are left as they are.
     """
     store = Store(spark, data_dir, store_dir)
     identity = {"by_id": F.when(has_room_id(), F.col("room_id")), "by_name": F.when(~has_room_id(), F.col("room_type"))}
-    rows = store.read(DAILY_SNAPSHOTS).withColumns(identity)
+    period = from_day("checkin", since)
+    rows = store.read(DAILY_SNAPSHOTS).where(period).withColumns(identity)
     latest = latest_per_key(rows, ["checkin", "hotel_id", "checkout", *identity], INSERT_ORDER, versions=F.count("*"))
-    written = store.replace(DAILY_SNAPSHOTS, latest.drop(*identity).sortWithinPartitions("checkin"))
+    written = store.replace(DAILY_SNAPSHOTS, latest.drop(*identity).sortWithinPartitions("checkin"), period)
     return written.select(*DAILY_SNAPSHOTS.columns, "versions")
 
 
-def compact_month_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def compact_month_snapshots(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
     """Keep only each run's final count per name and stay; return those rows with the number of `versions`.
 
-    Stored rows are running totals, so the latest one with a count is the total and nothing is added up.
+    Stored rows are running totals, so the latest one with a count is the total and nothing is added up. With
+    `since`, earlier runs are left as they are.
     """
     store = Store(spark, data_dir, store_dir)
     stay = ["room_type", "checkin", "checkout"]
     order = [F.col("max_available_rooms").isNotNull(), *INSERT_ORDER]
-    rows = with_run_date(store.read(MONTH_SNAPSHOTS))
+    period = from_day("created_at", since)
+    rows = with_run_date(store.read(MONTH_SNAPSHOTS).where(period))
     final = latest_per_key(rows, ["run_date", "hotel_id", *stay], order, versions=F.count("*"))
-    written = store.replace(MONTH_SNAPSHOTS, final.sortWithinPartitions("run_date"))
+    written = store.replace(MONTH_SNAPSHOTS, final.sortWithinPartitions("run_date"), period)
     return written.select("hotel_id", "run_date", *stay, "id", "max_available_rooms", "versions")

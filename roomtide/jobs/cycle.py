@@ -41,13 +41,15 @@ def run_crawl_cycle(
     store_dir: str | None = None,
     *,
     run_date: date = defaults.RUN_DATE,
+    since: date | None = None,
     stage: str | None = None,
 ) -> DataFrame:
     """Run all stages, or the one named, and return each table's row count before and after its stage.
 
     A stage's write and the record that this day's cycle has made it are one commit. So after a stop at any
     point, running the cycle again skips exactly the finished stages and reports the same counts. A stage that
-    is run by name works on the tables as they are, whether or not the stages before it have run.
+    is run by name works on the tables as they are, whether or not the stages before it have run. With `since`,
+    no stage reads the pages of earlier days.
     """
     chosen = [(number, step) for number, step in enumerate(STAGES, start=1) if stage in (None, step.name)]
     if not chosen:
@@ -56,7 +58,7 @@ def run_crawl_cycle(
     at_start = Store(spark, data_dir, store_dir, run_id)
     for _, step in chosen:
         if at_start.version_written(step.table) is None:
-            step.job(spark, data_dir, at_start.root, run_id=run_id)
+            step.job(spark, data_dir, at_start.root, since=since, run_id=run_id)
 
     at_end = Store(spark, data_dir, at_start.root, run_id)
     return reduce(DataFrame.union, (_row_counts(at_end, number, step) for number, step in chosen))

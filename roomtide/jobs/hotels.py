@@ -1,5 +1,7 @@
 """Keeping the hotel table's columns current. None of these jobs adds or removes a hotel."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,16 +22,23 @@ TYPED_HOTELS = Table(
 
 
 def update_hotel_details(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, mode: str = "all", run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    mode: str = "all",
+    since: date | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Refresh the descriptive columns of the hotels that `mode` selects: "all", "priority" or one hotel id.
 
     A hotel takes every value, even a null, from its latest details page that has a title, a description and an
-    address. Returns those columns for all hotels, and whether each was `updated`.
+    address; `since` leaves out the pages of earlier runs. Returns those columns for all hotels, and whether each
+    was `updated`.
     """
     store = Store(spark, data_dir, store_dir, run_id)
     hotels = store.read(HOTELS)
-    parsed = pages.hotel_fields(pages.of_crawl(store.read(HOTEL_PAGES), "details"))
+    parsed = pages.hotel_fields(pages.of_crawl(store.read(HOTEL_PAGES), "details", since=since))
     latest = _latest_per_hotel(parsed.dropna(subset=["title", "description", "address"]), *layout.HOTEL_FIELDS)
     place = split_address("address", always_postcode=True)
     details = of_selected_hotels(latest, hotels, mode).select(
@@ -63,13 +72,16 @@ def refresh_missing_images(spark: SparkSession, data_dir: str, store_dir: str |
     return written.select("hotel_id", "images", "refreshed")
 
 
-def update_gallery_images(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def update_gallery_images(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
     """Give each hotel the gallery of its latest daily page that has one, so that photos are never wiped.
 
-    Returns every hotel's `images`, and the `page_id` they came from if they were replaced.
+    `since` leaves out the pages of earlier runs. Returns every hotel's `images`, and the `page_id` they came from
+    if they were replaced.
     """
     store = Store(spark, data_dir, store_dir)
-    parsed = pages.extract(pages.of_crawl(store.read(HOTEL_PAGES), "daily"), photos=layout.gallery)
+    parsed = pages.extract(pages.of_crawl(store.read(HOTEL_PAGES), "daily", since=since), photos=layout.gallery)
     latest = _latest_per_hotel(parsed.where(F.size("photos") > 0), "photos")
     images = latest.select("hotel_id", F.array_join("photos", ",").alias("images"), "page_id")
     return store.replace(HOTELS, update_by_key(store.read(HOTELS), images, ["hotel_id"])).select(*images.columns)

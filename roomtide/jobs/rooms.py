@@ -92,7 +92,8 @@ def append_room_peaks(spark: SparkSession, data_dir: str, store_dir: str | None
         F.lit(True).alias("active"),
         F.min("fetched_at").alias("created_at"),
     )
-    added = store.append(ROOMS, with_new_ids(peaks.join(stored, ROOM_NAME, "left_anti"), "id", stored, ROOM_NAME))
+    unknown = peaks.join(stored, ROOM_NAME, "left_anti")
+    added = store.append(ROOMS, with_new_ids(unknown, "id", store.greatest(ROOMS, "id"), ROOM_NAME))
     table = stored.withColumn("inserted", F.lit(False)).unionByName(added.withColumn("inserted", F.lit(True)))
     return table.select(*ROOM_NAME, "max_available", "active", "price", "inserted")
 
@@ -118,7 +119,7 @@ def reconcile_rooms(
         F.min("fetched_at").alias("first_seen"),
     )
     merged = (
-        upsert(stored, with_new_ids(seen, "id", stored, ROOM_NAME).withColumnRenamed("id", "new_id"), ROOM_NAME)
+        upsert(stored, with_new_ids(seen, "new_id", store.greatest(ROOMS, "id"), ROOM_NAME), ROOM_NAME)
         .withColumns({"id": F.coalesce("id", "new_id"), "created_at": F.coalesce("created_at", "first_seen")})
         .drop("new_id", "first_seen")
     )

@@ -56,7 +56,7 @@ def take_daily_snapshot(
     captured = in_shard(pages.of_crawl(store.read(HOTEL_PAGES), "daily", since=since), shard)
     latest = _not_yet_recorded(latest_daily_pages(captured), captured, store, DAILY_SNAPSHOTS)
     rows = zero_fill(latest, store.read(ROOM_MASTER), name_sold_out).withColumnRenamed("fetched_at", "created_at")
-    numbered = with_new_ids(rows, "id", store.read(DAILY_SNAPSHOTS), ["page_id", "room_id"], order=["row_idx"])
+    numbered = with_new_ids(rows, "id", store.greatest(DAILY_SNAPSHOTS, "id"), ["page_id", "room_id"], ["row_idx"])
     return store.append(DAILY_SNAPSHOTS, numbered.drop("row_idx")).select(
         "page_id", "hotel_id", "room_id", "room_type", "available_rooms", "price", "checkin", "checkout", "origin"
     )
@@ -90,7 +90,7 @@ def take_month_snapshot(
         .withColumn("created_at", _on_run_date(F.col("fetched_at"), F.col("run_date")))
         .drop("fetched_at")
     )
-    numbered = with_new_ids(totals, "id", store.read(MONTH_SNAPSHOTS), ["page_id", "room_type"])
+    numbered = with_new_ids(totals, "id", store.greatest(MONTH_SNAPSHOTS, "id"), ["page_id", "room_type"])
     return store.append(MONTH_SNAPSHOTS, numbered).select(
         "hotel_id", "run_date", "checkin", "checkout", "room_type", F.col("total").alias("max_available_rooms")
     )

@@ -32,20 +32,19 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def with_new_ids(
-    rows: DataFrame, id_column: str, stored: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+    rows: DataFrame, id_column: str, last_id: Column, key: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:
-    """Give rows distinct ids above all stored ones. The few rows that share a `key` are numbered in `order`.
+    """Give rows distinct ids above `last_id`, if any. The few rows that share a `key` are numbered in `order`.
 
     Keys are dealt into lanes by hash and each lane takes every n-th id. So no task sees all rows, few ids go
     unused, and a retried task hands out the same ids again.
     """
     lanes = 4 * shuffle_partitions(rows.sparkSession)
     place = F.row_number().over(Window.partitionBy("lane").orderBy(*key, *order)).cast("bigint") - 1
-    first_free = stored.agg(F.coalesce(F.max(id_column), F.lit(0)) + 1).scalar()
     return (
         rows.withColumn("lane", F.pmod(F.xxhash64(*key), F.lit(lanes)))
         .withColumn(id_column, place * lanes + F.col("lane"))
-        .withColumn(id_column, first_free + F.col(id_column))
+        .withColumn(id_column, F.coalesce(last_id, F.lit(0)) + 1 + F.col(id_column))
         .drop("lane")
     )
 

@@ -1,8 +1,12 @@
-"""Which hotels a run covers."""
+"""Which hotels and days a run covers."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.schemas import ALL_ROWS
+
 # The collector splits its fetching between this many machines.
 SHARDS = 2
 
@@ -35,3 +39,8 @@ def in_shard(rows: DataFrame, shard: int | None) -> DataFrame:
     if shard not in range(SHARDS):
         raise ValueError(f"shard must be from 0 to {SHARDS - 1}, not {shard}")
     return rows.where(shard_of() == shard)
+
+
+def from_day(column: str, since: date | None) -> str:
+    """The SQL condition that a date or timestamp column lies on or after a day, or else that for all rows."""
+    return f"{column} >= '{since}'" if since else ALL_ROWS

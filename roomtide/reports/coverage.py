@@ -1,5 +1,7 @@
 """What the daily snapshots cover: how many hotels and rooms, and which room names."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from roomtide.functions.binding import computed_once
 from roomtide.functions.dates import monday_of, month_start
 from roomtide.functions.text import plain_name
 from roomtide.operators.readings import has_room_id
+from roomtide.operators.selection import from_day
 from roomtide.schemas import DAILY_SNAPSHOTS, ROOM, Table
 from roomtide.sources.store import Store
 
@@ -18,14 +21,19 @@ DAILY_COVERAGE = Table(
 _SKETCH_BITS = 14
 
 
-def approx_room_coverage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def approx_room_coverage(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
     """The rows, and estimates of the distinct hotels and rooms, per day, week and month of checkin.
 
-    Writes one pair of sketches per day to `daily_coverage` and answers all three grains from those.
+    Writes one pair of sketches per day to `daily_coverage` and answers all three grains from those. With `since`,
+    the stored sketches of earlier days are kept, and their rows are not read again.
     """
     store = Store(spark, data_dir, store_dir)
+    period = from_day("checkin", since)
     summaries = (
         store.read(DAILY_SNAPSHOTS)
+        .where(period)
         .groupBy("checkin")
         .agg(
             F.count("*").alias("row_count"),
@@ -33,7 +41,8 @@ def approx_room_coverage(spark: SparkSession, data_dir: str, store_dir: str | No
             F.hll_sketch_agg(F.when(has_room_id(), F.xxhash64(*ROOM)), _SKETCH_BITS).alias("rooms"),
         )
     )
-    return coverage_by_period(store.replace(DAILY_COVERAGE, summaries))
+    store.replace(DAILY_COVERAGE, summaries, period)
+    return coverage_by_period(store.read(DAILY_COVERAGE))
 
 
 def coverage_by_period(daily_coverage: DataFrame) -> DataFrame:

@@ -190,3 +190,6 @@ PROBE = [*CHAIN, "checkin", "checkout"]
 # What "later" means among captured pages and among stored rows.
 FETCH_ORDER = ["fetched_at", "page_id"]
 INSERT_ORDER = ["created_at", "id"]
+
+# The SQL condition that every row meets.
+ALL_ROWS = "true"

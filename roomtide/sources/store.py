@@ -15,10 +15,10 @@ import uuid
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.schemas import COLLECTED_TABLES, Table
+from roomtide.schemas import ALL_ROWS, COLLECTED_TABLES, Table
 from roomtide.session import scratch_dir
 from roomtide.sources import files
 
@@ -77,6 +77,14 @@ class Store:
         """Only the rows that jobs have written, without those in the collector's own files."""
         return self._rows(table, self._current(table), with_collected=False)
 
+    def greatest(self, table: Table, column: str) -> Column:
+        """The greatest value of a rising column such as an id. Parquet statistics spare reading the older files."""
+        rows = self.read(table)
+        if folders := self.folders(table):
+            (reached,) = self.spark.read.schema(table.ddl).parquet(folders[-1]).agg(F.max(column)).first()
+            rows = rows if reached is None else rows.where(F.col(column) >= reached)
+        return rows.agg(F.max(column)).scalar()
+
     def create_views(self, *tables: Table) -> None:
         """Make these tables, or all the collector's, as they are now, available to `spark.sql` by name."""
         for table in tables or COLLECTED_TABLES:
@@ -90,16 +98,16 @@ class Store:
         self._consolidate(table)
         return self._commit(table, rows, self._next(table))
 
-    def replace(self, table: Table, rows: DataFrame, where: str | None = None) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, where: str = ALL_ROWS) -> DataFrame:
         """Put rows in place of the whole table, or only of the stored rows that meet a SQL condition."""
         version = self._next(table)
-        if where is None:
+        if where == ALL_ROWS:
             version = Version(version.number, writes=version.writes[-1:], runs=version.runs)
         else:
             version.replaced_where[version.writes[-1]] = where
         return self._commit(table, rows, version)
 
-    def delete(self, table: Table, where: str | None = None) -> None:
+    def delete(self, table: Table, where: str = ALL_ROWS) -> None:
         """Commit the table without the rows that meet a SQL condition, or empty. Nothing needs rewriting."""
         self.replace(table, self._no_rows(table), where)
 

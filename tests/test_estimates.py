@@ -78,6 +78,14 @@ def test_coverage_estimates_are_close_and_ignore_repeats(sample):
     assert [row[3:] for row in rows_of(collector.run(approx_room_coverage))] == [row[3:] for row in estimated]
 
 
+def test_coverage_of_earlier_days_comes_from_the_stored_sketches(sample):
+    whole, new_day = sample(), date(2024, 10, 17)
+    expected = rows_of(whole.run(approx_room_coverage))
+    recent_only = sample(daily_snapshots=lambda row: row if row["checkin"] >= new_day else None)
+    recent_only.store_dir = whole.store_dir
+    assert rows_of(recent_only.run(approx_room_coverage, since=new_day)) == expected
+
+
 def test_coverage_estimates_do_not_depend_on_the_order_or_files_of_the_rows(spark, tmp_path):
     rows = [{"hotel_id": number // 2, "room_id": number + 1} for number in range(30_000)]
     in_one_file, reversed_in_two = Collector(spark, tmp_path / "one"), Collector(spark, tmp_path / "two")

@@ -27,10 +27,9 @@ def test_picking_a_row_keeps_its_nulls(spark):
 
 
 def test_new_ids_are_unused_nearly_dense_and_repeatable(spark):
-    stored = spark.range(2**40, 2**40 + 3)
-
     def ids(partitions: int) -> dict:
-        return dict(with_new_ids(spark.range(0, 10_000, 1, partitions).toDF("key"), "id", stored, ["key"]).collect())
+        rows = spark.range(0, 10_000, 1, partitions).toDF("key")
+        return dict(with_new_ids(rows, "id", F.lit(2**40 + 2), ["key"]).collect())
 
     given = ids(1)
     assert given == ids(5) and len(set(given.values())) == 10_000

@@ -42,6 +42,12 @@ def test_tables_can_be_queried_by_name_and_emptied(spark, collector, links):
     assert emptied.isEmpty() and dict(emptied.dtypes) == HOTEL_LINKS.columns
 
 
+def test_the_greatest_id_need_not_be_in_the_newest_write(spark, collector, links):
+    for rows, greatest in [([], 2), ([(9, "z")], 9), ([(4, "d")], 9)]:
+        collector.store().append(HOTEL_LINKS, links(*rows))
+        assert spark.range(1).select(collector.store().greatest(HOTEL_LINKS, "id")).first()[0] == greatest
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(collector, links):
     failing = links((3, "c"), (4, "d")).withColumn(
         "link", F.when(F.col("id") == 4, F.raise_error("lost")).otherwise("c")

@@ -111,6 +111,31 @@ def test_a_stopped_cycle_ends_like_a_clean_one(spark, stocked, tmp_path, monkeyp
     assert stocked.store().folders(ROOM_MASTER) == finished
 
 
+def test_a_cycle_leaves_earlier_pages_unread(stocked):
+    before = [stocked.stored(stage.table) for stage in STAGES]
+    stocked.run(run_crawl_cycle, run_date=day(2), since=day(2))
+    assert [stocked.stored(stage.table) for stage in STAGES] == before
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (compaction.compact_daily_snapshots, DAILY_SNAPSHOTS, "checkin"),
+        (compaction.compact_month_snapshots, MONTH_SNAPSHOTS, "created_at"),
+    ],
+)
+def test_compacting_recent_days_leaves_the_others_alone(stocked, job, table, column):
+    def rows(comparison: str) -> list[tuple]:
+        return rows_of(stocked.store().read(table).where(f"{column} {comparison} '2024-11-01'"))
+
+    earlier, recent = rows("<"), rows(">=")
+    stocked.run(job, since=date(2024, 11, 1))
+    compacted = rows(">=")
+    assert rows("<") == earlier and len(compacted) < len(recent)
+    stocked.run(job)
+    assert rows(">=") == compacted
+
+
 def test_a_stopped_cascade_leaves_no_rows_of_a_deleted_hotel(stocked, monkeypatch):
     before = stocked.stored(HOTELS, "hotel_id")
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
