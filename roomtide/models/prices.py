@@ -29,7 +29,9 @@ HOLDOUT_MODULUS = 5
 FALLBACK_PRICE = 100.0
 
 _PLACE = ["country", "city"]
-_VOCABULARY_SIZE = 1000
+# A threshold decides which words are learned, since cutting at a size would break ties differently on each run.
+_MIN_WORD_SHARE = 0.002
+_VOCABULARY_SIZE = 2000
 _PRIOR_ROOMS = 5
 
 
@@ -89,10 +91,11 @@ def _describe_rooms(store: Store) -> DataFrame:
 
 def _fit(store: Store, rooms: DataFrame) -> PipelineModel | None:
     """Fit twice: the first fit exposes misread prices and the cities' levels, and the second is free of both."""
+    words = {"vocabSize": _VOCABULARY_SIZE, "binary": True}
     encoder = training.fit(
         [
-            CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=_VOCABULARY_SIZE, binary=True),
-            CountVectorizer(inputCol="amenities", outputCol="amenity_flags", vocabSize=_VOCABULARY_SIZE),
+            CountVectorizer(inputCol="traits", outputCol="trait_flags", minDF=_MIN_WORD_SHARE, **words),
+            CountVectorizer(inputCol="amenities", outputCol="amenity_flags", **words),
             # A list of amenities nearly identifies its hotel; sharing one unit of weight keeps it from doing so.
             Normalizer(inputCol="amenity_flags", outputCol="amenity_shares", p=1),
             VectorAssembler(inputCols=["trait_flags", "amenity_shares", "size"], outputCol="features"),

@@ -182,6 +182,17 @@ def test_held_out_prices_do_not_reach_the_price_model(sample):
     assert training.load(plain.store(), prices.MODEL) is not None
 
 
+def test_thousands_of_rare_words_leave_the_price_model_repeatable(spark, tmp_path):
+    rooms = [{"hotel_id": n, "room_id": 1, "room_type": f"Suite w{n} v{n}", "price": 50 + n % 90} for n in range(3000)]
+    estimates = []
+    for name, rows in [("forwards", rooms), ("backwards", rooms[::-1])]:
+        collector = Collector(spark, tmp_path / name)
+        collector.add(ROOM_MASTER, *rows[:1000])
+        collector.add(ROOM_MASTER, *rows[1000:])
+        estimates.append([row[4] for row in rows_of(collector.run(prices.estimate_room_prices))])
+    assert estimates[0] == pytest.approx(estimates[1])
+
+
 def test_segments_are_tight_and_their_profiles_are_written(sample):
     collector = sample()
     totals, nights = defaultdict(lambda: np.zeros((2, 7))), defaultdict(set)
