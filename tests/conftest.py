@@ -14,6 +14,7 @@ def spark():
         session_builder("roomtide tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

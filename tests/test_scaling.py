@@ -22,6 +22,7 @@ LARGE_TABLES = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
+PAGE_SCAN = re.compile(r"FileScan parquet \[[^\]]*\bhtml#")
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -41,9 +42,9 @@ def plans_of(spark):
         computed[context.getLocalProperty("job under test")].append(rows)
         create(writer, rows)
 
-    def plans_of(name: str, data_dir) -> list[str]:
+    def plans_of(name: str, *folders) -> list[str]:
         context.setLocalProperty("job under test", name)
-        result = JOBS[name](spark, str(data_dir))
+        result = JOBS[name](spark, *map(str, folders))
         return [final_plan(rows) for rows in (*computed.pop(name, ()), result)]
 
     for setting, value in LARGE_TABLES.items():
@@ -66,8 +67,7 @@ def test_no_job_pairs_all_rows_forces_a_broadcast_or_reads_pages_twice(sample_pl
     plans = "\n".join(sample_plans[name].result())
     assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BroadcastHashJoin|BatchEvalPython", plans)
     assert not re.findall(r"windowspecdefinition\((?:specifiedwindowframe|[^,]* (?:ASC|DESC) )", plans)
-    page_scans = re.findall(r"FileScan parquet \[[^\]]*\bhtml#", plans)
-    assert len(page_scans) <= (len(STAGES) if name == "run_crawl_cycle" else 1)
+    assert len(PAGE_SCAN.findall(plans)) <= (len(STAGES) if name == "run_crawl_cycle" else 1)
 
 
 @pytest.mark.parametrize(
@@ -84,6 +84,12 @@ def test_joins_of_raw_snapshot_rows_split_a_hot_hotel(plans_of, collector, name,
     assert max(plan.count("skew=true") for plan in plans_of(name, collector.data_dir)) == joins
 
 
+def test_a_later_snapshot_also_reads_pages_once(spark, plans_of, sample_data, tmp_path):
+    folders = str(sample_data / "sf0.001"), str(tmp_path)
+    JOBS["take_daily_snapshot"](spark, *folders, shard=0)
+    assert len(PAGE_SCAN.findall("\n".join(plans_of("take_daily_snapshot", *folders)))) == 1
+
+
 def test_one_listing_on_most_hotels_is_split(plans_of, collector):
     for part in range(4):
         collector.add(HOTELS, *({"hotel_id": hotel} for hotel in range(part, 4000, 4)))

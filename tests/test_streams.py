@@ -106,6 +106,13 @@ def test_a_later_batch_never_deactivates_a_room_seen_before(collector):
     assert master == [(11, 2, True), (12, 2, True), (13, 9, False)]
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, collector):
+    settings = spark.conf.getAll
+    collector.run(stream_latest_availability)
+    assert "RocksDB" in (collector.store_dir / "streams/latest_availability/offsets/0").read_text()
+    assert spark.conf.getAll == settings
+
+
 def test_a_file_that_was_written_long_ago_still_counts(collector):
     collector.add(DAILY_SNAPSHOTS, {"room_id": 11, "available_rooms": 1})
     collector.run(stream_latest_availability)
