@@ -17,4 +17,9 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def computed_once(**columns: Column) -> Column:
     """Named columns for a `select`; later filters and projections read them instead of repeating them."""
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return fields_computed_once(F.struct(*(column.alias(name) for name, column in columns.items())))
+
+
+def fields_computed_once(struct: Column) -> Column:
+    """`computed_once` for the fields of a struct."""
+    return F.inline(F.array(struct))

@@ -3,6 +3,9 @@
 All functions take markup as `markup.clean` gives it.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +57,33 @@ BREADCRUMB = start_tag("a", "bui_breadcrumb__link")
 SCORECARD = start_tag(None, id="js--hp-gallery-scorecard")
 PHOTO_HOST = "https://img.stays.example/photos/"
 
+Reader = Callable[[Column], Column]
+
+
+@dataclass(frozen=True)
+class Text:
+    """A field made of an element's own text. `source` is the element's start tag, or a function that finds it."""
+
+    source: str | Reader
+    parse: Reader = lambda text: text
+
+    def element(self, markup: Column) -> Column:
+        return html.text_element(markup, self.source) if isinstance(self.source, str) else self.source(markup)
+
+
+def read_fields(markup: Column, fields: dict[str, Text | Reader]) -> Column:
+    """A struct of the fields. All texts share one copy of the large `own_text` expression, to keep plans small."""
+    texts = [name for name, field in fields.items() if isinstance(field, Text)]
+    elements = F.array(*(fields[name].element(markup) for name in texts))
+
+    def assemble(found: Column | None) -> Column:
+        def value(name: str) -> Column:
+            return fields[name].parse(found[texts.index(name)]) if name in texts else fields[name](markup)
+
+        return F.struct(*(value(name).alias(name) for name in fields))
+
+    return let(F.transform(elements, html.own_text), assemble) if texts else assemble(None)
+
 
 def result_links(page: Column) -> Column:
     return html.attributes(all_matches(page, RESULT_LINK), "href")
@@ -92,33 +122,41 @@ ROW_FIELDS = {
     "is_header": is_header,
     "rowspan": lambda row: whole_number(html.attribute(html.first_tag(row, SPANNING_CELL), "rowspan"), "int"),
     "room_id": lambda row: whole_number(html.attribute(html.first_tag(row, ROOM_LINK), "data-room-id")),
-    "room_type": lambda row: html.own_text(row, ROOM_NAME),
-    "price_text": lambda row: html.own_text(row, PRICE),
-    "persons_text": lambda row: html.own_text(row, GUESTS),
-    "price": lambda row: all_digits(html.own_text(row, PRICE)),
-    "exact_price": lambda row: decimal_price(html.own_text(row, PRICE)),
-    "max_people": lambda row: max_persons(html.own_text(row, GUESTS)),
+    "room_type": Text(ROOM_NAME),
+    "price_text": Text(PRICE),
+    "persons_text": Text(GUESTS),
+    "price": Text(PRICE, all_digits),
+    "exact_price": Text(PRICE, decimal_price),
+    "max_people": Text(GUESTS, max_persons),
     "available": rooms_on_offer,
 }
 
 
+def rooms(table: Column, fields: dict[str, Text | Reader], headers_only: bool) -> Column:
+    """An array with a struct of `row_idx` and these fields for each row, or each header row, of the room table."""
+
+    def read(row: Column, row_idx: Column) -> Column:
+        room = read_fields(row, {"row_idx": lambda _: row_idx} | fields)
+        return F.when(is_header(row), room) if headers_only else room
+
+    return F.filter(F.transform(body_rows(table), read), lambda room: room.isNotNull())
+
+
 def notice(page: Column, table: Column) -> Column:
     """Why a complete page shows no rooms, as a struct of `state` and `min_nights`."""
 
-    def read(alert: Column) -> Column:
-        head = html.up_to(html.up_to(html.element(table, start_tag("thead")), "</thead>"), "<tbody")
-        price_heading = html.own_text(F.get(html.elements(replace_each(head, {"<td": "<th"}), "th"), 2))
-        stated = F.when(alert.contains(MINIMUM_STAY_PHRASE), whole_number(second_last_word(alert), "int")).otherwise(
-            first_number(price_heading, "int")
-        )
-        return let(
-            stated,
-            lambda nights: F.when(nights.between(1, LONGEST_MINIMUM_STAY), page_state("min_stay", nights))
+    def explain(texts: Column) -> Column:
+        alert = texts["alert"]
+        in_alert = whole_number(second_last_word(alert), "int")
+        nights = F.when(alert.contains(MINIMUM_STAY_PHRASE), in_alert).otherwise(texts["nights_priced"])
+        return (
+            F.when(nights.between(1, LONGEST_MINIMUM_STAY), page_state("min_stay", nights))
             .when(alert.isNotNull(), page_state("other_alert"))
-            .otherwise(page_state("empty")),
+            .otherwise(page_state("empty"))
         )
 
-    if_open = let(html.own_text(page, ALERT), read)
+    fields = {"alert": Text(ALERT), "nights_priced": Text(lambda _: _price_heading(table), first_number)}
+    if_open = let(read_fields(page, fields), explain)
     return F.when(page.rlike(CLOSED_NOTICE), page_state("not_bookable")).otherwise(if_open)
 
 
@@ -141,23 +179,29 @@ def hotel_photos(page: Column) -> Column:
     return resize_images(F.filter(sources, lambda source: source.contains(PHOTO_HOST)), "max300", "max1024x768")
 
 
-def review_text(page: Column) -> Column:
-    return html.own_text(html.last_element(html.extent(html.element(page, SCORECARD)), "div"))
+def review_line(page: Column) -> Column:
+    return html.last_element(html.extent(html.element(page, SCORECARD)), "div")
 
 
 HOTEL_FIELDS = {
-    "title": lambda page: html.own_text(page, TITLE),
-    "description": lambda page: html.own_text(page, DESCRIPTION),
-    "address": lambda page: html.own_text(page, ADDRESS),
-    "score": lambda page: html.own_text(page, SCORE),
-    "breadcrumb": lambda page: html.own_text(F.get(_links(page, BREADCRUMB), 2)),
+    "title": Text(TITLE),
+    "description": Text(DESCRIPTION),
+    "address": Text(ADDRESS),
+    "score": Text(SCORE),
+    "breadcrumb": Text(lambda page: F.get(_links(page, BREADCRUMB), 2)),
     "star": lambda page: F.size(html.child_tags(html.element(page, STARS), "span")),
     "coordinates": lambda page: html.attribute(html.first_tag(page, MAP_LINK), "data-atlas-latlng"),
     "images": hotel_photos,
-    "review_count": lambda page: review_count(review_text(page)),
+    "review_count": Text(review_line, review_count),
 }
 
 
+def _price_heading(table: Column) -> Column:
+    """The third heading cell, which under a minimum stay reads like "Price for 3 nights"."""
+    head = html.up_to(html.up_to(html.element(table, start_tag("thead")), "</thead>"), "<tbody")
+    return F.get(html.elements(replace_each(head, {"<td": "<th"}), "th"), 2)
+
+
 def _links(page: Column, tag: str) -> Column:
     return F.filter(html.elements(page, "a"), lambda link: link.rlike(rf"\A{tag}"))
 

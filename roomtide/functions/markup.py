@@ -123,15 +123,19 @@ def attributes(tags: Column, name: str) -> Column:
     return F.filter(F.transform(tags, lambda tag: attribute(tag, name)), lambda value: value.isNotNull())
 
 
-def own_text(markup: Column, tag: str = r"\A<[^>]*>") -> Column:
-    """The first text of the first matching element that is not inside a child: decoded, trimmed, null if blank."""
+def text_element(markup: Column | str, tag: str) -> Column:
+    """As much of the first matching `element` as `own_text` needs, which is usually very little."""
+    return F.regexp_extract(markup, f"{tag}(?:[^<]+|(?s:.*))", 0)
 
-    def first_text(within: Column) -> Column:
-        after_children = F.regexp_extract(_walk(element(within, tag))["own"], r"\A(?:<[^>]*>)*+([^<]*)", 1)
-        leading = F.regexp_extract(within, f"{tag}(<|[^<]*)", 1)
-        return let(leading, lambda text: F.when(text == "<", after_children).otherwise(text))
 
-    return let(decode_entities(let(markup, first_text)), trim_to_null)
+def own_text(of: Column) -> Column:
+    """An element's first text that is not inside a child: decoded, trimmed, null if absent or blank."""
+
+    def first_text(markup: Column) -> Column:
+        own = F.when(markup.rlike(r"\A<[^>]*><"), _walk(markup)["own"]).otherwise(markup)
+        return F.regexp_extract(own, r"\A(?:<[^>]*>)*+([^<]*)", 1)
+
+    return trim_to_null(decode_entities(let(of, first_text)))
 
 
 def child_tags(parent: Column, name: str) -> Column:

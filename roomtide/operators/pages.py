@@ -5,7 +5,6 @@ deliveries of a page are left in: most callers aggregate in a way that repeats c
 call `once_per_page` on the small result.
 """
 
-from collections.abc import Callable
 from datetime import date
 from functools import cache
 
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions import layout, markup
-from roomtide.functions.binding import computed_once
+from roomtide.functions.binding import computed_once, fields_computed_once
 from roomtide.functions.urls import link_key, strip_query
 from roomtide.session import use_all_cores
 
@@ -44,10 +43,10 @@ def with_markup(pages: DataFrame, usable: Column | None = None) -> DataFrame:
     return spread.select("*", computed_once(markup=cleaned)).drop("html")
 
 
-def extract(pages: DataFrame, **readers: Callable[[Column], Column]) -> DataFrame:
-    """The complete pages, each with a column per reader of its markup."""
-    values = {name: _applied(reader) for name, reader in readers.items()}
-    return with_markup(pages.where(is_complete()), F.lit(True)).select("*", computed_once(**values)).drop("markup")
+def extract(pages: DataFrame, **fields: layout.Text | layout.Reader) -> DataFrame:
+    """The complete pages, each with a column per field of its markup."""
+    values = fields_computed_once(_page_fields(**fields))
+    return with_markup(pages.where(is_complete()), F.lit(True)).select("*", values).drop("markup")
 
 
 def hotel_fields(pages: DataFrame, *fields: str) -> DataFrame:
@@ -88,8 +87,8 @@ def with_state(pages: DataFrame, *room_fields: str) -> DataFrame:
 
     The state is the first that applies of failed, broken, rooms, not_bookable, min_stay, other_alert and empty.
     """
-    tables = with_markup(pages).select("*", computed_once(room_table=_applied(layout.room_table)))
-    parsed = tables.select("*", F.inline(F.array(_state())))
+    tables = with_markup(pages).select("*", fields_computed_once(_page_fields(room_table=layout.room_table)))
+    parsed = tables.select("*", fields_computed_once(_state()))
     if room_fields:
         parsed = parsed.select("*", computed_once(rooms=_rooms(room_fields, True)))
     return parsed.drop("markup", "room_table")
@@ -125,8 +124,8 @@ def _cleaned() -> Column:
 
 
 @cache
-def _applied(reader: Callable[[Column], Column]) -> Column:
-    return reader(F.col("markup"))
+def _page_fields(**fields: layout.Text | layout.Reader) -> Column:
+    return layout.read_fields(F.col("markup"), fields)
 
 
 @cache
@@ -142,8 +141,4 @@ def _state() -> Column:
 
 @cache
 def _rooms(fields: tuple[str, ...], headers_only: bool) -> Column:
-    def read(row: Column, row_idx: Column) -> Column:
-        room = F.struct(row_idx.alias("row_idx"), *(layout.ROW_FIELDS[name](row).alias(name) for name in fields))
-        return F.when(layout.is_header(row), room) if headers_only else room
-
-    return F.filter(F.transform(layout.body_rows(F.col("room_table")), read), lambda room: room.isNotNull())
+    return layout.rooms(F.col("room_table"), {name: layout.ROW_FIELDS[name] for name in fields}, headers_only)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions import layout, markup
-from roomtide.functions.binding import computed_once
+from roomtide.functions.binding import computed_once, fields_computed_once
+from roomtide.functions.numbers import review_count
 from roomtide.operators import pages
 from roomtide.schemas import HOTEL_PAGES
 from roomtide.sources.store import Store
@@ -60,26 +61,31 @@ def salvage_broken_pages(spark: SparkSession, data_dir: str, store_dir: str | No
     """
     captured = Store(spark, data_dir, store_dir).read(HOTEL_PAGES)
     incomplete = captured.where(F.col("html").isNotNull() & ~pages.is_complete())
-    page, table = F.col("readable"), F.col("room_table")
+    page, table = F.col("readable"), F.col("table")
     context = ["page_id", "hotel_id", "crawl", "checkin", "checkout"]
-
-    hotel = {name: read(page) for name, read in layout.HOTEL_FIELDS.items()}
-    for name, container in (("star", layout.STARS), ("review_count", layout.SCORECARD)):
-        hotel[name] = F.when(markup.is_closed(markup.element(page, container)), hotel[name])
-
-    def room(row: Column, row_idx: Column) -> Column:
-        values = (layout.ROW_FIELDS[name](row).alias(name) for name in ("room_id", "room_type", "price"))
-        count_is_whole = row.contains("</tr>") | markup.element(row, layout.ROOM_COUNT).contains("</select>")
-        available = F.when(count_is_whole, layout.rooms_on_offer(row))
-        return F.when(layout.is_header(row), F.struct(row_idx.alias("row_idx"), *values, available.alias("available")))
-
-    rooms = F.filter(F.transform(layout.body_rows(table), room), lambda found: found.isNotNull())
-    parsed = (
+    hotel_fields = layout.HOTEL_FIELDS | {
+        "star": _if_closed(layout.STARS, layout.HOTEL_FIELDS["star"]),
+        "review_count": layout.Text(_if_closed(layout.SCORECARD, layout.review_line), review_count),
+    }
+    room_fields = {name: layout.ROW_FIELDS[name] for name in ("room_id", "room_type", "price")}
+    rooms = layout.rooms(table, room_fields | {"available": _whole_room_count}, headers_only=True)
+    any_value = F.coalesce(*(F.col(name).cast("string") for name in hotel_fields if name != "images")).isNotNull()
+    return (
         pages.with_markup(incomplete, usable=F.lit(True))
         .select(*context, computed_once(readable=markup.up_to_last_tag("markup")))
-        .select("*", computed_once(room_table=layout.room_table(page)))
-        .select(*context, computed_once(**hotel, all_rooms_read=table.contains("</tbody>"), rooms=rooms))
+        .select(*context, fields_computed_once(layout.read_fields(page, hotel_fields | {"table": layout.room_table})))
+        .select(*context, *hotel_fields, computed_once(all_rooms_read=table.contains("</tbody>"), rooms=rooms))
+        .where(any_value | (F.size("images") + F.size("rooms") > 0))
+        .distinct()
+        .select("*", F.inline_outer("rooms"))
+        .drop("rooms")
     )
-    any_value = F.coalesce(*(F.col(name).cast("string") for name in hotel if name != "images")).isNotNull()
-    useful = parsed.where(any_value | (F.size("images") + F.size("rooms") > 0)).distinct()
-    return useful.select("*", F.inline_outer("rooms")).drop("rooms")
+
+
+def _if_closed(container: str, read: layout.Reader) -> layout.Reader:
+    return lambda page: F.when(markup.is_closed(markup.element(page, container)), read(page))
+
+
+def _whole_room_count(row: Column) -> Column:
+    is_whole = row.contains("</tr>") | markup.element(row, layout.ROOM_COUNT).contains("</select>")
+    return F.when(is_whole, layout.rooms_on_offer(row))
