@@ -34,7 +34,8 @@ def collect_links(
     `is_new` set and the `page_id` it was found on. `since` leaves out pages fetched on earlier days.
     """
     store = Store(spark, data_dir, store_dir, run_id)
-    stored = store.read(HOTEL_LINKS)
+    already_written = store.version_written(HOTEL_LINKS)
+    stored = store.read(HOTEL_LINKS, already_written - 1 if already_written else None)
     searches = store.read(SEARCH_PAGES).where(from_day("fetched_at", since))
     found = first_per_key(found_links(searches), ["link_key"], [*FETCH_ORDER, "place"])
     unknown = unknown_links(found, stored).select("link", "page_id")

@@ -19,7 +19,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One hotel can hold a large share of all rows, so a skewed join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every expression doubles the time it takes to build a plan.
+    # Recording a Python call site for every expression slows down building the large plans that read pages.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

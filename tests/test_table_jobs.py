@@ -111,6 +111,14 @@ def test_a_stopped_cycle_ends_like_a_clean_one(spark, stocked, tmp_path, monkeyp
     assert stocked.store().folders(ROOM_MASTER) == finished
 
 
+@pytest.mark.parametrize("stage", STAGES, ids=lambda stage: stage.name)
+def test_a_repeated_run_gives_the_same_result_without_writing(stocked, stage):
+    result = rows_of(stocked.run(stage.job, run_id="nightly/1"))
+    folders = stocked.store().folders(stage.table)
+    assert rows_of(stocked.run(stage.job, run_id="nightly/1")) == result
+    assert stocked.store().folders(stage.table) == folders
+
+
 def test_a_cycle_leaves_earlier_pages_unread(stocked):
     before = [stocked.stored(stage.table) for stage in STAGES]
     stocked.run(run_crawl_cycle, run_date=day(2), since=day(2))
