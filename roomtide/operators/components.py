@@ -20,15 +20,21 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     memberships = materialize(memberships.select("node", "bond"))
     # Linking every member to the smallest connects a bond without listing its pairs.
     hubs = memberships.groupBy("bond").agg(F.min("node").alias("low"))
-    edges = _edges(join_summary(memberships, hubs, ["bond"]), F.col("node"), F.col("low"))
-    while not _is_stars(edges):
-        edges = _small_star(_large_star(edges))
+    edges = contract_to_stars(join_summary(memberships, hubs, ["bond"]).withColumnRenamed("node", "high"))
 
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
     members = join_summary(edges, sizes, ["low"]).unionByName(sizes.withColumn("high", F.col("low")))
     return members.select(F.col("high").alias("node"), F.col("low").alias("component"), "size")
 
 
+def contract_to_stars(edges: DataFrame) -> DataFrame:
+    """From edges with `high` >= `low`, one edge for each node that is not its component's smallest, to that one."""
+    edges = _edges(edges, F.col("high"), F.col("low"))
+    while not _is_stars(edges):
+        edges = _small_star(_large_star(edges))
+    return edges
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its smallest one."""
     parents = _parents(edges).withColumnRenamed("high", "low")
