@@ -23,7 +23,8 @@ def fit_tree(features: np.ndarray, labels: np.ndarray, max_depth: int) -> Split
         return bool(2 * labels.sum() >= len(labels))
     _, feature, threshold = best
     low = features[:, feature] <= threshold
-    return Split(feature, threshold, *(fit_tree(features[side], labels[side], max_depth - 1) for side in (low, ~low)))
+    at_most, above = (fit_tree(features[side], labels[side], max_depth - 1) for side in (low, ~low))
+    return at_most if at_most == above else Split(feature, threshold, at_most, above)
 
 
 def decide(tree: Split | bool, row: list[float]) -> bool:

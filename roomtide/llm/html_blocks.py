@@ -48,9 +48,9 @@ _FURNITURE_NAMES = frozenset(
     "notice pagination popup promo related replies reply search share sidebar social sponsor sponsored subscribe "
     "widget".split()
 )
-# How firmly an element claims to hold the article: by a word in its class or id, as the main part, or outright.
+# Bits for how an element claims to hold the article: by a word in its class or id, as the main part, or outright.
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
-_NAMED, _MAIN, _ARTICLE = 1, 2, 3
+_NAMED, _MAIN, _ARTICLE = 1, 2, 4
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -67,7 +67,7 @@ class _Element(NamedTuple):
     tag: str
     block_depth: int
     is_hidden: bool
-    claim: int
+    claims: int
     furniture: _Furniture | None
 
 
@@ -93,7 +93,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     page_words = sum(block.words for block in blocks)
     in_furniture = [_is_furniture(block, page_words) for block in blocks]
     claim = _credible_claim([block for block, inside in zip(blocks, in_furniture) if not inside])
-    region = [claim and (1 if block.element.claim >= claim else -1) for block in blocks]
+    region = [claim and (1 if block.element.claims & claim else -1) for block in blocks]
     is_heading = [block.element.tag in _HEADINGS for block in blocks]
     shape = np.array([(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)])
     return np.column_stack([in_furniture, region, is_heading, shape[1:-1], shape[:-2], shape[2:]])
@@ -113,7 +113,7 @@ def _credible_claim(blocks: list[Block]) -> int:
     """The firmest claim that covers the headline or a third of the words, as teasers are marked as articles too."""
     words = sum(block.words for block in blocks)
     for claim in (_ARTICLE, _MAIN, _NAMED):
-        inside = [block for block in blocks if block.element.claim >= claim]
+        inside = [block for block in blocks if block.element.claims & claim]
         if any(block.element.tag == "h1" for block in inside) or 3 * sum(block.words for block in inside) > words:
             return claim
     return 0
@@ -175,9 +175,9 @@ class _BlockReader(HTMLParser):
         claim = {"article": _ARTICLE, "main": _MAIN}.get(tag, _NAMED if names & _ARTICLE_NAMES else 0)
         furniture = parent.furniture
         if signs := names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS:
-            furniture = _Furniture(signs == {"header"} and furniture is None and parent.claim >= _MAIN)
+            furniture = _Furniture(signs == {"header"} and furniture is None and parent.claims >= _MAIN)
         block_depth = len(self._open) if tag in _BLOCKS and not self._in_hidden_inline() else parent.block_depth
-        return _Element(tag, block_depth, parent.is_hidden or bool(is_hidden), max(claim, parent.claim), furniture)
+        return _Element(tag, block_depth, parent.is_hidden or bool(is_hidden), claim | parent.claims, furniture)
 
     def _block(self) -> _Element:
         return self._open[self._open[-1].block_depth]

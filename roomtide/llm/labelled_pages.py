@@ -1,13 +1,17 @@
 """The small labelled table that the default block classifier learns from.
 
-These are made-up outlines of common page layouts. `+40` stands for forty words of the article and `-3` for three
-words of anything else; the classifier never sees the words themselves.
+These are made-up outlines of common page layouts. `+40` stands for some forty words of the article and `-3` for
+about three of anything else; the classifier never sees the words themselves.
 """
 
+import random
 import re
 
 from roomtide.llm.html_blocks import text_blocks
 
+# Each outline is filled this often, so that no threshold fits its exact counts.
+_VARIANTS = 3
+
 _MENU = "<ul><li><a href>-1</a><li><a href>-2</a><li><a href>-1</a></ul>"
 _TEASERS = "<h3>-2</h3><ul><li><a href>-7</a><li><a href>-9</a> -2<li><a href>-14</a></ul>"
 
@@ -19,11 +23,12 @@ _ARTICLES = (
 # These can be told from their surroundings only where the page marks its article.
 _TERSE_ARTICLES = (
     "<h1>+1</h1><p>+1</p>",
-    "<h1>+4</h1><p>+2 <a href>+4</a></p><p>+1</p><table><tr><td>+1<td>+2</table><h2>+1</h2><p>+3</p>",
-    "<p>+3</p><p>+2 <a href>+3</a> +1</p><p>+8</p><p><a href>-1</a> <a href>-1</a></p><p>+2</p><p><a href>-6</a></p>",
+    "<h1>+4</h1><p>+3 <a href>+4</a></p><p>+1</p><table><tr><td>+1<td>+2</table><h2>+1</h2><p>+3</p>",
+    "<h1>+3</h1><p>+2 <a href>+3</a> +1</p><p>+8</p><p><a href>-1</a> <a href>-1</a></p><p>+2</p><p><a href>-6</a></p>",
     "<h1>+5</h1>",
 )
 _MARKED_LAYOUTS = (
+    "<article>ARTICLE</article>",
     f"<nav>{_MENU}</nav><div class=ad>-12</div><article>ARTICLE</article><footer>-16</footer>",
     f"<header><h1>-2</h1><p>-6</p></header><main>ARTICLE</main><aside><p>-45</p>{_TEASERS}</aside><p>-9</p>",
     "<div>-34</div><article>ARTICLE<div class=promo>-28</div><section id=comments><h2>-2</h2><p>-52</p><p>-4</p>"
@@ -34,6 +39,8 @@ _UNMARKED_LAYOUTS = (
     f"<div>-2</div>{_MENU}ARTICLE{_TEASERS}<div>-8</div>",
     f"<table><tr><td>-3<tr><td>{_MENU}<td>ARTICLE<tr><td><a href>-2</a> -1 <a href>-2</a><tr><td>-13</table>",
     f"{_MENU}<div>-4</div>{_MENU}ARTICLE<p><a href>-2</a></p><div>-5</div><div>-3 <a href>-4</a></div><div>-2</div>",
+    f"ARTICLE{_MENU}<div>-6</div>",
+    f"{_MENU}ARTICLE",
     f"<div id=header>-5</div><div id=menu>{_MENU}</div>ARTICLE<div id=sidebar><h3>-2</h3>-70</div>"
     "<div class=comment>-41</div><div class=comment>-17</div><div id=footer>-25</div>",
 )
@@ -45,5 +52,10 @@ def labelled_pages() -> list[tuple[str, str]]:
     marked = [(layout, article) for layout in _MARKED_LAYOUTS for article in _ARTICLES + _TERSE_ARTICLES]
     unmarked = [(layout, article) for layout in _UNMARKED_LAYOUTS for article in _ARTICLES]
     outlines = [*(layout.replace("ARTICLE", article) for layout, article in marked + unmarked), *_BARE_PAGES]
-    pages = [re.sub(r"([+-])(\d+)", lambda run: f"{run[1]}word " * int(run[2]), outline) for outline in outlines]
+    chance = random.Random(0)
+
+    def filled(run: re.Match) -> str:
+        return f"{run[1]}word " * round(int(run[2]) * chance.uniform(0.7, 1.4))
+
+    pages = [re.sub(r"([+-])(\d+)", filled, outline) for outline in outlines * _VARIANTS]
     return [(html, "\n\n".join(block.text for block in text_blocks(html) if block.text[0] == "+")) for html in pages]

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from roomtide.llm.decision_tree import Split, decide, fit_tree
 from roomtide.llm.frames import valid_text, with_computed
-from roomtide.llm.html_blocks import block_features, text_blocks
+from roomtide.llm.html_blocks import FEATURES, block_features, text_blocks
 from roomtide.llm.labelled_pages import labelled_pages
 
 BLOCK_SEPARATOR = "\n\n"
 
 
-def fit_block_classifier(labelled: DataFrame | None = None, *, max_pages: int = 500, depth: int = 8) -> Split | bool:
+def fit_block_classifier(labelled: DataFrame | None = None, *, max_pages: int = 500, depth: int = 6) -> Split:
     """Learn from a table of `html` and its main `text`, or else from the built-in one, which blocks to keep.
 
     At most `max_pages` rows are used, chosen by hash. Rows with a null are skipped; without any, all blocks are kept.
@@ -32,10 +32,15 @@ def fit_block_classifier(labelled: DataFrame | None = None, *, max_pages: int =
         blocks, wanted = text_blocks(html), set(text.split(BLOCK_SEPARATOR))
         features.extend(block_features(blocks))
         labels.extend(block.text in wanted for block in blocks)
-    return fit_tree(np.array(features), np.array(labels, bool), depth)
+    features, labels = np.reshape(features, (-1, len(FEATURES))), np.array(labels, bool)
+    # The tree first asks for the region, so that guesses which unmarked pages need never cut into a marked article.
+    region = FEATURES.index("region")
+    rows_in = (features[:, region] == value for value in (-1, 0, 1))
+    outside, unmarked, inside = (fit_tree(features[rows], labels[rows], depth) for rows in rows_in)
+    return Split(region, -1, outside, Split(region, 0, unmarked, inside))
 
 
-def extract_main_text(pages: DataFrame, classifier: Split | bool, *, html: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, classifier: Split, *, html: str = "html") -> DataFrame:
     """Add each page's main `text`: its kept blocks in page order, joined by an empty line.
 
     Character references are decoded, and white space in a block, line breaks included, becomes one space. A null
