@@ -1,9 +1,11 @@
 """The cube method of balanced sampling (Deville and Tillé, Biometrika 2004), for two totals: units and their sizes."""
 
 import itertools
+import math
 import random
 
 _SETTLED = 1e-9
+_MAX_FLIGHTS = 40
 
 
 def fly(chances: list[float], sizes: list[int], chance: random.Random) -> list[float]:
@@ -37,6 +39,31 @@ def land(chances: list[float], sizes: list[int]) -> tuple[float, list[float]]:
     return errors(best)[0], [landed.get(unit, value) for unit, value in enumerate(chances)]
 
 
+def fly_and_land(chances: list[float], sizes: list[int], tolerance: float, chance: random.Random) -> list[float]:
+    """A sample whose total size is within `tolerance` of the expected one, or else the nearest that was found.
+
+    Among few units, one can be too large for the others to offset. It is then drawn on its own, the others make up
+    for its size at the expense of the count, and the flight starts again.
+    """
+    landings = []
+    for _ in range(_MAX_FLIGHTS):
+        flown = fly(chances, sizes, chance)
+        landings.append(land(flown, sizes))
+        if landings[-1][0] <= tolerance:
+            break
+        largest = max((unit for unit, value in enumerate(flown) if 0 < value < 1), key=sizes.__getitem__)
+        chances = _settle(chances, sizes, largest, float(chance.random() < flown[largest]))
+    return min(landings, key=lambda landing: landing[0])[1]
+
+
+def _settle(chances: list[float], sizes: list[int], unit: int, value: float) -> list[float]:
+    """Fix one unit and move the open ones alike to keep the total size. Nothing changes if they have too little room."""
+    missing, settled = (chances[unit] - value) * sizes[unit], [*chances[:unit], value, *chances[unit + 1 :]]
+    ways = [(missing > 0) - other if 0 < other < 1 else 0 for other in settled]
+    room = math.sumprod(ways, sizes)
+    return [other + way * missing / room for other, way in zip(settled, ways)] if abs(missing) < abs(room) else chances
+
+
 def _step(chances: list[float], paces: list[tuple[int, int]], chance: random.Random) -> None:
     forward = min(((pace > 0) - chances[unit]) / pace for unit, pace in paces)
     backward = min((chances[unit] - (pace < 0)) / pace for unit, pace in paces)

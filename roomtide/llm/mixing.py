@@ -8,19 +8,18 @@ size; the two documents that a lane leaves undecided fly again with those of oth
 import math
 import random
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.cube import fly, land
+from roomtide.llm.cube import fly, fly_and_land
 from roomtide.llm.frames import column, columns_except, part_offsets, save
 from roomtide.llm.words import WORD
 
-# A source of a few uneven documents can land far from its target. Its last flight is then tried again.
+# The share of its target by which a source may miss it without a second try.
 _TOLERANCE = 0.002
-_MAX_FLIGHTS = 40
 
 
 def plan_mix(
@@ -122,12 +121,10 @@ def _decide(undecided: DataFrame, most_lanes: int, lane_rows: int) -> DataFrame:
 def _fly_lane(units: pa.Table) -> pa.Table:
     units = units.sort_by([("draw", "ascending"), ("size", "ascending")])
     (first,) = units.slice(0, 1).to_pylist()
-    sizes = units["size"].to_pylist()
-    flight = partial(fly, units["chance"].to_pylist(), sizes, random.Random(first["draw"] + first["lanes"]))
-    chances = flight()
-    if first["lanes"] == 1:
-        landings = [land(chances, sizes)]
-        while landings[-1][0] > max(_TOLERANCE * first["target"], 0.5) and len(landings) < _MAX_FLIGHTS:
-            landings.append(land(flight(), sizes))
-        _, chances = min(landings, key=lambda landing: landing[0])
+    chances, sizes = units["chance"].to_pylist(), units["size"].to_pylist()
+    chance = random.Random(first["draw"] + first["lanes"])
+    if first["lanes"] > 1:
+        chances = fly(chances, sizes, chance)
+    else:
+        chances = fly_and_land(chances, sizes, max(_TOLERANCE * first["target"], 0.5), chance)
     return units.set_column(units.column_names.index("chance"), "chance", pa.array(chances, pa.float64()))
