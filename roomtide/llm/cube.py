@@ -57,7 +57,7 @@ def fly_and_land(chances: list[float], sizes: list[int], tolerance: float, chanc
 
 
 def _settle(chances: list[float], sizes: list[int], unit: int, value: float) -> list[float]:
-    """Fix one unit and move the open ones alike to keep the total size. Nothing changes if they have too little room."""
+    """Fix one unit and move the open ones alike to keep the total size. Nothing changes if they lack the room."""
     missing, settled = (chances[unit] - value) * sizes[unit], [*chances[:unit], value, *chances[unit + 1 :]]
     ways = [(missing > 0) - other if 0 < other < 1 else 0 for other in settled]
     room = math.sumprod(ways, sizes)

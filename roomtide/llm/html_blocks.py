@@ -51,6 +51,7 @@ _FURNITURE_NAMES = frozenset(
 # Bits for how an element claims to hold the article: by a word in its class or id, as the main part, or outright.
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _NAMED, _MAIN, _ARTICLE = 1, 2, 4
+_PARAGRAPH_WORDS = 15
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -63,12 +64,19 @@ class _Furniture:
     holds_headline: bool = False
 
 
-class _Element(NamedTuple):
-    tag: str
-    block_depth: int
-    is_hidden: bool
-    claims: int
-    furniture: _Furniture | None
+@dataclass(eq=False)
+class _Element:
+    """An element with what it inherits. Its blocks are those from `first` up to `end`, or to the last if unclosed."""
+
+    tag: str = ""
+    parent: "_Element | None" = None
+    block_depth: int = 0
+    is_hidden: bool = False
+    claims: int = 0
+    article: "_Element | None" = None
+    furniture: _Furniture | None = None
+    first: int = 0
+    end: int = -1
 
 
 class Block(NamedTuple):
@@ -87,13 +95,12 @@ def text_blocks(html: str) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
-    """A row of `FEATURES` per block. `region` is 1 inside the marked article, -1 outside, and 0 if none is marked."""
+    """A row of `FEATURES` per block."""
     if not blocks:
         return np.empty((0, len(FEATURES)))
     page_words = sum(block.words for block in blocks)
     in_furniture = [_is_furniture(block, page_words) for block in blocks]
-    claim = _credible_claim([block for block, inside in zip(blocks, in_furniture) if not inside])
-    region = [claim and (1 if block.element.claims & claim else -1) for block in blocks]
+    region = _regions(blocks, in_furniture)
     is_heading = [block.element.tag in _HEADINGS for block in blocks]
     shape = np.array([(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)])
     return np.column_stack([in_furniture, region, is_heading, shape[1:-1], shape[:-2], shape[2:]])
@@ -109,14 +116,34 @@ def _is_furniture(block: Block, page_words: int) -> bool:
     return not (furniture.holds_headline and 2 * furniture.words > page_words)
 
 
-def _credible_claim(blocks: list[Block]) -> int:
-    """The firmest claim that covers the headline or a third of the words, as teasers are marked as articles too."""
-    words = sum(block.words for block in blocks)
+def _regions(blocks: list[Block], in_furniture: list[bool]) -> list[int]:
+    """For each block: 1 inside the article that the page marks, -1 outside the article, and 0 where that is open."""
+    prose = [0 if inside else block.words * (1 - block.link_density) for block, inside in zip(blocks, in_furniture)]
+    elements = (block.element for block, inside in zip(blocks, in_furniture) if not inside)
+    headlines = [element for element in elements if element.tag == "h1"]
+    # Teasers and comments are marked as articles too, so a claim must cover a headline or a third of the prose.
+    if articles := {headline.article for headline in headlines} - {None}:
+        return [1 if block.element.article in articles else -1 for block in blocks]
+    regions = [0] * len(blocks)
     for claim in (_ARTICLE, _MAIN, _NAMED):
-        inside = [block for block in blocks if block.element.claims & claim]
-        if any(block.element.tag == "h1" for block in inside) or 3 * sum(block.words for block in inside) > words:
-            return claim
-    return 0
+        covered = sum(words for block, words in zip(blocks, prose) if block.element.claims & claim)
+        if any(headline.claims & claim for headline in headlines) or 3 * covered > sum(prose):
+            regions = [1 if block.element.claims & claim else -1 for block in blocks]
+            if claim != _NAMED:
+                return regions
+    near = _around(headlines[-1], prose) if headlines else range(len(blocks))
+    return [region if place in near else -1 for place, region in enumerate(regions)]
+
+
+def _around(headline: _Element, prose: list[float]) -> range:
+    """The blocks of the smallest element around a headline that has two paragraphs and a third of the prose."""
+    words, paragraphs = (np.cumsum([0, *counts]) for counts in (prose, np.greater(prose, _PARAGRAPH_WORDS)))
+    element = headline
+    while element := element.parent:
+        first, end = element.first, element.end % len(words)
+        if paragraphs[end] - paragraphs[first] > 1 and 3 * (words[end] - words[first]) > words[-1]:
+            return range(first, end)
+    return range(len(prose))
 
 
 class _BlockReader(HTMLParser):
@@ -125,7 +152,7 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", 0, False, 0, None)]
+        self._open = [_Element()]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_pieces: list[str] = []
@@ -177,7 +204,11 @@ class _BlockReader(HTMLParser):
         if signs := names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS:
             furniture = _Furniture(signs == {"header"} and furniture is None and parent.claims >= _MAIN)
         block_depth = len(self._open) if tag in _BLOCKS and not self._in_hidden_inline() else parent.block_depth
-        return _Element(tag, block_depth, parent.is_hidden or bool(is_hidden), claim | parent.claims, furniture)
+        inherited = parent.is_hidden or bool(is_hidden), claim | parent.claims, parent.article, furniture
+        element = _Element(tag, parent, block_depth, *inherited, first=len(self.blocks))
+        if tag == "article":
+            element.article = element
+        return element
 
     def _block(self) -> _Element:
         return self._open[self._open[-1].block_depth]
@@ -188,9 +219,10 @@ class _BlockReader(HTMLParser):
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            tag = self._open.pop().tag
-            self._depths[tag].pop()
-            self._in_link &= tag != "a"
+            element = self._open.pop()
+            element.end = len(self.blocks)
+            self._depths[element.tag].pop()
+            self._in_link &= element.tag != "a"
 
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
