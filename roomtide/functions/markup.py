@@ -21,6 +21,7 @@ _BLOCK = (
     "address|article|aside|blockquote|details|div|dl|fieldset|figure|footer|form|h[1-6]|header|hr|li|main|nav|"
     "ol|p|pre|section|table|ul"
 )
+_CONTAINER = f"{_BLOCK.replace('|p|', '|')}|body|caption|dd|dt|html|tbody|td|tfoot|th|thead|tr"
 
 # Every repeated group below is possessive: Java matches those in a loop, and others on the call stack.
 _ANY_NAME = r"[a-z][^\s/>]*+"
@@ -36,10 +37,14 @@ _TIDY_TAG = (
 # Any other tag, a comment or declaration, and a script or the like. Each may be cut off by the end of the page.
 _ANY_TAG = r"""</?[A-Za-z](?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*+>?"""
 _COMMENT = r"<!--(?:-?>|[^-]*(?:-(?!-!?>)[^-]*)*+[^>]*>?)|<[!?][^>]*>?"
-_RAW_ELEMENT = rf"<((?i:{_RAW_TEXT})){_NAME_END}[^<]*(?:<(?!/(?i:\1){_NAME_END})[^<]*)*+[^>]*>?"
+# One that closes itself, as in an SVG icon, has no content.
+_SELF_CLOSING = rf"(?:[\s/]*+{_ATTRIBUTE})*+[\s/]*+(?<=/)>"
+_RAW_ELEMENT = rf"<((?i:{_RAW_TEXT})){_NAME_END}(?!{_SELF_CLOSING})[^<]*(?:<(?!/(?i:\1){_NAME_END})[^<]*)*+[^>]*>?"
 
 # Stands where markup was removed, so that the texts on either side stay apart.
 _GAP = "<!>"
+_TOKEN = "<[^>]*+>|[^<]++"
+_STRETCH_TOKENS = 256
 
 
 def start_tag(name: str | None, *classes: str, having: str = "", **values: str) -> str:
@@ -132,25 +137,33 @@ def own_text(of: Column) -> Column:
     """An element's first text that is not inside a child: decoded, trimmed, null if absent or blank."""
 
     def first_text(markup: Column) -> Column:
-        own = F.when(markup.rlike(r"\A<[^>]*><"), _walk(markup)["own"]).otherwise(markup)
-        return F.regexp_extract(own, r"\A(?:<[^>]*>)*+([^<]*)", 1)
+        at_once = F.regexp_extract(markup, r"\A(?:<[^>]*>)?+([^<]*)", 1)
+        walked = _walk(_tokens(markup), _unread(), gather="[^<]", only_first=True)["own"]
+        return F.when(markup.rlike(r"\A<[^>]*><"), walked).otherwise(at_once)
 
     return trim_to_null(decode_entities(let(of, first_text)))
 
 
 def child_tags(parent: Column, name: str) -> Column:
     """The start tags of an element's direct children with a name."""
-    return all_matches(_walk(parent)["own"], start_tag(name))
+
+    def walk_stretch(state: Column, stretch: Column) -> Column:
+        walked = _walk(all_matches(stretch, _TOKEN), _state(state["open"], F.lit(""), state["length"]), start_tag(name))
+        return let(walked, lambda end: _state(end["open"], F.concat(state["own"], end["own"]), end["length"]))
+
+    # Tags are gathered a stretch at a time, as everything gathered so far is copied at each step.
+    stretches = all_matches(_shortened(parent), f"(?:{_TOKEN}){{1,{_STRETCH_TOKENS}}}+")
+    return all_matches(F.aggregate(stretches, _unread(), walk_stretch)["own"], "<[^>]*>")
 
 
 def extent(of: Column) -> Column:
     """An element without whatever follows its end."""
-    return let(of, lambda markup: F.left(markup, _walk(markup)["length"]))
+    return let(of, lambda markup: F.left(markup, _walk(_tokens(markup), _unread())["length"]))
 
 
 def is_closed(of: Column) -> Column:
     """Whether an element is there and ends before the markup does."""
-    return let(_walk(of), _has_ended)
+    return let(_walk(_tokens(of), _unread()), _has_ended)
 
 
 def own_table(markup: Column | str, tag: str) -> Column:
@@ -177,38 +190,52 @@ def _up_to_attribute(name: str) -> str:
     return rf"(?:[\s/]*+(?!{this}){_ATTRIBUTE})*+[\s/]*{this}"
 
 
-def _walk(of: Column) -> Column:
+def _walk(tokens: Column, start: Column, gather: str | None = None, only_first: bool = False) -> Column:
     """Follow an element to its end, tracking the `open` tags innermost first, as in "<b><span>".
 
-    `own` collects its own texts and the start tags of its children, and `length` counts its characters. The
-    state is text because Spark rebuilds it at every step, which for arrays would be very slow.
+    `own` collects those of its own texts and its children's start tags that match `gather`, and `length` counts its
+    characters. The state is text because Spark rebuilds it at every step, which for arrays would be very slow.
     """
 
     def step(state: Column, token: Column) -> Column:
         bare_tag = F.concat(F.lit("<"), F.regexp_extract(token, r"\A</?([^\s/>]+)", 1), F.lit(">"))
 
         def advance(parents: Column) -> Column:
-            # An end tag that matches nothing open belongs to an ancestor, and so ends the element as well.
+            # A container's end tag that matches nothing open belongs to an ancestor, and so ends the element as well.
+            # Any other is a stray.
+            closes = parents.contains(bare_tag) | token.rlike(rf"\A</(?:{_CONTAINER}){_NAME_END}")
             closed = F.length(F.call_function("substring_index", parents, bare_tag, F.lit(1))) + F.length(bare_tag)
             still_open = (
                 F.when((state["length"] > 0) & (parents == ""), parents)
                 .when(token.rlike(rf"\A(?:[^<]|<!|</?(?:{_VOID}){_NAME_END}|[^>]*/>)"), parents)
-                .when(token.startswith("</"), F.substr(parents, closed + 1))
-                .otherwise(F.concat(bare_tag, parents))
-            )
-            is_own = (parents != "") & (F.locate("<", parents, 2) == 0) & ~token.startswith("</")
-            return F.struct(
-                still_open.alias("open"),
-                F.when(is_own, F.concat(state["own"], token)).otherwise(state["own"]).alias("own"),
-                (state["length"] + F.length(token)).alias("length"),
+                .when(~token.startswith("</"), F.concat(bare_tag, parents))
+                .when(closes, F.substr(parents, closed + 1))
+                .otherwise(parents)
             )
+            own = state["own"]
+            if gather:
+                is_own = (parents != "") & (F.locate("<", parents, 2) == 0) & token.rlike(rf"\A{gather}")
+                own = F.when(is_own, F.concat(own, token)).otherwise(own)
+            return _state(still_open, own, state["length"] + F.length(token))
 
         ends_paragraph = state["open"].startswith("<p>") & token.rlike(rf"\A<(?:{_BLOCK}){_NAME_END}")
         parents = F.when(ends_paragraph, F.substr(state["open"], F.lit(len("<p>") + 1))).otherwise(state["open"])
-        return F.when(_has_ended(state), state).otherwise(let(parents, advance))
+        is_done = _has_ended(state) | (state["own"] != "") if only_first else _has_ended(state)
+        return F.when(is_done, state).otherwise(let(parents, advance))
+
+    return F.aggregate(tokens, start, step)
+
+
+def _state(open_tags: Column, own: Column, length: Column) -> Column:
+    return F.struct(open_tags.alias("open"), own.alias("own"), length.alias("length"))
+
+
+def _unread() -> Column:
+    return _state(F.lit(""), F.lit(""), F.lit(0))
+
 
-    start = F.struct(F.lit("").alias("open"), F.lit("").alias("own"), F.lit(0).alias("length"))
-    return F.aggregate(all_matches(_shortened(of), "<[^>]*>|[^<]+"), start, step)
+def _tokens(of: Column) -> Column:
+    return all_matches(_shortened(of), _TOKEN)
 
 
 def _shortened(of: Column, depth: int = 6) -> Column:

@@ -24,6 +24,10 @@ LOOK_ALIKES = [
     '<span class="bui-u-sr-only-not x-hprt-roomtype-icon-link">decoy</span>',
     "<ul><li>one<li>two</ul>",
     "<br/>",
+    "<svg><title/></svg>",
+    "<svg><STYLE type='a>b' /><path d='M0 0'/></svg>",
+    "<b>x</b></i>",
+    "<em><i>x</em></i></strong>",
 ]
 
 
@@ -118,6 +122,7 @@ class OddPage:
     def description(self) -> str:
         stars = self.some(lambda: self.tag("span", self.tag("span", "*")) + self.noise(), 5)
         score = self.tag("div", self.text(), "a3b8729ab1", "d86cee9b25")
+        score = self.dice.choice([score, f"<p>Good{score}</p>"])
         card = self.tag("a", self.maybe(score) + self.maybe(self.tag("div", self.tag("div", self.text()))))
         unclosed = self.tag("p", None, "a53cbfa6de", "b3efd73f69") + self.maybe(self.text()) + "<div>next</div>more"
         parts = [

@@ -92,6 +92,29 @@ def test_rows_and_cells_need_no_end_tags(spark):
     assert [tuple(room) for room in rooms] == [(0, 1, 2), (1, 2, 3)]
 
 
+def test_an_icon_with_an_empty_title_does_not_hide_the_rooms(spark):
+    text = page("<svg><title/></svg>", room_table(room_row(1, "A", 2)))
+    assert pages.with_state(captured(spark, [text])).first().state == "rooms"
+
+
+def test_stray_end_tags_do_not_end_an_element(spark):
+    title = '<h2 class="pp-header__title"><b>x</b></i>Inn</h2>'
+    card = '<div id="js--hp-gallery-scorecard"><p>Good<div>8.1</div></p><div>1,204 reviews</div></div>'
+    hotel = pages.hotel_fields(captured(spark, [page(title, card)]), "title", "review_count").first()
+    assert (hotel.title, hotel.review_count) == ("Inn", 1204)
+
+
+def test_time_grows_in_proportion_to_an_elements_children(spark):
+    def seconds(children: int) -> float:
+        many = '<span class="one of many"></span>' * children
+        text = page(f'<h2 class="pp-header__title">{many}Inn</h2><span data-testid="rating-stars">{many}</span>')
+        parsed, started = pages.hotel_fields(captured(spark, [text]), "title", "star"), time.monotonic()
+        assert [(hotel.title, hotel.star) for hotel in parsed.collect()] == [("Inn", children)]
+        return time.monotonic() - started
+
+    assert seconds(10_000) * 16 > seconds(80_000)
+
+
 def test_huge_pages_are_read_to_the_end(spark):
     nested = "<table><tbody><tr><td rowspan=1>" * 200 + "</td></tr></tbody></table>" * 200
     padding = [
