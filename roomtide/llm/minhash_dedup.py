@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roomtide.llm.arrays import portions
 from roomtide.llm.frames import column, columns_except, save, with_computed
 from roomtide.llm.minhash import MinHash
-from roomtide.llm.tiles import TILE, deal_into_tiles, sides, smallest_reachable
+from roomtide.llm.tiles import TILE, by_tile, deal_into_tiles, sides, smallest_reachable
 from roomtide.operators.components import contract_to_stars
 from roomtide.operators.keyed import first_per_key, join_summary
 
@@ -132,6 +132,6 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> Da
         return pa.table({"high": ids, "low": smallest_reachable(ids, left, right, linked)})
 
     tiles = tiles.select(*TILE, "is_left", "is_right", "id", "text_hash", "circle", "signature")
-    likely = tiles.groupBy(*TILE).applyInArrow(screen, tiles.schema)
+    likely = by_tile(tiles).applyInArrow(screen, tiles.schema)
     with_texts = likely.join(texts.dropDuplicates(["id", "text_hash"]), ["id", "text_hash"])
-    return with_texts.groupBy(*TILE).applyInArrow(confirm, "high long, low long")
+    return by_tile(with_texts).applyInArrow(confirm, "high long, low long")

@@ -6,10 +6,11 @@ as a matrix and reports at most one row per member.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roomtide.operators.keyed import join_summary
+from roomtide.session import shuffle_partitions
 
 TILE = ("cell", "left_block", "right_block")
 
@@ -36,6 +37,11 @@ def deal_into_tiles(members: DataFrame, load: Column, block_load: int) -> DataFr
     )
 
 
+def by_tile(members: DataFrame) -> GroupedData:
+    """Tiles take far more work than their bytes suggest, so Spark must not merge their partitions by size."""
+    return members.repartition(shuffle_partitions(members.sparkSession), *TILE).groupBy(*TILE)
+
+
 def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A tile's left rows, its right rows, and which pairs of them count: in a single block, each pair once."""
     is_left, is_right = tile["is_left"].to_numpy(), tile["is_right"].to_numpy()
