@@ -3,24 +3,45 @@
 Follows Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (VLDB 2011). Cut a name into
 k + 1 segments; k edits must leave one of them intact and near its place. So an equi-join on segments finds
 every match, and only its few candidates need an edit distance.
+
+A segment that a crowd of names shares would pair them all. Those names are instead joined on what is left after
+deleting up to k characters on each side (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007), which
+costs much more per name but no more in a larger crowd.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.session import materialize, shuffle_partitions
+
+# A name probes several crowded segments, and an edit distance costs several times what a deletion does.
+_DELETIONS_PER_MEMBER = 4
+
 
-def similar_names(sought: DataFrame, known: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
+def similar_names(
+    sought: DataFrame,
+    known: DataFrame,
+    keys: Sequence[str],
+    max_edits: int,
+    rank: str = "known_name",
+    min_crowd: int = 64,
+) -> DataFrame:
     """Pair each sought `name` with the `known_name`s of the same keys within `max_edits`, with their `distance`.
 
-    A pair appears once per segment it shares, so aggregate the result.
+    Within a crowd, of the known names that the same edits lead to, only that with the least `rank` is paired; so
+    the nearest name of least rank always is. `rank` is unique within the keys. A pair may appear more than once.
     """
-    segments = max_edits + 1
-    segment = F.col("segment")
-    indexed = known.withColumn("segment", F.explode(F.lit(list(range(segments))))).withColumn(
-        "signature", _signature(F.col("known_name"), F.length("known_name"), segment, F.lit(0), segments)
+    segments, segment, length = max_edits + 1, F.col("segment"), F.length("known_name")
+    group = [*keys, "signature"]
+    indexed = known.withColumn("segment", F.explode(F.lit(list(range(segments))))).select(
+        *known.columns, _signature(F.col("known_name"), length, segment, F.lit(0), segments).alias("signature")
     )
+    deletions = F.pow(F.max(length), max_edits) / math.factorial(max_edits)
+    is_crowd = F.count("*") > F.greatest(F.lit(min_crowd), deletions / _DELETIONS_PER_MEMBER)
+    crowds = materialize(indexed.groupBy(*group).agg(is_crowd.alias("is_crowd")).where("is_crowd"))
 
     # Some intact segment has at most as many edits before it as segments, and likewise after it.
     placements = ", ".join(
@@ -29,16 +50,39 @@ def similar_names(sought: DataFrame, known: DataFrame, keys: Sequence[str], max_
         for before in range(-number, number + 1)
         for after in range(number - max_edits, max_edits - number + 1)
     )
-    probes = sought.selectExpr("*", f"inline(array({placements})) AS (segment, shift, growth)").withColumn(
-        "signature", _signature(F.col("name"), F.length("name") - F.col("growth"), segment, F.col("shift"), segments)
-    )
-    return (
-        probes.drop("segment", "shift", "growth")
-        .join(indexed.drop("segment"), [*keys, "signature"])
-        .withColumn("distance", F.levenshtein("name", "known_name", max_edits))
-        .where(F.col("distance") >= 0)
-        .drop("signature")
-    )
+    signature = _signature(F.col("name"), F.length("name") - F.col("growth"), segment, F.col("shift"), segments)
+    placed = _spread(sought).selectExpr("*", f"inline(array({placements})) AS (segment, shift, growth)")
+    probes = placed.select(*sought.columns, signature.alias("signature"))
+    pairs = probes.join(indexed.join(crowds, group, "left_anti"), group).drop("signature")
+    if not crowds.isEmpty():
+        in_crowds = (rows.join(crowds, group, "left_semi") for rows in (probes, indexed))
+        found = _by_deletions(*in_crowds, keys, max_edits, rank)
+        pairs = pairs.unionByName(found.join(sought, [*keys, "name"]).join(known, [*keys, rank]))
+    return pairs.withColumn("distance", F.levenshtein("name", "known_name", max_edits)).where(F.col("distance") >= 0)
+
+
+def _by_deletions(sought: DataFrame, known: DataFrame, keys: Sequence[str], max_edits: int, rank: str) -> DataFrame:
+    """Each `name` with the `rank` of the known names that leave the same rest, one for each choice of places."""
+    known = known.select(*dict.fromkeys([*keys, "known_name", rank]))
+    rests = _rests(known, "known_name", max_edits).groupBy(*keys, "rest", "places").agg(F.min(rank).alias(rank))
+    candidates = _rests(sought.select(*keys, "name"), "name", max_edits).drop("places").join(rests, [*keys, "rest"])
+    return candidates.select(*keys, "name", rank).distinct()
+
+
+def _rests(rows: DataFrame, name: str, max_edits: int) -> DataFrame:
+    """Hashes of each way to delete up to `max_edits` characters: of the `rest`, and of the `places` deleted."""
+    rows = _spread(rows).distinct().withColumns({"rest": F.col(name), "place": F.lit(1), "places": F.lit(0)})
+    for _ in range(max_edits):
+        # The place after the end stands for no further deletion.
+        rows = rows.withColumn("place", F.explode(F.sequence("place", F.length("rest") + 1))).withColumns(
+            {"rest": F.overlay("rest", F.lit(""), "place", 1), "places": F.xxhash64("places", "place")}
+        )
+    return rows.withColumns({"rest": F.xxhash64("rest"), "places": F.xxhash64("places", F.length(name))}).drop("place")
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Each name becomes many rows, which Spark cannot know when it sizes tasks by their input."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
 
 
 def _signature(text: Column, known_length: Column, segment: Column, shift: Column, segments: int) -> Column:

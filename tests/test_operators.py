@@ -68,15 +68,38 @@ def test_components_of_a_long_chain_a_hub_and_random_bonds(spark):
     assert rows_of(found) == sorted((node, root, sizes[root]) for node, root in component.items() if sizes[root] > 1)
 
 
+@cache
+def distance(one: str, other: str) -> int:
+    if not one or not other:
+        return len(one + other)
+    replaced = distance(one[1:], other[1:]) + (one[0] != other[0])
+    return min(replaced, distance(one[1:], other) + 1, distance(one, other[1:]) + 1)
+
+
+@pytest.mark.parametrize("max_edits", [1, 3])
+def test_the_nearest_name_in_a_crowd_is_found_without_pairing_the_crowd(spark, max_edits):
+    dice = random.Random(5)
+    known = sorted({"".join(dice.choices("0123456ñ", k=dice.randint(3, 4))) for _ in range(1500)})
+    sought = {"".join(dice.choices("0123456ñxyz", k=dice.randint(0, 7))) for _ in range(150)}
+    nearest = {name: min((distance(name, other), rank) for rank, other in enumerate(known)) for name in sought}
+    ranked = [(1, f"Room {name}", rank) for rank, name in enumerate(known)]
+    pairs = similar_names(
+        spark.createDataFrame([(1, f"Room {name}") for name in sought], "key int, name string"),
+        spark.createDataFrame(ranked, "key int, known_name string, n int"),
+        ["key"],
+        max_edits,
+        rank="n",
+        min_crowd=8,
+    )
+    found = pairs.groupBy("name").agg(F.min(F.struct("distance", "n")), F.count_distinct("n")).collect()
+    assert {name[5:]: tuple(best) for name, best, _ in found} == {
+        name: best for name, best in nearest.items() if best[0] <= max_edits
+    }
+    assert max(partners for _, _, partners in found) < len(known) / 4
+
+
 @pytest.mark.parametrize("max_edits", [0, 1, 3])
 def test_similar_names_finds_every_pair_within_the_edits(spark, max_edits):
-    @cache
-    def distance(one: str, other: str) -> int:
-        if not one or not other:
-            return len(one + other)
-        replaced = distance(one[1:], other[1:]) + (one[0] != other[0])
-        return min(replaced, distance(one[1:], other) + 1, distance(one, other[1:]) + 1)
-
     dice = random.Random(2)
     sought, known = (
         {(dice.randrange(2), "".join(dice.choices("abñ\U0001f3e8", k=dice.randrange(11)))) for _ in range(400)}
