@@ -2,21 +2,21 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide import defaults
 from roomtide.functions.urls import link_key, localise_link
-from roomtide.operators.keyed import first_per_key, with_new_ids
+from roomtide.operators.keyed import before_free_ids, first_per_key, with_new_ids
 from roomtide.operators.merge import unknown_links, unknown_listings
 from roomtide.operators.pages import found_links
 from roomtide.operators.selection import from_day
-from roomtide.schemas import API_PAYLOADS, FETCH_ORDER, HOTEL_LINKS, HOTELS, SEARCH_PAGES, Table
+from roomtide.schemas import API_PAYLOADS, FETCH_ORDER, HOTEL_LINKS, HOTEL_PAGES, HOTELS, SEARCH_PAGES, Table
 from roomtide.session import materialize
+from roomtide.sources.lists import REGION_LIST
 from roomtide.sources.payloads import json_id, json_string, with_items
 from roomtide.sources.store import Store
 
-REGION_LIST = Table("region_list", {"value": "string"}, file_format="text")
 UNUSABLE_REGION_PAYLOADS = Table("unusable_region_payloads", {"payload_id": "bigint", "fetched_at": "timestamp_ntz"})
 
 
@@ -58,7 +58,7 @@ def adopt_collected_links(
     unknown = unknown_links(first_per_key(listings, ["link_key"], ["id"]), hotels).select(
         "link", F.col("id").alias("link_id"), F.lit(False).alias("processed"), F.lit(run_date).alias("created_at")
     )
-    added = store.append(HOTELS, with_new_ids(unknown, "hotel_id", store.greatest(HOTELS, "hotel_id"), ["link"]))
+    added = _append_hotels(store, unknown)
     return added.select("hotel_id", "link", "link_id")
 
 
@@ -79,20 +79,39 @@ def import_regions(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 
 def import_hotels(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, country: str = "Spain"
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    country: str = "Spain",
+    since: date | None = None,
 ) -> DataFrame:
     """Append the unknown hotels in the listing API's answers to the hotel table, and return them.
 
     Each gets a new id, the link to its English page, and the `country` whose regions were requested. Of several
-    with the same link the first fetched is added.
+    with the same link the first fetched is added. `since` leaves out the answers of earlier days, which would bring
+    back hotels that have been deleted meanwhile.
     """
     store = Store(spark, data_dir, store_dir)
-    hotels = store.read(HOTELS)
-    order, item = ["fetched_at", "payload_id", "place"], F.col("item")
+    answers = listing_answers(store.read(API_PAYLOADS).where(from_day("fetched_at", since)))
+    return add_listed_hotels(store, answers, country)
+
+
+def listing_answers(payloads: DataFrame) -> DataFrame:
+    """The hotel payloads with `hotels`, the title and link of each result. It is null without a result array."""
+
+    def hotel(item: Column) -> Column:
+        return F.struct(json_string(item["hotel_name_trans"]).alias("title"), json_string(item["url"]).alias("link"))
+
+    answers = with_items(payloads, "hotels", "hotel_name_trans", "url")
+    return answers.withColumn("hotels", F.transform("items", hotel)).drop("items")
+
+
+def add_listed_hotels(store: Store, answers: DataFrame, country: str) -> DataFrame:
+    hotels, order = store.read(HOTELS), ["fetched_at", "payload_id", "place"]
     candidates = (
-        with_items(store.read(API_PAYLOADS), "hotels", "hotel_name_trans", "url")
-        .select("fetched_at", "payload_id", F.posexplode("items").alias("place", "item"))
-        .select(*order, json_string(item["hotel_name_trans"]).alias("title"), json_string(item["url"]).alias("link"))
+        answers.select("fetched_at", "payload_id", F.posexplode("hotels").alias("place", "hotel"))
+        .select(*order, "hotel.*")
         .where(F.col("link").isNotNull())
         .withColumn("link", localise_link("link"))
         .withColumn("link_key", link_key("link"))
@@ -105,5 +124,11 @@ def import_hotels(
         F.lit(False).alias("processed"),
         F.col("fetched_at").alias("created_at"),
     )
-    added = store.append(HOTELS, with_new_ids(unknown, "hotel_id", store.greatest(HOTELS, "hotel_id"), ["link"]))
+    added = _append_hotels(store, unknown)
     return added.select("link", "hotel_id", "title", "country", "payload_id")
+
+
+def _append_hotels(store: Store, hotels: DataFrame) -> DataFrame:
+    """A deleted hotel's pages stay in the archive, so its id must never go to another hotel."""
+    used = store.read(HOTELS).select("hotel_id").union(store.read(HOTEL_PAGES).select("hotel_id"))
+    return store.append(HOTELS, with_new_ids(hotels, "hotel_id", before_free_ids(used), ["link"]))

@@ -1,8 +1,4 @@
-"""Rewriting the snapshot tables with one row per key, which the collector's database never enforced.
-
-Each file is written in date order, so that readers of a few days can still skip most of it. The date leads the
-grouping key, which makes that the order in which the rows come anyway.
-"""
+"""Rewriting the snapshot tables with one row per key, which the collector's database never enforced."""
 
 from datetime import date
 
@@ -10,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.operators.keyed import latest_per_key
-from roomtide.operators.readings import has_room_id, with_run_date
+from roomtide.operators.readings import has_room_id
 from roomtide.operators.selection import from_day
 from roomtide.schemas import DAILY_SNAPSHOTS, INSERT_ORDER, MONTH_SNAPSHOTS
 from roomtide.sources.store import Store
@@ -28,7 +24,7 @@ def compact_daily_snapshots(
     period = from_day("checkin", since)
     rows = store.read(DAILY_SNAPSHOTS).where(period).withColumns(identity)
     latest = latest_per_key(rows, ["checkin", "hotel_id", "checkout", *identity], INSERT_ORDER, versions=F.count("*"))
-    written = store.replace(DAILY_SNAPSHOTS, latest.drop(*identity).sortWithinPartitions("checkin"), period)
+    written = store.replace(DAILY_SNAPSHOTS, latest.drop(*identity), period)
     return written.select(*DAILY_SNAPSHOTS.columns, "versions")
 
 
@@ -43,8 +39,8 @@ def compact_month_snapshots(
     store = Store(spark, data_dir, store_dir)
     stay = ["room_type", "checkin", "checkout"]
     order = [F.col("max_available_rooms").isNotNull(), *INSERT_ORDER]
-    period = from_day("created_at", since)
-    rows = with_run_date(store.read(MONTH_SNAPSHOTS).where(period))
+    period = from_day("run_date", since)
+    rows = store.read(MONTH_SNAPSHOTS).where(period)
     final = latest_per_key(rows, ["run_date", "hotel_id", *stay], order, versions=F.count("*"))
-    written = store.replace(MONTH_SNAPSHOTS, final.sortWithinPartitions("run_date"), period)
+    written = store.replace(MONTH_SNAPSHOTS, final, period)
     return written.select("hotel_id", "run_date", *stay, "id", "max_available_rooms", "versions")

@@ -40,7 +40,7 @@ def run_crawl_cycle(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    run_date: date = defaults.RUN_DATE,
+    run_date: date | None = None,
     since: date | None = None,
     stage: str | None = None,
 ) -> DataFrame:
@@ -49,12 +49,14 @@ def run_crawl_cycle(
     A stage's write and the record that this day's cycle has made it are one commit. So after a stop at any
     point, running the cycle again skips exactly the finished stages and reports the same counts. A stage that
     is run by name works on the tables as they are, whether or not the stages before it have run. With `since`,
-    no stage reads the pages of earlier days.
+    no stage reads the pages of earlier days. A store needs a `run_date`, or every day would count as a restart.
     """
+    if store_dir and run_date is None:
+        raise ValueError("a cycle over a store needs its run_date")
     chosen = [(number, step) for number, step in enumerate(STAGES, start=1) if stage in (None, step.name)]
     if not chosen:
         raise ValueError(f"stage must be one of {', '.join(step.name for step in STAGES)}, not {stage!r}")
-    run_id = f"crawl_cycle/{run_date}"
+    run_id = f"crawl_cycle/{run_date or defaults.RUN_DATE}"
     at_start = Store(spark, data_dir, store_dir, run_id)
     for _, step in chosen:
         if at_start.version_written(step.table) is None:

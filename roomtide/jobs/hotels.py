@@ -38,10 +38,11 @@ def update_hotel_details(
     """
     store = Store(spark, data_dir, store_dir, run_id)
     hotels = store.read(HOTELS)
-    parsed = pages.hotel_fields(pages.of_crawl(store.read(HOTEL_PAGES), "details", since=since))
+    captured = pages.of_crawl(store.read(HOTEL_PAGES), "details", since=since)
+    parsed = pages.hotel_fields(of_selected_hotels(captured, hotels, mode))
     latest = _latest_per_hotel(parsed.dropna(subset=["title", "description", "address"]), *layout.HOTEL_FIELDS)
     place = split_address("address", always_postcode=True)
-    details = of_selected_hotels(latest, hotels, mode).select(
+    details = latest.select(
         "hotel_id",
         "title",
         "description",
@@ -65,8 +66,8 @@ def refresh_missing_images(spark: SparkSession, data_dir: str, store_dir: str |
     """
     store = Store(spark, data_dir, store_dir)
     hotels = store.read(HOTELS)
-    parsed = pages.extract(pages.of_crawl(store.read(HOTEL_PAGES), "images"), photos=layout.large_photos)
-    latest = of_selected_hotels(_latest_per_hotel(parsed, "photos"), hotels, "no_images")
+    captured = of_selected_hotels(pages.of_crawl(store.read(HOTEL_PAGES), "images"), hotels, "no_images")
+    latest = _latest_per_hotel(pages.extract(captured, photos=layout.large_photos), "photos")
     images = latest.select("hotel_id", bracketed_list("photos").alias("images"))
     written = store.replace(HOTELS, update_by_key(hotels, images, ["hotel_id"], flag="refreshed"))
     return written.select("hotel_id", "images", "refreshed")
@@ -82,6 +83,11 @@ def update_gallery_images(
     """
     store = Store(spark, data_dir, store_dir)
     parsed = pages.extract(pages.of_crawl(store.read(HOTEL_PAGES), "daily", since=since), photos=layout.gallery)
+    return write_galleries(store, parsed)
+
+
+def write_galleries(store: Store, parsed: DataFrame) -> DataFrame:
+    """Write the hotel table with the latest non-empty `photos` among parsed pages."""
     latest = _latest_per_hotel(parsed.where(F.size("photos") > 0), "photos")
     images = latest.select("hotel_id", F.array_join("photos", ",").alias("images"), "page_id")
     return store.replace(HOTELS, update_by_key(store.read(HOTELS), images, ["hotel_id"])).select(*images.columns)

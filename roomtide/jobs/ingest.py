@@ -1,12 +1,15 @@
 """Moving captured pages from the landing folder into the page archive."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.operators.pages import once_per_page
 from roomtide.schemas import HOTEL_PAGES, Table
-from roomtide.sources.landing import landed_pages, unusable_lines
+from roomtide.session import temporary_copy
+from roomtide.sources.landing import parse_landed_lines
 from roomtide.sources.store import Store
+from roomtide.streaming.runner import file_stream, run_stream
 
 QUARANTINED_LINES = Table("quarantined_lines", {"source_file": "string", "line": "string", "problem": "string"})
 
@@ -16,19 +19,28 @@ def ingest_page_files(
 ) -> DataFrame:
     """Add each page in `landing_dir` to the archive once and unchanged, laid out by run date and crawl.
 
-    The archive is the store's part of `hotel_pages`, so every batch job reads these pages from then on. Lines that
-    are no page go to `quarantined_lines`. Loading the same files again adds nothing to either. Returns the archive
-    with the size and SHA-256 of each page's HTML in place of the HTML.
+    The archive is the store's part of `hotel_pages`, so every job and stream reads these pages from then on. Lines that
+    are no page go to `quarantined_lines`. Only the first run that finds a file opens it, so it must appear whole.
+    Returns the archive with the size and SHA-256 of each page's HTML in place of the HTML.
     """
-    store = Store(spark, data_dir, store_dir)
-    pages = once_per_page(landed_pages(spark, landing_dir))
-    store.append(HOTEL_PAGES, pages.join(store.read_written(HOTEL_PAGES), "page_id", "left_anti"))
-    bad_lines = unusable_lines(spark, landing_dir).distinct()
-    store.append(QUARANTINED_LINES, bad_lines.join(store.read(QUARANTINED_LINES), ["source_file", "line"], "left_anti"))
-
+    lines = parse_landed_lines(file_stream(spark, landing_dir, "text", "value string", recursiveFileLookup=True))
+    name = f"ingest-{hashlib.sha256(landing_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    store = run_stream(Store(spark, data_dir, store_dir), name, lines, _archive)
     html = F.col("html").cast("binary")
     return store.read_written(HOTEL_PAGES).select(
         *(name for name in HOTEL_PAGES.columns if name not in ("link", "html")),
         F.octet_length(html).cast("bigint").alias("html_bytes"),
         F.sha2(html, 256).alias("html_sha256"),
     )
+
+
+def _archive(batch: DataFrame, store: Store) -> None:
+    """Repeats are found by their ids alone, so that the pages are shuffled only to reach their partition."""
+    with temporary_copy(store.spark, batch.withColumn("line_no", F.monotonically_increasing_id())) as lines:
+        pages = lines.where(F.col("problem").isNull())
+        archived = store.read_written(HOTEL_PAGES).where(F.col("run_date") >= pages.agg(F.min("run_date")).scalar())
+        wanted = pages.groupBy("page_id").agg(F.min("line_no").alias("line_no")).join(archived, "page_id", "left_anti")
+        with temporary_copy(store.spark, pages.select("line_no").join(wanted, "line_no", "left_anti")) as repeats:
+            store.append(HOTEL_PAGES, pages.join(repeats, "line_no", "left_anti").select(*HOTEL_PAGES.columns))
+        bad_lines = lines.where(F.col("problem").isNotNull()).select(*QUARANTINED_LINES.columns)
+        store.append(QUARANTINED_LINES, bad_lines.subtract(store.read(QUARANTINED_LINES)))

@@ -12,7 +12,7 @@ from roomtide.operators.keyed import first_per_key
 from roomtide.operators.readings import has_room_id
 from roomtide.operators.similar_names import similar_names
 from roomtide.schemas import DAILY_SNAPSHOTS, ROOM, ROOM_MASTER, ROOM_NAME, Table
-from roomtide.session import materialize, use_all_cores
+from roomtide.session import materialize
 from roomtide.sources.store import Store
 
 ROOM_ID_REPAIRS = Table(
@@ -115,12 +115,12 @@ def suggest_room_matches(
     names = without_id.groupBy(*ROOM_NAME).agg(F.count("*").alias("row_count"))
     unmatched = materialize(names.join(master, ROOM_NAME, "left_anti"))
 
-    sought = use_all_cores(unmatched).select(*ROOM_NAME, plain_name("room_type").alias("name"))
+    sought = unmatched.select(*ROOM_NAME, plain_name("room_type").alias("name"))
     known = master.select(
         "hotel_id", "room_id", F.col("room_type").alias("master_type"), plain_name("room_type").alias("known_name")
     )
     one_per_name = first_per_key(known, ["hotel_id", "known_name"], ["room_id"])
-    candidates = similar_names(sought, one_per_name, ["hotel_id"], max_edits)
+    candidates = similar_names(sought, one_per_name, ["hotel_id"], max_edits, rank="room_id")
     nearest = candidates.groupBy(*ROOM_NAME).agg(F.min(F.struct("distance", "room_id", "master_type")).alias("best"))
     return unmatched.join(nearest, ROOM_NAME, "left").select(
         *ROOM_NAME, "row_count", "best.room_id", "best.master_type", "best.distance"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.operators import pages
-from roomtide.operators.keyed import latest_per_key, with_new_ids
+from roomtide.operators.keyed import first_per_key, latest_per_key, with_new_ids
 from roomtide.operators.merge import deactivate_missing, upsert
 from roomtide.operators.readings import occupancy, readings, sales_totals, with_sales
 from roomtide.operators.selection import of_selected_hotels
@@ -68,20 +68,25 @@ def refresh_room_master(
     `mode` is "all", "priority" or one hotel id; `since` leaves out the pages of earlier runs.
     """
     store = Store(spark, data_dir, store_dir, run_id)
-    hotels = store.read(HOTELS)
     captured = pages.of_crawl(store.read(HOTEL_PAGES), "master", since=since)
-    sightings = pages.sightings(captured, "room_id", "available", "price").where(F.col("room_id").isNotNull())
-    seen = of_selected_hotels(master_rows(sightings), hotels, mode)
-    visited = (captured.where(pages.is_complete()) if spare_unreachable else captured).select("hotel_id").distinct()
-    merged = deactivate_missing(upsert(store.read(ROOM_MASTER), seen, ROOM), of_selected_hotels(visited, hotels, mode))
+    captured = of_selected_hotels(captured, store.read(HOTELS), mode)
+    sightings = pages.sightings(captured, "room_id", "available", "price")
+    visited = captured.where(pages.is_complete()) if spare_unreachable else captured
+    merged = merged_room_master(store.read(ROOM_MASTER), sightings, visited)
     return store.replace(ROOM_MASTER, merged).select(*ROOM, "room_type", "max_available", "active", "price", "outcome")
 
 
+def merged_room_master(master: DataFrame, sightings: DataFrame, visited: DataFrame) -> DataFrame:
+    """The master with the rooms sighted with an id and a name upserted, and the `visited` hotels' others inactive."""
+    seen = master_rows(sightings.dropna(subset=["room_id", "room_type"]))
+    return deactivate_missing(upsert(master, seen, ROOM), visited)
+
+
 def append_room_peaks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the unknown names on the one-week pages to the room list, and return the list with an `inserted` flag.
 
     A new name gets the most rooms seen free at once and the price of its first sighting. Stored rows stay as
-    they are.
+    they are; of several with one name, that with the smallest id is returned.
     """
     store = Store(spark, data_dir, store_dir)
     stored = store.read(ROOMS)
@@ -94,7 +99,8 @@ def append_room_peaks(spark: SparkSession, data_dir: str, store_dir: str | None
     )
     unknown = peaks.join(stored, ROOM_NAME, "left_anti")
     added = store.append(ROOMS, with_new_ids(unknown, "id", store.greatest(ROOMS, "id"), ROOM_NAME))
-    table = stored.withColumn("inserted", F.lit(False)).unionByName(added.withColumn("inserted", F.lit(True)))
+    known = first_per_key(stored, ROOM_NAME, ["id"], inserted=F.lit(False))
+    table = known.unionByName(added.withColumn("inserted", F.lit(True)))
     return table.select(*ROOM_NAME, "max_available", "active", "price", "inserted")
 
 
@@ -104,7 +110,8 @@ def reconcile_rooms(
     """Reconcile the room list with the pages two months ahead, and return it with each row's `outcome`.
 
     Names with rooms free are updated or inserted, with the most rooms seen, the last price and the first room id.
-    The other names of the hotels visited are deactivated. `since` leaves out the pages of earlier runs.
+    The other names of the hotels visited are deactivated. `since` leaves out the pages of earlier runs. Stored rows
+    with one name all stay and change alike, and that with the smallest id is returned.
     """
     store = Store(spark, data_dir, store_dir)
     stored = store.read(ROOMS)
@@ -123,7 +130,7 @@ def reconcile_rooms(
         .withColumns({"id": F.coalesce("id", "new_id"), "created_at": F.coalesce("created_at", "first_seen")})
         .drop("new_id", "first_seen")
     )
-    written = store.replace(ROOMS, deactivate_missing(merged, captured))
+    written = first_per_key(store.replace(ROOMS, deactivate_missing(merged, captured)), ROOM_NAME, ["id"])
     return written.select(*ROOM_NAME, "room_id", "max_available", "price", "active", "outcome")
 
 

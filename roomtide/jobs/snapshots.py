@@ -1,5 +1,7 @@
 """Recording what is free: for tonight by room, and for the next 30 nights by room name."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +10,8 @@ from pyspark.sql import functions as F
 from roomtide.functions.dates import HOTEL_UTC_OFFSET_HOURS, local_date
 from roomtide.operators import pages
 from roomtide.operators.keyed import first_per_key, latest_per_key, with_new_ids
-from roomtide.operators.selection import in_shard
-from roomtide.operators.sightings import latest_daily_pages, zero_fill
+from roomtide.operators.selection import in_shard, shard_of
+from roomtide.operators.sightings import SNAPSHOT_FIELDS, latest_daily_pages, zero_fill
 from roomtide.schemas import (
     DAILY_SNAPSHOTS,
     FETCH_ORDER,
@@ -44,17 +46,24 @@ def take_daily_snapshot(
     shard: int | None = None,
     since: date | None = None,
     name_sold_out: bool = False,
+    rescan: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """Append each room's availability and price from the daily pages to the daily snapshots; return the new rows.
 
     Only the latest informative page of a stay counts. Active rooms that it does not show are sold out and get
-    a row with nothing free; if the whole hotel is, these rows carry a name only under `name_sold_out`. Pages
-    that are already recorded are skipped; `since` skips earlier runs unread.
+    a row with nothing free; if the whole hotel is, these rows carry a name only under `name_sold_out`. No page is
+    recorded twice. Nights without new pages are not parsed again unless `rescan` is set, nor are runs before `since`.
     """
     store = Store(spark, data_dir, store_dir, run_id)
     captured = in_shard(pages.of_crawl(store.read(HOTEL_PAGES), "daily", since=since), shard)
-    latest = _not_yet_recorded(latest_daily_pages(captured), captured, store, DAILY_SNAPSHOTS)
+    with _days_with_new_pages(store, captured, DAILY_SNAPSHOTS, rescan) as due:
+        return record_daily_pages(store, pages.with_state(due, *SNAPSHOT_FIELDS), due, name_sold_out)
+
+
+def record_daily_pages(store: Store, parsed: DataFrame, captured: DataFrame, name_sold_out: bool = False) -> DataFrame:
+    """Append the snapshot rows of `parsed` daily pages. `captured` are the same pages, but cheap to read."""
+    latest = _not_yet_recorded(latest_daily_pages(parsed), captured, store, DAILY_SNAPSHOTS)
     rows = zero_fill(latest, store.read(ROOM_MASTER), name_sold_out).withColumnRenamed("fetched_at", "created_at")
     numbered = with_new_ids(rows, "id", store.greatest(DAILY_SNAPSHOTS, "id"), ["page_id", "room_id"], ["row_idx"])
     return store.append(DAILY_SNAPSHOTS, numbered.drop("row_idx")).select(
@@ -69,15 +78,22 @@ def take_month_snapshot(
     *,
     shard: int | None = None,
     since: date | None = None,
+    rescan: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """Append the rooms free per name on the 30-night pages to the month snapshots, and return the new rows.
 
     Only the latest complete page of a run and stay counts. Rooms that share a name are added up, and each
-    total is stored once. Pages that are already recorded are skipped; `since` skips earlier runs unread.
+    total is stored once. Runs without new pages are not parsed again unless `rescan` is set, nor are those before
+    `since`.
     """
     store = Store(spark, data_dir, store_dir, run_id)
     captured = in_shard(pages.of_crawl(store.read(HOTEL_PAGES), "month", since=since), shard)
+    with _days_with_new_pages(store, captured, MONTH_SNAPSHOTS, rescan) as due:
+        return _record_month_pages(store, due)
+
+
+def _record_month_pages(store: Store, captured: DataFrame) -> DataFrame:
     probe = [*STAY, "run_date"]
     parsed = pages.with_rooms(captured, "room_type", "available").select(*probe, *FETCH_ORDER, "rooms")
     latest = _not_yet_recorded(latest_per_key(parsed, probe, FETCH_ORDER), captured, store, MONTH_SNAPSHOTS)
@@ -120,9 +136,27 @@ def current_availability(
     return store.read(REMAINING_ROOMS)
 
 
+@contextmanager
+def _days_with_new_pages(store: Store, captured: DataFrame, table: Table, rescan: bool) -> Iterator[DataFrame]:
+    """The pages of those of a snapshot table's days that have more pages than when they were last recorded.
+
+    The counts come from the narrow columns, and are saved once the block has written the table.
+    """
+    (day,) = table.partition_by
+    progress = Table(f"{table.name}_progress", {day: "date", "shard": "int", "count": "bigint"})
+    counts, is_replay = captured.groupBy(day, shard_of().alias("shard")).count(), store.version_written(table)
+    if store.folders(progress) and not rescan:
+        changed = counts.subtract(store.read(progress)).select(day).distinct().collect()
+        captured = captured.where(F.col(day).isin([row[day] for row in changed]))
+    yield captured
+    if not is_replay:
+        store.replace(progress, counts.union(store.read(progress).join(counts, [day, "shard"], "left_anti")))
+
+
 def _not_yet_recorded(latest: DataFrame, captured: DataFrame, store: Store, table: Table) -> DataFrame:
-    """Drop the pages whose rows an earlier run appended. History before the pages' first night is not read."""
-    recent = store.read_written(table).where(F.col("checkin") >= captured.agg(F.min("checkin")).scalar())
+    """Drop the pages whose rows an earlier run appended. Partitions before the pages' first are not read."""
+    (day,) = table.partition_by
+    recent = store.read_written(table).where(F.col(day) >= captured.agg(F.min(day)).scalar())
     return latest.join(recent.select("page_id").dropna().distinct(), "page_id", "left_anti")
 
 

@@ -7,7 +7,7 @@ level is a grouped mean of what the regression leaves unexplained.
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from roomtide.functions.text import UNKNOWN, all_matches, label
 from roomtide.models import training
 from roomtide.operators.keyed import join_summary
 from roomtide.schemas import HOTEL_FACILITIES, HOTELS, ROOM, ROOM_MASTER, Table
-from roomtide.session import materialize, use_all_cores
+from roomtide.session import materialize
 from roomtide.sources.store import Store
 
 MODEL = "room_price"
@@ -29,21 +29,22 @@ HOLDOUT_MODULUS = 5
 FALLBACK_PRICE = 100.0
 
 _PLACE = ["country", "city"]
-# A threshold decides which words are learned, since cutting at a size would break ties differently on each run.
-_MIN_WORD_SHARE = 0.002
-_VOCABULARY_SIZE = 2000
 _PRIOR_ROOMS = 5
+_SOLVER_STEPS = 20
 
 
-def estimate_room_prices(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def estimate_room_prices(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, hashed_features: int = 1 << 14
+) -> DataFrame:
     """Fit and save the price model, and give every master room a `predicted_price` beside its stored one.
 
     `subset` is "train", "test" for the held-out hotels, or "unpriced". The median absolute log error on the test
-    rooms, and that of always guessing the median price, are listed in `room_price_model`.
+    rooms, and that of always guessing the median price, are listed in `room_price_model`. Every word and amenity
+    counts; they are hashed to `hashed_features` coefficients each.
     """
     store = Store(spark, data_dir, store_dir)
-    rooms = materialize(use_all_cores(_describe_rooms(store), scan=store.read(ROOM_MASTER)))
-    model = _fit(store, rooms.where(F.col("subset") == "train"))
+    rooms = materialize(_describe_rooms(store))
+    model = _fit(store, rooms.where(F.col("subset") == "train"), hashed_features)
     estimates = predict_prices(model, store.read(CITY_PRICE_LEVELS), rooms)
 
     def test_error(guess: Column) -> Column:
@@ -89,13 +90,13 @@ def _describe_rooms(store: Store) -> DataFrame:
     )
 
 
-def _fit(store: Store, rooms: DataFrame) -> PipelineModel | None:
+def _fit(store: Store, rooms: DataFrame, hashed_features: int) -> PipelineModel | None:
     """Fit twice: the first fit exposes misread prices and the cities' levels, and the second is free of both."""
-    words = {"vocabSize": _VOCABULARY_SIZE, "binary": True}
+    hashed = {"numFeatures": hashed_features, "binary": True}
     encoder = training.fit(
         [
-            CountVectorizer(inputCol="traits", outputCol="trait_flags", minDF=_MIN_WORD_SHARE, **words),
-            CountVectorizer(inputCol="amenities", outputCol="amenity_flags", **words),
+            HashingTF(inputCol="traits", outputCol="trait_flags", **hashed),
+            HashingTF(inputCol="amenities", outputCol="amenity_flags", **hashed),
             # A list of amenities nearly identifies its hotel; sharing one unit of weight keeps it from doing so.
             Normalizer(inputCol="amenity_flags", outputCol="amenity_shares", p=1),
             VectorAssembler(inputCols=["trait_flags", "amenity_shares", "size"], outputCol="features"),
@@ -104,7 +105,7 @@ def _fit(store: Store, rooms: DataFrame) -> PipelineModel | None:
     )
     if encoder is None:
         return None
-    regression = LinearRegression(regParam=0.002, standardization=False, solver="normal")
+    regression = LinearRegression(regParam=0.002, standardization=False, solver="l-bfgs", maxIter=_SOLVER_STEPS)
     examples = encoder.transform(rooms).withColumn("label", F.log("price"))
 
     log_price, misreading = F.col("label"), math.log(MISREAD_FACTOR)

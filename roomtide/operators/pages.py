@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from roomtide.functions import layout, markup
 from roomtide.functions.binding import computed_once, fields_computed_once
 from roomtide.functions.urls import link_key, strip_query
-from roomtide.session import use_all_cores
 
 # The crawls that ask again for a longer stay when a hotel demands a minimum.
 RETRYING_CRAWLS = ("daily", "master", "week", "weekly", "far")
+INCOMPLETE_STATES = ("failed", "broken")
 
 
 def is_complete() -> Column:
@@ -39,8 +39,7 @@ def once_per_page(parsed: DataFrame) -> DataFrame:
 def with_markup(pages: DataFrame, usable: Column | None = None) -> DataFrame:
     """Replace `html` by its cleaned `markup`, which is null unless the page is complete (or else `usable`)."""
     cleaned = F.when(is_complete() if usable is None else usable, _cleaned())
-    spread = pages if pages.isStreaming else use_all_cores(pages)
-    return spread.select("*", computed_once(markup=cleaned)).drop("html")
+    return pages.select("*", computed_once(markup=cleaned)).drop("html")
 
 
 def extract(pages: DataFrame, **fields: layout.Text | layout.Reader) -> DataFrame:
@@ -82,12 +81,14 @@ def room_rows(parsed: DataFrame) -> DataFrame:
     return parsed.select(*(name for name in parsed.columns if name != "rooms"), F.inline("rooms"))
 
 
-def with_state(pages: DataFrame, *room_fields: str) -> DataFrame:
+def with_state(pages: DataFrame, *room_fields: str, **page_fields: layout.Text | layout.Reader) -> DataFrame:
     """Every page with its `state` and `min_nights` and, if fields are named, the `rooms` of its header rows.
 
     The state is the first that applies of failed, broken, rooms, not_bookable, min_stay, other_alert and empty.
+    Any `page_fields` are read in the same pass.
     """
-    tables = with_markup(pages).select("*", fields_computed_once(_page_fields(room_table=layout.room_table)))
+    fields = _page_fields(room_table=layout.room_table, **page_fields)
+    tables = with_markup(pages).select("*", fields_computed_once(fields))
     parsed = tables.select("*", fields_computed_once(_state()))
     if room_fields:
         parsed = parsed.select("*", computed_once(rooms=_rooms(room_fields, True)))

@@ -78,14 +78,10 @@ def recent_room_stats(daily_snapshots: DataFrame, room_master: DataFrame, as_of:
     )
 
 
-def with_run_date(month_snapshots: DataFrame) -> DataFrame:
-    return month_snapshots.withColumn("run_date", F.col("created_at").cast("date"))
-
-
 def forward_counts(month_snapshots: DataFrame) -> DataFrame:
     """The rooms `available` per name and future night at each 30-night run. Earlier rows are only subtotals."""
     key = [*ROOM_NAME, "checkin", "run_date"]
-    counted = with_run_date(month_snapshots).withColumnRenamed("max_available_rooms", "available")
+    counted = month_snapshots.withColumnRenamed("max_available_rooms", "available")
     usable = counted.where(F.col("available") >= 0).select(*key, *INSERT_ORDER, "available")
     return latest_per_key(usable, key, INSERT_ORDER).drop(*INSERT_ORDER)
 

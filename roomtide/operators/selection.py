@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.schemas import ALL_ROWS
+from roomtide.session import materialize
 
 # The collector splits its fetching between this many machines.
 SHARDS = 2
@@ -25,20 +26,27 @@ def selected_by(mode: str | int) -> Column:
 
 def of_selected_hotels(rows: DataFrame, hotels: DataFrame, mode: str | int) -> DataFrame:
     """The rows of the hotels that a mode selects. "all" keeps every row, even of hotels that are not stored."""
-    return rows if mode == "all" else rows.join(hotels.where(selected_by(mode)), "hotel_id", "left_semi")
+    return rows if mode == "all" else of_hotels(rows, hotels.where(selected_by(mode)))
+
+
+def of_hotels(rows: DataFrame, hotels: DataFrame) -> DataFrame:
+    """The rows of some hotels. Their ids are written out, so that Spark sees when they are few enough to broadcast."""
+    return rows.join(materialize(hotels.select("hotel_id")), "hotel_id", "left_semi")
 
 
 def shard_of(hotel_id: Column | str = "hotel_id") -> Column:
     return F.pmod(hotel_id, F.lit(SHARDS)).cast("int")
 
 
-def in_shard(rows: DataFrame, shard: int | None) -> DataFrame:
-    """The rows of one fetching machine's hotels, or all rows without a shard."""
-    if shard is None:
-        return rows
-    if shard not in range(SHARDS):
+def shard_condition(shard: int | None) -> str:
+    """The SQL condition for one fetching machine's hotels, or that for all rows without a shard."""
+    if shard not in (None, *range(SHARDS)):
         raise ValueError(f"shard must be from 0 to {SHARDS - 1}, not {shard}")
-    return rows.where(shard_of() == shard)
+    return ALL_ROWS if shard is None else f"pmod(hotel_id, {SHARDS}) = {shard}"
+
+
+def in_shard(rows: DataFrame, shard: int | None) -> DataFrame:
+    return rows.where(shard_condition(shard))
 
 
 def from_day(column: str, since: date | None) -> str:

@@ -10,15 +10,17 @@ from roomtide.schemas import FETCH_ORDER, ROOM, STAY
 # Sightings within one crawl are ordered by night, then by page, then down the page.
 SIGHTING_ORDER = ["checkin", "page_id", "row_idx"]
 
+# What a snapshot or the room master needs of each room.
+SNAPSHOT_FIELDS = ("room_id", "room_type", "available", "price")
+
 # In these states a page says nothing about what is free for the stay that was asked.
-_UNINFORMATIVE = ("failed", "broken", "min_stay")
+_UNINFORMATIVE = (*pages.INCOMPLETE_STATES, "min_stay")
 
 
-def latest_daily_pages(daily_pages: DataFrame) -> DataFrame:
-    """Each stay's latest daily page that tells what is free, with its `state` and `rooms`."""
-    parsed = pages.with_state(daily_pages, "room_id", "room_type", "available", "price")
+def latest_daily_pages(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Each stay's latest parsed daily page that tells what is free, with its `state`, `rooms` and any `columns`."""
     informative = parsed.where(~F.col("state").isin(*_UNINFORMATIVE) & F.col("hotel_id").isNotNull())
-    return latest_per_key(informative.select(*STAY, *FETCH_ORDER, "state", "rooms"), STAY, FETCH_ORDER)
+    return latest_per_key(informative.select(*STAY, *FETCH_ORDER, "state", "rooms", *columns), STAY, FETCH_ORDER)
 
 
 def zero_fill(daily_pages: DataFrame, room_master: DataFrame, name_sold_out: bool = False) -> DataFrame:

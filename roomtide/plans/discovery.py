@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomtide import defaults
 from roomtide.functions.urls import search_url
 from roomtide.schemas import Table
-from roomtide.sources.lists import read_region_ids, read_search_filters
+from roomtide.sources.lists import read_imported_region_ids, read_region_ids, read_search_filters
 from roomtide.sources.store import Store
 
 SEARCH_REQUESTS = Table("search_requests", {"search_filter": "string", "result_offset": "int", "url": "string"})
@@ -43,12 +43,19 @@ def plan_api_requests(
     store_dir: str | None = None,
     *,
     regions_file: str | None = None,
+    imported_regions: bool = False,
     night: date = defaults.API_SEARCH_NIGHT,
 ) -> DataFrame:
-    """Write the query of every API page for each region id in `regions_file` or else the stored list."""
+    """Write the query of every API page for each region id in `regions_file` or else the stored list.
+
+    With `imported_regions`, the ids are those that `import_regions` last wrote to the store.
+    """
+    if imported_regions and regions_file:
+        raise ValueError("the regions come from a file or from the import, not from both")
     store = Store(spark, data_dir, store_dir)
+    regions = read_imported_region_ids(store) if imported_regions else read_region_ids(store, regions_file)
     page_numbers = F.sequence(F.lit(1), F.lit(API_PAGES))
     checkin, checkout = F.lit(str(night)), F.lit(str(night + timedelta(days=1)))
-    requests = read_region_ids(store, regions_file).withColumn("page_number", F.explode(page_numbers))
+    requests = regions.withColumn("page_number", F.explode(page_numbers))
     query = F.format_string(API_QUERY, checkout, "region_id", "page_number", checkin)
     return store.replace(API_REQUESTS, requests.withColumn("query_string", query))

@@ -10,7 +10,6 @@ from roomtide.functions.dates import SCHEDULES, scheduled_nights
 from roomtide.functions.urls import fill_template, probe_template
 from roomtide.operators.selection import selected_by
 from roomtide.schemas import HOTELS, Table
-from roomtide.session import use_all_cores
 from roomtide.sources.store import Store
 
 DETAIL_REQUESTS = Table(
@@ -49,11 +48,19 @@ def plan_detail_probes(
 
 
 def plan_room_probes(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, run_date: date = defaults.RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    run_date: date = defaults.RUN_DATE,
+    mode: str = "all",
 ) -> DataFrame:
-    """Write every request of the five room crawls for a run day, one partition per crawl; no night is skipped."""
+    """Write every request of the five room crawls for a run day, one partition per crawl; no night is skipped.
+
+    `mode` is "all", "priority" or one hotel id.
+    """
     store = Store(spark, data_dir, store_dir)
-    hotels = use_all_cores(store.read(HOTELS).where(F.col("link").isNotNull()))
+    hotels = store.read(HOTELS).where(F.col("link").isNotNull() & selected_by(mode))
     return store.replace(ROOM_REQUESTS, one_night_probes(hotels, run_date, ROOM_CRAWLS).select(*ROOM_REQUESTS.columns))
 
 

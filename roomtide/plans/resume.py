@@ -3,6 +3,9 @@
 Each fetching machine works through its hotels in rising id order, so only the greatest id that it stored
 rows for can be incomplete. Answers do arrive out of order, though, so every hotel without rows is fetched,
 whatever its id.
+
+Repeated under one `run_id`, a restart gives the same requests and deletes nothing more. Without one, a call counts as
+a repeat until new snapshot rows have arrived.
 """
 
 from datetime import date
@@ -14,7 +17,6 @@ from roomtide import defaults
 from roomtide.operators.selection import in_shard, shard_of
 from roomtide.plans.probes import one_night_probes
 from roomtide.schemas import DAILY_SNAPSHOTS, HOTELS, MONTH_SNAPSHOTS, Table
-from roomtide.session import use_all_cores
 from roomtide.sources.store import Store
 
 DAILY_REQUESTS = Table(
@@ -51,12 +53,14 @@ def resume_daily_run(
     *,
     run_date: date = defaults.INTERRUPTED_RUN_DATE,
     shard: int | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Write the daily requests still to fetch, and delete the day's snapshot rows of the hotels to redo.
 
     `reason` is "redo" for a hotel that may be incomplete and "pending" for one without rows.
     """
     store = Store(spark, data_dir, store_dir)
+    store.run_id = run_id or _restart_id(store, DAILY_SNAPSHOTS, run_date, shard)
     hotels, incomplete_rows = _remaining_work(store, DAILY_SNAPSHOTS, run_date, shard)
     requests = one_night_probes(hotels, run_date, ("daily",)).select(*DAILY_REQUESTS.columns)
     written = store.replace(DAILY_REQUESTS, requests)
@@ -71,16 +75,17 @@ def resume_month_run(
     *,
     run_date: date = defaults.INTERRUPTED_RUN_DATE,
     shard: int | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Write the 30-night requests still to fetch, and delete the day's snapshot rows of the hotels to redo.
 
     Each shard's files are in order of falling `priority`, which is the number of days to the night.
     """
     store = Store(spark, data_dir, store_dir)
+    store.run_id = run_id or _restart_id(store, MONTH_SNAPSHOTS, run_date, shard)
     hotels, incomplete_rows = _remaining_work(store, MONTH_SNAPSHOTS, run_date, shard)
-    linked = use_all_cores(hotels.where(F.col("link").isNotNull()), scan=store.read(HOTELS))
     requests = (
-        one_night_probes(linked, run_date, ("month",))
+        one_night_probes(hotels.where(F.col("link").isNotNull()), run_date, ("month",))
         .withColumn("priority", F.col("seq") - 1)
         .select(*MONTH_REQUESTS.columns)
         .orderBy("shard", F.desc("priority"), "hotel_id")
@@ -90,6 +95,10 @@ def resume_month_run(
     return written
 
 
+def _restart_id(store: Store, snapshots: Table, run_date: date, shard: int | None) -> str:
+    return f"resume-{'all' if shard is None else shard}/{run_date}-{store.arrivals(snapshots)}"
+
+
 def _remaining_work(store: Store, snapshots: Table, run_date: date, shard: int | None) -> tuple[DataFrame, str]:
     """The hotels to fetch, and the SQL condition for the stored rows that may be incomplete."""
     of_this_run = f"created_at >= TIMESTAMP_NTZ '{run_date}'"

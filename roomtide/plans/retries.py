@@ -24,15 +24,18 @@ def plan_min_stay_retries(spark: SparkSession, data_dir: str, store_dir: str | N
     """
     store = Store(spark, data_dir, store_dir)
     captured = pages.of_crawl(store.read(HOTEL_PAGES), *pages.RETRYING_CRAWLS)
+    return store.replace(RETRY_REQUESTS, min_stay_retries(pages.with_state(captured), asked=captured))
+
+
+def min_stay_retries(parsed: DataFrame, asked: DataFrame) -> DataFrame:
+    """The probes that parsed pages demand and no `asked` page answers, each with its first `page_id` and its `url`."""
     demanded = (
-        pages.with_state(captured)
-        .where(F.col("state") == "min_stay")
+        parsed.where(F.col("state") == "min_stay")
         .withColumn("checkout", F.col("checkin") + F.col("min_nights"))
         .select(*PROBE, "page_id", "link")
     )
-    unasked = first_per_key(demanded, PROBE, ["page_id"]).join(captured.select(*PROBE).distinct(), PROBE, "left_anti")
-    url = probe_url("link", F.col("checkin"), F.col("checkout"))
-    return store.replace(RETRY_REQUESTS, unasked.select(*PROBE, "page_id", url.alias("url")))
+    unasked = first_per_key(demanded, PROBE, ["page_id"]).join(asked.select(*PROBE).distinct(), PROBE, "left_anti")
+    return unasked.select(*PROBE, "page_id", probe_url("link", F.col("checkin"), F.col("checkout")).alias("url"))
 
 
 def missing_probes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,6 @@
-"""How the crawls went: the state of each page, totals per run, and what broken pages still hold."""
+"""How the crawls went: the state of each page, totals per run, doubtful sell-outs, and what broken pages still hold."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +9,15 @@ from roomtide.functions import layout, markup
 from roomtide.functions.binding import computed_once, fields_computed_once
 from roomtide.functions.numbers import review_count
 from roomtide.operators import pages
-from roomtide.schemas import HOTEL_PAGES
+from roomtide.operators.keyed import join_summary
+from roomtide.operators.selection import from_day
+from roomtide.operators.sightings import latest_daily_pages
+from roomtide.schemas import FETCH_ORDER, HOTEL_PAGES
+from roomtide.session import materialize
 from roomtide.sources.store import Store
 
+WITNESS_HOURS = 24
+
 
 def classify_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each page's `state`, and the `min_nights` that it demands if that is "min_stay".
@@ -52,6 +60,48 @@ def crawl_health(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     )
 
 
+def audit_sellouts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
+    """Check each daily page that is recorded as a sold-out hotel, since a false sell-out inflates every occupancy.
+
+    Its witness is the page of any crawl for that night, nearest in time and within a day, that shows rooms free. The
+    `verdict` is "closed" if the hotel is not bookable, "blank" if the page lacks even a title, "disputed" if there is
+    a witness, and else "plausible". `since` leaves out earlier nights.
+    """
+    captured = Store(spark, data_dir, store_dir).read(HOTEL_PAGES).where(from_day("checkin", since))
+    # Most other crawls ask for nights that no daily page is about, and need not be parsed.
+    last_night = pages.of_crawl(captured, "daily").agg(F.max("checkin")).scalar()
+    relevant = captured.where(F.col("checkin") <= last_night)
+    parsed = materialize(pages.with_state(relevant, "available", title=layout.HOTEL_FIELDS["title"]))
+    audited = latest_daily_pages(pages.of_crawl(parsed, "daily"), "title").where(F.col("state") != "rooms")
+
+    free = F.aggregate("rooms.available", F.lit(0).cast("bigint"), lambda total, count: total + count).alias("free")
+    witnesses = parsed.where(free > 0).select("hotel_id", "checkin", F.struct(*FETCH_ORDER, free).alias("other"))
+    apart = F.abs(F.timestamp_diff("MICROSECOND", "fetched_at", "other.fetched_at"))
+    # A night has one audited page per length of stay, so a witness meets only a few.
+    nearest = (
+        join_summary(witnesses, audited, ["hotel_id", "checkin"])
+        .where(apart <= WITNESS_HOURS * 3600 * 10**6)
+        .groupBy("page_id")
+        .agg(F.max_by("other", F.struct(-apart, "other.page_id")).alias("witness"))
+    )
+    verdict = (
+        F.when(F.col("state") == "not_bookable", "closed")
+        .when(F.col("title").isNull(), "blank")
+        .when(F.col("witness").isNotNull(), "disputed")
+        .otherwise("plausible")
+    )
+    return audited.join(nearest, "page_id", "left").select(
+        "page_id",
+        "hotel_id",
+        "checkin",
+        verdict.alias("verdict"),
+        F.col("witness.page_id").alias("witness_page_id"),
+        F.col("witness.free").alias("witness_available"),
+    )
+
+
 def salvage_broken_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The hotel fields and rooms that can still be read from pages that the other jobs skip as incomplete.
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roomtide.operators.keyed import join_summary
 from roomtide.operators.medians import describe_groups
-from roomtide.operators.readings import forward_counts, forward_totals, readings, with_run_date
-from roomtide.schemas import DAILY_SNAPSHOTS, HOTELS, MONTH_SNAPSHOTS, ROOM_NAME
+from roomtide.operators.readings import forward_counts, forward_totals, occupancy, readings
+from roomtide.schemas import DAILY_SNAPSHOTS, HOTELS, MONTH_SNAPSHOTS, ROOM_MASTER, ROOM_NAME
 from roomtide.session import materialize
 from roomtide.sources.store import Store
 
@@ -20,7 +21,7 @@ def multi_night_availability(
     A night without a count is sold out.
     """
     snapshots = Store(spark, data_dir, store_dir).read(MONTH_SNAPSHOTS)
-    counted = with_run_date(snapshots).where(F.col("max_available_rooms") >= 0)
+    counted = snapshots.where(F.col("max_available_rooms") >= 0)
     # Knowing this table's size, Spark filters the raw rows by it if it can be broadcast, and else the counts.
     last_runs = materialize(counted.groupBy("hotel_id").agg(F.max("run_date").alias("run_date")))
     free = forward_counts(snapshots).join(last_runs, last_runs.columns, "left_semi").where(F.col("available") > 0)
@@ -92,3 +93,30 @@ def forward_vs_actual(
     )
     late_pickup = F.col("forward_available") - F.col("actual_available")
     return actual.join(forward, night, "left").withColumn("late_pickup", late_pickup)
+
+
+def forward_occupancy(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """How full each hotel already was, at every 30-night run, on each night for which that run has counts.
+
+    `capacity` is that of its active, named rooms. The site leaves sold-out rooms out, so whatever is not counted as
+    free is `sold`. Rooms free under a name without capacity are `unmatched_available`.
+    """
+    store = Store(spark, data_dir, store_dir)
+    rooms = store.read(ROOM_MASTER).where("active AND max_available > 0 AND room_type IS NOT NULL")
+    capacity, available = F.col("capacity"), F.col("available")
+    total = F.sum("max_available").alias("capacity")
+    counts = forward_counts(store.read(MONTH_SNAPSHOTS))
+    nights = (
+        join_summary(counts, rooms.groupBy(*ROOM_NAME).agg(total), ROOM_NAME, "left")
+        .groupBy("hotel_id", "run_date", "checkin")
+        .agg(
+            F.sum(F.when(capacity.isNotNull(), F.least(capacity, available))).alias("free"),
+            F.sum(F.when(capacity.isNull(), available)).alias("unmatched_available"),
+        )
+    )
+    return (
+        join_summary(nights, rooms.groupBy("hotel_id").agg(total), ["hotel_id"], "left")
+        .fillna(0, ["capacity", "free", "unmatched_available"])
+        .selectExpr("hotel_id", "run_date", "checkin", "capacity", "capacity - free AS sold", "unmatched_available")
+        .withColumn("occupancy", occupancy())
+    )

@@ -11,12 +11,14 @@ class Table:
     """A table's name, column types and layout.
 
     `provenance` holds columns that only the jobs fill; they read as null in the collector's own files.
+    Those in `generated` are instead computed from the others by a SQL expression, so that a table can be split by them.
     `upsert_key` names the rows that an upsert replaces together.
     """
 
     name: str
     columns: dict[str, str]
     provenance: dict[str, str] = field(default_factory=dict)
+    generated: dict[str, str] = field(default_factory=dict)
     upsert_key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
@@ -143,6 +145,7 @@ DAILY_SNAPSHOTS = Table(
     },
     # The page behind the row, how the row came about, and the count that a back-fill replaced.
     provenance={"page_id": "bigint", "origin": "string", "observed_rooms": "int"},
+    partition_by=("checkin",),
 )
 
 MONTH_SNAPSHOTS = Table(
@@ -156,7 +159,9 @@ MONTH_SNAPSHOTS = Table(
         "checkout": "date",
         "created_at": "timestamp_ntz",
     },
-    provenance={"page_id": "bigint"},
+    provenance={"page_id": "bigint", "run_date": "date"},
+    generated={"run_date": "date(created_at)"},
+    partition_by=("run_date",),
 )
 
 FACILITIES = Table("facilities", {"facility_id": "bigint", "title": "string"})

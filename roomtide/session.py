@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One hotel can hold a large share of all rows, so a skewed join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages compress twentyfold, so even a few megabytes of them are worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording a Python call site for every expression slows down building the large plans that read pages.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -59,9 +61,9 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A path below the shared folder that nothing has used before."""
-    return f"{shared_dir(spark)}/roomtide/{purpose}-{uuid.uuid4().hex}"
+def scratch_dir(spark: SparkSession, purpose: str, name: str | None = None) -> str:
+    """A path below the shared folder: one that nothing has used before, or the one with a caller's unique `name`."""
+    return f"{shared_dir(spark)}/roomtide/{purpose}-{name or uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -86,18 +88,6 @@ def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
-def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal out rows that are costly to process, if their files have too few splits to keep the cores busy.
-
-    Pages compress so well, and each crawl's lie so close together, that most of the parsing can fall into one
-    split. An input of several splits per core evens out by itself and is never shuffled.
-    `scan` is the plain read that the rows stem from, if they are not one themselves.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if splits <= 2 * cores else rows
-
-
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Sequence[T]) -> list[R]:
     """Submit independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(items)) as pool:

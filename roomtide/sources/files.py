@@ -2,7 +2,12 @@
 
 import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
+from contextlib import suppress
+from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -11,9 +16,43 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, glob = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
+
+
 def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
-    file_system, glob = locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return len(file_system.globStatus(glob) or ())
+    return len(matching(spark, f"{escape_glob(folder)}/{pattern}"))
+
+
+def below(spark: SparkSession, path: str, uris: Iterable[str]) -> list[str]:
+    """What follows `path` in the URIs of files that Spark found there: nothing, if it is a file itself."""
+    file_system, location = locate(spark, path)
+    start = len(file_system.makeQualified(location).toUri().getPath())
+    return [unquote(urlsplit(uri).path)[start:] for uri in uris]
+
+
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The last of the files that are numbered from 1 without a gap, or 0. Found by bisection, without a listing."""
+    beyond = 1
+    while is_file(spark, path_of(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not is_file(spark, path_of(number)))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def finish_move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, unless another process has done so or does at this moment."""
+    file_system, location = locate(spark, target)
+    if not file_system.exists(location):
+        with suppress(Py4JJavaError):
+            file_system.rename(locate(spark, source)[1], location)
+        if not file_system.exists(location):
+            raise OSError(f"{source} could not be renamed to {target}")
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

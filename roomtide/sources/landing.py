@@ -1,6 +1,6 @@
 """The landing folder, in which the collector leaves hotel pages as JSON lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.binding import computed_once
@@ -10,28 +10,18 @@ from roomtide.schemas import HOTEL_PAGES
 REQUIRED_FIELDS = tuple(name for name in HOTEL_PAGES.columns if name != "html")
 
 
-def landed_pages(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The lines that fit the page schema and have all required fields, as pages."""
-    lines = _parsed_lines(spark, landing_dir, tuple(HOTEL_PAGES.columns))
-    return lines.where(F.col("problem").isNull()).select("page.*").drop("unreadable")
-
-
-def unusable_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every other non-blank `line`, with its `source_file` and `problem`. The HTML is checked but not decoded."""
-    return _parsed_lines(spark, landing_dir, REQUIRED_FIELDS).where(F.col("problem").isNotNull()).drop("page")
-
-
-def _parsed_lines(spark: SparkSession, landing_dir: str, fields: tuple[str, ...]) -> DataFrame:
-    schema = ", ".join(f"{name} {HOTEL_PAGES.columns[name]}" for name in fields)
-    page = F.from_json("line", f"{schema}, unreadable string", {"columnNameOfCorruptRecord": "unreadable"})
+def parse_landed_lines(text_files: DataFrame) -> DataFrame:
+    """Each non-blank line as the columns of a page, or else with its `problem`, `source_file` and the `line` itself."""
+    page = F.from_json("line", f"{HOTEL_PAGES.ddl}, unreadable string", {"columnNameOfCorruptRecord": "unreadable"})
     problem = F.coalesce(
         F.when(F.col("page.unreadable").isNotNull(), "does not fit the schema"),
         *(F.when(F.col("page")[name].isNull(), f"has no {name}") for name in REQUIRED_FIELDS),
     )
+    bad_line = F.when(problem.isNotNull(), F.col("line"))
     return (
-        spark.read.text(landing_dir, recursiveFileLookup=True)
-        .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
+        text_files.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
         .where(~is_blank("line"))
         .select("*", computed_once(page=page))
-        .withColumn("problem", problem)
+        .select("page.*", problem.alias("problem"), "source_file", bad_line.alias("line"))
+        .drop("unreadable")
     )

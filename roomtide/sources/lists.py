@@ -1,13 +1,15 @@
-"""The hand-kept lists of search filters and region ids."""
+"""The hand-kept lists of search filters and region ids, and the imported list of regions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.numbers import whole_number
 from roomtide.functions.text import trim
-from roomtide.schemas import LIST_LINES
+from roomtide.schemas import LIST_LINES, Table
 from roomtide.sources.store import Store
 
+REGION_LIST = Table("region_list", {"value": "string"}, file_format="text")
+
 
 def read_lines(store: Store, list_name: str, path: str | None = None) -> DataFrame:
     """The trimmed, non-blank `line`s of a text file or, without a path, of the stored list with that name."""
@@ -25,3 +27,7 @@ def read_search_filters(store: Store, path: str | None = None) -> DataFrame:
 def read_region_ids(store: Store, path: str | None = None) -> DataFrame:
     """The distinct ids; lines that are not a whole number are dropped."""
     return read_lines(store, "regions", path).select(whole_number("line").alias("region_id")).dropna().distinct()
+
+
+def read_imported_region_ids(store: Store) -> DataFrame:
+    return store.read(REGION_LIST).select(F.col("value").cast("bigint").alias("region_id")).distinct()

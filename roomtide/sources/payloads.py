@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.binding import computed_once, let
 from roomtide.functions.numbers import whole_number
-from roomtide.session import use_all_cores
 
 _WRAPPER = "struct<values: array<struct<result: array<{item}>>>, ended: boolean>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -32,8 +31,7 @@ def with_items(payloads: DataFrame, endpoint: str, *fields: str) -> DataFrame:
             lambda item: F.from_json(item, item_schema, _STRICT_JSON),
         ),
     )
-    answers = use_all_cores(payloads.where(F.col("endpoint") == endpoint))
-    return answers.select("payload_id", "fetched_at", computed_once(items=items))
+    return payloads.where(F.col("endpoint") == endpoint).select("*", computed_once(items=items)).drop("body")
 
 
 def json_string(value: Column) -> Column:

@@ -1,45 +1,47 @@
 """Plain Parquet folders that jobs can change all at once or not at all.
 
 Spark cannot update a Parquet table in place, and overwriting one destroys it if the job fails. So every
-write goes to a folder of its own and takes effect when a small version file lists it:
+write goes to a folder of its own and takes effect when a small version file lists its partitions:
 
-    <store>/<table>/write_id=v00000002-5f1c09ab/part-*.parquet
+    <store>/<table>/write_id=v00000002-5f1c09ab/checkin=2024-11-11/part-*.parquet
     <store>/<table>/_versions/2.json
 
-A table starts out as the collector's `<data>/<table>.parquet`. Once a job has replaced it as a
-whole, those files are no longer read. No file is ever modified or deleted.
+A change rewrites the partitions that it touches, so a read is a plain scan. The files that the collector delivers
+to `<data>/<table>.parquet` are read along with those. The first change after a delivery takes its rows into the
+store; later deliveries are not affected by it. No file is ever modified or deleted.
 """
 
 import json
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.schemas import ALL_ROWS, COLLECTED_TABLES, Table
-from roomtide.session import scratch_dir
+from roomtide.session import scratch_dir, temporary_copy
 from roomtide.sources import files
 
-# Small writes are cheap to make but slow down every read, so a table is rewritten when this many have piled up.
-MAX_PENDING_WRITES = 32
+_APPENDED = "-appended"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass
+@dataclass(frozen=True)
 class Version:
-    """The writes that make up a table, and the last run of each writer with the version it made."""
+    """A table's folders, the delivered files whose rows they hold, and each writer's last run with its version."""
 
     number: int = 0
-    includes_collected: bool = False
-    writes: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    replaced_where: dict[str, str] = field(default_factory=dict)
+    write_id: str = ""
+    folders: list[str] = field(default_factory=list)
+    taken_in: list[str] = field(default_factory=list)
     runs: dict[str, int] = field(default_factory=dict)
 
 
 class Store:
-    """One job's view of the tables.
+    """One job's view of the tables, each as it was when the job first used it.
 
     Without `store_dir`, writes go to a new folder below the shared folder, which makes the job a trial run.
     Under a `run_id`, written as "writer/run", each table is written at most once, however often the run restarts.
@@ -51,18 +53,32 @@ class Store:
         self.data_dir = str(data_dir).rstrip("/")
         self.run_id = run_id
         self._store_dir = store_dir
+        self._trial_name = uuid.uuid4().hex
         self._versions: dict[str, Version] = {}
+        self._deliveries: dict[str, list[str]] = {}
 
     @cached_property
     def root(self) -> str:
-        return str(self._store_dir or scratch_dir(self.spark, "store")).rstrip("/")
+        return str(self._store_dir or scratch_dir(self.spark, "store", self._trial_name)).rstrip("/")
 
     def collected_path(self, table: Table) -> str:
         return f"{self.data_dir}/{table.name}.parquet"
 
+    def path(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
+
+    def appended_pattern(self, table: Table) -> str:
+        """Matches the folders of all committed appends, also once their rows have been rewritten, and no others."""
+        self._current(table)
+        return f"{files.escape_glob(self.path(table))}/write_id=*{_APPENDED}"
+
+    def arrivals(self, table: Table) -> int:
+        """How many files and appends have brought new rows so far."""
+        return len(self._delivered(table)) + len(files.matching(self.spark, self.appended_pattern(table)))
+
     def folders(self, table: Table) -> list[str]:
         """The written folders that the table now consists of. Its other folders are history."""
-        return [self._folder(table, write_id) for write_id in self._current(table).writes]
+        return [f"{self.path(table)}/{folder}" for folder in self._current(table).folders]
 
     def version_written(self, table: Table) -> int | None:
         """The version of the table that this run made, if it has made one."""
@@ -71,17 +87,17 @@ class Store:
     def read(self, table: Table, version: int | None = None) -> DataFrame:
         """The table with its declared schema, now or as of an earlier version."""
         state = self._current(table) if version is None else self._load(table, version)
-        return self._rows(table, state, state.includes_collected)
+        return self._scan(table, state.folders, self._not_taken_in(table, state))
 
     def read_written(self, table: Table) -> DataFrame:
-        """Only the rows that jobs have written, without those in the collector's own files."""
-        return self._rows(table, self._current(table), with_collected=False)
+        """Only the rows in the store, without those that are still in the collector's files alone."""
+        return self._scan(table, self._current(table).folders, [])
 
     def greatest(self, table: Table, column: str) -> Column:
         """The greatest value of a rising column such as an id. Parquet statistics spare reading the older files."""
         rows = self.read(table)
-        if folders := self.folders(table):
-            (reached,) = self.spark.read.schema(table.ddl).parquet(folders[-1]).agg(F.max(column)).first()
+        if newest := self._current(table).folders[-1:]:
+            (reached,) = self._scan(table, newest, []).agg(F.max(column)).first()
             rows = rows if reached is None else rows.where(F.col(column) >= reached)
         return rows.agg(F.max(column)).scalar()
 
@@ -95,106 +111,130 @@ class Store:
 
         Such columns let a job report on its rows without computing them twice; `read` never shows them.
         """
-        self._consolidate(table)
-        return self._commit(table, rows, self._next(table))
+        return self._commit(table, rows, replacing=None)
 
     def replace(self, table: Table, rows: DataFrame, where: str = ALL_ROWS) -> DataFrame:
-        """Put rows in place of the whole table, or only of the stored rows that meet a SQL condition."""
-        version = self._next(table)
+        """Put rows in place of the whole table, or only of the rows that now meet a SQL condition."""
         if where == ALL_ROWS:
-            version = Version(version.number, writes=version.writes[-1:], runs=version.runs)
-        else:
-            version.replaced_where[version.writes[-1]] = where
-        return self._commit(table, rows, version)
+            return self._commit(table, rows, replacing=self._current(table).folders)
+        touched = self.read_written(table).where(where)
+        return self._rewrite(table, rows, touched, lambda stored: stored.where(f"({where}) IS NOT TRUE"))
 
     def delete(self, table: Table, where: str = ALL_ROWS) -> None:
-        """Commit the table without the rows that meet a SQL condition, or empty. Nothing needs rewriting."""
-        self.replace(table, self._no_rows(table), where)
+        """Commit the table without the rows that now meet a SQL condition, or empty."""
+        self.replace(table, self._scan(table, [], []), where)
 
     def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
-        """Put rows in place of all stored rows with their keys. Keys in `cleared` lose their stored rows too."""
+        """Put rows in place of all stored rows with their keys and partition. Those in `cleared` lose theirs too."""
+        if not (self.folders(table) or self._delivered(table)):
+            return self.replace(table, rows)
+        place = list(dict.fromkeys([*table.upsert_key, *table.partition_by]))
+        with temporary_copy(self.spark, _typed(table, rows)) as changes:
+            keys = changes.select(place) if cleared is None else changes.select(place).union(cleared.select(place))
+            return self._rewrite(table, changes, keys, lambda stored: stored.join(keys, place, "left_anti"))
+
+    def _rewrite(
+        self, table: Table, rows: DataFrame, touched: DataFrame, keep: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Write rows together with what `keep` leaves of new deliveries and of the partitions named in `touched`."""
         state = self._current(table)
-        if not (state.writes or state.includes_collected):
-            return self.append(table, rows)
-        changes = rows.withColumn("is_removal", F.lit(None).cast("boolean"))
-        if cleared is not None:
-            removals = cleared.select(*table.upsert_key, F.lit(True).alias("is_removal"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._consolidate(table)
-        version = self._next(table)
-        version.upserts.append(version.writes[-1])
-        return self._commit(table, changes, version).where("is_removal IS NULL").drop("is_removal")
-
-    def _rows(self, table: Table, state: Version, with_collected: bool) -> DataFrame:
-        collected = self.spark.read.schema(table.ddl).parquet(self.collected_path(table)) if with_collected else None
-        if not state.writes:
-            return collected if with_collected else self._no_rows(table)
-        rows = self.spark.read.load(
-            [self._folder(table, write_id) for write_id in state.writes],
-            table.file_format,
-            f"{table.ddl}, write_id string" + (", is_removal boolean" if state.upserts else ""),
-            basePath=f"{self.root}/{table.name}",
-        )
-        upserted = rows.where(F.col("write_id").isin(state.upserts))
-        if with_collected:
-            rows = rows.unionByName(collected.withColumn("write_id", F.lit("")), allowMissingColumns=True)
-        for write_id, condition in state.replaced_where.items():
-            rows = rows.where(f"write_id >= '{write_id}' OR ({condition}) IS NOT TRUE")
-        if state.upserts:
-            superseded = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in table.upsert_key]
-            superseded.append(F.col("old.write_id") < F.col("new.write_id"))
-            rows = rows.alias("old").join(upserted.alias("new"), superseded, "left_anti").where("is_removal IS NULL")
-        return rows.selectExpr(*table.types)
-
-    def _no_rows(self, table: Table) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()]
-        return self.spark.range(1).limit(0).selectExpr(*nulls)
-
-    def _consolidate(self, table: Table) -> None:
-        """Appends to the collector's tables do not count: they are few, and those tables are too large."""
-        state = self._current(table)
-        if len(state.upserts if table in COLLECTED_TABLES else state.writes) >= MAX_PENDING_WRITES:
-            outside_the_run = Store(self.spark, self.data_dir, self.root)
-            outside_the_run._versions = self._versions
-            outside_the_run.replace(table, self.read(table))
-
-    def _commit(self, table: Table, rows: DataFrame, version: Version) -> DataFrame:
-        given = rows.columns
-        typed = [f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in table.types.items()]
-        rows = rows.selectExpr(*typed, *(name for name in given if name not in table.types))
-        already_written = self.version_written(table)
-        folder = self._folder(table, (self._load(table, already_written) if already_written else version).writes[-1])
-        if not already_written:
-            rows.write.save(folder, table.file_format, partitionBy=list(table.partition_by) or None)
-            files.create_file(self.spark, self._version_file(table, version.number), json.dumps(asdict(version)))
-            self._versions[table.name] = version
-        return self.spark.read.load(folder, table.file_format, rows.schema).selectExpr(*rows.columns)
-
-    def _next(self, table: Table) -> Version:
-        version = Version(**asdict(self._current(table)))
-        version.number += 1
-        version.writes.append(f"v{version.number:08d}-{uuid.uuid4().hex[:8]}")
-        if self.run_id:
-            writer = self.run_id.partition("/")[0]
-            version.runs = {run: number for run, number in version.runs.items() if run.partition("/")[0] != writer}
-            version.runs[self.run_id] = version.number
-        return version
+        folders = state.folders
+        if folders and table.partition_by:
+            parts = (f"'{name}=' || coalesce(string({name}), '{_NULL_PARTITION}')" for name in table.partition_by)
+            partitions = {"/".join(row) for row in touched.selectExpr(*parts).distinct().collect()}
+            folders = [folder for folder in folders if unquote(folder.partition("/")[2]) in partitions]
+        carried = keep(self._scan(table, folders, self._not_taken_in(table, state))).withColumn("carried", F.lit(True))
+        written = self._commit(table, _typed(table, rows).unionByName(carried, allowMissingColumns=True), folders)
+        return written.where("carried IS NULL").drop("carried")
+
+    def _commit(self, table: Table, rows: DataFrame, replacing: Sequence[str] | None) -> DataFrame:
+        """An append replaces None. Any other write replaces some folders and all files delivered so far."""
+        rows, state = _typed(table, rows), self._current(table)
+        if earlier := self.version_written(table):
+            write_id = self._load(table, earlier).write_id
+        else:
+            number, is_append = state.number + 1, replacing is None
+            write_id = f"write_id=v{number:08d}-{uuid.uuid4().hex[:8]}{_APPENDED if is_append else ''}"
+            added = [write_id + partition for partition in self._write(table, rows, self._draft(table, write_id))]
+            runs = {run: made for run, made in state.runs.items() if _writer(run) != _writer(self.run_id or "")}
+            version = Version(
+                number,
+                write_id,
+                sorted({*state.folders} - {*(replacing or ())}) + added,
+                state.taken_in if is_append else self._delivered(table),
+                runs | ({self.run_id: number} if self.run_id else {}),
+            )
+            files.create_file(self.spark, self._version_file(table, number), json.dumps(asdict(version)))
+            self._adopt(table, version)
+        written = self.spark.read.load(f"{self.path(table)}/{write_id}", table.file_format, rows.schema)
+        return written.selectExpr(*rows.columns)
+
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> list[str]:
+        """Write rows and list the partitions made. Dates are many, so each one's rows are brought together first."""
+        if any(table.types[name] == "date" for name in table.partition_by):
+            rows = rows.hint("rebalance", *table.partition_by)
+        rows.write.save(folder, table.file_format, partitionBy=list(table.partition_by) or None)
+        made = files.matching(self.spark, files.escape_glob(folder) + "/*=*" * len(table.partition_by))
+        return [path.rpartition(folder.rpartition("/")[2])[2] for path in made]
+
+    def _scan(self, table: Table, folders: Sequence[str], delivered: Sequence[str]) -> DataFrame:
+        parts, source = [], self.collected_path(table)
+        if folders:
+            base = self.path(table)
+            paths, schema = [f"{base}/{folder}" for folder in folders], f"{table.ddl}, write_id string"
+            parts.append(self.spark.read.load(paths, table.file_format, schema, basePath=base))
+        if delivered:
+            layout = {"basePath": source} if any("=" in name for name in delivered) else {}
+            paths = [files.escape_glob(source + name) for name in delivered]
+            parts.append(_with_generated(table, self.spark.read.load(paths, "parquet", table.ddl, **layout)))
+        if not parts:
+            return _typed(table, self.spark.range(1).limit(0).drop("id"))
+        return reduce(DataFrame.union, (part.selectExpr(*table.types) for part in parts))
+
+    def _delivered(self, table: Table) -> list[str]:
+        """The collector's files, by their path below the table. Listed once, so that reads and writes agree."""
+        if table in COLLECTED_TABLES and table.name not in self._deliveries:
+            found = self.spark.read.schema(table.ddl).parquet(self.collected_path(table)).inputFiles()
+            self._deliveries[table.name] = sorted(files.below(self.spark, self.collected_path(table), found))
+        return self._deliveries.get(table.name, [])
+
+    def _not_taken_in(self, table: Table, state: Version) -> list[str]:
+        return sorted({*self._delivered(table)} - {*state.taken_in})
 
     def _current(self, table: Table) -> Version:
         if table.name not in self._versions:
-            newest = 0
-            if self._store_dir:
-                newest = files.count_files(self.spark, f"{self.root}/{table.name}/_versions", "*.json")
-            self._versions[table.name] = self._load(table, newest)
+            newest = files.last_number(self.spark, lambda n: self._version_file(table, n)) if self._store_dir else 0
+            self._adopt(table, self._load(table, newest))
         return self._versions[table.name]
 
+    def _adopt(self, table: Table, version: Version) -> None:
+        """Streams watch for appends, so those get their name only once committed, from whoever sees that first."""
+        if (write_id := version.write_id).endswith(_APPENDED):
+            files.finish_move(self.spark, self._draft(table, write_id), f"{self.path(table)}/{write_id}")
+        self._versions[table.name] = version
+
     def _load(self, table: Table, number: int) -> Version:
         if number == 0:
-            return Version(includes_collected=table in COLLECTED_TABLES)
+            return Version()
         return Version(**json.loads(files.read_file(self.spark, self._version_file(table, number))))
 
-    def _folder(self, table: Table, write_id: str) -> str:
-        return f"{self.root}/{table.name}/write_id={write_id}"
+    def _draft(self, table: Table, write_id: str) -> str:
+        return f"{self.path(table)}/{write_id.removesuffix(_APPENDED)}"
 
     def _version_file(self, table: Table, number: int) -> str:
-        return f"{self.root}/{table.name}/_versions/{number}.json"
+        return f"{self.path(table)}/_versions/{number}.json"
+
+
+def _writer(run_id: str) -> str:
+    return run_id.partition("/")[0]
+
+
+def _typed(table: Table, rows: DataFrame) -> DataFrame:
+    """All of a table's columns with their declared types, null where they are missing, and then any others."""
+    given = rows.columns
+    typed = [f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in table.types.items()]
+    return _with_generated(table, rows.selectExpr(*typed, *(name for name in given if name not in table.types)))
+
+
+def _with_generated(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.expr(sql) for name, sql in table.generated.items()}) if table.generated else rows

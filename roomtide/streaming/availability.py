@@ -15,12 +15,8 @@ _HISTORY_ORDER = ["checkin", *INSERT_ORDER]
 LATEST_AVAILABILITY = Table(
     "latest_availability", _READING | {"last_price": "bigint", "rows_seen": "bigint"}, upsert_key=tuple(ROOM)
 )
-# Keeping each room's last reading in files of its own lets a batch skip all files of settled nights.
 READING_HISTORY = Table(
-    "reading_history",
-    _READING | {"next_checkin": "date", "is_last": "boolean"},
-    upsert_key=(*ROOM, "checkin"),
-    partition_by=("is_last",),
+    "reading_history", _READING | {"next_checkin": "date"}, upsert_key=(*ROOM, "checkin"), partition_by=("checkin",)
 )
 SELLOUT_EVENTS = Table(
     "sellout_events",
@@ -34,6 +30,7 @@ SELLOUT_EVENTS = Table(
         "previous_available": "int",
     },
     upsert_key=(*ROOM, "checkin"),
+    partition_by=("checkin",),
 )
 
 
@@ -100,7 +97,7 @@ def _revise_events(rows: DataFrame, tables: Store) -> None:
             "previous_available": F.lag("available_rooms").over(history),
         }
     )
-    written = tables.upsert(READING_HISTORY, linked.withColumn("is_last", F.col("next_checkin").isNull()))
+    written = tables.upsert(READING_HISTORY, linked)
 
     revised, is_sold_out = written.where(F.col("previous_checkin").isNotNull()), F.col("available_rooms") == 0
     changes = revised.where(is_sold_out != (F.col("previous_available") == 0))

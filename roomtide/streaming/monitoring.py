@@ -7,7 +7,7 @@ from roomtide.functions.dates import seconds_between, shifted, time_slot
 from roomtide.operators import pages
 from roomtide.schemas import CHAIN, FETCH_ORDER, HOTEL_PAGES, PROBE, Table
 from roomtide.sources.store import Store
-from roomtide.streaming.runner import arrivals, first_deliveries, pages_to_parse, run_stateful_stream, run_stream
+from roomtide.streaming.runner import arrivals, first_deliveries, run_stateful_stream, run_stream
 
 THROTTLED_STATUSES = ("http_429", "http_403")
 RETRY_SECONDS = 3600
@@ -26,9 +26,14 @@ FETCH_WINDOWS = Table(
         "throttled": "bigint",
         "failure_rate": "double",
     },
+    provenance={"day": "date"},
+    generated={"day": "date(window_start)"},
     upsert_key=tuple(_WINDOW),
+    partition_by=("day",),
+)
+FETCH_LOG = Table(
+    "fetch_log", HOTEL_PAGES.pick(*PROBE, *FETCH_ORDER) | {"min_nights": "int"}, partition_by=("run_date",)
 )
-FETCH_LOG = Table("fetch_log", HOTEL_PAGES.pick(*PROBE, *FETCH_ORDER) | {"min_nights": "int"})
 RETRY_MATCHES = Table(
     "retry_matches",
     {
@@ -38,7 +43,9 @@ RETRY_MATCHES = Table(
         "retry_page_id": "bigint",
         "wait_seconds": "bigint",
     },
+    provenance={"run_date": "date"},
     upsert_key=("page_id",),
+    partition_by=("run_date",),
 )
 CRAWL_SESSIONS = Table(
     "crawl_sessions",
@@ -51,7 +58,10 @@ CRAWL_SESSIONS = Table(
         "checkins": "array<date>",
         "failed": "bigint",
     },
+    provenance={"last_day": "date"},
+    generated={"last_day": "date(last_fetch)"},
     upsert_key=(*_VISITOR, "first_fetch"),
+    partition_by=("last_day",),
 )
 
 
@@ -69,7 +79,8 @@ def stream_fetch_windows(
     """
     store = Store(spark, data_dir, store_dir)
     fetches = first_deliveries(arrivals(store, HOTEL_PAGES, files_per_batch).select(*FETCH_ORDER, "crawl", "status"))
-    return run_stateful_stream(store, "fetch_windows", fetches, _add_to_windows, follow).read(FETCH_WINDOWS)
+    store = run_stateful_stream(store, "fetch_windows", fetches, _add_to_windows, follow)
+    return store.read(FETCH_WINDOWS).select(*FETCH_WINDOWS.columns)
 
 
 def stream_retry_matches(
@@ -86,9 +97,10 @@ def stream_retry_matches(
     both sides are kept in the table `fetch_log`. Returns the matches.
     """
     store = Store(spark, data_dir, store_dir)
-    captured = pages.of_crawl(pages_to_parse(store, HOTEL_PAGES, files_per_batch), *pages.RETRYING_CRAWLS)
+    captured = pages.of_crawl(arrivals(store, HOTEL_PAGES, files_per_batch), *pages.RETRYING_CRAWLS)
     fetches = pages.with_state(captured).select(*FETCH_LOG.columns)
-    return run_stream(store, "retry_matches", fetches, _revise_matches, follow).read(RETRY_MATCHES)
+    store = run_stream(store, "retry_matches", fetches, _revise_matches, follow)
+    return store.read(RETRY_MATCHES).select(*RETRY_MATCHES.columns)
 
 
 def stream_crawl_sessions(
@@ -106,7 +118,7 @@ def stream_crawl_sessions(
     store = Store(spark, data_dir, store_dir)
     fetches = arrivals(store, HOTEL_PAGES, files_per_batch).select(*_VISITOR, *FETCH_ORDER, "checkin", "status")
     store = run_stateful_stream(store, "crawl_sessions", first_deliveries(fetches), _merge_sessions, follow)
-    sessions = store.read(CRAWL_SESSIONS).withColumnRenamed("checkins", "nights")
+    sessions = store.read(CRAWL_SESSIONS).drop("last_day").withColumnRenamed("checkins", "nights")
     return sessions.withColumn("nights", F.size("nights").cast("bigint"))
 
 
@@ -147,7 +159,8 @@ def _add_to_windows(fetches: DataFrame, tables: Store) -> None:
     }
     window_start = F.window("fetched_at", "1 hour", "15 minutes")["start"].alias("window_start")
     added = fetches.groupBy(window_start, "crawl").agg(*(count.alias(name) for name, count in counts.items()))
-    earlier = tables.read(FETCH_WINDOWS).join(added, _WINDOW, "left_semi").select(*added.columns)
+    recent = tables.read(FETCH_WINDOWS).where(F.col("day") >= _day_before_first(fetches))
+    earlier = recent.join(added, _WINDOW, "left_semi").select(*added.columns)
     totals = added.union(earlier).groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in counts))
     tables.upsert(FETCH_WINDOWS, totals.withColumn("failure_rate", F.col("failed") / F.col("page_count")))
 
@@ -166,7 +179,7 @@ def _revise_matches(fetches: DataFrame, tables: Store) -> None:
     )
     recent = tables.read(FETCH_LOG).where(F.col("run_date") >= arrived.agg(F.min("run_date")).scalar())
     nearby = recent.distinct().withColumn("hour", hour).join(touched, [*night, "hour"])
-    tables.upsert(RETRY_MATCHES, match_retries(nearby).where("is_due").select(*RETRY_MATCHES.columns))
+    tables.upsert(RETRY_MATCHES, match_retries(nearby).where("is_due").select(*RETRY_MATCHES.types))
 
 
 def _merge_sessions(fetches: DataFrame, tables: Store) -> None:
@@ -185,7 +198,7 @@ def _merge_sessions(fetches: DataFrame, tables: Store) -> None:
     first_fetch, last_fetch = F.col("first_fetch"), F.col("last_fetch")
     since, until = shifted(F.min("fetched_at"), -SESSION_GAP_SECONDS), shifted(F.max("fetched_at"), SESSION_GAP_SECONDS)
     touched = fetches.groupBy(*_VISITOR).agg(since.alias("since"), until.alias("until"))
-    recent = tables.read(CRAWL_SESSIONS).where(last_fetch >= fetches.agg(since).scalar())
+    recent = tables.read(CRAWL_SESSIONS).where(F.col("last_day") >= _day_before_first(fetches))
     stored = recent.join(touched, _VISITOR).where((last_fetch >= F.col("since")) & (first_fetch <= F.col("until")))
 
     in_order = Window.partitionBy(*_VISITOR).orderBy(first_fetch)
@@ -207,5 +220,9 @@ def _merge_sessions(fetches: DataFrame, tables: Store) -> None:
     tables.upsert(CRAWL_SESSIONS, merged.drop("session"), cleared=stored)
 
 
+def _day_before_first(fetches: DataFrame) -> Column:
+    return fetches.agg(F.min("fetched_at").cast("date") - 1).scalar()
+
+
 def _failures() -> Column:
     return F.count_if(F.col("status") != "ok")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from roomtide.operators import pages
 from roomtide.operators.merge import unknown_links
-from roomtide.operators.sightings import latest_daily_pages, master_rows, zero_fill
+from roomtide.operators.sightings import SNAPSHOT_FIELDS, latest_daily_pages, master_rows, zero_fill
 from roomtide.schemas import DAILY_SNAPSHOTS, HOTEL_LINKS, HOTEL_PAGES, ROOM, ROOM_MASTER, SEARCH_PAGES, STAY, Table
 from roomtide.sources.store import Store
-from roomtide.streaming.runner import is_first_arrival, pages_to_parse, run_stateful_stream, with_batch_time
+from roomtide.streaming.runner import arrivals, is_first_arrival, run_stateful_stream, with_batch_time
 
 LIVE_SNAPSHOTS = Table(
     "live_snapshots",
@@ -16,6 +16,7 @@ LIVE_SNAPSHOTS = Table(
         "page_id", "hotel_id", "room_id", "room_type", "available_rooms", "price", "checkin", "checkout", "origin"
     ),
     upsert_key=tuple(STAY),
+    partition_by=("checkin",),
 )
 NEW_LINKS = Table("new_links", {"link_key": "string", "link": "string"})
 
@@ -33,7 +34,8 @@ def stream_daily_snapshot(
     The state holds each stay's latest page. A newer page replaces all of the stay's rows; an older one changes none.
     """
     store = Store(spark, data_dir, store_dir)
-    latest = latest_daily_pages(pages.of_crawl(pages_to_parse(store, HOTEL_PAGES, files_per_batch), "daily"))
+    captured = pages.of_crawl(arrivals(store, HOTEL_PAGES, files_per_batch), "daily")
+    latest = latest_daily_pages(pages.with_state(captured, *SNAPSHOT_FIELDS))
 
     def replace_stays(stays: DataFrame, tables: Store) -> None:
         rows = zero_fill(stays, tables.read(ROOM_MASTER)).select(*LIVE_SNAPSHOTS.columns)
@@ -56,7 +58,7 @@ def stream_room_master(
     arrives, and come back as they are seen; so a later batch never deactivates a room seen in an earlier one.
     """
     store = Store(spark, data_dir, store_dir)
-    captured = pages.of_crawl(pages_to_parse(store, HOTEL_PAGES, files_per_batch), "master")
+    captured = pages.of_crawl(arrivals(store, HOTEL_PAGES, files_per_batch), "master")
     sightings = pages.sightings(captured, "room_id", "available", "price").where(F.col("room_id").isNotNull())
     # A row without a room stands for the visit itself, which even a failed page is.
     with_visits = with_batch_time(sightings.unionByName(captured.select("hotel_id"), allowMissingColumns=True))
@@ -82,7 +84,7 @@ def stream_new_links(
 ) -> DataFrame:
     """Append each link that the link table lacks to `new_links` when it is first seen, and return that table."""
     store = Store(spark, data_dir, store_dir)
-    found = with_batch_time(pages.found_links(pages_to_parse(store, SEARCH_PAGES, files_per_batch)))
+    found = with_batch_time(pages.found_links(arrivals(store, SEARCH_PAGES, files_per_batch)))
     distinct = found.groupBy("link_key").agg(F.min("link").alias("link"), is_first_arrival().alias("is_first"))
 
     def announce(links: DataFrame, tables: Store) -> None:

@@ -6,11 +6,11 @@ recorded under its batch number; a batch that is replayed after a stop finds the
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.schemas import Table
-from roomtide.session import default_settings, temporary_copy, use_all_cores
+from roomtide.session import default_settings, temporary_copy
 from roomtide.sources import files
 from roomtide.sources.store import Store
 
@@ -29,18 +29,23 @@ _MAX_FILE_AGE = "36500d"
 
 
 def arrivals(store: Store, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that appear in a collected table's folder, read with its declared schema."""
-    path = store.collected_path(table)
-    if files.is_file(store.spark, path):
+    """A collected table's new rows, with their declared schema: those delivered, and those that jobs append."""
+    spark, limits = store.spark, {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    delivered = file_stream(spark, store.collected_path(table), "parquet", table.ddl, **limits)
+    # Spark puts the columns that come from folder names last, also those of folders that do not exist yet.
+    in_files = table.pick(*(name for name in table.types if name not in table.partition_by))
+    layout = Table(table.name, in_files | {"write_id": "string"} | table.pick(*table.partition_by))
+    files.make_folder(spark, base := store.path(table))
+    appended = file_stream(spark, store.appended_pattern(table), "parquet", layout.ddl, basePath=base, **limits)
+    return delivered.unionByName(appended.drop("write_id"))
+
+
+def file_stream(spark: SparkSession, path: str, file_format: str, schema: str, **options) -> DataFrame:
+    """The rows of the files that appear at a path, however old those files are."""
+    if files.is_file(spark, path):
         # A file stream refuses the name of a single file, but accepts a pattern that matches it.
         path = f"{files.escape_glob(path[:-1])}[{path[-1]}]"
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return store.spark.readStream.schema(table.ddl).options(maxFileAge=_MAX_FILE_AGE, **limits).parquet(path)
-
-
-def pages_to_parse(store: Store, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """`arrivals`, spread over all cores if the folder is too small to keep them busy by itself."""
-    return use_all_cores(arrivals(store, table, files_per_batch), scan=store.read(table))
+    return spark.readStream.load(path, file_format, schema, maxFileAge=_MAX_FILE_AGE, **options)
 
 
 def with_batch_time(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ import hashlib
 import itertools
 import json
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -75,4 +74,9 @@ def test_landed_pages_are_archived_once_and_unchanged(collector, tmp_path):
     assert rows_of(archive, "page_id", "html_bytes", "html_sha256") == [(0, None, None), *digests]
     assert set(rows_of(archive, "fetched_at")) == {(datetime(2024, 11, 11, 12, 0, 0, 1),)}
     assert collector.stored(QUARANTINED_LINES, "line") == [(line,) for line in sorted(bad_lines)]
-    assert Path(collector.store().folders(HOTEL_PAGES)[0], "run_date=2024-11-11", "crawl=daily").is_dir()
+    assert collector.store().folders(HOTEL_PAGES)[0].endswith("/run_date=2024-11-11/crawl=daily")
+
+    # Had a later run opened an old file, it would have quarantined this.
+    (landing / "first.json").write_text("changed after it was loaded")
+    collector.run(ingest_page_files, landing_dir=str(landing))
+    assert len(collector.stored(QUARANTINED_LINES)) == len(bad_lines)

@@ -6,7 +6,7 @@ import pytest
 
 from roomtide.cli import find_jobs
 from roomtide.schemas import DAILY_SNAPSHOTS, ROOM_MASTER
-from tests.support import Collector, rows_of
+from tests.support import DAY, Collector, rows_of
 
 JOBS = find_jobs()
 ROWS_ABOUT_TABLES = {"run_crawl_cycle": 5, "cascade_delete_hotels": 6, "reload_tables_from_dump": 48}
@@ -17,8 +17,8 @@ def results(spark, tmp_path_factory, side_by_side):
     folder, landing = tmp_path_factory.mktemp("empty"), tmp_path_factory.mktemp("landing")
 
     def run(name: str) -> list:
-        options = {"landing_dir": str(landing)} if name == "ingest_page_files" else {}
-        return Collector(spark, folder / name).run(JOBS[name], **options).collect()
+        required = {"ingest_page_files": {"landing_dir": str(landing)}, "run_crawl_cycle": {"run_date": DAY}}
+        return Collector(spark, folder / name).run(JOBS[name], **required.get(name, {})).collect()
 
     return side_by_side(test_every_job_runs_on_empty_tables, run)
 

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomtide import session
-from roomtide.schemas import HOTEL_LINKS, Table
-from roomtide.sources import store as store_module
+from roomtide.schemas import DAILY_SNAPSHOTS, HOTEL_LINKS, Table
+from roomtide.sources import files
 from roomtide.sources.store import Store
+from tests.support import day, rows_of
 
 COUNTS = Table("counts", {"name": "string", "amount": "int"}, upsert_key=("name",))
 
@@ -74,8 +75,7 @@ def test_a_write_based_on_a_stale_read_is_refused(collector, links):
     assert len(collector.stored(HOTEL_LINKS)) == 3
 
 
-def test_upserts_replace_and_clear_whole_keys_across_a_rewrite(spark, collector, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_WRITES", 3)
+def test_upserts_replace_and_clear_whole_keys(spark, collector):
     steps = [
         ([("a", 1), ("a", 2), ("b", 1), ("c", 1)], [], [("a", 1), ("a", 2), ("b", 1), ("c", 1)]),
         ([("a", 3)], ["a", "b"], [("a", 3), ("c", 1)]),
@@ -86,15 +86,40 @@ def test_upserts_replace_and_clear_whole_keys_across_a_rewrite(spark, collector,
         keys = spark.createDataFrame([(name,) for name in cleared], "name string")
         collector.store(f"stream/{number}").upsert(COUNTS, spark.createDataFrame(rows, COUNTS.ddl), keys)
         assert collector.stored(COUNTS) == expected
-    assert len(collector.store().folders(COUNTS)) == 2
-
-
-def test_many_small_appends_do_not_pile_up(spark, collector, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_WRITES", 3)
-    for number in range(7):
-        collector.store(f"stream/{number}").append(COUNTS, spark.createDataFrame([("a", number)], COUNTS.ddl))
-    assert collector.stored(COUNTS) == [("a", number) for number in range(7)]
-    assert len(collector.store().folders(COUNTS)) <= 3
+    assert len(collector.store().folders(COUNTS)) == 1
+
+
+def test_a_change_rewrites_only_its_own_days_and_a_read_is_a_pruned_scan(spark, collector):
+    collector.add(DAILY_SNAPSHOTS, *({"checkin": day(n), "hotel_id": hotel} for n in range(3) for hotel in (1, 2)))
+    collector.store().delete(DAILY_SNAPSHOTS, "false")
+    before = collector.store().folders(DAILY_SNAPSHOTS)
+    collector.store().delete(DAILY_SNAPSHOTS, f"checkin = '{day(1)}' AND hotel_id = 2")
+    assert set(before) - set(collector.store().folders(DAILY_SNAPSHOTS)) == {before[1]}
+
+    one_night = collector.store().read(DAILY_SNAPSHOTS).where(F.col("checkin") == day(1))
+    plan = one_night._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(one_night, "hotel_id") == [(1,)] and len(collector.stored(DAILY_SNAPSHOTS)) == 5
+    assert "PartitionFilters: [isnotnull(checkin" in plan and "Join" not in plan and "Union" not in plan
+
+
+@pytest.mark.parametrize("where", ["true", "id > 0"])
+def test_a_file_that_arrives_during_or_after_a_change_is_not_affected_by_it(collector, links, where):
+    job = collector.store()
+    changed = job.read(HOTEL_LINKS).where("id = 2")
+    collector.add(HOTEL_LINKS, {"id": 3})
+    job.replace(HOTEL_LINKS, changed, where)
+    delivered = collector.add(HOTEL_LINKS, {"id": 4})
+    delivered.rename(delivered.with_name("late [1] 100%.parquet"))
+    assert collector.stored(HOTEL_LINKS, "id") == [(2,), (3,), (4,)]
+    collector.store().delete(HOTEL_LINKS, "id = 3")
+    assert collector.stored(HOTEL_LINKS, "id") == [(2,), (4,)]
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 7, 8, 9])
+def test_the_newest_version_is_found_without_a_listing(spark, tmp_path, count):
+    for number in range(1, count + 1):
+        (tmp_path / str(number)).touch()
+    assert files.last_number(spark, lambda number: f"{tmp_path}/{number}") == count
 
 
 def test_a_trial_run_writes_below_the_shared_folder(spark, collector, links):

@@ -7,13 +7,20 @@ from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomtide.cli import find_jobs
 from roomtide.expected_sql import expected_sql
+from roomtide.jobs.compaction import compact_daily_snapshots
 from roomtide.schemas import DAILY_SNAPSHOTS, HOTEL_PAGES, ROOM_MASTER, SEARCH_PAGES
-from roomtide.sources import files, store
+from roomtide.sources import files
 from roomtide.streaming.availability import LATEST_AVAILABILITY, stream_latest_availability, stream_sellout_events
-from roomtide.streaming.monitoring import stream_crawl_sessions, stream_retry_matches
+from roomtide.streaming.monitoring import (
+    FETCH_WINDOWS,
+    stream_crawl_sessions,
+    stream_fetch_windows,
+    stream_retry_matches,
+)
 from roomtide.streaming.pages import stream_daily_snapshot, stream_room_master
 from tests.odd_tables import OddTables
 from tests.support import assert_matches_sql, at, day, min_stay_page, page, room_row, rooms_page, rows_of, run_sql
@@ -56,9 +63,8 @@ def test_shuffled_files_and_a_crash_after_a_write_change_nothing(collector, monk
 
 
 @pytest.mark.parametrize("name", ["stream_sellout_events", "stream_retry_matches", "stream_crawl_sessions"])
-def test_rows_in_rough_time_order_across_table_rewrites(collector, monkeypatch, name):
+def test_rows_in_rough_time_order(collector, name):
     """Here each batch touches only a short period, so what it leaves unread must really not matter."""
-    monkeypatch.setattr(store, "MAX_PENDING_WRITES", 3)
     table, clock = (DAILY_SNAPSHOTS, "checkin") if name == "stream_sellout_events" else (HOTEL_PAGES, "fetched_at")
     rows = sorted(next(rows for one, rows in OddTables(seed=4).all() if one == table), key=lambda row: row[clock])
     dice, batches = random.Random(0), defaultdict(list)
@@ -70,6 +76,36 @@ def test_rows_in_rough_time_order_across_table_rewrites(collector, monkeypatch,
     assert_matches_sql(result, name, collector.data_dir)
 
 
+def test_forty_batches_never_rewrite_an_earlier_day(spark, collector):
+    for offset in range(40):
+        collector.add(HOTEL_PAGES, {"fetched_at": at(offset * 24 * 3600)})
+    collector.spark = spark.newSession()
+    collector.spark.conf.set("spark.sql.shuffle.partitions", "1")
+    assert collector.run(stream_fetch_windows, files_per_batch=1).count() == 4 * 40
+    ever_written = sorted(map(str, (collector.store_dir / FETCH_WINDOWS.name).glob("*/day=*")))
+    assert len(ever_written) == 40 and ever_written == collector.store().folders(FETCH_WINDOWS)
+
+
+def test_streams_see_committed_appends_once_and_nothing_else(spark, collector, monkeypatch):
+    def append(count: int) -> None:
+        values = "1 AS hotel_id", "11 AS room_id", f"{count} AS available_rooms", f"DATE '{day(count)}' AS checkin"
+        collector.store().append(DAILY_SNAPSHOTS, spark.range(count, count + 1).selectExpr("id", *values))
+
+    def power_cut(*arguments) -> None:
+        raise RuntimeError("power cut")
+
+    collector.add(DAILY_SNAPSHOTS, {"room_id": 11, "available_rooms": 0})
+    assert rows_of(collector.run(stream_latest_availability), "available_rooms", "rows_seen") == [(0, 1)]
+    for count, failing_step in [(9, "create_file"), (2, "finish_move")]:
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+            patch.setattr(files, failing_step, power_cut)
+            append(count)
+    assert rows_of(collector.run(stream_latest_availability), "available_rooms", "rows_seen") == [(2, 2)]
+    append(3)
+    collector.run(compact_daily_snapshots)
+    assert rows_of(collector.run(stream_latest_availability), "checkin", "rows_seen") == [(day(3), 3)]
+
+
 def test_a_following_stream_takes_up_files_as_they_come(spark, collector):
     with ThreadPoolExecutor(1) as background:
         running = background.submit(collector.run, stream_latest_availability, follow=True)
@@ -83,9 +119,13 @@ def test_a_following_stream_takes_up_files_as_they_come(spark, collector):
                 query.processAllAvailable()
                 query.processAllAvailable()
                 assert collector.stored(LATEST_AVAILABILITY, "available_rooms") == [(count,)]
+            later = collector.store().read(DAILY_SNAPSHOTS).limit(1).withColumn("checkin", F.lit(day(1)))
+            collector.store().append(DAILY_SNAPSHOTS, later)
+            query.processAllAvailable()
+            query.processAllAvailable()
         finally:
             query.stop()
-    assert rows_of(running.result(), "rows_seen") == [(2,)]
+    assert rows_of(running.result(), "checkin", "rows_seen") == [(day(1), 3)]
 
 
 def test_a_newer_page_replaces_a_stay_even_with_no_rows(collector):

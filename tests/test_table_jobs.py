@@ -19,9 +19,8 @@ from roomtide.schemas import (
     ROOM_MASTER,
     ROOMS,
 )
-from roomtide.sources import files
 from tests.odd_tables import OddTables
-from tests.support import at, day, page, room_row, rooms_page, rows_of
+from tests.support import at, day, fail_commits_to, page, room_row, rooms_page, rows_of
 
 
 @pytest.fixture
@@ -36,15 +35,6 @@ def text_lines(collector, table) -> list[str]:
     return sorted(line for part in Path(folder).glob("*.txt") for line in part.read_text("utf-8").splitlines())
 
 
-def fail_commits_to(patch, table) -> None:
-    def commit(spark, path, content, create_file=files.create_file):
-        if f"/{table.name}/" in path:
-            raise RuntimeError("power cut")
-        create_file(spark, path, content)
-
-    patch.setattr(files, "create_file", commit)
-
-
 @pytest.mark.parametrize(
     ("job", "table", "key"),
     [
@@ -95,18 +85,18 @@ def test_a_job_changes_only_its_own_column_of_stored_rows(stocked, job, table, c
 
 
 def test_a_stopped_cycle_ends_like_a_clean_one(spark, stocked, tmp_path, monkeypatch):
-    clean_counts = rows_of(stocked.run(run_crawl_cycle))
+    clean_counts = rows_of(stocked.run(run_crawl_cycle, run_date=day(0)))
     clean_tables = [stocked.stored(stage.table) for stage in STAGES]
 
     stocked.store_dir = tmp_path / "second store"
-    assert rows_of(stocked.run(run_crawl_cycle, stage="collect_links")) == clean_counts[:1]
+    assert rows_of(stocked.run(run_crawl_cycle, run_date=day(0), stage="collect_links")) == clean_counts[:1]
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
         fail_commits_to(patch, DAILY_SNAPSHOTS)
-        stocked.run(run_crawl_cycle)
+        stocked.run(run_crawl_cycle, run_date=day(0))
     assert not stocked.store().folders(DAILY_SNAPSHOTS)
     finished = stocked.store().folders(ROOM_MASTER)
 
-    assert rows_of(stocked.run(run_crawl_cycle)) == clean_counts
+    assert rows_of(stocked.run(run_crawl_cycle, run_date=day(0))) == clean_counts
     assert [stocked.stored(stage.table) for stage in STAGES] == clean_tables
     assert stocked.store().folders(ROOM_MASTER) == finished
 
@@ -279,9 +269,10 @@ def test_resuming_deletes_only_that_days_rows_of_the_shards_last_hotel(collector
 def test_month_requests_are_filed_per_shard_with_later_nights_first(spark, collector):
     collector.add(HOTELS, *({"hotel_id": hotel} for hotel in range(4)))
     collector.run(resume.resume_month_run)
-    (folder,) = collector.store().folders(resume.MONTH_REQUESTS)
-    for shard in (0, 1):
-        parts = sorted(Path(folder, f"shard={shard}").glob("*.parquet"))
+    folders = [Path(folder) for folder in collector.store().folders(resume.MONTH_REQUESTS)]
+    assert [folder.name for folder in folders] == ["shard=0", "shard=1"]
+    for folder in folders:
+        parts = sorted(folder.glob("*.parquet"))
         priorities = [row.priority for part in parts for row in spark.read.parquet(str(part)).collect()]
         assert priorities == sorted([*range(30)] * 2, reverse=True)
 
@@ -311,7 +302,9 @@ def test_a_spot_check_takes_a_name_and_hotels(stocked):
     [
         (hotels.update_hotel_details, {"mode": "urgent"}),
         (snapshots.take_daily_snapshot, {"shard": 2}),
-        (run_crawl_cycle, {"stage": "everything"}),
+        (run_crawl_cycle, {"stage": "everything", "run_date": day(0)}),
+        (run_crawl_cycle, {}),
+        (discovery.plan_api_requests, {"regions_file": "regions.txt", "imported_regions": True}),
         (backfill.backfill_snapshots, {"first_night": day(1), "last_night": day(0)}),
     ],
 )
