@@ -42,9 +42,9 @@ def plans_of(spark):
         computed[context.getLocalProperty("job under test")].append(rows)
         create(writer, rows)
 
-    def plans_of(name: str, *folders) -> list[str]:
+    def plans_of(name: str, *folders, **options) -> list[str]:
         context.setLocalProperty("job under test", name)
-        result = JOBS[name](spark, *map(str, folders))
+        result = JOBS[name](spark, *map(str, folders), **options)
         return [final_plan(rows) for rows in (*computed.pop(name, ()), result)]
 
     for setting, value in LARGE_TABLES.items():
@@ -90,6 +90,20 @@ def test_a_later_snapshot_also_reads_pages_once(spark, plans_of, sample_data, tm
     assert len(PAGE_SCAN.findall("\n".join(plans_of("take_daily_snapshot", *folders)))) == 1
 
 
+@pytest.mark.parametrize("name", ["take_daily_snapshot", "take_month_snapshot"])
+def test_a_snapshot_parses_nothing_while_no_page_is_new(spark, plans_of, sample_data, tmp_path, name):
+    folders = str(sample_data / "sf0.001"), str(tmp_path)
+    assert PAGE_SCAN.findall("\n".join(plans_of(name, *folders)))
+    assert not PAGE_SCAN.findall("\n".join(plans_of(name, *folders)))
+
+
+@pytest.mark.parametrize("name", ["update_hotel_details", "refresh_room_master", "run_master_crawl"])
+def test_hotels_are_selected_before_their_pages_are_parsed(plans_of, sample_data, name):
+    (plan,) = filter(PAGE_SCAN.search, plans_of(name, sample_data / "sf0.01", mode="priority"))
+    above_the_scan = plan[: PAGE_SCAN.search(plan).start()]
+    assert above_the_scan.rindex("LeftSemi") > above_the_scan.rindex("Generate")
+
+
 def test_one_listing_on_most_hotels_is_split(plans_of, collector):
     for part in range(4):
         collector.add(HOTELS, *({"hotel_id": hotel} for hotel in range(part, 4000, 4)))
