@@ -1,6 +1,6 @@
 """Prices over time, across countries and against the neighbourhood."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.binding import computed_once
@@ -8,9 +8,11 @@ from roomtide.functions.dates import month_start
 from roomtide.functions.hotels import position
 from roomtide.functions.numbers import MISREAD_FACTOR
 from roomtide.functions.text import UNKNOWN, label
+from roomtide.operators.keyed import join_summary
 from roomtide.operators.neighbours import neighbour_medians
 from roomtide.operators.readings import is_one_night_price, night_by_night, readings
 from roomtide.schemas import DAILY_SNAPSHOTS, HOTELS, ROOM, ROOM_MASTER
+from roomtide.session import materialize
 from roomtide.sources.store import Store
 
 PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -50,14 +52,27 @@ def misread_prices(
 ) -> DataFrame:
     """The one-night readings whose price had cents that were stored as digits, with the `corrected_price`.
 
-    They are told by costing at least `min_ratio` times their room's `usual_price`, the median of its readings.
+    They are told by costing at least `min_ratio` times their room's `usual_price`. As all of a room's or a hotel's
+    prices can be misread, that is narrowed down from the market's median to the hotel's lower quartile, the master
+    price and the room's own lower quartile, skipping each level that is itself `min_ratio` times the one before.
     """
-    usual_price = F.median("price").over(Window.partitionBy(*ROOM))
+    store = Store(spark, data_dir, store_dir)
+    priced = materialize(_priced_readings(store))
+    rooms = materialize(priced.groupBy(*ROOM).agg(_quantile("price", 0.25).alias("of_room")))
+    hotels = rooms.groupBy("hotel_id").agg(_quantile("of_room", 0.25).alias("of_hotel"))
+    master = store.read(ROOM_MASTER).where(F.col("price") > 0).select(*ROOM, F.col("price").alias("of_master"))
+    levels = join_summary(rooms, hotels, ["hotel_id"]).join(master, ROOM, "left")
+    (of_market,) = hotels.agg(_quantile("of_hotel", 0.5)).first()
+    usual_price = F.aggregate(
+        F.array("of_hotel", "of_master", "of_room"),
+        F.lit(of_market).cast("double"),
+        lambda wider, narrower: F.when(narrower < wider * min_ratio, narrower).otherwise(wider),
+    )
     corrected = (F.col("price").cast("decimal(19,0)") / MISREAD_FACTOR).cast("decimal(19,2)")
     return (
-        _priced_readings(Store(spark, data_dir, store_dir))
-        .select(*ROOM, "checkin", "price", usual_price.alias("usual_price"), corrected.alias("corrected_price"))
+        priced.join(levels.select(*ROOM, usual_price.alias("usual_price")), ROOM)
         .where(F.col("price") >= F.col("usual_price") * min_ratio)
+        .select(*ROOM, "checkin", "price", "usual_price", corrected.alias("corrected_price"))
     )
 
 
@@ -102,3 +117,8 @@ def nearby_price_index(
 
 def _priced_readings(store: Store) -> DataFrame:
     return readings(store.read(DAILY_SNAPSHOTS), "price", "checkout").where(is_one_night_price())
+
+
+def _quantile(prices: str, fraction: float) -> Column:
+    """Exact, from a count per distinct price, which each task gathers before the shuffle."""
+    return F.expr(f"percentile_disc({fraction}) WITHIN GROUP (ORDER BY {prices})")
