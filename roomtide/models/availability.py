@@ -36,15 +36,18 @@ def forecast_availability(
     *,
     first_night: date = defaults.HOLDOUT_FIRST_NIGHT,
     last_night: date = defaults.HOLDOUT_LAST_NIGHT,
+    label_nights: int | None = None,
 ) -> DataFrame:
     """Fit and save the model on the readings before `first_night`, and try it on those up to `last_night`.
 
     Returns each held-out reading's `actual` count, its room's mean as the `baseline`, and the `predicted` count.
-    The root mean squared errors of both are listed in `availability_model`.
+    The root mean squared errors of both are listed in `availability_model`. The model learns to forecast the last
+    `label_nights` before `first_night`, by default as many as are held out, from all nights before those.
     """
     store = Store(spark, data_dir, store_dir)
     known = _readings_until(store, last_night)
-    examples, held_out = _examples(known, known.where(F.col("checkin") >= first_night), first_night, last_night)
+    later = known.where(F.col("checkin") >= first_night)
+    examples, held_out = _examples(known, later, first_night, label_nights or (last_night - first_night).days + 1)
     model = _fit(examples)
     actual = F.col("available_rooms").alias("actual")
     forecasts = _predict(model, held_out).select(*ROOM, "checkin", actual, "baseline", "predicted")
@@ -60,18 +63,19 @@ def forecast_missing_nights(
     *,
     first_night: date = defaults.OUTAGE_FIRST_NIGHT,
     last_night: date = defaults.OUTAGE_LAST_NIGHT,
+    label_nights: int | None = None,
 ) -> DataFrame:
     """Estimate the rooms free on each night of an outage for which an active room with a history has no reading.
 
     Uses the store's saved model, or fits one if there is none. `available_rooms` is the `predicted` count as a
-    whole number, within the room's capacity if that is known.
+    whole number, within the room's capacity if that is known. `label_nights` is as in `forecast_availability`.
     """
     store = Store(spark, data_dir, store_dir)
     known = _readings_until(store, last_night)
     nights = F.explode(F.sequence(F.lit(first_night), F.lit(last_night))).alias("checkin")
     due = store.read(ROOM_MASTER).where("active").select(*ROOM, "max_available", nights)
     missing = due.join(known.where(F.col("checkin") >= first_night), [*ROOM, "checkin"], "left_anti")
-    examples, targets = _examples(known, missing, first_night, last_night)
+    examples, targets = _examples(known, missing, first_night, label_nights or (last_night - first_night).days + 1)
     model = training.load(store, MODEL) or _fit(examples)
     capacity = F.when(F.col("max_available") > 0, F.col("max_available")).otherwise(F.ceil("predicted"))
     return _predict(model, targets).select(
@@ -87,9 +91,9 @@ def _readings_until(store: Store, last_night: date) -> DataFrame:
     return materialize(readings(as_observed(store.read(DAILY_SNAPSHOTS)).where(F.col("checkin") <= last_night)))
 
 
-def _examples(known: DataFrame, targets: DataFrame, first_night: date, last_night: date) -> tuple[DataFrame, DataFrame]:
-    """With features: the readings of an equally long gap just before the real one, to learn from, and the targets."""
-    rehearsal, night = first_night - (last_night - first_night) - timedelta(days=1), F.col("checkin")
+def _examples(known: DataFrame, targets: DataFrame, first_night: date, nights: int) -> tuple[DataFrame, DataFrame]:
+    """With features: the readings of some `nights` just before the gap, to learn from, and the targets."""
+    rehearsal, night = first_night - timedelta(days=nights), F.col("checkin")
     rows = known.where((night >= rehearsal) & (night < first_night)).unionByName(targets, allowMissingColumns=True)
     origin = F.when(night < first_night, rehearsal).otherwise(first_night)
     described = materialize(_with_features(rows.withColumn("origin", origin), known, [rehearsal, first_night]))

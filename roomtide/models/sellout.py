@@ -1,5 +1,6 @@
 """Predicting which rooms will be sold out the next night, by logistic regression on each room's own past."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -7,12 +8,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomtide import defaults
 from roomtide.models import training
-from roomtide.operators.readings import as_observed, night_by_night, readings
+from roomtide.operators.readings import as_observed, is_usable, night_by_night, readings
 from roomtide.schemas import DAILY_SNAPSHOTS, ROOM
 from roomtide.session import materialize
 from roomtide.sources.store import Store
@@ -23,6 +24,9 @@ FEATURES = ["level_last_night", "level_last_week", "weekday_effect", "sellout_od
 # A rate measured on few nights is drawn towards a wider one, as if this many more nights had shown that.
 _PRIOR_NIGHTS = 2
 _PRIOR_SELLOUT_RATE = 0.2
+_RECENT_READINGS = 7
+
+Total = Callable[[Column], Column]
 
 
 def predict_sellout(
@@ -53,15 +57,13 @@ def predict_sellout(
 def score_next_night(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The `probability` that each room read on the latest night is sold out on the night after.
 
-    Uses the store's saved model, or fits one on all readings if there is none.
+    Uses the store's saved model, which takes one aggregate per room, or else first fits one on all readings.
     """
     store = Store(spark, data_dir, store_dir)
-    known = materialize(readings(as_observed(store.read(DAILY_SNAPSHOTS))))
-    latest = known.where(F.col("checkin") == known.agg(F.max("checkin")).scalar())
-    coming = latest.select(*ROOM, (F.col("checkin") + 1).alias("checkin"))
-    examples = materialize(_with_features(known.unionByName(coming, allowMissingColumns=True)))
-    model = training.load(store, MODEL) or _fit(examples.where(F.col("sold_out").isNotNull()))
-    return _predict(model, examples.where(F.col("sold_out").isNull())).select(*ROOM, "checkin", "probability")
+    snapshots = as_observed(store.read(DAILY_SNAPSHOTS))
+    model = training.load(store, MODEL) or _fit(materialize(_with_features(readings(snapshots))))
+    latest_night = snapshots.where(is_usable()).agg(F.max("checkin")).scalar()
+    return _predict(model, _features_after(readings(snapshots), latest_night)).select(*ROOM, "checkin", "probability")
 
 
 def _fit(examples: DataFrame) -> PipelineModel | None:
@@ -80,24 +82,50 @@ def _with_features(room_readings: DataFrame) -> DataFrame:
     history = night_by_night()
     before = history.rowsBetween(Window.unboundedPreceding, -1)
     same_weekday = before.partitionBy(*ROOM, F.weekday("checkin"))
-    sold_out = F.col("available_rooms") == 0
-    label, level = sold_out.cast("double"), F.log1p("available_rooms")
+    features = _habits(lambda value: F.sum(value).over(before), lambda value: F.sum(value).over(same_weekday)) | {
+        "level_last_night": F.lag(_level()).over(history),
+        "level_last_week": F.avg(_level()).over(history.rowsBetween(-_RECENT_READINGS, -1)),
+    }
+    follows = F.lag("checkin").over(history) == F.col("checkin") - 1
+    examples = room_readings.withColumns(features | {"sold_out": _label() == 1, "label": _label(), "follows": follows})
+    return examples.where("follows").select(*ROOM, "checkin", "sold_out", "label", *FEATURES)
+
+
+def _features_after(room_readings: DataFrame, latest_night: Column) -> DataFrame:
+    """The features of the coming night alone, for the rooms that were read on the latest."""
+    same_weekday = F.weekday("checkin") == F.weekday("coming")
+    latest_first = F.sort_array(F.collect_list(F.struct("checkin", "level")), asc=False)
+    recent = F.slice(latest_first["level"], 1, _RECENT_READINGS)
+    features = _habits(F.sum, lambda value: F.sum(F.when(same_weekday, value))) | {
+        "level_last_night": recent[0],
+        "level_last_week": F.aggregate(recent, F.lit(0.0), lambda total, level: total + level) / F.size(recent),
+    }
+    rooms = room_readings.withColumns({"coming": latest_night + 1, "level": _level()}).groupBy(*ROOM, "coming")
+    described = rooms.agg(F.max("checkin").alias("last_read"), *(features[name].alias(name) for name in FEATURES))
+    return described.where(F.col("last_read") == F.col("coming") - 1).withColumnRenamed("coming", "checkin")
+
 
-    def smoothed(value: Column, nights: WindowSpec, prior: Column | float) -> Column:
-        total = F.coalesce(F.sum(value).over(nights), F.lit(0.0))
-        return (total + _PRIOR_NIGHTS * prior) / (F.count("*").over(nights) + _PRIOR_NIGHTS)
+def _habits(total: Total, weekday_total: Total) -> dict[str, Column]:
+    """The features that follow from sums over a room's earlier nights, and over those of the same weekday."""
+
+    def smoothed(value: Column, add_up: Total, prior: Column | float) -> Column:
+        amount, nights = (F.coalesce(add_up(each), F.lit(0.0)) for each in (value, F.lit(1.0)))
+        return (amount + _PRIOR_NIGHTS * prior) / (nights + _PRIOR_NIGHTS)
 
     def log_odds(rate: Column) -> Column:
         return F.log(rate / (1 - rate))
 
-    usual_level, rate = F.avg(level).over(before), smoothed(label, before, _PRIOR_SELLOUT_RATE)
-    features = {
-        "level_last_night": F.lag(level).over(history),
-        "level_last_week": F.avg(level).over(history.rowsBetween(-7, -1)),
-        "weekday_effect": smoothed(level, same_weekday, usual_level) - usual_level,
+    usual_level, rate = total(_level()) / total(F.lit(1.0)), smoothed(_label(), total, _PRIOR_SELLOUT_RATE)
+    return {
+        "weekday_effect": smoothed(_level(), weekday_total, usual_level) - usual_level,
         "sellout_odds": log_odds(rate),
-        "weekday_sellout_odds": log_odds(smoothed(label, same_weekday, rate)),
+        "weekday_sellout_odds": log_odds(smoothed(_label(), weekday_total, rate)),
     }
-    follows = F.lag("checkin").over(history) == F.col("checkin") - 1
-    examples = room_readings.withColumns(features | {"sold_out": sold_out, "label": label, "follows": follows})
-    return examples.where("follows").select(*ROOM, "checkin", "sold_out", "label", *FEATURES)
+
+
+def _level() -> Column:
+    return F.log1p("available_rooms")
+
+
+def _label() -> Column:
+    return (F.col("available_rooms") == 0).cast("double")
