@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -53,7 +53,19 @@ _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _NAMED, _MAIN, _ARTICLE = 1, 2, 4
 _PARAGRAPH_WORDS = 15
 
+# A comment, a tag or a declaration, each of which the end of the page may cut off.
+_MARKUP = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"""|<(?P<is_end>/?)(?P<name>[A-Za-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
+    r"|<[!?/][^>]*+>?",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_SELF_CLOSED = re.compile(r"""[\s"']?/""")
+_END_OF_RAW_TEXT = {tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea", "title")}
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read numbers of thousands of digits. Eight are enough to be out of range.
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -88,9 +100,21 @@ class Block(NamedTuple):
 
 def text_blocks(html: str) -> list[Block]:
     """A page's non-empty blocks in order, with references decoded and each run of white space as one space."""
-    reader = _BlockReader()
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    reader.close()
+    reader, place = _BlockReader(), 0
+    html = _ENDLESS_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}"))
+    while markup := _MARKUP.search(html, place):
+        reader.add_text(unescape(html[place : markup.start()]))
+        place, tag = markup.end(), (markup["name"] or "").lower()
+        if markup["is_end"]:
+            reader.end_tag(tag)
+        elif tag:
+            reader.start_tag(tag, {name.lower(): value for name, value in _ATTRIBUTE.findall(markup["rest"])})
+            if _SELF_CLOSED.fullmatch(markup["rest"][-2:]):
+                reader.end_tag(tag)
+            elif tag in _END_OF_RAW_TEXT:
+                place = _END_OF_RAW_TEXT[tag].search(html, place).start()
+    reader.add_text(unescape(html[place:]))
+    reader.end_block()
     return reader.blocks
 
 
@@ -146,11 +170,10 @@ def _around(headline: _Element, prose: list[float]) -> range:
     return range(len(prose))
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Keeps only the open elements, so time is linear in the page however badly it nests."""
 
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [_Element()]
         self._depths: dict[str, list[int]] = defaultdict(list)
@@ -158,20 +181,19 @@ class _BlockReader(HTMLParser):
         self._link_pieces: list[str] = []
         self._in_link = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS and not self._in_hidden_inline():
-            self._end_block()
+            self.end_block()
             while (block := self._block()).tag == "p" or block.tag in _ENDS_SIBLING.get(tag, ()):
                 self._close_from(block.block_depth)
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         elif tag not in _VOID:
-            attributes = dict(attrs)
             self._in_link = "href" in attributes if tag == "a" else self._in_link
             self._depths[tag].append(len(self._open))
             self._open.append(self._element(tag, attributes))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         self._in_link &= tag != "a"
         if not self._depths[tag]:
             return
@@ -179,26 +201,34 @@ class _BlockReader(HTMLParser):
         if depth > self._open[-1].block_depth:
             self._close_from(depth)
         elif tag in _BLOCKS or self._open[depth].furniture is not self._open[depth - 1].furniture:
-            self._end_block()
+            self.end_block()
             self._close_from(depth)
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_hidden:
+    def add_text(self, data: str) -> None:
+        if data and not self._open[-1].is_hidden:
             self._pieces.append(data)
             if self._in_link:
                 self._link_pieces.append(data)
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+    def end_block(self) -> None:
+        if words := "".join(self._pieces).split():
+            text, element = " ".join(words), self._block()
+            linked = len("".join("".join(self._link_pieces).split()))
+            # Some scripts put no spaces between words.
+            count = max(len(words), len(text) // 12)
+            self.blocks.append(Block(text, count, linked / (len(text) - len(words) + 1), element))
+            if element.furniture:
+                element.furniture.words += count * (element.tag != "h1")
+                element.furniture.holds_headline |= element.tag == "h1"
+        self._pieces, self._link_pieces = [], []
 
-    def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+    def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         parent = self._open[-1]
         names = set()
         if attributes and tag not in ("html", "body", "main"):
-            labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+            labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
             names = {part.lower() for part in _NAME_PARTS.findall(labels)}
-        is_hidden = tag in _NOT_PROSE or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        is_hidden = tag in _NOT_PROSE or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         claim = {"article": _ARTICLE, "main": _MAIN}.get(tag, _NAMED if names & _ARTICLE_NAMES else 0)
         furniture = parent.furniture
         if signs := names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS:
@@ -223,15 +253,3 @@ class _BlockReader(HTMLParser):
             element.end = len(self.blocks)
             self._depths[element.tag].pop()
             self._in_link &= element.tag != "a"
-
-    def _end_block(self) -> None:
-        if words := "".join(self._pieces).split():
-            text, element = " ".join(words), self._block()
-            linked = len("".join("".join(self._link_pieces).split()))
-            # Some scripts put no spaces between words.
-            count = max(len(words), len(text) // 12)
-            self.blocks.append(Block(text, count, linked / (len(text) - len(words) + 1), element))
-            if element.furniture:
-                element.furniture.words += count * (element.tag != "h1")
-                element.furniture.holds_headline |= element.tag == "h1"
-        self._pieces, self._link_pieces = [], []
