@@ -12,16 +12,23 @@ from pyspark.sql.types import StructType
 from roomtide.llm.arrays import offsets_of
 from roomtide.session import default_settings, materialize
 
+_WRITE_SETTINGS = {
+    # Nothing reads the shuffles behind a written table again, so their disk space is given back at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Batches lie outside the heap, in several copies on each side.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Nothing reads the shuffles behind a written table again, so writes in this block give their disk back at once."""
-    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+def writing(spark: SparkSession) -> AbstractContextManager:
+    """Settings that keep the writes in a block frugal, unless the session has chosen its own."""
+    return default_settings(spark, _WRITE_SETTINGS)
 
 
 def save(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back, so that a lost executor costs only the step under way."""
-    spark = rows.sparkSession
-    with releasing_shuffles(spark), default_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+    with writing(rows.sparkSession):
         return materialize(rows)
 
 

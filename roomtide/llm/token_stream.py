@@ -19,7 +19,7 @@ from roomtide.llm.tokenizer import Encoder
 
 _ENCODED = "place long, doc_tokens long, ids binary"
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-_TEXT_BYTES_AT_ONCE = 6 << 20
+_TEXT_BYTES_AT_ONCE = 3 << 20
 
 
 @dataclass(frozen=True)

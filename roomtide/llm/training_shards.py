@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.llm.arrays import offsets_of, pack, runs, unpack
-from roomtide.llm.frames import column, releasing_shuffles, valid_text
+from roomtide.llm.frames import column, valid_text, writing
 from roomtide.llm.permutation import FeistelPermutation
 from roomtide.llm.token_stream import StreamLayout, encode_in_order
 from roomtide.llm.tokenizer import Encoder
@@ -84,7 +84,7 @@ def write_training_shards(
     for first in range(0, shards, per_wave):
         pieces = _pieces_in(range(first, first + per_wave), stream, layout, manifest)
         index = pieces.groupBy("shard").applyInArrow(lambda shard: _write_shard(shard, folder, manifest), _INDEX)
-        with releasing_shuffles(spark):
+        with writing(spark):
             index.write.mode("append").parquet(f"{folder}/index")
     files.create_file(spark, f"{folder}/manifest.json", json.dumps(asdict(manifest)))
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
