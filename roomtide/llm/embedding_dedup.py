@@ -8,6 +8,9 @@ x has a partner y in the cell of pivot p, the triangle inequality gives
 so x need only visit cells whose pivot is at most 2r farther than its own. Of any two cells only one sends visitors
 to the other; thus cells join independently and find each pair once. How much this saves depends on how clustered the
 vectors are. The result never does.
+
+Pivots are kept more than r apart, so a crowd of near copies shares one. Vectors within r/2 of a pivot, its core, are
+all linked with each other and are only counted; they are compared with nothing but the ring out to 3r/2.
 """
 
 import math
@@ -20,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from roomtide.llm.arrays import offsets_of
 from roomtide.llm.frames import column, save
-from roomtide.llm.tiles import TILE, deal_into_tiles, sides, smallest_reachable
+from roomtide.llm.tiles import by_tile, deal_into_tiles, sides, smallest_reachable
 from roomtide.operators.components import contract_to_stars
 from roomtide.operators.keyed import first_per_key, join_summary
 
@@ -28,6 +31,7 @@ _MAX_PIVOTS = 4096
 _LANE_ROWS = 16384
 _ROWS_AT_ONCE = 512
 _ROUNDING_SLACK = 1e-6
+_CORE, _RING = 0, 1
 
 
 def near_duplicate_vectors(
@@ -55,22 +59,9 @@ def near_duplicate_vectors(
     vectors = save(_usable_vectors(embeddings, vec_id, vector, within))
     points = save(first_per_key(vectors.where("digest IS NOT NULL"), ["digest"], ["id"], copies=F.count("*")))
     placed = save(_place_in_cells(points.drop("digest"), math.sqrt(2 - 2 * min_cosine), pivot_density))
-    members = placed.withColumn("pivot", F.explode("pivots")).select(
-        "id", "copies", "vector", F.struct("space", "pivot").alias("cell"), F.expr("pivot = home AS is_host")
-    )
-
-    def join_tile(tile: pa.Table) -> pa.Table:
-        ids, copies, units = tile["id"].to_numpy(), tile["copies"].to_numpy(), _unit_vectors(tile)
-        left, right, linked = sides(tile)
-        linked &= units[left] @ units[right].T >= min_cosine
-        links = np.zeros(len(ids), np.int64)
-        links[left] += np.einsum("lr,r->l", linked, copies[right])
-        links[right] += np.einsum("lr,l->r", linked, copies[left])
-        found = pa.table({"high": ids, "low": smallest_reachable(ids, left, right, linked), "links": links})
-        return found.filter(links > 0)
-
-    tiles = deal_into_tiles(members, F.lit(1), block_rows)
-    found = save(tiles.groupBy(*TILE).applyInArrow(join_tile, "high long, low long, links long"))
+    visits = placed.select("id", "copies", "vector", "space", "home", F.inline("visits"))
+    members = visits.withColumn("at_home", F.col("pivot") == F.col("home"))
+    found = save(_links_in_cores(members).unionByName(_compared_links(members, min_cosine, block_rows)))
     outcomes = (
         points.select("digest", "copies", F.col("id").alias("high"))
         .join(found.groupBy("high").agg(F.sum("links").alias("links")), "high", "left")
@@ -84,6 +75,44 @@ def near_duplicate_vectors(
     )
 
 
+def _links_in_cores(members: DataFrame) -> DataFrame:
+    """For each member of a core (`high`): its `links` there, and an edge to the smallest id (`low`)."""
+    core, cell = members.where(F.col("zone") == _CORE), ["space", "pivot"]
+    totals = core.groupBy(*cell).agg(
+        F.min("id").alias("low"),
+        F.sum("copies").alias("everyone"),
+        F.sum(F.when(F.col("at_home"), F.col("copies"))).alias("residents"),
+    )
+    counted = join_summary(core, totals.where("residents > 0"), cell)
+    return counted.selectExpr("id AS high", "low", "if(at_home, everyone - copies, residents) AS links")
+
+
+def _compared_links(members: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """The same for all other pairs in a cell: those outside the core with each other, and the ring with the core."""
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        ids, copies, at_home, zones = (tile[name].to_numpy() for name in ("id", "copies", "at_home", "zone"))
+        (left, right, linked), units = sides(tile), _unit_vectors(tile)
+        linked &= (units[left] @ units[right].T >= min_cosine) & (at_home[left, None] | at_home[right])
+        if tile["with_core"][0].as_py():
+            linked &= zones[left, None] != zones[right]
+        links = np.zeros(len(ids), np.int64)
+        links[left] += np.einsum("lr,r->l", linked, copies[right])
+        links[right] += np.einsum("lr,l->r", linked, copies[left])
+        found = pa.table({"high": ids, "low": smallest_reachable(ids, left, right, linked), "links": links})
+        return found.filter(links > 0)
+
+    zone = F.col("zone")
+    parts = F.when(zone == _CORE, F.lit([True])).when(zone == _RING, F.lit([True, False])).otherwise(F.lit([False]))
+    dealt = members.withColumn("with_core", F.explode(parts)).select(
+        *("id", "copies", "vector", "at_home", "zone", "with_core"),
+        F.struct("space", "pivot", "with_core").alias("cell"),
+        F.when(F.col("with_core"), zone == _RING).otherwise(F.col("at_home")).alias("is_host"),
+    )
+    tiles = deal_into_tiles(dealt, F.lit(1), block_rows)
+    return by_tile(tiles).applyInArrow(join_tile, "high long, low long, links long")
+
+
 def _usable_vectors(embeddings: DataFrame, vec_id: str, vector: str, within: str | None) -> DataFrame:
     """Each id with its vector, the `space` in which that is compared and, if it can link at all, a 128-bit digest."""
     group = column(within) if within else F.lit(0)
@@ -98,7 +127,7 @@ def _usable_vectors(embeddings: DataFrame, vec_id: str, vector: str, within: str
 
 
 def _place_in_cells(points: DataFrame, radius: float, pivot_density: float) -> DataFrame:
-    """Add each point's `home` pivot, and the `pivots` of all cells that it takes part in."""
+    """Add each point's `home` pivot, and as `visits` the `pivot` and `zone` of every cell that it takes part in."""
     spaces = points.groupBy("space").agg(
         F.least(F.ceil(pivot_density * F.sqrt(F.count("*"))), F.lit(_MAX_PIVOTS)).alias("cells"),
         F.ceil(F.count("*") / _LANE_ROWS).alias("lanes"),
@@ -110,13 +139,14 @@ def _place_in_cells(points: DataFrame, radius: float, pivot_density: float) -> D
     lanes = sized.select(*points.columns, F.pmod(F.xxhash64("id"), "lanes").alias("lane"))
 
     def place(lane: pa.Table, its_pivots: pa.Table) -> pa.Table:
-        units, centres = _unit_vectors(lane), _unit_vectors(its_pivots.sort_by("pivot"))
+        units, centres = _unit_vectors(lane), _spaced(_unit_vectors(its_pivots.sort_by("pivot")), radius)
         steps = range(0, len(units), _ROWS_AT_ONCE)
         homes, visits = zip(*(_cells_of(units[start : start + _ROWS_AT_ONCE], centres, radius) for start in steps))
         placed = lane.drop_columns("lane").append_column("home", pa.chunked_array(homes))
-        return placed.append_column("pivots", pa.chunked_array(visits)).combine_chunks()
+        return placed.append_column("visits", pa.chunked_array(visits)).combine_chunks()
 
-    schema = StructType([*points.schema, *StructType.fromDDL("home long, pivots array<long>")])
+    added = StructType.fromDDL("home long, visits array<struct<pivot: long, zone: long>>")
+    schema = StructType([*points.schema, *added])
     return lanes.groupBy("space", "lane").cogroup(pivots.groupBy("space", "lane")).applyInArrow(place, schema)
 
 
@@ -129,8 +159,18 @@ def _cells_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[pa.
     # Odd steps lead up and even steps down, so that every cell receives from half of the others.
     step = np.arange(len(pivots)) - home[:, None]
     visits = (step == 0) | in_reach & ((step > 0) == (step % 2 == 1))
-    offsets = offsets_of(visits.sum(axis=1)).astype(np.int32)
-    return pa.array(home), pa.ListArray.from_arrays(offsets, np.nonzero(visits)[1])
+    zones = np.digitize(distances[visits], [radius / 2 - _ROUNDING_SLACK, 3 * radius / 2 + _ROUNDING_SLACK])
+    visited = pa.StructArray.from_arrays([np.nonzero(visits)[1], zones], ["pivot", "zone"])
+    return pa.array(home), pa.ListArray.from_arrays(offsets_of(visits.sum(axis=1)).astype(np.int32), visited)
+
+
+def _spaced(pivots: np.ndarray, radius: float) -> np.ndarray:
+    """Drop each pivot that lies within the radius of an earlier one which stays."""
+    stays = np.ones(len(pivots), bool)
+    for place, pivot in enumerate(pivots):
+        if stays[place]:
+            stays[place + 1 :] &= _distances(pivot, pivots[place + 1 :]) > radius
+    return pivots[stays]
 
 
 def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from roomtide.llm.embedding_dedup import _cells_of, near_duplicate_vectors
 from roomtide.llm.queries import embedding_duplicates
@@ -28,6 +29,14 @@ def test_many_cells_and_tiles_against_brute_force(spark):
     assert 20 < len(set(smallest.values())) < 500
 
 
+def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark):
+    # Comparing these one by one would take five billion pairs.
+    wobbles = (F.sin(F.col("id") * (axis + 1)) / 100 for axis in range(7))
+    crowd = spark.range(100_000).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), *wobbles).alias("embedding"))
+    result = near_duplicate_vectors(crowd, 0.93, block_rows=16)
+    assert rows_of(result.groupBy("n_links", "component_id").count()) == [(99_999, 0, 100_000)]
+
+
 def test_vectors_visit_only_the_cells_in_reach():
     dice = np.random.default_rng(1)
     _, visits = _cells_of(unit(dice.normal(size=(500, 3))), unit(dice.normal(size=(100, 3))), radius=0.05)
