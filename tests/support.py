@@ -2,6 +2,9 @@
 
 import itertools
 import math
+import random
+import threading
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -70,6 +73,26 @@ class Collector:
         return rows_of(self.store().read(table), *columns)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession):
+    """Every so often, tell the scheduler that this host has gone away with all its shuffle output."""
+    context = spark.sparkContext._jsc.sc()
+    host = context.env().blockManager().blockManagerId().host()
+    done, dice = threading.Event(), random.Random(0)
+
+    def lose_output() -> None:
+        while not done.wait(dice.uniform(0.1, 1.2)):
+            context.dagScheduler().workerRemoved("worker", host, "lost for the test")
+
+    saboteur = threading.Thread(target=lose_output)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        done.set()
+        saboteur.join()
+
+
 def fail_commits_to(patch, table) -> None:
     def commit(spark, path, content, create_file=files.create_file):
         if f"/{table.name}/" in path:
@@ -146,9 +169,8 @@ def read_rows(data_dir: Path, table: Table) -> list[dict]:
 def run_sql(sql: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
     """The column names and sorted rows that DuckDB gives over a data folder."""
     with duckdb.connect() as database:
-        for table in COLLECTED_TABLES:
-            path = data_dir / f"{table.name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+        for path in data_dir.glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         cursor = database.execute(sql)
         return [column[0] for column in cursor.description], in_order(cursor.fetchall())
 

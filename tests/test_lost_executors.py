@@ -1,34 +1,14 @@
 """Jobs that number rows, iterate or write must give the same result when shuffle output is lost under them."""
 
-import random
-import threading
-
 import pytest
 
 from roomtide.cli import find_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, losing_shuffle_output
 
 JOBS = find_jobs()
 
 
-@pytest.fixture
-def losing_executors(spark):
-    """Every so often, tell the scheduler that this host has gone away with all its shuffle output."""
-    context = spark.sparkContext._jsc.sc()
-    host = context.env().blockManager().blockManagerId().host()
-    done, dice = threading.Event(), random.Random(0)
-
-    def lose_output() -> None:
-        while not done.wait(dice.uniform(0.1, 1.2)):
-            context.dagScheduler().workerRemoved("worker", host, "lost for the test")
-
-    saboteur = threading.Thread(target=lose_output)
-    saboteur.start()
-    yield
-    done.set()
-    saboteur.join()
-
-
 @pytest.mark.parametrize("name", ["take_daily_snapshot", "backfill_snapshots", "nearby_price_index", "room_lineage"])
-def test_results_survive_lost_shuffle_output(spark, sample_data, losing_executors, name):
-    assert_matches_sql(JOBS[name](spark, str(sample_data / "sf0.01")), name, sample_data / "sf0.01")
+def test_results_survive_lost_shuffle_output(spark, sample_data, name):
+    with losing_shuffle_output(spark):
+        assert_matches_sql(JOBS[name](spark, str(sample_data / "sf0.01")), name, sample_data / "sf0.01")
