@@ -132,7 +132,7 @@ def _place_in_cells(points: DataFrame, radius: float, pivot_density: float) -> D
         F.least(F.ceil(pivot_density * F.sqrt(F.count("*"))), F.lit(_MAX_PIVOTS)).alias("cells"),
         F.ceil(F.count("*") / _LANE_ROWS).alias("lanes"),
     )
-    sized = join_summary(points, spaces, ["space"])
+    sized = points.join(save(spaces), "space")
     drawn = sized.select("space", "lanes", "id", "vector", F.pmod(F.xxhash64("id"), "cells").alias("pivot"))
     pivots = save(first_per_key(drawn, ["space", "pivot"], [F.xxhash64("id")]))
     pivots = pivots.select("space", "pivot", "vector", F.explode(F.expr("sequence(0, lanes - 1)")).alias("lane"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from roomtide.operators.keyed import join_summary
+from roomtide.llm.frames import save
 from roomtide.session import shuffle_partitions
 
 TILE = ("cell", "left_block", "right_block")
@@ -27,7 +27,8 @@ def deal_into_tiles(members: DataFrame, load: Column, block_load: int) -> DataFr
     )
     block = F.expr("if(is_host, pmod(xxhash64(id), host_blocks), host_blocks + pmod(xxhash64(id), guest_blocks))")
     partners = F.expr("sequence(0, host_blocks + if(is_host, guest_blocks, 0) - 1)")
-    dealt = join_summary(members, blocks.where("host_blocks > 0"), ["cell"])
+    # Knowing this table's size, Spark leaves the members where they are if it is small.
+    dealt = members.join(save(blocks.where("host_blocks > 0")), "cell")
     return dealt.select(*members.columns, block.alias("block"), F.explode(partners).alias("partner")).select(
         *members.columns,
         F.least("block", "partner").alias("left_block"),
