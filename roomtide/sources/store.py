@@ -55,7 +55,7 @@ class Store:
         self._store_dir = store_dir
         self._trial_name = uuid.uuid4().hex
         self._versions: dict[str, Version] = {}
-        self._deliveries: dict[str, list[str]] = {}
+        self._deliveries: dict[str, tuple[DataFrame, list[str]]] = {}
 
     @cached_property
     def root(self) -> str:
@@ -178,25 +178,33 @@ class Store:
         return [path.rpartition(folder.rpartition("/")[2])[2] for path in made]
 
     def _scan(self, table: Table, folders: Sequence[str], delivered: Sequence[str]) -> DataFrame:
-        parts, source = [], self.collected_path(table)
+        parts = []
         if folders:
             base = self.path(table)
             paths, schema = [f"{base}/{folder}" for folder in folders], f"{table.ddl}, write_id string"
             parts.append(self.spark.read.load(paths, table.file_format, schema, basePath=base))
         if delivered:
-            layout = {"basePath": source} if any("=" in name for name in delivered) else {}
-            paths = [files.escape_glob(source + name) for name in delivered]
-            parts.append(_with_generated(table, self.spark.read.load(paths, "parquet", table.ddl, **layout)))
+            parts.append(_with_generated(table, self._scan_delivered(table, delivered)))
         if not parts:
             return _typed(table, self.spark.range(1).limit(0).drop("id"))
         return reduce(DataFrame.union, (part.selectExpr(*table.types) for part in parts))
 
+    def _scan_delivered(self, table: Table, names: Sequence[str]) -> DataFrame:
+        source, (everything, all_names) = self.collected_path(table), self._deliveries[table.name]
+        if names == all_names:
+            return everything
+        layout = {"basePath": source} if any("=" in name for name in names) else {}
+        paths = [files.escape_glob(source + name) for name in names]
+        return self.spark.read.load(paths, "parquet", table.ddl, **layout)
+
     def _delivered(self, table: Table) -> list[str]:
         """The collector's files, by their path below the table. Listed once, so that reads and writes agree."""
-        if table in COLLECTED_TABLES and table.name not in self._deliveries:
-            found = self.spark.read.schema(table.ddl).parquet(self.collected_path(table)).inputFiles()
-            self._deliveries[table.name] = sorted(files.below(self.spark, self.collected_path(table), found))
-        return self._deliveries.get(table.name, [])
+        if table not in COLLECTED_TABLES:
+            return []
+        if table.name not in self._deliveries:
+            rows = self.spark.read.load(source := self.collected_path(table), "parquet", table.ddl)
+            self._deliveries[table.name] = rows, sorted(files.below(self.spark, source, rows.inputFiles()))
+        return self._deliveries[table.name][1]
 
     def _not_taken_in(self, table: Table, state: Version) -> list[str]:
         return sorted({*self._delivered(table)} - {*state.taken_in})

@@ -13,7 +13,10 @@ def spark():
     session = (
         session_builder("roomtide tests")
         .master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
