@@ -65,8 +65,9 @@ def _by_deletions(sought: DataFrame, known: DataFrame, keys: Sequence[str], max_
     """Each `name` with the `rank` of the known names that leave the same rest, one for each choice of places."""
     known = known.select(*dict.fromkeys([*keys, "known_name", rank]))
     rests = _rests(known, "known_name", max_edits).groupBy(*keys, "rest", "places").agg(F.min(rank).alias(rank))
-    candidates = _rests(sought.select(*keys, "name"), "name", max_edits).drop("places").join(rests, [*keys, "rest"])
-    return candidates.select(*keys, "name", rank).distinct()
+    probes = _rests(sought.select(*keys, "name"), "name", max_edits).drop("places")
+    # Both sides are thousands of times as large as Spark estimates, so neither may be broadcast.
+    return probes.join(rests.hint("merge"), [*keys, "rest"]).select(*keys, "name", rank).distinct()
 
 
 def _rests(rows: DataFrame, name: str, max_edits: int) -> DataFrame:
