@@ -1,4 +1,4 @@
-"""Flatten a web page into its blocks of visible text, and describe each by a few numbers."""
+"""Flatten a web page into its blocks of visible text, each with what the markup around it says."""
 
 import re
 from collections import defaultdict
@@ -6,20 +6,6 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-import numpy as np
-
-FEATURES = (
-    "in_furniture",
-    "region",
-    "is_heading",
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-)
-
 # HTML's elements by how they are laid out.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -30,7 +16,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _NOT_PROSE = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDS_SIBLING = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -42,16 +28,22 @@ _ENDS_SIBLING = {
 
 # Furniture is what surrounds an article. These elements, and these words in a class, id or role, announce it.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply search share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+_ADVERT_NAMES = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
+    "alert announcement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog disclaimer discussion disqus footer gdpr header login masthead menu modal nav "
+    "navigation newsletter notice pagination popup recommended related replies reply respond responses search share "
+    "sidebar signup social subscribe toolbar topbar trending widget".split()
 )
+# Names are also run together with a place or a shape, as in "topnav" and "commentlist".
+_AFFIXES = re.compile(r"^(?:top|bottom|side|site|main|page|sub|user)|(?:area|bar|box|form|list|section|slot|unit)$")
+# A class such as "has-sidebar" or "tag-social" tells of the page's layout or topic, not of its own element.
+_DESCRIBING_CLASS = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_]\S*")
+_HEADING_PARTS = HEADINGS | {"th", "thead", "tr"}
+
 # Bits for how an element claims to hold the article: by a word in its class or id, as the main part, or outright.
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
-_NAMED, _MAIN, _ARTICLE = 1, 2, 4
-_PARAGRAPH_WORDS = 15
+NAMED, MAIN, ARTICLE = 1, 2, 4
 
 # A comment, a tag or a declaration, each of which the end of the page may cut off.
 _MARKUP = re.compile(
@@ -69,33 +61,41 @@ _ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass
-class _Furniture:
+@dataclass(eq=False)
+class Furniture:
+    is_header: bool
     is_article_header: bool
-    words: int = 0
-    holds_headline: bool = False
 
 
 @dataclass(eq=False)
-class _Element:
-    """An element with what it inherits. Its blocks are those from `first` up to `end`, or to the last if unclosed."""
+class Element:
+    """An element with what it inherits. Its blocks are those from `first` up to `end`."""
 
     tag: str = ""
-    parent: "_Element | None" = None
+    classes: str = ""
+    parent: "Element | None" = None
     block_depth: int = 0
     is_hidden: bool = False
     claims: int = 0
-    article: "_Element | None" = None
-    furniture: _Furniture | None = None
+    article: "Element | None" = None
+    furniture: Furniture | None = None
     first: int = 0
-    end: int = -1
+    end: int = 0
 
 
 class Block(NamedTuple):
     text: str
     words: int
     link_density: float
-    element: _Element
+    element: Element
+
+    @property
+    def unlinked_words(self) -> float:
+        return self.words * (1 - self.link_density)
+
+    @property
+    def is_heading(self) -> bool:
+        return self.element.tag in HEADINGS
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -114,60 +114,22 @@ def text_blocks(html: str) -> list[Block]:
             elif tag in _END_OF_RAW_TEXT:
                 place = _END_OF_RAW_TEXT[tag].search(html, place).start()
     reader.add_text(unescape(html[place:]))
-    reader.end_block()
+    reader.end_page()
     return reader.blocks
 
 
-def block_features(blocks: list[Block]) -> np.ndarray:
-    """A row of `FEATURES` per block."""
-    if not blocks:
-        return np.empty((0, len(FEATURES)))
-    page_words = sum(block.words for block in blocks)
-    in_furniture = [_is_furniture(block, page_words) for block in blocks]
-    region = _regions(blocks, in_furniture)
-    is_heading = [block.element.tag in _HEADINGS for block in blocks]
-    shape = np.array([(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)])
-    return np.column_stack([in_furniture, region, is_heading, shape[1:-1], shape[:-2], shape[2:]])
-
-
-def _is_furniture(block: Block, page_words: int) -> bool:
-    furniture = block.element.furniture
-    if furniture is None:
-        return False
-    if furniture.is_article_header:
-        return block.element.tag not in _HEADINGS
-    # A form or a "has-sidebar" class around the headline and most of the page is only a wrapper.
-    return not (furniture.holds_headline and 2 * furniture.words > page_words)
-
-
-def _regions(blocks: list[Block], in_furniture: list[bool]) -> list[int]:
-    """For each block: 1 inside the article that the page marks, -1 outside the article, and 0 where that is open."""
-    prose = [0 if inside else block.words * (1 - block.link_density) for block, inside in zip(blocks, in_furniture)]
-    elements = (block.element for block, inside in zip(blocks, in_furniture) if not inside)
-    headlines = [element for element in elements if element.tag == "h1"]
-    # Teasers and comments are marked as articles too, so a claim must cover a headline or a third of the prose.
-    if articles := {headline.article for headline in headlines} - {None}:
-        return [1 if block.element.article in articles else -1 for block in blocks]
-    regions = [0] * len(blocks)
-    for claim in (_ARTICLE, _MAIN, _NAMED):
-        covered = sum(words for block, words in zip(blocks, prose) if block.element.claims & claim)
-        if any(headline.claims & claim for headline in headlines) or 3 * covered > sum(prose):
-            regions = [1 if block.element.claims & claim else -1 for block in blocks]
-            if claim != _NAMED:
-                return regions
-    near = _around(headlines[-1], prose) if headlines else range(len(blocks))
-    return [region if place in near else -1 for place, region in enumerate(regions)]
-
-
-def _around(headline: _Element, prose: list[float]) -> range:
-    """The blocks of the smallest element around a headline that has two paragraphs and a third of the prose."""
-    words, paragraphs = (np.cumsum([0, *counts]) for counts in (prose, np.greater(prose, _PARAGRAPH_WORDS)))
-    element = headline
-    while element := element.parent:
-        first, end = element.first, element.end % len(words)
-        if paragraphs[end] - paragraphs[first] > 1 and 3 * (words[end] - words[first]) > words[-1]:
-            return range(first, end)
-    return range(len(prose))
+def _names(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words by which a page calls an element. A heading's id and a long label only repeat its text."""
+    if not attributes or tag in ("html", "body", "main"):
+        return set()
+    labels = [_DESCRIBING_CLASS.sub("", attributes.get("class", "")), *map(attributes.get, ("role", "itemprop"))]
+    if tag not in HEADINGS:
+        labels.append(attributes.get("id"))
+    if attributes.get("aria-label", "").count(" ") < 2:
+        labels.append(attributes.get("aria-label"))
+    names = {part.lower() for part in _NAME_PARTS.findall(" ".join(filter(None, labels)))}
+    names |= {_AFFIXES.sub("", name) for name in names}
+    return names - {"header"} if tag in _HEADING_PARTS else names
 
 
 class _BlockReader:
@@ -175,7 +137,7 @@ class _BlockReader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open = [_Element()]
+        self._open = [Element()]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_pieces: list[str] = []
@@ -217,30 +179,31 @@ class _BlockReader:
             # Some scripts put no spaces between words.
             count = max(len(words), len(text) // 12)
             self.blocks.append(Block(text, count, linked / (len(text) - len(words) + 1), element))
-            if element.furniture:
-                element.furniture.words += count * (element.tag != "h1")
-                element.furniture.holds_headline |= element.tag == "h1"
         self._pieces, self._link_pieces = [], []
 
-    def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
-        parent = self._open[-1]
-        names = set()
-        if attributes and tag not in ("html", "body", "main"):
-            labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            names = {part.lower() for part in _NAME_PARTS.findall(labels)}
+    def end_page(self) -> None:
+        self.end_block()
+        self._close_from(1)
+        self._open[0].end = len(self.blocks)
+
+    def _element(self, tag: str, attributes: dict[str, str]) -> Element:
+        parent, names = self._open[-1], _names(tag, attributes)
         is_hidden = tag in _NOT_PROSE or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        claim = {"article": _ARTICLE, "main": _MAIN}.get(tag, _NAMED if names & _ARTICLE_NAMES else 0)
+        is_inline_advert = tag not in _BLOCKS and names & _ADVERT_NAMES
+        claim = {"article": ARTICLE, "main": MAIN}.get(tag, NAMED if names & _ARTICLE_NAMES else 0)
         furniture = parent.furniture
         if signs := names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS:
-            furniture = _Furniture(signs == {"header"} and furniture is None and parent.claims >= _MAIN)
+            is_header = bool(signs & {"banner", "header", "masthead"})
+            furniture = Furniture(is_header, signs == {"header"} and furniture is None and parent.claims > 0)
         block_depth = len(self._open) if tag in _BLOCKS and not self._in_hidden_inline() else parent.block_depth
-        inherited = parent.is_hidden or bool(is_hidden), claim | parent.claims, parent.article, furniture
-        element = _Element(tag, parent, block_depth, *inherited, first=len(self.blocks))
+        inherited = bool(parent.is_hidden or is_hidden or is_inline_advert), claim | parent.claims, parent.article
+        classes = attributes.get("class", "")
+        element = Element(tag, classes, parent, block_depth, *inherited, furniture, first=len(self.blocks))
         if tag == "article":
             element.article = element
         return element
 
-    def _block(self) -> _Element:
+    def _block(self) -> Element:
         return self._open[self._open[-1].block_depth]
 
     def _in_hidden_inline(self) -> bool:

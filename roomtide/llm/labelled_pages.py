@@ -14,11 +14,13 @@ _VARIANTS = 3
 
 _MENU = "<ul><li><a href>-1</a><li><a href>-2</a><li><a href>-1</a></ul>"
 _TEASERS = "<h3>-2</h3><ul><li><a href>-7</a><li><a href>-9</a> -2<li><a href>-14</a></ul>"
+_THREAD = "<div><h3>-2</h3><div><a href>-1</a><p>-44</p></div><div><a href>-2</a> -3<p>-6</p><p>-80</p></div></div>"
 
 _ARTICLES = (
     "<h1>+7</h1><p>+48</p><p>+21 <a href>+3</a> +30</p><h2>+3</h2><p>+66</p><p>+5</p><p>+35</p>",
     "<h1>+2</h1><p>+19</p><ul><li>+4<li>+6<li>+2<li>+9</ul><p>+24</p><blockquote>+13</blockquote><p>+140</p>",
     "<h1><a href>+11</a></h1><p>+90</p><p>+1</p><p>+14 <a href>+6</a></p><pre>+27</pre><p>+12</p>",
+    "<h1>+5</h1><p>+33</p><ol><li><b>+2</b><p>+25</p><li><b>+2</b><p>+8</p></ol><p>+40</p><p>+26</p>",
 )
 # These can be told from their surroundings only where the page marks its article.
 _TERSE_ARTICLES = (
@@ -26,6 +28,7 @@ _TERSE_ARTICLES = (
     "<h1>+4</h1><p>+3 <a href>+4</a></p><p>+1</p><table><tr><td>+1<td>+2</table><h2>+1</h2><p>+3</p>",
     "<h1>+3</h1><p>+2 <a href>+3</a> +1</p><p>+8</p><p><a href>-1</a> <a href>-1</a></p><p>+2</p><p><a href>-6</a></p>",
     "<h1>+5</h1>",
+    "<h1>+6</h1><p>+2 <a href>+28</a> +2</p><h2><a href>+3</a></h2><p>+37</p><h2><a href>+6</a></h2><p>+9</p>",
 )
 _MARKED_LAYOUTS = (
     "<article>ARTICLE</article>",
@@ -34,6 +37,8 @@ _MARKED_LAYOUTS = (
     "<div>-34</div><article>ARTICLE<div class=promo>-28</div><section id=comments><h2>-2</h2><p>-52</p><p>-4</p>"
     "<p>-110</p><form><p>-11</p></form></section></article><h3>-1</h3><div>-60</div><div>-22</div>",
     f"{_MENU}<div class=post>ARTICLE</div>{_MENU}<div>-18</div><div class=cookie-notice>-38</div>",
+    f"{_MENU}<article>ARTICLE{_THREAD}</article><div>-7</div>",
+    f"<main>ARTICLE{_TEASERS}</main>",
 )
 _UNMARKED_LAYOUTS = (
     f"<div>-2</div>{_MENU}ARTICLE{_TEASERS}<div>-8</div>",
@@ -41,6 +46,7 @@ _UNMARKED_LAYOUTS = (
     f"{_MENU}<div>-4</div>{_MENU}ARTICLE<p><a href>-2</a></p><div>-5</div><div>-3 <a href>-4</a></div><div>-2</div>",
     f"ARTICLE{_MENU}<div>-6</div>",
     f"{_MENU}ARTICLE",
+    f"{_MENU}ARTICLE{_THREAD}{_MENU}",
     f"<div id=header>-5</div><div id=menu>{_MENU}</div>ARTICLE<div id=sidebar><h3>-2</h3>-70</div>"
     "<div class=comment>-41</div><div class=comment>-17</div><div id=footer>-25</div>",
 )

@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.llm.block_features import FEATURES, block_features
 from roomtide.llm.decision_tree import Split, decide, fit_tree
 from roomtide.llm.frames import valid_text, with_computed
-from roomtide.llm.html_blocks import FEATURES, block_features, text_blocks
+from roomtide.llm.html_blocks import text_blocks
 from roomtide.llm.labelled_pages import labelled_pages
 
 BLOCK_SEPARATOR = "\n\n"
