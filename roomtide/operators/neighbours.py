@@ -1,19 +1,23 @@
 """The exact median of a value among each place's neighbours on the globe.
 
-A city centre can hold a large share of all places, so pairs of neighbours are never listed. Instead:
+A city centre can hold a large share of all places, so pairs of neighbours are neither listed nor measured. Places
+become points in space, which needs no care at the poles or the date line, and their distinct spots fall into boxes.
+Seen from a box, a place is out of reach of all its spots, *certain* to be in reach of all, or on the *rim*:
 
-1. Places become points in space and fall into cubic cells, which needs no care at the poles or the date line.
-2. A cell's distinct spots are cut into *tiles*, and the places within its reach into *bands* of rising value.
-   Both have a fixed greatest size, and a task only ever holds one tile and one band at a time.
-3. Counting every spot's neighbours per band shows in which band its median lies.
-4. Only that band is searched for the value itself.
+1. A certain place counts only by its value, so those of one value become one row.
+2. Certain values that are too low or too high to be a median, whatever the rim adds, become two counts.
+3. Halving a box halves its rim, and with it the values that are left.
+
+Spark halves boxes until each fits a task, which goes on halving and measures distances only to the last thin rims.
+A crowd of n places takes about n times the root of n distances.
 """
 
 import math
 import sys
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,136 +26,176 @@ from roomtide.operators.keyed import join_summary
 from roomtide.session import materialize, shuffle_partitions
 
 EARTH_RADIUS_KM = 6371.0
-_CELL_SIDE_IN_RADII = 4
-_STRIPS_PER_RADIUS = 16
-_SPOTS_PER_STEP = 128
-_BLOCK = ("cell", "tile", "band")
+_BOX_SIDE_IN_RADII = 4
+_SPOTS_PER_TASK = 1 << 16
+_SPOTS_AT_ONCE = 96
+_RUN_LENGTH = 128
+_AXES = ["x", "y", "z"]
+# The values at three ranks from the middle on give the median with any one place left out.
+_MIDDLES = ["middle_0", "middle_1", "middle_2"]
 
 # The NumPy helpers below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def neighbour_medians(places: DataFrame, key: str, value: str, radius_km: float, chunk_size: int = 4096) -> DataFrame:
+def neighbour_medians(places: DataFrame, value: str, radius_km: float, task_rows: int = 1 << 21) -> DataFrame:
     """Add the number of `neighbours` within a great-circle distance, and the `median` of their values.
 
-    `places` has a unique `key`, `latitude`, `longitude` and a non-null `value`. No place is its own neighbour.
+    `places` has `latitude`, `longitude` and a non-null `value`. No place is its own neighbour. However crowded they
+    are, no task holds more than `task_rows` rows at once.
     """
+    if task_rows < 16:
+        raise ValueError("a task must be able to hold at least 16 rows")
     reach = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
-    side, spot = _CELL_SIDE_IN_RADII * reach, F.col("spot")
-    points = materialize(places.withColumn("spot", _in_space(F.radians("latitude"), F.radians("longitude"))))
+    side, position = _BOX_SIDE_IN_RADII * reach, _in_space(F.radians("latitude"), F.radians("longitude"))
+    points = places.select(F.struct("*").alias("place"), F.col(value).cast("double").alias("value"), *position)
+    points = materialize(points)
+
+    # A box has rows without a weight for its own spots, and rows without a position for its certain values.
+    spots = points.select(*_AXES, F.array(*(F.floor(F.col(axis) / side) for axis in _AXES)).alias("box")).distinct()
+    around = points.groupBy(*_AXES, "value").agg(F.count("*").alias("weight"))
+    rows = around.withColumn("box", F.explode(_boxes_in_reach(side, reach))).unionByName(spots, True)
 
-    spots = points.select("spot").distinct().withColumn("cell", _cell(spot, side))
-    tiles = _chunks(spots.withColumn("strip", _cell(spot, reach / _STRIPS_PER_RADIUS)), ["strip", "spot"], chunk_size)
-    tiles = tiles.select("cell", F.col("chunk").alias("tile"), F.col("members.spot").alias("spots"))
-    reaching = points.select(value, key, "spot", F.explode(_cells_in_reach(spot, side, reach)).alias("cell"))
-    bands = _chunks(reaching, [value, key, "spot"], chunk_size).withColumnRenamed("chunk", "band")
+    def middles(box: pa.Table) -> pa.Table:
+        return _middles_of_box(box, reach)
 
-    middle = _middle_values(_counts_per_band(tiles, bands, reach), bands, value, reach)
+    # Boxes take more work than their bytes suggest, so Spark must not merge their partitions by size.
+    boxes = _in_small_boxes(rows, reach, task_rows).repartition(shuffle_partitions(places.sparkSession), "box")
+    schema = ", ".join(f"{name} double" for name in [*_AXES, "in_reach", *_MIDDLES])
+    described = join_summary(points, boxes.groupBy("box").applyInArrow(middles, schema), _AXES)
 
     # The ranks count the place itself. Without it, values from its own upwards move down one rank.
     def among_others(step: int) -> Column:
-        here, above = F.col(f"middle_{step}"), F.col(f"middle_{step + 1}")
-        return F.when(here < F.col(value), here).otherwise(above).cast("double")
+        here, above = map(F.col, _MIDDLES[step : step + 2])
+        return F.when(here < F.col("value"), here).otherwise(above)
 
-    others = F.col("in_reach") - 1
+    others = F.col("in_reach").cast("long") - 1
     median = F.when(others % 2 == 1, among_others(0)).when(others > 0, (among_others(0) + among_others(1)) / 2)
-    described = join_summary(points, middle, ["spot"])
-    return described.select(*places.columns, others.alias("neighbours"), median.alias("median"))
-
-
-def _counts_per_band(tiles: DataFrame, bands: DataFrame, reach: float) -> DataFrame:
-    """How many places of each band each spot has `found` within reach."""
-
-    @F.pandas_udf("array<bigint>")
-    def count(spots: pd.Series, members: pd.Series) -> pd.Series:
-        return pd.Series([_count_in_reach(*block, reach) for block in zip(spots, members)], dtype=object)
-
-    # Only ids are paired; the arrays join them after the pairs of a crowded cell have been spread over tasks.
-    return (
-        tiles.select("cell", "tile")
-        .join(bands.select("cell", "band"), "cell")
-        .repartition(shuffle_partitions(tiles.sparkSession), *_BLOCK)
-        .join(tiles, ["cell", "tile"])
-        .join(bands, ["cell", "band"])
-        .withColumn("counts", count(F.flatten("spots"), F.flatten("members.spot")))
-        .select(*_BLOCK, F.inline(F.arrays_zip("spots", "counts")).alias("spot", "found"))
-        .where(F.col("found") > 0)
+    return described.select("place.*", others.alias("neighbours"), median.alias("median"))
+
+
+def _in_small_boxes(rows: DataFrame, reach: float, task_rows: int) -> DataFrame:
+    """Halve the crowded boxes until none is left. That ends, as a box of one spot has no rim."""
+    small, is_crowded = [], (F.col("size") > task_rows) | (F.col("spots") > _SPOTS_PER_TASK)
+    while True:
+        spots = F.count_if(F.col("weight").isNull()).alias("spots")
+        boxes = materialize(rows.groupBy("box").agg(F.count("*").alias("size"), spots, *_bounds()).where("spots > 0"))
+        small.append(rows.join(boxes.where(~is_crowded), "box", "left_semi"))
+        crowded = boxes.where(is_crowded)
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, small)
+        rows = materialize(_condensed(_halved(rows, crowded, reach)))
+
+
+def _halved(rows: DataFrame, crowded: DataFrame, reach: float) -> DataFrame:
+    """Cut each crowded box along every axis. Its places go to the parts that they reach, marked if `is_certain`."""
+    sides = [F.expr(f"bigint({axis} - low_{axis} > high_{axis} - {axis})") for axis in _AXES]
+    part = F.array_append("box", 4 * sides[0] + 2 * sides[1] + sides[2])
+    spots = rows.where("weight IS NULL").join(crowded, "box").select(*rows.columns, part.alias("part"))
+    parts = materialize(spots.groupBy("box", "part").agg(*_bounds()))
+
+    # For a part of one spot the nearest and the farthest corner give the very same sum.
+    def within_reach(gap: str) -> Column:
+        return sum(F.expr(f"{gap} * {gap}".format(axis)) for axis in _AXES) <= reach**2
+
+    places = rows.where("weight IS NOT NULL").join(parts, "box")
+    places = places.withColumn("is_certain", F.isnull("x") | within_reach("greatest({0} - low_{0}, high_{0} - {0})"))
+    places = places.where(F.col("is_certain") | within_reach("greatest(low_{0} - {0}, {0} - high_{0}, 0)"))
+    both = places.unionByName(spots.withColumn("is_certain", F.lit(False)), True)
+    return both.select(F.col("part").alias("box"), *_AXES, "value", "weight", "is_certain")
+
+
+def _condensed(rows: DataFrame) -> DataFrame:
+    """Merge a box's certain places by value, and those that cannot be in the middle into minus or plus infinity."""
+    tallies = (
+        rows.where("weight IS NOT NULL")
+        .groupBy("box", "value")
+        .agg(F.sum("weight").alias("possible"), F.expr("sum(if(is_certain, weight, 0)) AS certain"))
     )
+    up_to, onwards = (Window.partitionBy("box").orderBy(order("value")) for order in (F.asc, F.desc))
 
+    def is_outweighed(own_side: Window, other_side: Window) -> Column:
+        return F.sum("possible").over(own_side) + len(_MIDDLES) <= F.sum("certain").over(other_side) - F.col("certain")
 
-def _middle_values(counts: DataFrame, bands: DataFrame, value: str, reach: float) -> DataFrame:
-    """Per spot with n places `in_reach`, the values `middle_0` to `middle_2` at the ranks from n DIV 2 on."""
-
-    @F.pandas_udf("array<int>")
-    def locate(spots: pd.Series, ranks: pd.Series, members: pd.Series) -> pd.Series:
-        return pd.Series([_nth_in_reach(*block, reach) for block in zip(spots, ranks, members)], dtype=object)
-
-    per_spot, found = Window.partitionBy("spot"), F.col("found")
-    before = F.sum(found).over(per_spot.orderBy("band")) - found
-    requests = (
-        counts.withColumns({"in_reach": F.sum(found).over(per_spot), "before": before})
-        .withColumn("step", F.explode(F.lit([0, 1, 2])))
-        .withColumn("rank", F.expr("in_reach DIV 2 + step - before"))
-        .where(F.col("rank").between(1, found))
-        .groupBy(*_BLOCK)
-        .agg(F.collect_list(F.struct("spot", "in_reach", "step", "rank")).alias("request"))
-    )
-    answers = (
-        requests.join(bands, ["cell", "band"])
-        .repartition(shuffle_partitions(bands.sparkSession), *_BLOCK)
-        .withColumn("index", locate(F.flatten("request.spot"), "request.rank", F.flatten("members.spot")))
-        .withColumn("answer", F.transform("index", lambda index: F.col("members")[index][value]))
-        .select(F.inline(F.arrays_zip("request", "answer")))
-        .select("request.*", "answer")
-    )
-    middles = (F.max(F.when(F.col("step") == step, F.col("answer"))).alias(f"middle_{step}") for step in range(3))
-    return answers.groupBy("spot").agg(F.max("in_reach").alias("in_reach"), *middles)
+    value = F.when(is_outweighed(up_to, onwards), -math.inf).when(is_outweighed(onwards, up_to), math.inf)
+    certain = tallies.withColumn("value", value.otherwise(F.col("value"))).where("certain > 0")
+    merged = certain.groupBy("box", "value").agg(F.sum("certain").alias("weight"))
+    return rows.where("NOT is_certain").drop("is_certain").unionByName(merged, True)
 
 
-def _chunks(rows: DataFrame, order: list[str], size: int) -> DataFrame:
-    """Cut each cell's rows into sorted arrays `members` of at most `size`. A `chunk` number rises with the order."""
-    numbered = rows.orderBy("cell", *order).withColumn("chunk", F.expr(f"monotonically_increasing_id() DIV {size}"))
-    members = F.sort_array(F.collect_list(F.struct(*order)))
-    return materialize(numbered.groupBy("cell", "chunk").agg(members.alias("members")))
+def _bounds() -> list[Column]:
+    ends = {"low": F.min, "high": F.max}
+    of_spots = {axis: F.when(F.isnull("weight"), F.col(axis)) for axis in _AXES}
+    return [end(of_spots[axis]).alias(f"{name}_{axis}") for axis in _AXES for name, end in ends.items()]
 
 
-def _in_space(latitude: Column, longitude: Column) -> Column:
+def _in_space(latitude: Column, longitude: Column) -> list[Column]:
     axes = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
-    return F.array(*(axis * EARTH_RADIUS_KM for axis in axes))
+    return [(axis * EARTH_RADIUS_KM).alias(name) for axis, name in zip(axes, _AXES)]
 
 
-def _cell(spot: Column, side: float) -> Column:
-    return F.array(*(F.floor(spot[axis] / side) for axis in range(3)))
-
-
-def _cells_in_reach(spot: Column, side: float, reach: float) -> Column:
-    """The cells of the corners of a cube around a spot. Cells are wider than the cube, so it touches no others."""
-    ends = [[F.floor((spot[axis] + offset) / side) for offset in (-1.01 * reach, 1.01 * reach)] for axis in range(3)]
+def _boxes_in_reach(side: float, reach: float) -> Column:
+    """The boxes of the corners of a cube around a spot. Boxes are wider than the cube, so it touches no others."""
+    ends = [[F.floor((F.col(axis) + offset) / side) for offset in (-1.01 * reach, 1.01 * reach)] for axis in _AXES]
     return F.array_distinct(F.array(*(F.array(x, y, z) for x in ends[0] for y in ends[1] for z in ends[2])))
 
 
-def _count_in_reach(spots: np.ndarray, members: np.ndarray, reach: float) -> np.ndarray:
-    """Successive spots lie close together, so most members are in or out of reach of all of them at once."""
-    spots, members, counts = spots.reshape(-1, 3), members.reshape(-1, 3), []
-    for start in range(0, len(spots), _SPOTS_PER_STEP):
-        group = spots[start : start + _SPOTS_PER_STEP]
-        centre = group.mean(axis=0)
-        spread = np.linalg.norm(group - centre, axis=1).max() + 1e-6
-        distance = np.linalg.norm(members - centre, axis=1)
-        certain, possible = distance <= reach - spread, distance <= reach + spread
-        counts.append(certain.sum() + _in_reach(group, members[possible & ~certain], reach).sum(axis=1))
-    return np.concatenate(counts)
-
-
-def _nth_in_reach(spots: np.ndarray, ranks: np.ndarray, members: np.ndarray, reach: float) -> np.ndarray:
-    """For each spot and rank, the index of the member that has this rank among those in the spot's reach."""
-    spots, members, indexes = spots.reshape(-1, 3), members.reshape(-1, 3), []
-    for start in range(0, len(spots), _SPOTS_PER_STEP):
-        step = slice(start, start + _SPOTS_PER_STEP)
-        so_far = _in_reach(spots[step], members, reach).cumsum(axis=1, dtype=np.int32)
-        indexes.append((so_far >= ranks[step, None]).argmax(axis=1))
-    return np.concatenate(indexes).astype(np.int32)
-
-
-def _in_reach(spots: np.ndarray, members: np.ndarray, reach: float) -> np.ndarray:
-    return sum((spots[:, axis, None] - members[:, axis]) ** 2 for axis in range(3)) <= reach**2
+def _middles_of_box(box: pa.Table, reach: float) -> pa.Table:
+    """Per spot with n places `in_reach`, the values at the ranks from n DIV 2 on."""
+    own, around = box.filter(box["weight"].is_null()), box.filter(box["weight"].is_valid()).sort_by("value")
+    spots = np.array([own[name].to_numpy() for name in _AXES])
+    places = np.array([around[name].to_numpy() for name in [*_AXES, "value", "weight"]], float)
+    found, waiting = [], [(spots, places, 0, 0)]
+    while waiting:
+        spots, places, below, above = waiting.pop()
+        places, lower, higher = _narrowed(spots, places, reach)
+        below, above = below + lower, above + higher
+        if spots.shape[1] > _SPOTS_AT_ONCE:
+            along_widest = spots[:, spots[np.ptp(spots, axis=1).argmax()].argsort()]
+            waiting += [(half, places, below, above) for half in np.array_split(along_widest, 2, axis=1)]
+        else:
+            found.append(np.vstack([spots, _measured(spots, places, below, above, reach)]))
+    return pa.table(list(np.hstack(found)), [*_AXES, "in_reach", *_MIDDLES])
+
+
+def _narrowed(spots: np.ndarray, places: np.ndarray, reach: float) -> tuple[np.ndarray, float, float]:
+    """The places, in order of value, that still matter to some spots; and the certain weight left out at each end."""
+    centre = (spots.min(axis=1) + spots.max(axis=1))[:, None] / 2
+    spread = math.sqrt(_squared_distances(centre, spots).max()) + 1e-9
+    # Both comparisons are false for the places that have no position, which are certain already.
+    (distance,), weight = np.sqrt(_squared_distances(centre, places)), places[-1]
+    is_possible, is_certain = ~(distance > reach + spread), ~(distance > reach - spread)
+    possible, certain = weight * is_possible, weight * is_certain
+    possible_up_to, certain_up_to = possible.cumsum(), certain.cumsum()
+    is_low = possible_up_to + len(_MIDDLES) <= certain_up_to[-1] - certain_up_to
+    is_high = possible_up_to[-1] - possible_up_to + possible + len(_MIDDLES) <= certain_up_to - certain
+    matters = is_possible & ~(is_certain & (is_low | is_high))
+    kept = places.compress(matters, axis=1)
+    kept[0, is_certain[matters]] = np.nan
+    return kept, certain[is_low].sum(), certain[is_high].sum()
+
+
+def _measured(spots: np.ndarray, places: np.ndarray, below: float, above: float, reach: float) -> np.ndarray:
+    """Count each spot's places by runs of values, and then step through only the run that holds a wanted rank."""
+    (*_, value, weight), on_rim = places, ~np.isnan(places[0])
+    starts, rim_before = np.arange(0, len(value), _RUN_LENGTH), on_rim.cumsum() - on_rim
+    # One more column, which no spot misses, stands for all certain places.
+    rim = np.column_stack([places.compress(on_rim, axis=1), [np.nan, 0, 0, 0, 0]])
+    is_missed, column = _squared_distances(spots, rim) > reach**2, np.where(on_rim, rim_before, -1)
+    missed = np.add.reduceat(is_missed * rim[-1], rim_before[starts], axis=1) * np.logical_or.reduceat(on_rim, starts)
+    per_run = np.add.reduceat(weight, starts) - missed
+    up_to = below + per_run.cumsum(axis=1)
+    in_reach, spot = up_to[:, -1] + above, np.arange(len(up_to))[:, None, None]
+    ranks = in_reach[spot] // 2 + np.arange(len(_MIDDLES))[:, None]
+    run = (up_to[:, None] >= ranks).argmax(axis=2, keepdims=True)
+    members = np.minimum(run * _RUN_LENGTH + np.arange(_RUN_LENGTH), len(value) - 1)
+    counted = weight[members] * ~is_missed[spot, column[members]]
+    step = ((up_to - per_run)[spot, run] + counted.cumsum(axis=2) >= ranks).argmax(axis=2)
+    return np.vstack([in_reach, value.take(members[:, :, 0] + step, mode="clip").T])
+
+
+def _squared_distances(spots: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """As one product of matrices. An origin among the spots keeps the terms, and so their rounding, small."""
+    near, far = spots - spots[:, :1], places[: len(_AXES)] - spots[:, :1]
+    left = np.vstack([-2 * near, np.einsum("as,as->s", near, near), np.ones(near.shape[1])])
+    return left.T @ np.vstack([far, np.ones(far.shape[1]), np.einsum("ap,ap->p", far, far)])

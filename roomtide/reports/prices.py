@@ -106,7 +106,7 @@ def nearby_price_index(
         .dropna()
         .join(on_sale.groupBy("hotel_id").agg(F.min("price").alias("lowest_price")), "hotel_id")
     )
-    return neighbour_medians(places, "hotel_id", "lowest_price", radius_km).select(
+    return neighbour_medians(places, "lowest_price", radius_km).select(
         "hotel_id",
         "lowest_price",
         "neighbours",

@@ -6,9 +6,12 @@ import statistics
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from roomtide.operators import neighbours
 from roomtide.operators.components import connected_components
 from roomtide.operators.keyed import first_per_key, latest_per_key, with_new_ids
 from roomtide.operators.medians import describe_groups
@@ -134,8 +137,8 @@ def test_medians_are_exact_within_and_across_buckets(spark):
     assert_same_rows(rows_of(describe_groups(rows, ["k"], "v", bucket_width=0.1)), sorted(expected))
 
 
-@pytest.mark.parametrize("chunk_size", [37, 4096])
-def test_neighbour_medians_in_a_crowd_at_a_pole_and_across_the_date_line(spark, chunk_size):
+@pytest.mark.parametrize("task_rows", [37, 4096])
+def test_neighbour_medians_in_a_crowd_at_a_pole_and_across_the_date_line(spark, task_rows):
     dice = random.Random(4)
     spots = [(41 + dice.gauss(0, 0.008), 2 + dice.gauss(0, 0.008)) for _ in range(500)] + [(41.0, 2.0)] * 200
     spots += [(dice.uniform(-0.01, 0.01), dice.choice([-1, 1]) * dice.uniform(179.99, 180)) for _ in range(60)]
@@ -153,5 +156,27 @@ def test_neighbour_medians_in_a_crowd_at_a_pole_and_across_the_date_line(spark,
         return place[0], len(prices), float(statistics.median(prices)) if prices else None
 
     rows = spark.createDataFrame(places, "key int, latitude double, longitude double, price bigint")
-    found = neighbour_medians(rows, "key", "price", radius_km=1, chunk_size=chunk_size)
+    found = neighbour_medians(rows, "price", radius_km=1, task_rows=task_rows)
     assert rows_of(found, "key", "neighbours", "median") == in_order(map(expected, places))
+
+
+def test_a_crowd_four_times_as_large_takes_far_less_than_sixteen_times_the_distances(monkeypatch):
+    measured = []
+
+    def counting(spots, places, measure=neighbours._squared_distances):
+        measured.append(spots.shape[1] * places.shape[1])
+        return measure(spots, places)
+
+    def distances(size: int) -> int:
+        x, y, value = np.random.default_rng(0).uniform(0, 2, (3, size))
+        spots = pa.table({"x": x, "y": y, "z": np.zeros(size)})
+        places = spots.append_column("value", [value]).append_column("weight", [np.ones(size)])
+        measured.clear()
+        found = neighbours._middles_of_box(pa.concat_tables([spots, places], promote_options="default"), reach=1)
+        for spot in found.take(np.arange(0, size, 97)).to_pylist():
+            near = np.sort(value[(x - spot["x"]) ** 2 + (y - spot["y"]) ** 2 <= 1])
+            assert list(spot.values())[3:] == [len(near), *near[len(near) // 2 - 1 :][:3]]
+        return sum(measured)
+
+    monkeypatch.setattr(neighbours, "_squared_distances", counting)
+    assert distances(32_000) < min(9 * distances(8_000), 32_000**2 / 8)
