@@ -37,12 +37,16 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     if not blocks:
         return np.empty((0, len(FEATURES)))
     in_furniture, thread = _in_furniture(blocks), _threads(blocks)
-    prose = [0 if any(aside) else block.unlinked_words for block, *aside in zip(blocks, in_furniture, thread)]
-    headline = _headline(blocks, in_furniture, prose)
+    aside = list(map(any, zip(in_furniture, thread)))
+    prose = [0 if is_aside else block.unlinked_words for block, is_aside in zip(blocks, aside)]
+    clear_prose = [words * (1 - share) ** 2 for words, share in zip(prose, _link_shares(blocks, aside))]
+    headline = _headline(blocks, aside, clear_prose)
     heading = [block.is_heading + (block.element is headline) for block in blocks]
     shape = np.array([(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)])
-    layout = in_furniture, thread, _regions(blocks, prose, headline), heading
-    return np.column_stack([*layout, shape[1:-1], shape[:-2], shape[2:]])
+    # As a neighbour, furniture is like the edge of the page: an advert says nothing about the block above it.
+    neighbour = shape * ~np.array([True, *in_furniture, True])[:, None]
+    layout = in_furniture, thread, _regions(blocks, prose, clear_prose, headline), heading
+    return np.column_stack([*layout, shape[1:-1], neighbour[:-2], neighbour[2:]])
 
 
 def _in_furniture(blocks: list[Block]) -> list[bool]:
@@ -108,14 +112,21 @@ def _enclosing(block: Block) -> Element:
     return element
 
 
-def _headline(blocks: list[Block], in_furniture: list[bool], prose: list[float]) -> Element | None:
+def _link_shares(blocks: list[Block], aside: list[bool]) -> list[float]:
+    """The share of links among the blocks beside each one. It is high in sidebars and footers that have no name."""
+    is_link = (block.link_density > 0.5 and not is_aside for block, is_aside in zip(blocks, aside))
+    links = list(accumulate(is_link, initial=0))
+    return [(links[box.end] - links[box.first]) / (box.end - box.first) for box in map(_enclosing, blocks)]
+
+
+def _headline(blocks: list[Block], aside: list[bool], prose: list[float]) -> Element | None:
     """The weightiest heading that prose follows before a menu or another article does. A site's name has none."""
     best, headline, lead, links_in_a_row = 0.0, None, 0.0, 0
-    for block, is_furniture, words in reversed(list(zip(blocks, in_furniture, prose))):
+    for block, is_aside, words in reversed(list(zip(blocks, aside, prose))):
         element = block.element
         links_in_a_row = links_in_a_row + 1 if block.link_density > 0.5 and not block.is_heading else 0
         lead = 0 if links_in_a_row > 2 and not element.claims else lead + words
-        if block.is_heading and not is_furniture:
+        if block.is_heading and not is_aside:
             weight = _HEADING_WEIGHTS.get(element.tag, 1) * (3 if element.article else 1) / (1 + block.link_density)
             is_declared = element.tag == "h1" and element.article
             score = weight * min(1 + lead + (_PARAGRAPH_WORDS if is_declared else 0), _LEAD_WORDS)
@@ -126,19 +137,25 @@ def _headline(blocks: list[Block], in_furniture: list[bool], prose: list[float])
     return headline
 
 
-def _regions(blocks: list[Block], prose: list[float], headline: Element | None) -> list[int]:
+def _regions(blocks: list[Block], prose: list[float], clear_prose: list[float], headline: Element | None) -> list[int]:
     """For each block: 1 inside the article that the page marks, -1 outside the article, and 0 where that is open."""
     # A lesser heading below much of the prose heads only a section or a teaser.
-    if headline and headline.tag != "h1" and 3 * sum(prose[: (headline.article or headline).first]) > sum(prose):
-        headline = None
+    if headline and headline.tag != "h1":
+        above = clear_prose[: (headline.article or headline).first]
+        headline = None if 2 * sum(above) > sum(clear_prose) else headline
     if headline and headline.article:
         return [1 if block.element.article is headline.article else -1 for block in blocks]
     claim, regions = _claimed(blocks, prose, headline)
-    if not headline or claim == ARTICLE:
+    if claim == ARTICLE or claim and not headline:
         return regions
-    inside = [words * (region >= 0) for words, region in zip(prose, regions)]
+    if not headline:
+        near = _densest(blocks, clear_prose)
+        return [0 if place in near else -1 for place in range(len(blocks))]
+    inside = [words * (region >= 0) for words, region in zip(clear_prose, regions)]
     near = _around(headline, blocks, inside, 2 / 3 if claim == MAIN else 1 / 3)
-    return [region if place in near else -1 for place, region in enumerate(regions)]
+    # An element that opens with the headline, and is not the whole page, is as good as marked.
+    is_marked = near.start == headline.first and len(near) < len(blocks)
+    return [region or int(is_marked) if place in near else -1 for place, region in enumerate(regions)]
 
 
 def _claimed(blocks: list[Block], prose: list[float], headline: Element | None) -> tuple[int, list[int]]:
@@ -157,14 +174,23 @@ def _claimed(blocks: list[Block], prose: list[float], headline: Element | None)
 
 
 def _around(headline: Element, blocks: list[Block], prose: list[float], share: float) -> range:
-    """The blocks of the smallest element around a headline with a share of the prose; half, if in one paragraph."""
+    """The smallest element around a headline with a share of the prose below it; half, if in one paragraph."""
     words = list(accumulate(prose, initial=0))
     paragraphs = list(accumulate((count > _PARAGRAPH_WORDS for count in prose), initial=0))
     element = headline
     while element := element.parent:
         held = paragraphs[element.end] - paragraphs[headline.end]
-        needed = words[-1] * (share if held > 1 else max(share, 1 / 2))
-        if held and words[element.end] - words[element.first] > needed and not _is_continued(element, blocks):
+        needed = (words[-1] - words[headline.end]) * (share if held > 1 else max(share, 1 / 2))
+        if words[element.end] - words[headline.end] > needed and not _is_continued(element, blocks):
+            return range(element.first, element.end)
+    return range(len(prose))
+
+
+def _densest(blocks: list[Block], prose: list[float]) -> range:
+    """The smallest element around the longest block that has two thirds of the prose."""
+    words, element = list(accumulate(prose, initial=0)), blocks[prose.index(max(prose))].element
+    while element := element.parent:
+        if 3 * (words[element.end] - words[element.first]) > 2 * words[-1] and not _is_continued(element, blocks):
             return range(element.first, element.end)
     return range(len(prose))
 
