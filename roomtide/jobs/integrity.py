@@ -94,17 +94,18 @@ def unique_key_violations(spark: SparkSession, data_dir: str, store_dir: str | N
 def cascade_delete_hotels(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Delete the hotels whose latest complete page says they are closed, their dependent rows, and all orphans.
 
-    The hotel table is written last, so a stop never leaves rows of a hotel that is gone. Returns the row counts
-    of each table.
+    The hotel table is written last, so a stop never leaves rows of a hotel that is gone. Partitions that lose no
+    row are left as they are. Returns the row counts of each table.
     """
     store = Store(spark, data_dir, store_dir)
     closures = _closures(store.read(HOTEL_PAGES))
     fates = materialize(store.read(HOTELS).select("hotel_id").join(closures, "hotel_id", "left").fillna(False))
 
     def rewrite(table: Table) -> DataFrame:
-        before = store.read(table)
-        after = store.replace(table, before.join(fates.where(~F.col("is_closed")), "hotel_id", "left_semi"))
-        return _removal_counts(table, before, after, fates)
+        before, staying = store.read(table), fates.where(~F.col("is_closed"))
+        touched = store.partitions_with(table, before.join(staying, "hotel_id", "left_anti"))
+        store.replace(table, before.where(touched).join(staying, "hotel_id", "left_semi"), touched)
+        return _removal_counts(table, before, store.read(table), fates)
 
     counts = concurrently(spark, rewrite, DEPENDENT_TABLES)
     return reduce(DataFrame.union, counts, rewrite(HOTELS))

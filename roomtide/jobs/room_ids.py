@@ -31,7 +31,7 @@ def recover_room_ids(
     last_night: date = defaults.MISSING_IDS_LAST_NIGHT,
     keep_stored_ids: bool = False,
 ) -> DataFrame:
-    """Rewrite the daily snapshots with repaired room ids, and return each row's old and new id.
+    """Rewrite the nights of the daily snapshots on which a room id is repaired; return every row's old and new id.
 
     A name is repaired if the master has it exactly and one of its rows between the two nights has no id. All
     its rows then get the master's id, the greatest if there are several; with `keep_stored_ids` only those
@@ -50,14 +50,17 @@ def recover_room_ids(
         .withColumn("room_id", F.coalesce(*preference))
         .drop("master_id")
     )
-    return store.replace(DAILY_SNAPSHOTS, repaired).select("id", *ROOM_NAME, "checkin", "old_room_id", "room_id")
+    nights = store.partitions_with(DAILY_SNAPSHOTS, repaired.where("room_id IS DISTINCT FROM old_room_id"))
+    written = store.replace(DAILY_SNAPSHOTS, repaired.where(nights), nights)
+    untouched = snapshots.where(~F.expr(nights)).withColumn("old_room_id", F.col("room_id"))
+    return written.unionByName(untouched).select("id", *ROOM_NAME, "checkin", "old_room_id", "room_id")
 
 
 def recover_room_names(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rewrite the daily snapshots with the master's name on each row that has a room id but no name.
 
     Nights on which a whole hotel was sold out were stored that way, so every figure by room name misses exactly
-    the best nights. Returns the rows that got a name.
+    the best nights. Only the nights with such a row are written again. Returns the rows that got a name.
     """
     store = Store(spark, data_dir, store_dir)
     named = store.read(ROOM_MASTER).where(has_room_id() & ~is_blank("room_type"))
@@ -68,7 +71,9 @@ def recover_room_names(spark: SparkSession, data_dir: str, store_dir: str | None
         .withColumn("room_type", F.coalesce("room_type", "master_type"))
         .drop("master_type")
     )
-    return store.replace(DAILY_SNAPSHOTS, repaired).where("was_named").select("id", *ROOM, "checkin", "room_type")
+    nights = store.partitions_with(DAILY_SNAPSHOTS, repaired.where("was_named"))
+    written = store.replace(DAILY_SNAPSHOTS, repaired.where(nights), nights)
+    return written.where("was_named").select("id", *ROOM, "checkin", "room_type")
 
 
 def recoverable_room_keys(

@@ -101,6 +101,12 @@ class Store:
             rows = rows if reached is None else rows.where(F.col(column) >= reached)
         return rows.agg(F.max(column)).scalar()
 
+    def partitions_with(self, table: Table, rows: DataFrame) -> str:
+        """A SQL condition for all that must be rewritten to change these rows: their partitions, if there are any."""
+        if not (table.partition_by and self.folders(table)):
+            return ALL_ROWS
+        return f"{_partition_name(table)} IN ({', '.join(map(repr, ['', *sorted(_partitions(table, rows))]))})"
+
     def create_views(self, *tables: Table) -> None:
         """Make these tables, or all the collector's, as they are now, available to `spark.sql` by name."""
         for table in tables or COLLECTED_TABLES:
@@ -140,8 +146,7 @@ class Store:
         state = self._current(table)
         folders = state.folders
         if folders and table.partition_by:
-            parts = (f"'{name}=' || coalesce(string({name}), '{_NULL_PARTITION}')" for name in table.partition_by)
-            partitions = {"/".join(row) for row in touched.selectExpr(*parts).distinct().collect()}
+            partitions = _partitions(table, touched)
             folders = [folder for folder in folders if unquote(folder.partition("/")[2]) in partitions]
         carried = keep(self._scan(table, folders, self._not_taken_in(table, state))).withColumn("carried", F.lit(True))
         written = self._commit(table, _typed(table, rows).unionByName(carried, allowMissingColumns=True), folders)
@@ -237,6 +242,15 @@ def _writer(run_id: str) -> str:
     return run_id.partition("/")[0]
 
 
+def _partition_name(table: Table) -> str:
+    parts = (f"'{name}=' || coalesce(string({name}), '{_NULL_PARTITION}')" for name in table.partition_by)
+    return f"concat_ws('/', {', '.join(parts)})"
+
+
+def _partitions(table: Table, rows: DataFrame) -> set[str]:
+    return {name for (name,) in rows.selectExpr(_partition_name(table)).distinct().collect()}
+
+
 def _typed(table: Table, rows: DataFrame) -> DataFrame:
     """All of a table's columns with their declared types, null where they are missing, and then any others."""
     given = rows.columns

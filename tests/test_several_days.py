@@ -1,15 +1,16 @@
 """Jobs that share one store while the collector goes on delivering."""
 
 import json
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from roomtide.jobs import backfill, catalogue, compaction, hotels, rooms
+from roomtide.jobs import backfill, catalogue, compaction, hotels, room_ids, rooms
 from roomtide.jobs.cycle import run_crawl_cycle
 from roomtide.jobs.daily_pages import DAILY_RETRIES, process_daily_pages
 from roomtide.jobs.ingest import ingest_page_files
-from roomtide.jobs.integrity import cascade_delete_hotels
+from roomtide.jobs.integrity import DEPENDENT_TABLES, cascade_delete_hotels
 from roomtide.jobs.master_crawl import MASTER_REQUESTS, MASTER_RETRIES, run_master_crawl
 from roomtide.jobs.offer_maxima import OFFER_MAXIMA, accumulate_offer_maxima
 from roomtide.jobs.region_discovery import OPEN_API_REQUESTS, run_region_discovery
@@ -181,3 +182,29 @@ def test_stored_rooms_of_one_name_all_stay_and_the_first_is_returned(collector,
     collector.add(ROOMS, {"id": 2, "room_type": "Twin", "price": 70}, {"id": 1, "room_type": "Twin", "price": 90})
     assert rows_of(collector.run(job), "room_type", "price") == [("Twin", 90)]
     assert collector.stored(ROOMS, "id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "damage", "rows_left", "rows_returned"),
+    [
+        (room_ids.recover_room_ids, {"room_id": None}, 4, 4),
+        (room_ids.recover_room_names, {"room_type": None}, 4, 1),
+        (cascade_delete_hotels, {"hotel_id": 2}, 3, len(DEPENDENT_TABLES) + 1),
+    ],
+)
+def test_a_repair_rewrites_only_the_nights_that_it_changes(collector, job, damage, rows_left, rows_returned):
+    room = {"hotel_id": 1, "room_id": 11, "room_type": "Twin"}
+    first, second, third = (room | {"checkin": date(2024, 9, night)} for night in (1, 2, 3))
+    collector.add(HOTELS, {"hotel_id": 1})
+    collector.add(ROOM_MASTER, room)
+    collector.add(DAILY_SNAPSHOTS, first, second, second | damage)
+    store = collector.store()
+    store.replace(DAILY_SNAPSHOTS, store.read(DAILY_SNAPSHOTS))
+    collector.add(DAILY_SNAPSHOTS, third)
+
+    assert collector.run(job).count() == rows_returned
+    folders = set(collector.store().folders(DAILY_SNAPSHOTS))
+    assert [folder[-10:] for folder in folders & set(store.folders(DAILY_SNAPSHOTS))] == ["2024-09-01"]
+    collector.run(job).collect()
+    assert set(collector.store().folders(DAILY_SNAPSHOTS)) == folders
+    assert collector.stored(DAILY_SNAPSHOTS, *room) == [tuple(room.values())] * rows_left
