@@ -34,6 +34,11 @@ class MinHash:
         if not 0 < self.threshold <= 1 or self.permutations % 64 or min(self.shingle_words, self.bits) < 1:
             raise ValueError("expected a threshold in (0, 1], a multiple of 64 permutations, and some words and bits")
 
+    @cached_property
+    def threshold_ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, so that a pair exactly on it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     @cached_property
     def band_rows(self) -> int:
         """The longest bands, and so the fewest chance candidates, that keep to the miss rate."""
@@ -104,7 +109,7 @@ class MinHash:
         """Whether each left text and each right text reach the threshold on their full sets, in whole numbers."""
         shingles, sizes = self.shingle_sets(texts)
         common = _intersections(shingles, sizes, left, right)
-        wanted, of = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        wanted, of = self.threshold_ratio
         return common * (of + wanted) >= wanted * (sizes[left, None] + sizes[right])
 
     def _corrected(self, agreement):

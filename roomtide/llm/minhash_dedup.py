@@ -1,13 +1,15 @@
 """Group near-duplicate documents by b-bit MinHash.
 
 Documents with equal shingle sets are handled as one. The others are candidates if they share the bucket of a band.
-Candidates are screened by their packed signatures, and only those with a likely partner have their text fetched and
-their links confirmed. No bucket is capped and no pairs are listed:
+Candidates are screened by their packed signatures, and only those with a likely partner have their links confirmed on
+their texts, which are fetched from the corpus once. No bucket is capped and no pairs are listed:
 
-1. Each document goes to one neighbourhood, that of the smallest id in any of its buckets. A small neighbourhood is
+1. Documents that crowd a bucket only because they share a template leave it for small buckets of their rare shingles.
+2. Each document goes to one neighbourhood, that of the smallest id in any of its buckets. A small neighbourhood is
    compared in full. A large one is dealt into overlapping blocks, which connects a mass of near copies in linear time.
-2. That leaves circles of documents which need no further comparing with each other. Where a bucket spans several
-   circles, all members outside its largest circle are compared with the whole bucket, in tiles of bounded size.
+3. That leaves circles of documents which need no further comparing with each other. Where a bucket spans several
+   circles, the members outside its largest circle, or its central ones if those are fewer, are compared with the whole
+   bucket, in tiles of bounded size.
 """
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from roomtide.llm.arrays import portions
 from roomtide.llm.frames import column, columns_except, save, with_computed
 from roomtide.llm.minhash import MinHash
+from roomtide.llm.minhash_buckets import band_buckets, thin_crowds
 from roomtide.llm.tiles import TILE, by_tile, deal_into_tiles, sides, smallest_reachable
 from roomtide.operators.components import contract_to_stars
 from roomtide.operators.keyed import first_per_key, join_summary
@@ -65,14 +68,17 @@ def _group(texts: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
     sketches = with_computed(texts, F.col("text"), sketch, fields).drop("text")
     sketches = save(first_per_key(sketches, ["id"], ["text_hash"]))
     sets = save(first_per_key(sketches.where("n_shingles > 0"), ["digest"], ["id"]))
-    members = save(_shared_buckets(sets))
+    members = band_buckets(sets)
+    texts = save(_candidate_texts(texts, sets, members))
+    members = thin_crowds(members, texts, minhash, block_rows)
     load, block_load = F.greatest("n_shingles", F.lit(_SHINGLES_PER_ROW)), _SHINGLES_PER_ROW * block_rows
 
-    candidates = save(_neighbourhoods(members, sets.drop("digest", "bands"), F.ceil(F.sum(load) / block_load)))
+    signatures = sets.select("id", "n_shingles", "signature")
+    candidates = save(_neighbourhoods(members, signatures, F.ceil(F.sum(load) / block_load)))
     near = contract_to_stars(_confirmed_links(_overlapping_blocks(candidates), texts, minhash))
     circle = F.xxhash64("blocks", F.expr("if(blocks = 1, cell, coalesce(low, id))"))
     circled = candidates.join(near, F.col("id") == F.col("high"), "left").select(
-        "id", "text_hash", "n_shingles", "signature", circle.alias("circle")
+        "id", "n_shingles", "signature", circle.alias("circle")
     )
     tiles = deal_into_tiles(save(_unsettled_buckets(members, circled)), load, block_load)
     links = contract_to_stars(near.unionByName(_confirmed_links(tiles, texts, minhash)))
@@ -82,11 +88,11 @@ def _group(texts: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
     return grouped.select("id", "text_hash", "n_shingles", F.coalesce("low", "high", "id").alias("component_id"))
 
 
-def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """Each `id` in a `bucket` of two or more, with the smallest id there as `leader`."""
-    entries = sets.select("id", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
-    return join_summary(entries, buckets.where("size > 1").drop("size"), ["bucket"])
+def _candidate_texts(texts: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Knowing how many candidates there are, Spark leaves the corpus where it is if they are few."""
+    key = ["id", "text_hash"]
+    wanted = save(sets.select(*key).join(members.select("id").distinct(), "id", "left_semi"))
+    return texts.join(wanted, key, "left_semi").dropDuplicates(key)
 
 
 def _neighbourhoods(members: DataFrame, sets: DataFrame, blocks: Column) -> DataFrame:
@@ -102,14 +108,19 @@ def _overlapping_blocks(candidates: DataFrame) -> DataFrame:
 
 
 def _unsettled_buckets(members: DataFrame, circled: DataFrame) -> DataFrame:
-    """The members of buckets that span circles. Those of a bucket's largest circle are its guests."""
-    members = members.select("id", F.col("bucket").alias("cell")).join(circled, "id")
-    shares = members.groupBy("cell", "circle").count()
+    """The members of buckets that span circles.
+
+    A link that is still missing has an end outside the largest circle, and a central end. The fewer are the hosts.
+    """
+    members = members.select("id", F.col("bucket").alias("cell"), "is_central").join(circled, "id")
+    shares = members.groupBy("cell", "circle").agg(F.count("*").alias("size"), F.count_if("is_central").alias("inner"))
     buckets = shares.groupBy("cell").agg(
-        F.max_by("circle", F.struct("count", "circle")).alias("largest"), F.count("*").alias("circles")
+        F.max_by("circle", F.struct("size", "circle")).alias("largest"),
+        (F.sum("size") - F.max("size")).alias("outside"),
+        F.sum("inner").alias("central"),
     )
-    spanning = join_summary(members, buckets.where("circles > 1"), ["cell"])
-    return spanning.select(*members.columns, F.expr("circle != largest AS is_host"))
+    spanning = join_summary(members, buckets.where("outside > 0 AND central > 0"), ["cell"])
+    return spanning.select(*members.columns, F.expr("if(central < outside, is_central, circle != largest) AS is_host"))
 
 
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -131,7 +142,8 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> Da
         linked = pairs & minhash.confirm(tile["text"], left, right)
         return pa.table({"high": ids, "low": smallest_reachable(ids, left, right, linked)})
 
-    tiles = tiles.select(*TILE, "is_left", "is_right", "id", "text_hash", "circle", "signature")
+    tiles = tiles.select(*TILE, "is_left", "is_right", "id", "circle", "signature")
     likely = by_tile(tiles).applyInArrow(screen, tiles.schema)
-    with_texts = likely.join(texts.dropDuplicates(["id", "text_hash"]), ["id", "text_hash"])
+    # Near copies compress so well that the size of their files says little about the memory that they take.
+    with_texts = likely.join(texts.select("id", "text").hint("merge"), "id")
     return by_tile(with_texts).applyInArrow(confirm, "high long, low long")
