@@ -89,10 +89,10 @@ def _group(texts: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
 
 
 def _candidate_texts(texts: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
-    """Knowing how many candidates there are, Spark leaves the corpus where it is if they are few."""
+    """The candidates grow with the corpus, so they are joined by a shuffle at every size and never broadcast."""
     key = ["id", "text_hash"]
-    wanted = save(sets.select(*key).join(members.select("id").distinct(), "id", "left_semi"))
-    return texts.join(wanted, key, "left_semi").dropDuplicates(key)
+    wanted = sets.select(*key).join(members.select("id").distinct(), "id", "left_semi")
+    return texts.join(wanted.hint("merge"), key, "left_semi").dropDuplicates(key)
 
 
 def _neighbourhoods(members: DataFrame, sets: DataFrame, blocks: Column) -> DataFrame:
