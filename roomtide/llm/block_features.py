@@ -30,6 +30,8 @@ _ALIKE, _SIGNED = 1, 2
 _COMMENTS_HEADING = re.compile(
     r"(?i)(?:\d+ |reader |leave a )?(?:comments?|responses|repl(?:y|ies)|kommentare?|commentaires?|comentarios?)[\W\d]*"
 )
+# And what they write above their adverts.
+_ADVERT_LABEL = re.compile(r"(?i)\W*+(?:advertisement|sponsored(?: content)?|anzeige|werbung|publicité|publicidad)\W*")
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
@@ -52,7 +54,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
 def _in_furniture(blocks: list[Block]) -> list[bool]:
     """A form or an unclosed advert around the article is no furniture, and nor are the headings of its own header."""
     holders = [block.element.furniture for block in blocks]
-    holders = [None if held and held.is_article_header and b.is_heading else held for b, held in zip(blocks, holders)]
+    holders = [at.outer if at and at.is_article_header and b.is_heading else at for b, at in zip(blocks, holders)]
     held_by: dict[Furniture | None, list[Block]] = defaultdict(list)
     for block, holder in zip(blocks, holders):
         held_by[holder].append(block)
@@ -67,10 +69,19 @@ def _in_furniture(blocks: list[Block]) -> list[bool]:
         signs, words = evidence(holder)
         return signs >= max(open_signs, 1) and words > open_words
 
+    def could_be_article(holder: Furniture) -> bool:
+        return holder.may_wrap and holder.holds_claim and any(block.is_heading for block in held_by[holder])
+
     titled = {holder for block, holder in zip(blocks, holders) if holder and block.element.tag == "h1"}
     open_signs, open_words = evidence(None)
     see_through = {None, *filter(is_wrapper, titled)}
-    return [holder not in see_through for holder in holders]
+    # A lesser heading is sign enough only where the page would otherwise have no article.
+    is_claimed = any(block.element.claims >= MAIN for block in held_by[None])
+    if see_through == {None} and not is_claimed and open_words <= _PARAGRAPH_WORDS:
+        likeliest = max(filter(could_be_article, filter(None, held_by)), key=evidence, default=None)
+        see_through.add(likeliest if evidence(likeliest)[1] > _PARAGRAPH_WORDS else None)
+    is_label = [not block.is_heading and bool(_ADVERT_LABEL.fullmatch(block.text)) for block in blocks]
+    return [labels_advert or holder not in see_through for labels_advert, holder in zip(is_label, holders)]
 
 
 def _threads(blocks: list[Block]) -> list[int]:

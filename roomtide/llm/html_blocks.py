@@ -30,19 +30,24 @@ _ENDS_SIBLING = {
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _ADVERT_NAMES = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
 _FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
-    "alert announcement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies copyright dialog disclaimer discussion disqus footer gdpr header login masthead menu modal nav "
-    "navigation newsletter notice pagination popup recommended related replies reply respond responses search share "
-    "sidebar signup social subscribe toolbar topbar trending widget".split()
+    "alert announcement banner bio breadcrumb comment complementary consent contentinfo cookie copyright cta dialog "
+    "disclaimer discussion disqus feedback footer gdpr header login masthead menu modal nav navigation newsletter "
+    "notice notification pagination paywall popup recommended related replies reply respond responses search share "
+    "sidebar signup social subscribe tags teasers toolbar topbar trending widget".split()
 )
+_FURNITURE_PLURALS = frozenset(f"{name}s" for name in _FURNITURE_NAMES)
+# These also occur around the article, as a part of the layout or for want of an end tag.
+_WRAPPER_SIGNS = frozenset("form header nav sidebar widget".split())
 # Names are also run together with a place or a shape, as in "topnav" and "commentlist".
 _AFFIXES = re.compile(r"^(?:top|bottom|side|site|main|page|sub|user)|(?:area|bar|box|form|list|section|slot|unit)$")
 # A class such as "has-sidebar" or "tag-social" tells of the page's layout or topic, not of its own element.
-_DESCRIBING_CLASS = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_]\S*")
+_DESCRIBING_CLASS = re.compile(r"(?<![\w-])(?:category|elementor|has|no|tag|with|without)[-_]\S*")
+_NAMING_ATTRIBUTES = ("role", "itemprop", "data-component", "data-testid")
 _HEADING_PARTS = HEADINGS | {"th", "thead", "tr"}
 
 # Bits for how an element claims to hold the article: by a word in its class or id, as the main part, or outright.
-_ARTICLE_NAMES = frozenset("article content entry main post story".split())
+_STORY_NAMES = frozenset("article entry post story".split())
+_ARTICLE_NAMES = _STORY_NAMES | {"content", "main"}
 NAMED, MAIN, ARTICLE = 1, 2, 4
 
 # A comment, a tag or a declaration, each of which the end of the page may cut off.
@@ -63,8 +68,13 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Furniture:
+    """`outer` is the nearest furniture around this one that is not an article's own header."""
+
+    outer: "Furniture | None"
     is_header: bool
     is_article_header: bool
+    may_wrap: bool
+    holds_claim: bool = False
 
 
 @dataclass(eq=False)
@@ -120,9 +130,14 @@ def text_blocks(html: str) -> list[Block]:
 
 def _names(tag: str, attributes: dict[str, str]) -> set[str]:
     """The words by which a page calls an element. A heading's id and a long label only repeat its text."""
-    if not attributes or tag in ("html", "body", "main"):
+    is_custom = "-" in tag
+    if not (attributes or is_custom) or tag in ("html", "body", "main"):
         return set()
-    labels = [_DESCRIBING_CLASS.sub("", attributes.get("class", "")), *map(attributes.get, ("role", "itemprop"))]
+    labels = [_DESCRIBING_CLASS.sub("", attributes.get("class", "")), *map(attributes.get, _NAMING_ATTRIBUTES)]
+    if is_custom:
+        labels.append(tag)
+    if tag != "article" and attributes.keys() & {"data-ad", "data-ad-slot", "data-ad-unit"}:
+        labels.append("ad")
     if tag not in HEADINGS:
         labels.append(attributes.get("id"))
     if attributes.get("aria-label", "").count(" ") < 2:
@@ -132,6 +147,19 @@ def _names(tag: str, attributes: dict[str, str]) -> set[str]:
     return names - {"header"} if tag in _HEADING_PARTS else names
 
 
+def _furniture(tag: str, names: set[str], parent: Element) -> Furniture | None:
+    """The furniture that an element opens, or else the one that it lies in."""
+    outer, signs = parent.furniture, names & _FURNITURE_NAMES | names & _FURNITURE_PLURALS | {tag} & _FURNITURE_TAGS
+    if not signs:
+        return outer
+    return Furniture(
+        outer.outer if outer and outer.is_article_header else outer,
+        is_header=bool(signs & {"banner", "header", "masthead"}),
+        is_article_header=signs == {"header"} and bool(parent.claims or names & _STORY_NAMES),
+        may_wrap=signs <= _WRAPPER_SIGNS and (outer is None or outer.may_wrap),
+    )
+
+
 class _BlockReader:
     """Keeps only the open elements, so time is linear in the page however badly it nests."""
 
@@ -191,10 +219,9 @@ class _BlockReader:
         is_hidden = tag in _NOT_PROSE or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         is_inline_advert = tag not in _BLOCKS and names & _ADVERT_NAMES
         claim = {"article": ARTICLE, "main": MAIN}.get(tag, NAMED if names & _ARTICLE_NAMES else 0)
-        furniture = parent.furniture
-        if signs := names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS:
-            is_header = bool(signs & {"banner", "header", "masthead"})
-            furniture = Furniture(is_header, signs == {"header"} and furniture is None and parent.claims > 0)
+        furniture = _furniture(tag, names, parent)
+        if claim and furniture and furniture is parent.furniture:
+            furniture.holds_claim = True
         block_depth = len(self._open) if tag in _BLOCKS and not self._in_hidden_inline() else parent.block_depth
         inherited = bool(parent.is_hidden or is_hidden or is_inline_advert), claim | parent.claims, parent.article
         classes = attributes.get("class", "")
