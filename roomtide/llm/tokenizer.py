@@ -69,13 +69,17 @@ class Encoder:
         return np.array(self.tokenizer.value.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
-def load_encoder(spark: SparkSession, path: str | None = None) -> Encoder:
-    """Read a vocabulary, by default the one in the folder `TOKENIZER_DIR`, and send it to the executors."""
-    content = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
-    tokenizer = Tokenizer.from_str(content)
+def load_encoder(spark: SparkSession, path: str | None = None, *, special_tokens: bool = True) -> Encoder:
+    """Read a vocabulary, by default the one in the folder `TOKENIZER_DIR`, and send it to the executors.
+
+    Without `special_tokens`, their strings in a text are encoded like any other.
+    """
+    settings = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes())
+    settings["added_tokens"] = [token for token in settings["added_tokens"] if special_tokens or not token["special"]]
+    tokenizer = Tokenizer.from_str(json.dumps(settings))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    size, settings = max(tokenizer.get_vocab().values()) + 1, json.loads(content)
+    size = max(tokenizer.get_vocab().values()) + 1
     broadcast = spark.sparkContext.broadcast
     engine = broadcast(_word_engine(settings, size)) if _is_plain_byte_bpe(settings) else None
     return Encoder(size, broadcast(tokenizer), engine)
@@ -90,7 +94,7 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
     extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     for token in settings["added_tokens"]:
         extras += [token["single_word"], token["lstrip"], token["rstrip"], " " in token["content"]]
-    if any(extras) or not _byte_of_character().keys() <= model["vocab"].keys():
+    if any(extras) or not byte_of_character().keys() <= model["vocab"].keys():
         return False
     merged = (model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"])
     return all(earlier < later for earlier, later in itertools.pairwise(merged))
@@ -98,7 +102,7 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
 
 def _word_engine(settings: dict, size: int) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The vocabulary as a `tiktoken` encoding, and the length of each token in bytes."""
-    byte_of, added = _byte_of_character(), {token["content"]: token["id"] for token in settings["added_tokens"]}
+    byte_of, added = byte_of_character(), {token["content"]: token["id"] for token in settings["added_tokens"]}
     vocabulary = settings["model"]["vocab"]
     ranks = {bytes(map(byte_of.get, token)): rank for token, rank in vocabulary.items() if token not in added}
     token_bytes = np.zeros(size, np.int32)
@@ -106,7 +110,7 @@ def _word_engine(settings: dict, size: int) -> tuple[tiktoken.Encoding, np.ndarr
     return tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added), token_bytes
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves, and the others as the characters from U+0100 on."""
     printable = {chr(byte): byte for byte in range(33, 256) if chr(byte).isprintable()}
     others = (byte for byte in range(256) if chr(byte) not in printable)
