@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.llm.clustering import cluster_vectors
 from roomtide.llm.embedding_dedup import near_duplicate_vectors
+from roomtide.llm.frames import save
 from roomtide.llm.language_id import fit_language_model, identify_languages
 from roomtide.llm.main_text import extract_main_text, fit_block_classifier
 from roomtide.llm.minhash import MinHash
 from roomtide.llm.minhash_dedup import near_duplicate_documents
 from roomtide.llm.mixing import plan_mix
 from roomtide.llm.packing import pack_along_curve
+from roomtide.llm.quality import judge_quality, plan_cascade
 from roomtide.llm.substring_dedup import remove_repeated_passages
+from roomtide.llm.token_alignment import TokenizerPair, align_tokens
+from roomtide.llm.token_pairs import count_pairs, score_links
 from roomtide.llm.tokenizer import load_encoder
 from roomtide.llm.training_shards import read_training_shards, write_training_shards
 from roomtide.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from roomtide.llm.vocabularies import load_byte_level, load_sentence_pieces
 from roomtide.session import scratch_dir
 
 SITE_POLICY = (
@@ -25,6 +31,7 @@ SITE_POLICY = (
 )
 SOURCE_WEIGHTS = (1, 2, 3)
 END_OF_DOCUMENT = 1
+REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +94,35 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_along_curve(read_table(spark, data_dir, "documents"), load_encoder(spark), end_id=END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens align with its sentence pieces, and how usual those links are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    tokenizers = TokenizerPair(load_byte_level(spark), load_sentence_pieces(spark))
+    aligned = align_tokens(docs, tokenizers, ["groups", "pairs"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    digested = save(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    scored = score_links(digested, count_pairs(digested, tokenizers), tokenizers)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among 16 after three rounds of k-means, with the inertias and a digest of its centroid."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), dimensions=64, clusters=16, rounds=3)
+    sixteen = found.clusters.select(
+        "cluster",
+        F.col("inertia").try_cast("long").alias("cluster_inertia"),
+        found.clusters.agg(F.sum("inertia").try_cast("long")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    members = found.assignments.join(F.broadcast(sixteen), "cluster")
+    return members.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the standard rules; `base_failed` marks those too short or too repetitive."""
+    docs = read_table(spark, data_dir, "documents")
+    judged = judge_quality(docs, plan_cascade(docs, reported=REPORTED_MEASURES))
+    base_failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
+    return judged.select("doc_id", *REPORTED_MEASURES, base_failed.alias("base_failed"), "kept")
