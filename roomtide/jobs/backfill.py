@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from roomtide import defaults
 from roomtide.functions.numbers import room_count, stable_uniform
-from roomtide.operators.keyed import latest_per_key, with_new_ids
+from roomtide.operators.keyed import latest_per_key
 from roomtide.operators.merge import update_by_key
 from roomtide.operators.readings import BACKFILLED, as_observed, has_room_id, recent_room_stats
 from roomtide.schemas import DAILY_SNAPSHOTS, INSERT_ORDER, ROOM, ROOM_MASTER, Table
 from roomtide.session import materialize
+from roomtide.sources.ids import with_job_ids
 from roomtide.sources.store import Store
 
 _KEY = [*ROOM, "checkin", "checkout"]
@@ -38,30 +39,42 @@ def backfill_snapshots(
     alone under `keep_observed`. Only these nights are rewritten. Fills that lack a field are stored all the same
     and listed in `incomplete_fills`.
     """
-    if last_night < first_night:
-        raise ValueError(f"the last night {last_night} is before the first night {first_night}")
+    in_outage = nights_between(first_night, last_night)
     store = Store(spark, data_dir, store_dir)
     snapshots = store.read(DAILY_SNAPSHOTS)
-    in_outage = f"checkin BETWEEN DATE '{first_night}' AND DATE '{last_night}'"
-    stored = snapshots.where(in_outage)
-
-    draws = draw_counts(recent_room_stats(snapshots, store.read(ROOM_MASTER), as_of), first_night, last_night, seed)
-    matched = update_by_key(draws, _latest_observed(stored), _KEY)
-    fills = materialize(matched.where(F.col("observed_rooms").isNull()) if keep_observed else matched)
-
-    marked = fills.withColumn("origin", F.lit(BACKFILLED))
-    changes = marked.where("updated").select("id", "available_rooms", "observed_rooms", "origin")
-    # Dated at the start of its day, a fill gives way to any real observation that turns up later.
-    new_rows = marked.where(~F.col("updated")).select(*_FIELDS, "origin", F.col("checkin").alias("created_at"))
-    filled = update_by_key(stored, changes, ["id"]).unionByName(
-        with_new_ids(new_rows, "id", store.greatest(DAILY_SNAPSHOTS, "id"), _KEY), allowMissingColumns=True
-    )
-    store.replace(DAILY_SNAPSHOTS, filled.drop("updated"), where=in_outage)
+    planned = plan_fills(snapshots, store.read(ROOM_MASTER), as_of, first_night, last_night, seed)
+    fills = materialize(planned.where(F.col("observed_rooms").isNull()) if keep_observed else planned)
+    store.replace(DAILY_SNAPSHOTS, with_fills(store, snapshots.where(in_outage), fills), where=in_outage)
     store.replace(INCOMPLETE_FILLS, fills.select(*_FIELDS).where(" OR ".join(f"{name} IS NULL" for name in _FIELDS)))
     outcome = F.when(F.col("updated"), "updated").otherwise("inserted")
     return fills.select(*_FIELDS, "lowest", "highest", outcome.alias("outcome"))
 
 
+def nights_between(first_night: date, last_night: date) -> str:
+    """The SQL condition for the rows of some nights, both ends included."""
+    if last_night < first_night:
+        raise ValueError(f"the last night {last_night} is before the first night {first_night}")
+    return f"checkin BETWEEN DATE '{first_night}' AND DATE '{last_night}'"
+
+
+def plan_fills(
+    snapshots: DataFrame, room_master: DataFrame, as_of: datetime, first_night: date, last_night: date, seed: int
+) -> DataFrame:
+    """A draw per room and night. Where one is stored, it is `updated` and has the `id` and values of its latest row."""
+    draws = draw_counts(recent_room_stats(snapshots, room_master, as_of), first_night, last_night, seed)
+    return update_by_key(draws, _latest_observed(snapshots.where(nights_between(first_night, last_night))), _KEY)
+
+
+def with_fills(store: Store, stored: DataFrame, fills: DataFrame, *carried: str) -> DataFrame:
+    """The stored rows with planned fills applied or added. A fill changes only the row with its room, stay and id."""
+    marked, marks = fills.withColumn("origin", F.lit(BACKFILLED)), ["origin", *carried]
+    changes = marked.where("updated").select(*_KEY, "id", "available_rooms", "observed_rooms", *marks)
+    # Dated at the start of its day, a fill gives way to any real observation that turns up later.
+    new_rows = marked.where(~F.col("updated")).select(*_FIELDS, *marks, F.col("checkin").alias("created_at"))
+    changed = update_by_key(stored, changes, [*_KEY, "id"]).drop("updated")
+    return changed.unionByName(with_job_ids(store, DAILY_SNAPSHOTS, new_rows, _KEY), allowMissingColumns=True)
+
+
 def draw_counts(room_stats: DataFrame, first_night: date, last_night: date, seed: int = 0) -> DataFrame:
     """One row per room and night, with a uniform draw from the room's mean less and plus its variation."""
     mean, variation = F.col("avg_available"), F.col("variation")

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from roomtide import defaults
 from roomtide.functions.urls import link_key, localise_link
-from roomtide.operators.keyed import before_free_ids, first_per_key, with_new_ids
+from roomtide.operators.keyed import first_per_key
 from roomtide.operators.merge import unknown_links, unknown_listings
 from roomtide.operators.pages import found_links
 from roomtide.operators.selection import from_day
-from roomtide.schemas import API_PAYLOADS, FETCH_ORDER, HOTEL_LINKS, HOTEL_PAGES, HOTELS, SEARCH_PAGES, Table
+from roomtide.schemas import API_PAYLOADS, FETCH_ORDER, HOTEL_LINKS, HOTELS, SEARCH_PAGES, Table
 from roomtide.session import materialize
+from roomtide.sources.ids import with_job_ids
+from roomtide.sources.ledger import Ledger
 from roomtide.sources.lists import REGION_LIST
 from roomtide.sources.payloads import json_id, json_string, with_items
+from roomtide.sources.removals import hotels_ever
 from roomtide.sources.store import Store
 
 UNUSABLE_REGION_PAYLOADS = Table("unusable_region_payloads", {"payload_id": "bigint", "fetched_at": "timestamp_ntz"})
@@ -39,7 +42,7 @@ def collect_links(
     searches = store.read(SEARCH_PAGES).where(from_day("fetched_at", since))
     found = first_per_key(found_links(searches), ["link_key"], [*FETCH_ORDER, "place"])
     unknown = unknown_links(found, stored).select("link", "page_id")
-    added = store.append(HOTEL_LINKS, with_new_ids(unknown, "id", store.greatest(HOTEL_LINKS, "id"), ["link"]))
+    added = store.append(HOTEL_LINKS, with_job_ids(store, HOTEL_LINKS, unknown, ["link"]))
     table = stored.unionByName(added, allowMissingColumns=True)
     return table.select("link", F.col("page_id").isNotNull().alias("is_new"), "page_id")
 
@@ -50,10 +53,10 @@ def adopt_collected_links(
     """Make a hotel of each collected listing that is none yet, so that the next details crawl fills it in.
 
     The hotel gets a new id and the listing's earliest link, unless a hotel's link has the same first 255
-    characters. Returns the added hotels with the `link_id` they came from.
+    characters. Removed hotels do not come back. Returns the added hotels with the `link_id` they came from.
     """
     store = Store(spark, data_dir, store_dir)
-    hotels = store.read(HOTELS)
+    hotels = hotels_ever(store)
     listings = unknown_listings(store.read(HOTEL_LINKS), hotels).withColumn("link_key", link_key("link"))
     unknown = unknown_links(first_per_key(listings, ["link_key"], ["id"]), hotels).select(
         "link", F.col("id").alias("link_id"), F.lit(False).alias("processed"), F.lit(run_date).alias("created_at")
@@ -89,12 +92,18 @@ def import_hotels(
     """Append the unknown hotels in the listing API's answers to the hotel table, and return them.
 
     Each gets a new id, the link to its English page, and the `country` whose regions were requested. Of several
-    with the same link the first fetched is added. `since` leaves out the answers of earlier days, which would bring
-    back hotels that have been deleted meanwhile.
+    with the same link the first fetched is added, but none with the link of a removed hotel. Each answer is read once,
+    and `since` leaves out those of earlier days.
     """
     store = Store(spark, data_dir, store_dir)
-    answers = listing_answers(store.read(API_PAYLOADS).where(from_day("fetched_at", since)))
-    return add_listed_hotels(store, answers, country)
+    return import_new_payloads(store, store.read_captures(API_PAYLOADS).where(from_day("fetched_at", since)), country)
+
+
+def import_new_payloads(store: Store, payloads: DataFrame, country: str = "Spain") -> DataFrame:
+    ledger = Ledger(store, HOTELS, "payload_id")
+    due = ledger.unseen(payloads.withColumn("run_date", F.col("fetched_at").cast("date")))
+    ledger.enter(due)
+    return add_listed_hotels(store, listing_answers(due), country)
 
 
 def listing_answers(payloads: DataFrame) -> DataFrame:
@@ -108,7 +117,7 @@ def listing_answers(payloads: DataFrame) -> DataFrame:
 
 
 def add_listed_hotels(store: Store, answers: DataFrame, country: str) -> DataFrame:
-    hotels, order = store.read(HOTELS), ["fetched_at", "payload_id", "place"]
+    hotels, order = hotels_ever(store), ["fetched_at", "payload_id", "place"]
     candidates = (
         answers.select("fetched_at", "payload_id", F.posexplode("hotels").alias("place", "hotel"))
         .select(*order, "hotel.*")
@@ -129,6 +138,4 @@ def add_listed_hotels(store: Store, answers: DataFrame, country: str) -> DataFra
 
 
 def _append_hotels(store: Store, hotels: DataFrame) -> DataFrame:
-    """A deleted hotel's pages stay in the archive, so its id must never go to another hotel."""
-    used = store.read(HOTELS).select("hotel_id").union(store.read(HOTEL_PAGES).select("hotel_id"))
-    return store.append(HOTELS, with_new_ids(hotels, "hotel_id", before_free_ids(used), ["link"]))
+    return store.append(HOTELS, with_job_ids(store, HOTELS, hotels, ["link"]))

@@ -7,16 +7,28 @@ from pyspark.sql import functions as F
 
 from roomtide.functions import layout
 from roomtide.jobs.hotels import write_galleries
-from roomtide.jobs.snapshots import record_daily_pages
+from roomtide.jobs.snapshots import snapshot_new_pages
 from roomtide.operators import pages
 from roomtide.operators.selection import from_day, in_shard, shard_condition
 from roomtide.operators.sightings import SNAPSHOT_FIELDS
 from roomtide.plans.retries import RETRY_REQUESTS, min_stay_retries
-from roomtide.schemas import HOTEL_PAGES, Table
-from roomtide.session import concurrently, materialize
+from roomtide.schemas import FETCH_ORDER, HOTEL_PAGES, PROBE, Table
+from roomtide.session import concurrently
+from roomtide.sources.ledger import unseen
 from roomtide.sources.store import Store
 
 DAILY_RETRIES = Table("daily_retries", RETRY_REQUESTS.columns)
+PARSED_DAILY_PAGES = Table(
+    "parsed_daily_pages",
+    HOTEL_PAGES.pick(*PROBE, *FETCH_ORDER, "link")
+    | {
+        "state": "string",
+        "min_nights": "int",
+        "rooms": "array<struct<row_idx: int, room_id: bigint, room_type: string, available: int, price: bigint>>",
+        "photos": "array<string>",
+    },
+    partition_by=("run_date",),
+)
 
 
 def process_daily_pages(
@@ -30,16 +42,21 @@ def process_daily_pages(
 ) -> DataFrame:
     """Record the daily snapshot, update the hotels' photos and write `daily_retries`, parsing each page once.
 
-    The outputs are those of `take_daily_snapshot`, `update_gallery_images` and `plan_min_stay_retries`. Each can be
-    repeated without harm, so a restart completes them. Returns every daily page with its `state` and what it gave:
-    new `snapshot_rows`, the `filled_rows` among them and their `rooms_free`; `images`; and the stay to retry.
+    New pages are parsed into `parsed_daily_pages`, from which the outputs of `take_daily_snapshot`,
+    `update_gallery_images` and `plan_min_stay_retries` are made. Each can be repeated without harm, so a restart
+    completes them. Returns every daily page with its `state` and what it gave: new `snapshot_rows`, the `filled_rows`
+    among them and their `rooms_free`; `images`; and the stay to retry.
     """
     store = Store(spark, data_dir, store_dir, run_id)
-    captured = in_shard(pages.of_crawl(store.read(HOTEL_PAGES), "daily", since=since), shard)
-    parsed = materialize(pages.once_per_page(pages.with_state(captured, *SNAPSHOT_FIELDS, photos=layout.gallery)))
+    captured = in_shard(pages.of_crawl(store.read_captures(HOTEL_PAGES), "daily", since=since), shard)
+    due = unseen(captured, store.read(PARSED_DAILY_PAGES) if store.folders(PARSED_DAILY_PAGES) else None)
+    new_pages = pages.once_per_page(pages.with_state(due, *SNAPSHOT_FIELDS, photos=layout.gallery))
+    store.append(PARSED_DAILY_PAGES, new_pages.select(*PARSED_DAILY_PAGES.columns))
+
     covered = f"{shard_condition(shard)} AND {from_day('run_date', since)}"
+    parsed = store.read_captures(PARSED_DAILY_PAGES).where(covered)
     outputs = (
-        lambda: record_daily_pages(store, parsed, parsed),
+        lambda: snapshot_new_pages(store, parsed),
         lambda: write_galleries(store, parsed),
         lambda: store.replace(DAILY_RETRIES, min_stay_retries(parsed, parsed), where=covered),
     )

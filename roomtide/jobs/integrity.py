@@ -9,6 +9,7 @@ from roomtide.functions import layout
 from roomtide.functions.text import is_blank
 from roomtide.functions.urls import link_key
 from roomtide.operators import pages
+from roomtide.operators.keyed import latest_per_key
 from roomtide.operators.merge import repeated_keys
 from roomtide.operators.readings import has_room_id
 from roomtide.schemas import (
@@ -27,6 +28,8 @@ from roomtide.schemas import (
     Table,
 )
 from roomtide.session import concurrently, materialize
+from roomtide.sources.ledger import Ledger
+from roomtide.sources.removals import CLOSED, REMOVED_HOTELS, record_removals
 from roomtide.sources.store import Store
 
 CHECKED_SNAPSHOTS = Table(
@@ -35,6 +38,7 @@ CHECKED_SNAPSHOTS = Table(
     provenance=DAILY_SNAPSHOTS.provenance,
     partition_by=("verdict",),
 )
+HOTEL_STATES = Table("hotel_states", HOTEL_PAGES.pick("hotel_id", *FETCH_ORDER) | {"is_closed": "boolean"})
 
 DEPENDENT_TABLES = (DAILY_SNAPSHOTS, MONTH_SNAPSHOTS, ROOM_MASTER, ROOMS, HOTEL_FACILITIES)
 
@@ -94,12 +98,20 @@ def unique_key_violations(spark: SparkSession, data_dir: str, store_dir: str | N
 def cascade_delete_hotels(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Delete the hotels whose latest complete page says they are closed, their dependent rows, and all orphans.
 
-    The hotel table is written last, so a stop never leaves rows of a hotel that is gone. Partitions that lose no
-    row are left as they are. Returns the row counts of each table.
+    The hotels are first listed in `removed_hotels`, so that no page or payload brings them back. The hotel table is
+    written last, so a stop never leaves rows of a hotel that is gone. Partitions that lose no row are left as they
+    are. Returns the row counts of each table.
     """
     store = Store(spark, data_dir, store_dir)
-    closures = _closures(store.read(HOTEL_PAGES))
-    fates = materialize(store.read(HOTELS).select("hotel_id").join(closures, "hotel_id", "left").fillna(False))
+    return delete_closed_hotels(store, store.read_captures(HOTEL_PAGES))
+
+
+def delete_closed_hotels(store: Store, captured: DataFrame) -> DataFrame:
+    """The cascade, judging by these pages and by all that earlier runs have seen."""
+    hotels, closed = store.read(HOTELS), _update_states(store, captured).where("is_closed")
+    record_removals(store, hotels.join(closed, "hotel_id", "left_semi"), CLOSED)
+    removed = store.read(REMOVED_HOTELS).select("hotel_id", (F.col("reason") == CLOSED).alias("is_closed"))
+    fates = materialize(hotels.select("hotel_id").join(removed, "hotel_id", "left").fillna(False))
 
     def rewrite(table: Table) -> DataFrame:
         before, staying = store.read(table), fates.where(~F.col("is_closed"))
@@ -107,7 +119,7 @@ def cascade_delete_hotels(spark: SparkSession, data_dir: str, store_dir: str | N
         store.replace(table, before.where(touched).join(staying, "hotel_id", "left_semi"), touched)
         return _removal_counts(table, before, store.read(table), fates)
 
-    counts = concurrently(spark, rewrite, DEPENDENT_TABLES)
+    counts = concurrently(store.spark, rewrite, DEPENDENT_TABLES)
     return reduce(DataFrame.union, counts, rewrite(HOTELS))
 
 
@@ -124,9 +136,12 @@ def _removal_counts(table: Table, before: DataFrame, after: DataFrame, fates: Da
     ).withColumn("rows_after", after.agg(F.count("*")).scalar())
 
 
-def _closures(hotel_pages: DataFrame) -> DataFrame:
-    """Whether each hotel `is_closed` by its latest complete page. Only pages that may say so are parsed."""
+def _update_states(store: Store, captured: DataFrame) -> DataFrame:
+    """Keep whether each hotel `is_closed` by its latest complete page. Only new pages that may say so are parsed."""
+    ledger = Ledger(store, HOTEL_STATES)
+    due = ledger.unseen(captured)
+    ledger.enter(due)
     if_suspect = F.when(F.col("html").contains(layout.NOT_BOOKABLE), F.col("html"))
-    suspects = hotel_pages.where(pages.is_complete()).withColumn("html", if_suspect)
-    is_closed = F.max_by(F.col("state") == "not_bookable", F.struct(*FETCH_ORDER))
-    return pages.with_state(suspects).groupBy("hotel_id").agg(is_closed.alias("is_closed"))
+    parsed = pages.with_state(due.where(pages.is_complete()).withColumn("html", if_suspect))
+    states = store.read(HOTEL_STATES).union(parsed.select("hotel_id", *FETCH_ORDER, F.col("state") == "not_bookable"))
+    return store.replace(HOTEL_STATES, latest_per_key(states, ["hotel_id"], FETCH_ORDER))

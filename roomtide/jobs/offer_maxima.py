@@ -1,6 +1,7 @@
 """One lasting table of offers, in which no run lowers the guests or rooms that an earlier one stored."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,29 +9,26 @@ from pyspark.sql import functions as F
 from roomtide.operators import pages
 from roomtide.operators.keyed import join_summary
 from roomtide.schemas import FETCH_ORDER, HOTEL_PAGES, ROOM_NAME, ROOMS, Table
+from roomtide.sources.ledger import Ledger
+from roomtide.sources.removals import without_removed
 from roomtide.sources.store import Store
 
-_OFFER = {
-    "hotel_id": "bigint",
-    "room_type": "string",
-    "offer_no": "int",
-    "max_people": "int",
-    "max_available": "int",
-    "price": "decimal(12,2)",
-    "checkin": "date",
-    "checkout": "date",
-}
 _FETCH = "struct<fetched_at: timestamp_ntz, page_id: bigint>"
 
-OFFER_SIGHTINGS = Table(
-    "offer_sightings",
-    _OFFER | HOTEL_PAGES.pick(*FETCH_ORDER, "run_date") | {"instalment": "bigint"},
-    partition_by=("run_date",),
-)
 OFFER_MAXIMA = Table(
     "offer_maxima",
-    _OFFER | {"runs_seen": "bigint"},
-    provenance={"first_seen": _FETCH, "last_seen": _FETCH, "instalment": "bigint"},
+    {
+        "hotel_id": "bigint",
+        "room_type": "string",
+        "offer_no": "int",
+        "max_people": "int",
+        "max_available": "int",
+        "price": "decimal(12,2)",
+        "checkin": "date",
+        "checkout": "date",
+        "runs_seen": "bigint",
+    },
+    provenance={"first_seen": _FETCH, "last_seen": _FETCH},
 )
 
 
@@ -41,24 +39,22 @@ def accumulate_offer_maxima(
 
     An offer is the n-th of a room name on a page. It keeps the most guests and rooms ever sighted or known to the room
     list, the stay of its first sighting and the price of its last. The pages may come in any order and instalments.
-    New sightings are first logged under the next instalment number, so a merge that fails is made up for by the next.
     """
     store = Store(spark, data_dir, store_dir)
-    captured = pages.of_crawl(store.read(HOTEL_PAGES), "offers", since=since)
-    logged = store.read(OFFER_SIGHTINGS).where(F.col("run_date") >= captured.agg(F.min("run_date")).scalar())
-    unseen = pages.once_per_page(pages.with_offer_rows(captured)).join(logged, "page_id", "left_anti")
-    sightings = pages.offers(unseen).dropna(subset="room_type").withColumns(
+    ledger = Ledger(store, OFFER_MAXIMA)
+    captured = pages.of_crawl(store.read_captures(HOTEL_PAGES), "offers", since=since)
+    due = ledger.unseen(captured, partial(without_removed, store))
+    ledger.enter(due)
+    sightings = pages.offers(pages.once_per_page(pages.with_offer_rows(due))).dropna(subset="room_type")
+    as_offers = sightings.withColumns(
         {
             "offer_no": F.row_number().over(Window.partitionBy("page_id", "room_type").orderBy("row_idx")),
             "max_available": F.col("available"),
-            "instalment": F.coalesce(store.greatest(OFFER_SIGHTINGS, "instalment"), F.lit(0)) + 1,
+            "runs_seen": F.lit(1),
+            "first_seen": F.struct(*FETCH_ORDER),
+            "last_seen": F.struct(*FETCH_ORDER),
         }
     )
-    store.append(OFFER_SIGHTINGS, sightings.select(*OFFER_SIGHTINGS.columns))
-
-    merged_up_to, fetch = F.coalesce(store.greatest(OFFER_MAXIMA, "instalment"), F.lit(0)), F.struct(*FETCH_ORDER)
-    pending = store.read(OFFER_SIGHTINGS).where(F.col("instalment") > merged_up_to)
-    as_offers = pending.withColumns({"runs_seen": F.lit(1), "first_seen": fetch, "last_seen": fetch})
     merged = _merge(store.read(OFFER_MAXIMA).union(as_offers.select(*OFFER_MAXIMA.types)), store.read(ROOMS))
     return store.replace(OFFER_MAXIMA, merged).select(*OFFER_MAXIMA.columns)
 
@@ -66,7 +62,7 @@ def accumulate_offer_maxima(
 def _merge(offers: DataFrame, rooms: DataFrame) -> DataFrame:
     maxima = ("max_people", "max_available")
     merged = offers.groupBy(*ROOM_NAME, "offer_no").agg(
-        *(F.max(name).alias(name) for name in (*maxima, "last_seen", "instalment")),
+        *(F.max(name).alias(name) for name in (*maxima, "last_seen")),
         *(F.min_by(name, "first_seen").alias(name) for name in ("checkin", "checkout", "first_seen")),
         F.max_by("price", "last_seen").alias("price"),
         F.sum("runs_seen").alias("runs_seen"),

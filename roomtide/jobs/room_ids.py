@@ -39,21 +39,30 @@ def recover_room_ids(
     """
     store = Store(spark, data_dir, store_dir)
     snapshots = store.read(DAILY_SNAPSHOTS)
-    damaged = snapshots.where(_lacks_id(first_night, last_night)).select(*ROOM_NAME).distinct()
-    repairs = store.replace(ROOM_ID_REPAIRS, _ids_by_name(store.read(ROOM_MASTER)).join(damaged, ROOM_NAME))
+    repairs = store.replace(ROOM_ID_REPAIRS, id_repairs(snapshots, store.read(ROOM_MASTER), first_night, last_night))
     log.info("matched %d room names to the room master", repairs.count())
 
+    repaired = with_master_ids(snapshots, repairs, keep_stored_ids)
+    nights = store.partitions_with(DAILY_SNAPSHOTS, repaired.where("room_id IS DISTINCT FROM old_room_id"))
+    written = store.replace(DAILY_SNAPSHOTS, repaired.where(nights), nights)
+    untouched = snapshots.where(~F.expr(nights)).withColumn("old_room_id", F.col("room_id"))
+    return written.unionByName(untouched).select("id", *ROOM_NAME, "checkin", "old_room_id", "room_id")
+
+
+def id_repairs(snapshots: DataFrame, room_master: DataFrame, first_night: date, last_night: date) -> DataFrame:
+    """The master's names that lack an id on some row between the two nights, each with its `master_id`."""
+    damaged = snapshots.where(_lacks_id(first_night, last_night)).select(*ROOM_NAME).distinct()
+    return _ids_by_name(room_master).join(damaged, ROOM_NAME)
+
+
+def with_master_ids(snapshots: DataFrame, repairs: DataFrame, keep_stored_ids: bool = False) -> DataFrame:
     preference = ("old_room_id", "master_id") if keep_stored_ids else ("master_id", "old_room_id")
-    repaired = (
+    return (
         snapshots.withColumnRenamed("room_id", "old_room_id")
         .join(repairs.drop("candidates"), ROOM_NAME, "left")
         .withColumn("room_id", F.coalesce(*preference))
         .drop("master_id")
     )
-    nights = store.partitions_with(DAILY_SNAPSHOTS, repaired.where("room_id IS DISTINCT FROM old_room_id"))
-    written = store.replace(DAILY_SNAPSHOTS, repaired.where(nights), nights)
-    untouched = snapshots.where(~F.expr(nights)).withColumn("old_room_id", F.col("room_id"))
-    return written.unionByName(untouched).select("id", *ROOM_NAME, "checkin", "old_room_id", "room_id")
 
 
 def recover_room_names(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -63,17 +72,20 @@ def recover_room_names(spark: SparkSession, data_dir: str, store_dir: str | None
     the best nights. Only the nights with such a row are written again. Returns the rows that got a name.
     """
     store = Store(spark, data_dir, store_dir)
-    named = store.read(ROOM_MASTER).where(has_room_id() & ~is_blank("room_type"))
-    repaired = (
-        store.read(DAILY_SNAPSHOTS)
-        .join(named.select(*ROOM, F.col("room_type").alias("master_type")), ROOM, "left")
+    repaired = with_master_names(store.read(DAILY_SNAPSHOTS), store.read(ROOM_MASTER))
+    nights = store.partitions_with(DAILY_SNAPSHOTS, repaired.where("was_named"))
+    written = store.replace(DAILY_SNAPSHOTS, repaired.where(nights), nights)
+    return written.where("was_named").select("id", *ROOM, "checkin", "room_type")
+
+
+def with_master_names(snapshots: DataFrame, room_master: DataFrame) -> DataFrame:
+    named = room_master.where(has_room_id() & ~is_blank("room_type"))
+    return (
+        snapshots.join(named.select(*ROOM, F.col("room_type").alias("master_type")), ROOM, "left")
         .withColumn("was_named", F.col("room_type").isNull() & F.col("master_type").isNotNull())
         .withColumn("room_type", F.coalesce("room_type", "master_type"))
         .drop("master_type")
     )
-    nights = store.partitions_with(DAILY_SNAPSHOTS, repaired.where("was_named"))
-    written = store.replace(DAILY_SNAPSHOTS, repaired.where(nights), nights)
-    return written.where("was_named").select("id", *ROOM, "checkin", "room_type")
 
 
 def recoverable_room_keys(

@@ -1,12 +1,13 @@
 """Maintaining what is known about rooms: the master by room id, the older list by name, offers and occupancy."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.operators import pages
-from roomtide.operators.keyed import first_per_key, latest_per_key, with_new_ids
+from roomtide.operators.keyed import first_per_key, latest_per_key
 from roomtide.operators.merge import deactivate_missing, upsert
 from roomtide.operators.readings import occupancy, readings, sales_totals, with_sales
 from roomtide.operators.selection import of_selected_hotels
@@ -23,6 +24,9 @@ from roomtide.schemas import (
     STAY,
     Table,
 )
+from roomtide.sources.ids import with_job_ids
+from roomtide.sources.ledger import Ledger
+from roomtide.sources.removals import without_removed
 from roomtide.sources.store import Store
 
 ROOM_OFFERS = Table(
@@ -39,6 +43,13 @@ ROOM_OFFERS = Table(
         "outcome": "string",
     },
 )
+_OFFER_ROW = (
+    "row_idx: int, is_header: boolean, rowspan: int, room_id: bigint, room_type: string, max_people: int, "
+    "exact_price: decimal(12,2), available: int"
+)
+LATEST_OFFER_PAGES = Table(
+    "latest_offer_pages", HOTEL_PAGES.pick(*STAY, *FETCH_ORDER) | {"rooms": f"array<struct<{_OFFER_ROW}>>"}
+)
 ROOM_OCCUPANCY = Table(
     "room_occupancy",
     {
@@ -72,7 +83,7 @@ def refresh_room_master(
     captured = of_selected_hotels(captured, store.read(HOTELS), mode)
     sightings = pages.sightings(captured, "room_id", "available", "price")
     visited = captured.where(pages.is_complete()) if spare_unreachable else captured
-    merged = merged_room_master(store.read(ROOM_MASTER), sightings, visited)
+    merged = merged_room_master(store.read(ROOM_MASTER), without_removed(store, sightings), visited)
     return store.replace(ROOM_MASTER, merged).select(*ROOM, "room_type", "max_available", "active", "price", "outcome")
 
 
@@ -86,11 +97,13 @@ def append_room_peaks(spark: SparkSession, data_dir: str, store_dir: str | None
     """Add the unknown names on the one-week pages to the room list, and return the list with an `inserted` flag.
 
     A new name gets the most rooms seen free at once and the price of its first sighting. Stored rows stay as
-    they are; of several with one name, that with the smallest id is returned.
+    they are; of several with one name, that with the smallest id is returned. Each page is parsed once.
     """
     store = Store(spark, data_dir, store_dir)
-    stored = store.read(ROOMS)
-    sightings = pages.sightings(pages.of_crawl(store.read(HOTEL_PAGES), "week"), "available", "price")
+    ledger, stored = Ledger(store, ROOMS), store.read(ROOMS)
+    due = ledger.unseen(pages.of_crawl(store.read_captures(HOTEL_PAGES), "week"), partial(without_removed, store))
+    ledger.enter(due)
+    sightings = pages.sightings(due, "available", "price")
     peaks = sightings.groupBy(*ROOM_NAME).agg(
         F.max("available").alias("max_available"),
         F.min_by("price", F.struct(*SIGHTING_ORDER)).alias("price"),
@@ -98,7 +111,7 @@ def append_room_peaks(spark: SparkSession, data_dir: str, store_dir: str | None
         F.min("fetched_at").alias("created_at"),
     )
     unknown = peaks.join(stored, ROOM_NAME, "left_anti")
-    added = store.append(ROOMS, with_new_ids(unknown, "id", store.greatest(ROOMS, "id"), ROOM_NAME))
+    added = store.append(ROOMS, with_job_ids(store, ROOMS, unknown, ROOM_NAME))
     known = first_per_key(stored, ROOM_NAME, ["id"], inserted=F.lit(False))
     table = known.unionByName(added.withColumn("inserted", F.lit(True)))
     return table.select(*ROOM_NAME, "max_available", "active", "price", "inserted")
@@ -125,8 +138,9 @@ def reconcile_rooms(
         F.lit(True).alias("active"),
         F.min("fetched_at").alias("first_seen"),
     )
+    numbered = with_job_ids(store, ROOMS, without_removed(store, seen), ROOM_NAME).withColumnRenamed("id", "new_id")
     merged = (
-        upsert(stored, with_new_ids(seen, "new_id", store.greatest(ROOMS, "id"), ROOM_NAME), ROOM_NAME)
+        upsert(stored, numbered, ROOM_NAME)
         .withColumns({"id": F.coalesce("id", "new_id"), "created_at": F.coalesce("created_at", "first_seen")})
         .drop("new_id", "first_seen")
     )
@@ -138,10 +152,15 @@ def merge_room_offers(spark: SparkSession, data_dir: str, store_dir: str | None
     """Write every offer on each hotel's latest offers page to `room_offers`, and return that table.
 
     Where the room list knows the name, guests and rooms are never lower than it says; the price is the offer's.
+    Each page is parsed once, and `latest_offer_pages` keeps what the latest ones say.
     """
     store = Store(spark, data_dir, store_dir)
-    parsed = pages.with_offer_rows(pages.of_crawl(store.read(HOTEL_PAGES), "offers"))
-    offers = pages.offers(latest_per_key(parsed.select(*STAY, *FETCH_ORDER, "rooms"), ["hotel_id"], FETCH_ORDER))
+    ledger = Ledger(store, LATEST_OFFER_PAGES)
+    due = ledger.unseen(pages.of_crawl(store.read_captures(HOTEL_PAGES), "offers"))
+    ledger.enter(due)
+    parsed = pages.with_offer_rows(due).select(*LATEST_OFFER_PAGES.columns)
+    latest = latest_per_key(store.read(LATEST_OFFER_PAGES).unionByName(parsed), ["hotel_id"], FETCH_ORDER)
+    offers = pages.offers(without_removed(store, store.replace(LATEST_OFFER_PAGES, latest)))
     highest = F.struct(F.max("max_people").alias("people"), F.max("max_available").alias("rooms"))
     known = store.read(ROOMS).groupBy(*ROOM_NAME).agg(highest.alias("known"))
     merged = offers.join(known, ROOM_NAME, "left").withColumns(

@@ -1,16 +1,15 @@
 """Recording what is free: for tonight by room, and for the next 30 nights by room name."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.dates import HOTEL_UTC_OFFSET_HOURS, local_date
 from roomtide.operators import pages
-from roomtide.operators.keyed import first_per_key, latest_per_key, with_new_ids
-from roomtide.operators.selection import in_shard, shard_of
+from roomtide.operators.keyed import first_per_key, latest_per_key
+from roomtide.operators.selection import in_shard
 from roomtide.operators.sightings import SNAPSHOT_FIELDS, latest_daily_pages, zero_fill
 from roomtide.schemas import (
     DAILY_SNAPSHOTS,
@@ -22,6 +21,10 @@ from roomtide.schemas import (
     STAY,
     Table,
 )
+from roomtide.session import materialize
+from roomtide.sources.ids import with_job_ids
+from roomtide.sources.ledger import Ledger
+from roomtide.sources.removals import without_removed
 from roomtide.sources.store import Store
 
 REMAINING_ROOMS = Table(
@@ -46,26 +49,33 @@ def take_daily_snapshot(
     shard: int | None = None,
     since: date | None = None,
     name_sold_out: bool = False,
-    rescan: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """Append each room's availability and price from the daily pages to the daily snapshots; return the new rows.
 
-    Only the latest informative page of a stay counts. Active rooms that it does not show are sold out and get
-    a row with nothing free; if the whole hotel is, these rows carry a name only under `name_sold_out`. No page is
-    recorded twice. Nights without new pages are not parsed again unless `rescan` is set, nor are runs before `since`.
+    Of the pages that no earlier run has seen, the latest informative one of each stay counts. Active rooms that it does
+    not show are sold out and get a row with nothing free; if the whole hotel is, these rows carry a name only under
+    `name_sold_out`. No page is parsed or recorded twice, whatever becomes of its rows. Pages of removed hotels, and of
+    runs before `since`, are left out.
     """
     store = Store(spark, data_dir, store_dir, run_id)
-    captured = in_shard(pages.of_crawl(store.read(HOTEL_PAGES), "daily", since=since), shard)
-    with _days_with_new_pages(store, captured, DAILY_SNAPSHOTS, rescan) as due:
-        return record_daily_pages(store, pages.with_state(due, *SNAPSHOT_FIELDS), due, name_sold_out)
+    captured = in_shard(pages.of_crawl(store.read_captures(HOTEL_PAGES), "daily", since=since), shard)
+    return snapshot_new_pages(store, captured, name_sold_out)
 
 
-def record_daily_pages(store: Store, parsed: DataFrame, captured: DataFrame, name_sold_out: bool = False) -> DataFrame:
-    """Append the snapshot rows of `parsed` daily pages. `captured` are the same pages, but cheap to read."""
-    latest = _not_yet_recorded(latest_daily_pages(parsed), captured, store, DAILY_SNAPSHOTS)
+def daily_ledger(store: Store) -> Ledger:
+    """The daily pages seen so far. One `is_chosen` if it was recorded, and not failed, uninformative or superseded."""
+    return Ledger(store, DAILY_SNAPSHOTS, hotel_id="bigint", is_chosen="boolean")
+
+
+def snapshot_new_pages(store: Store, captured: DataFrame, name_sold_out: bool = False) -> DataFrame:
+    """Append the rows of the unseen daily pages among some captures, which may have been parsed already."""
+    ledger = daily_ledger(store)
+    due = ledger.unseen(pages.of_crawl(captured, "daily"), partial(without_removed, store))
+    latest = materialize(latest_daily_pages(pages.with_state(due, *SNAPSHOT_FIELDS) if "html" in due.columns else due))
+    ledger.enter(due.join(latest.select("page_id", F.lit(True).alias("is_chosen")), "page_id", "left").fillna(False))
     rows = zero_fill(latest, store.read(ROOM_MASTER), name_sold_out).withColumnRenamed("fetched_at", "created_at")
-    numbered = with_new_ids(rows, "id", store.greatest(DAILY_SNAPSHOTS, "id"), ["page_id", "room_id"], ["row_idx"])
+    numbered = with_job_ids(store, DAILY_SNAPSHOTS, rows, ["page_id", "room_id"], ["row_idx"])
     return store.append(DAILY_SNAPSHOTS, numbered.drop("row_idx")).select(
         "page_id", "hotel_id", "room_id", "room_type", "available_rooms", "price", "checkin", "checkout", "origin"
     )
@@ -78,27 +88,26 @@ def take_month_snapshot(
     *,
     shard: int | None = None,
     since: date | None = None,
-    rescan: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """Append the rooms free per name on the 30-night pages to the month snapshots, and return the new rows.
 
-    Only the latest complete page of a run and stay counts. Rooms that share a name are added up, and each
-    total is stored once. Runs without new pages are not parsed again unless `rescan` is set, nor are those before
-    `since`.
+    Of the pages that no earlier run has seen, the latest complete one of each run and stay counts. Rooms that share a
+    name are added up, and each total is stored once. No page is parsed or recorded twice. Pages of removed hotels, and
+    of runs before `since`, are left out.
     """
     store = Store(spark, data_dir, store_dir, run_id)
-    captured = in_shard(pages.of_crawl(store.read(HOTEL_PAGES), "month", since=since), shard)
-    with _days_with_new_pages(store, captured, MONTH_SNAPSHOTS, rescan) as due:
-        return _record_month_pages(store, due)
+    captured = in_shard(pages.of_crawl(store.read_captures(HOTEL_PAGES), "month", since=since), shard)
+    return snapshot_new_month_pages(store, captured)
 
 
-def _record_month_pages(store: Store, captured: DataFrame) -> DataFrame:
-    probe = [*STAY, "run_date"]
-    parsed = pages.with_rooms(captured, "room_type", "available").select(*probe, *FETCH_ORDER, "rooms")
-    latest = _not_yet_recorded(latest_per_key(parsed, probe, FETCH_ORDER), captured, store, MONTH_SNAPSHOTS)
+def snapshot_new_month_pages(store: Store, captured: DataFrame) -> DataFrame:
+    ledger, probe = Ledger(store, MONTH_SNAPSHOTS), [*STAY, "run_date"]
+    due = ledger.unseen(pages.of_crawl(captured, "month"), partial(without_removed, store))
+    ledger.enter(due)
+    parsed = pages.with_rooms(due, "room_type", "available").select(*probe, *FETCH_ORDER, "rooms")
     totals = (
-        pages.room_rows(latest)
+        pages.room_rows(latest_per_key(parsed, probe, FETCH_ORDER))
         .where(F.col("room_type").isNotNull())
         .groupBy(*probe, *FETCH_ORDER, "room_type")
         .agg(F.sum("available").alias("total"))
@@ -106,7 +115,7 @@ def _record_month_pages(store: Store, captured: DataFrame) -> DataFrame:
         .withColumn("created_at", _on_run_date(F.col("fetched_at"), F.col("run_date")))
         .drop("fetched_at")
     )
-    numbered = with_new_ids(totals, "id", store.greatest(MONTH_SNAPSHOTS, "id"), ["page_id", "room_type"])
+    numbered = with_job_ids(store, MONTH_SNAPSHOTS, totals, ["page_id", "room_type"])
     return store.append(MONTH_SNAPSHOTS, numbered).select(
         "hotel_id", "run_date", "checkin", "checkout", "room_type", F.col("total").alias("max_available_rooms")
     )
@@ -117,49 +126,27 @@ def current_availability(
 ) -> DataFrame:
     """Record the rooms still free for tonight in `remaining_rooms`, and return that table.
 
-    The first sighting of a name and stay is kept for good, with the hotels' `local_date` at that moment. Also
-    exports all hotels as "id, link" lines to `hotel_list`.
+    The first sighting of a name and stay is kept for good, with the hotels' `local_date` at that moment. Each page
+    is parsed once, as soon as its hotel is known. Also exports all hotels as "id, link" lines to `hotel_list`.
     """
     store = Store(spark, data_dir, store_dir)
-    hotels = store.read(HOTELS)
+    hotels, ledger = store.read(HOTELS), Ledger(store, REMAINING_ROOMS)
+    captured = pages.of_crawl(store.read_captures(HOTEL_PAGES), "tonight")
+    due = ledger.unseen(captured, lambda rows: rows.join(hotels, "hotel_id", "left_semi"))
+    ledger.enter(due)
     key, order = [*STAY, "room_type"], [*FETCH_ORDER, "row_idx"]
-    sightings = pages.sightings(pages.of_crawl(store.read(HOTEL_PAGES), "tonight"), "available")
+    sightings = pages.sightings(due, "available")
     first = first_per_key(sightings.select(*key, *order, "available"), key, order).select(
         *key,
         F.col("available").alias("available_rooms"),
         local_date(F.col("fetched_at"), utc_offset_hours).alias("local_date"),
     )
-    known = first.join(hotels, "hotel_id", "left_semi")
-    store.append(REMAINING_ROOMS, known.join(store.read(REMAINING_ROOMS), key, "left_anti"))
+    store.append(REMAINING_ROOMS, first.join(store.read(REMAINING_ROOMS), key, "left_anti"))
     lines = F.concat_ws(", ", "hotel_id", F.coalesce("link", F.lit("")))
     store.replace(HOTEL_LIST, hotels.select(lines.alias("value")))
     return store.read(REMAINING_ROOMS)
 
 
-@contextmanager
-def _days_with_new_pages(store: Store, captured: DataFrame, table: Table, rescan: bool) -> Iterator[DataFrame]:
-    """The pages of those of a snapshot table's days that have more pages than when they were last recorded.
-
-    The counts come from the narrow columns, and are saved once the block has written the table.
-    """
-    (day,) = table.partition_by
-    progress = Table(f"{table.name}_progress", {day: "date", "shard": "int", "count": "bigint"})
-    counts, is_replay = captured.groupBy(day, shard_of().alias("shard")).count(), store.version_written(table)
-    if store.folders(progress) and not rescan:
-        changed = counts.subtract(store.read(progress)).select(day).distinct().collect()
-        captured = captured.where(F.col(day).isin([row[day] for row in changed]))
-    yield captured
-    if not is_replay:
-        store.replace(progress, counts.union(store.read(progress).join(counts, [day, "shard"], "left_anti")))
-
-
-def _not_yet_recorded(latest: DataFrame, captured: DataFrame, store: Store, table: Table) -> DataFrame:
-    """Drop the pages whose rows an earlier run appended. Partitions before the pages' first are not read."""
-    (day,) = table.partition_by
-    recent = store.read_written(table).where(F.col(day) >= captured.agg(F.min(day)).scalar())
-    return latest.join(recent.select("page_id").dropna().distinct(), "page_id", "left_anti")
-
-
 def _on_run_date(fetched_at: Column, run_date: Column) -> Column:
     """Stored rows tell their run by the date of `created_at`, so a fetch after midnight is moved back to it."""
     run_began = run_date.cast("timestamp_ntz")

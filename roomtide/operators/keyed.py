@@ -4,7 +4,6 @@ Picking rows is an aggregation, not a window: every task reduces its own rows be
 that holds a third of the table arrives as one row per task.
 """
 
-import itertools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,17 +49,6 @@ def with_new_ids(
     )
 
 
-def before_free_ids(used: DataFrame) -> Column:
-    """The id after which new ones can follow, given a column of used ids, from the ends of at most 4096 ranges.
-
-    That is the greatest id, unless it lies near the end of the 64 bits; then it is the one before the widest gap.
-    """
-    ranges = used.toDF("id").dropna().groupBy(F.shiftright("id", 52)).agg(F.min("id"), F.max("id")).collect()
-    ends = sorted([(0, 0), *((low, high) for _, low, high in ranges if high > 0), (2**63, None)])
-    gaps = [(following - high, high) for (_, high), (following, _) in itertools.pairwise(ends)]
-    return F.lit((gaps[-1] if gaps[-1][0] > 2**48 else max(gaps))[1]).cast("bigint")
-
-
 def _pick(
     aggregate: Callable[[Column, Column], Column],
     rows: DataFrame,

@@ -51,11 +51,16 @@ def duplicate_listing_groups(
     A photo on more than `max_hotels_per_photo` hotels is a stock photo and says nothing. `group_id` is the
     group's smallest hotel id.
     """
-    hotels = Store(spark, data_dir, store_dir).read(HOTELS)
+    return listing_groups(Store(spark, data_dir, store_dir).read(HOTELS), max_hotels_per_photo)
+
+
+def listing_groups(hotels: DataFrame, max_hotels_per_photo: int, former: DataFrame | None = None) -> DataFrame:
+    """The `former` hotels are in no group, but still count towards making a photo a stock photo."""
     pages = hotels.select("hotel_id", F.lit("page").alias("kind"), listing("link").alias("name"))
     photo_names = F.array_distinct(F.transform(image_list(F.col("images")), lambda url: photo_name(url)))
     photos = hotels.select("hotel_id", F.lit("photo").alias("kind"), F.explode(photo_names).alias("name"))
-    stock = photos.groupBy("name").count().where(F.col("count") > max_hotels_per_photo)
+    holders = photos if former is None else photos.select("name").union(former.select(F.explode(photo_names)))
+    stock = holders.groupBy("name").count().where(F.col("count") > max_hotels_per_photo)
     evidence = pages.unionByName(join_summary(photos, stock, ["name"], "left_anti")).where(F.col("name") != "")
     groups = connected_components(evidence.select("hotel_id", F.struct("kind", "name")).toDF("node", "bond"))
     return hotels.join(groups.withColumnRenamed("node", "hotel_id"), "hotel_id", "left").select(

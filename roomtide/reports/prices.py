@@ -18,6 +18,8 @@ from roomtide.sources.store import Store
 PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _PERCENTILE_ACCURACY = 2000
 
+MISREAD_RATIO = 30.0
+
 
 def price_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each room's periods of constant one-night price. Missing and sold-out days do not end a period.
@@ -27,7 +29,7 @@ def price_history(spark: SparkSession, data_dir: str, store_dir: str | None = No
     history = night_by_night()
     whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        _priced_readings(Store(spark, data_dir, store_dir))
+        _priced_readings(Store(spark, data_dir, store_dir).read(DAILY_SNAPSHOTS))
         .withColumns(
             {
                 "price_change": F.col("price") - F.lag("price").over(history),
@@ -48,7 +50,7 @@ def price_history(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
 
 def misread_prices(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_ratio: float = 30.0
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_ratio: float = MISREAD_RATIO
 ) -> DataFrame:
     """The one-night readings whose price had cents that were stored as digits, with the `corrected_price`.
 
@@ -57,10 +59,14 @@ def misread_prices(
     price and the room's own lower quartile, skipping each level that is itself `min_ratio` times the one before.
     """
     store = Store(spark, data_dir, store_dir)
-    priced = materialize(_priced_readings(store))
+    return find_misread_prices(store.read(DAILY_SNAPSHOTS), store.read(ROOM_MASTER), min_ratio)
+
+
+def find_misread_prices(snapshots: DataFrame, room_master: DataFrame, min_ratio: float = MISREAD_RATIO) -> DataFrame:
+    priced = materialize(_priced_readings(snapshots))
     rooms = materialize(priced.groupBy(*ROOM).agg(_quantile("price", 0.25).alias("of_room")))
     hotels = rooms.groupBy("hotel_id").agg(_quantile("of_room", 0.25).alias("of_hotel"))
-    master = store.read(ROOM_MASTER).where(F.col("price") > 0).select(*ROOM, F.col("price").alias("of_master"))
+    master = room_master.where(F.col("price") > 0).select(*ROOM, F.col("price").alias("of_master"))
     levels = join_summary(rooms, hotels, ["hotel_id"]).join(master, ROOM, "left")
     (of_market,) = hotels.agg(_quantile("of_hotel", 0.5)).first()
     usual_price = F.aggregate(
@@ -83,7 +89,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, store_dir: str |
     sketch = F.percentile_approx("price", list(PERCENTILES.values()), _PERCENTILE_ACCURACY)
     estimates = (sketch[place].alias(name) for place, name in enumerate(PERCENTILES))
     return (
-        _priced_readings(store)
+        _priced_readings(store.read(DAILY_SNAPSHOTS))
         .join(countries, "hotel_id", "left")
         .groupBy(F.coalesce("country", F.lit(UNKNOWN)).alias("country"), month_start("checkin").alias("month_start"))
         .agg(F.count("*").alias("price_count"), *estimates)
@@ -115,8 +121,8 @@ def nearby_price_index(
     )
 
 
-def _priced_readings(store: Store) -> DataFrame:
-    return readings(store.read(DAILY_SNAPSHOTS), "price", "checkout").where(is_one_night_price())
+def _priced_readings(snapshots: DataFrame) -> DataFrame:
+    return readings(snapshots, "price", "checkout").where(is_one_night_price())
 
 
 def _quantile(prices: str, fraction: float) -> Column:

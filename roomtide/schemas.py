@@ -3,7 +3,7 @@
 Timestamps carry no zone and mean UTC; prices are US dollars.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,19 @@ class Table:
         return {name: self.types[name] for name in names}
 
 
+def by_hotel_block(table: Table) -> Table:
+    """Split a table that has no date into at most 256 parts by hotel, so that a change rewrites only some.
+
+    A crawl takes the hotels in order of id, so neighbouring ids share a part and a batch of pages touches few.
+    """
+    return replace(
+        table,
+        provenance=table.provenance | {"hotel_block": "int"},
+        generated={"hotel_block": "int(pmod(shiftright(hotel_id, 10), 256))"},
+        partition_by=("hotel_block",),
+    )
+
+
 HOTEL_PAGES = Table(
     "hotel_pages",
     {
@@ -101,19 +114,23 @@ HOTELS = Table(
         "processed": "boolean",
         "created_at": "timestamp_ntz",
     },
+    # The payload or the collected link that a job made the hotel from.
+    provenance={"payload_id": "bigint", "link_id": "bigint"},
 )
 
-ROOM_MASTER = Table(
-    "room_master",
-    {
-        "room_id": "bigint",
-        "hotel_id": "bigint",
-        "room_type": "string",
-        "max_available": "int",
-        "active": "boolean",
-        "price": "bigint",
-    },
-    upsert_key=("hotel_id", "room_id"),
+ROOM_MASTER = by_hotel_block(
+    Table(
+        "room_master",
+        {
+            "room_id": "bigint",
+            "hotel_id": "bigint",
+            "room_type": "string",
+            "max_available": "int",
+            "active": "boolean",
+            "price": "bigint",
+        },
+        upsert_key=("hotel_id", "room_id"),
+    )
 )
 
 ROOMS = Table(

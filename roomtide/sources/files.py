@@ -3,7 +3,7 @@
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from urllib.parse import unquote, urlsplit
 
@@ -32,6 +32,23 @@ def below(spark: SparkSession, path: str, uris: Iterable[str]) -> list[str]:
     return [unquote(urlsplit(uri).path)[start:] for uri in uris]
 
 
+def sizes_and_times(spark: SparkSession, path: str, names: Sequence[str]) -> dict[str, list[int]]:
+    """The size and modification time of files named as by `below`, from one listing per folder."""
+    found = {}
+    for folder in {name.rpartition("/")[0] for name in names}:
+        file_system, location = locate(spark, path + folder)
+        for status in file_system.listStatus(location):
+            name = f"{folder}/{status.getPath().getName()}" if any(names) else ""
+            found[name] = [status.getLen(), status.getModificationTime()]
+    return {name: found[name] for name in names}
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The URI of the place that Spark takes a path to mean."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
     """The last of the files that are numbered from 1 without a gap, or 0. Found by bisection, without a listing."""
     beyond = 1

@@ -8,9 +8,11 @@ write goes to a folder of its own and takes effect when a small version file lis
 
 A change rewrites the partitions that it touches, so a read is a plain scan. The files that the collector delivers
 to `<data>/<table>.parquet` are read along with those. The first change after a delivery takes its rows into the
-store; later deliveries are not affected by it. No file is ever modified or deleted.
+store; later deliveries are not affected by it, and reads fail if a file that was taken in changes afterwards. No file
+is ever modified or deleted.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Sequence
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from roomtide.schemas import ALL_ROWS, COLLECTED_TABLES, Table
 from roomtide.session import scratch_dir, temporary_copy
 from roomtide.sources import files
+from roomtide.sources.deliveries import Deliveries, Identities
 
 _APPENDED = "-appended"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -31,14 +34,18 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Version:
-    """A table's folders, the delivered files whose rows they hold, and each writer's last run with its version."""
+    """A table's folders, the write that listed the deliveries in them, and each writer's last run and version."""
 
     number: int = 0
     write_id: str = ""
     folders: list[str] = field(default_factory=list)
-    taken_in: list[str] = field(default_factory=list)
+    taken_in: str = ""
     runs: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def write(self) -> str:
+        return self.write_id.removeprefix("write_id=").removesuffix(_APPENDED)
+
 
 class Store:
     """One job's view of the tables, each as it was when the job first used it.
@@ -52,14 +59,14 @@ class Store:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.run_id = run_id
+        self.listed: dict[str, Deliveries] = {}
         self._store_dir = store_dir
-        self._trial_name = uuid.uuid4().hex
+        self._name = uuid.uuid4().hex
         self._versions: dict[str, Version] = {}
-        self._deliveries: dict[str, tuple[DataFrame, list[str]]] = {}
 
     @cached_property
     def root(self) -> str:
-        return str(self._store_dir or scratch_dir(self.spark, "store", self._trial_name)).rstrip("/")
+        return str(self._store_dir or scratch_dir(self.spark, "store", self._name)).rstrip("/")
 
     def collected_path(self, table: Table) -> str:
         return f"{self.data_dir}/{table.name}.parquet"
@@ -72,9 +79,23 @@ class Store:
         self._current(table)
         return f"{files.escape_glob(self.path(table))}/write_id=*{_APPENDED}"
 
-    def arrivals(self, table: Table) -> int:
-        """How many files and appends have brought new rows so far."""
-        return len(self._delivered(table)) + len(files.matching(self.spark, self.appended_pattern(table)))
+    def deliveries(self, table: Table) -> Deliveries:
+        if table.name not in self.listed:
+            self.listed[table.name] = Deliveries(self.spark, self.collected_path(table), table)
+        return self.listed[table.name]
+
+    def arrivals(self, table: Table) -> str:
+        """A digest that changes whenever a file or an append brings a collected table new rows."""
+        delivered = self._taken_in(table, self._current(table)) | self.deliveries(table).identities
+        appends = len(files.matching(self.spark, self.appended_pattern(table)))
+        return hashlib.sha256(json.dumps([delivered, appends], sort_keys=True).encode()).hexdigest()[:16]
+
+    def version(self, table: Table, number: int | None = None) -> Version:
+        return self._current(table) if number is None else self._load(table, number)
+
+    def next_write(self, table: Table) -> str:
+        """The name that this job's next write of a table will have."""
+        return f"v{self._current(table).number + 1:08d}-{self._name[:8]}"
 
     def folders(self, table: Table) -> list[str]:
         """The written folders that the table now consists of. Its other folders are history."""
@@ -86,18 +107,35 @@ class Store:
 
     def read(self, table: Table, version: int | None = None) -> DataFrame:
         """The table with its declared schema, now or as of an earlier version."""
-        state = self._current(table) if version is None else self._load(table, version)
+        state = self.version(table, version)
         return self._scan(table, state.folders, self._not_taken_in(table, state))
 
+    def read_captures(self, table: Table) -> DataFrame:
+        """The table with `arrived_at`, the time of each row's file. A filter on it spares opening the other files."""
+        state, arrived_at = self._current(table), "unix_micros(_metadata.file_modification_time) AS arrived_at"
+        return self._scan(table, state.folders, self._not_taken_in(table, state), arrived_at)
+
+    def read_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
+        """At least the partitions that these rows belong in, without listing the others."""
+        folders = self._folders_with(table, _with_generated(table, rows))
+        return self._scan(table, folders, self._not_taken_in(table, self._current(table)))
+
     def read_written(self, table: Table) -> DataFrame:
         """Only the rows in the store, without those that are still in the collector's files alone."""
-        return self._scan(table, self._current(table).folders, [])
+        return self._scan(table, self._current(table).folders)
+
+    def read_deliveries(self, table: Table) -> tuple[DataFrame, DataFrame]:
+        """The rows of the collector's files that have been taken in, and of those that are new or have changed."""
+        deliveries = self.deliveries(table)
+        others = deliveries.other_than(self._taken_in(table, self._current(table)))
+        earlier = sorted(deliveries.identities.keys() - others)
+        return self._scan(table, [], deliveries.rows(earlier)), self._scan(table, [], deliveries.rows(others))
 
-    def greatest(self, table: Table, column: str) -> Column:
+    def greatest(self, table: Table, column: str, where: str = ALL_ROWS) -> Column:
         """The greatest value of a rising column such as an id. Parquet statistics spare reading the older files."""
-        rows = self.read(table)
+        rows = self.read(table).where(where)
         if newest := self._current(table).folders[-1:]:
-            (reached,) = self._scan(table, newest, []).agg(F.max(column)).first()
+            (reached,) = self._scan(table, newest).where(where).agg(F.max(column)).first()
             rows = rows if reached is None else rows.where(F.col(column) >= reached)
         return rows.agg(F.max(column)).scalar()
 
@@ -119,6 +157,10 @@ class Store:
         """
         return self._commit(table, rows, replacing=None)
 
+    def take_in(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows in place of those in the collector's new and changed files."""
+        return self._commit(table, rows, replacing=[])
+
     def replace(self, table: Table, rows: DataFrame, where: str = ALL_ROWS) -> DataFrame:
         """Put rows in place of the whole table, or only of the rows that now meet a SQL condition."""
         if where == ALL_ROWS:
@@ -128,11 +170,11 @@ class Store:
 
     def delete(self, table: Table, where: str = ALL_ROWS) -> None:
         """Commit the table without the rows that now meet a SQL condition, or empty."""
-        self.replace(table, self._scan(table, [], []), where)
+        self.replace(table, self._scan(table, []), where)
 
     def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Put rows in place of all stored rows with their keys and partition. Those in `cleared` lose theirs too."""
-        if not (self.folders(table) or self._delivered(table)):
+        if not (self.folders(table) or table in COLLECTED_TABLES):
             return self.replace(table, rows)
         place = list(dict.fromkeys([*table.upsert_key, *table.partition_by]))
         with temporary_copy(self.spark, _typed(table, rows)) as changes:
@@ -143,15 +185,18 @@ class Store:
         self, table: Table, rows: DataFrame, touched: DataFrame, keep: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Write rows together with what `keep` leaves of new deliveries and of the partitions named in `touched`."""
-        state = self._current(table)
-        folders = state.folders
-        if folders and table.partition_by:
-            partitions = _partitions(table, touched)
-            folders = [folder for folder in folders if unquote(folder.partition("/")[2]) in partitions]
+        state, folders = self._current(table), self._folders_with(table, touched)
         carried = keep(self._scan(table, folders, self._not_taken_in(table, state))).withColumn("carried", F.lit(True))
         written = self._commit(table, _typed(table, rows).unionByName(carried, allowMissingColumns=True), folders)
         return written.where("carried IS NULL").drop("carried")
 
+    def _folders_with(self, table: Table, rows: DataFrame) -> list[str]:
+        folders = self._current(table).folders
+        if not (folders and table.partition_by):
+            return folders
+        partitions = _partitions(table, rows)
+        return [folder for folder in folders if unquote(folder.partition("/")[2]) in partitions]
+
     def _commit(self, table: Table, rows: DataFrame, replacing: Sequence[str] | None) -> DataFrame:
         """An append replaces None. Any other write replaces some folders and all files delivered so far."""
         rows, state = _typed(table, rows), self._current(table)
@@ -159,14 +204,15 @@ class Store:
             write_id = self._load(table, earlier).write_id
         else:
             number, is_append = state.number + 1, replacing is None
-            write_id = f"write_id=v{number:08d}-{uuid.uuid4().hex[:8]}{_APPENDED if is_append else ''}"
+            write_id = f"write_id={self.next_write(table)}{_APPENDED if is_append else ''}"
+            taken_in = state.taken_in if is_append else self._list_deliveries(table)
             added = [write_id + partition for partition in self._write(table, rows, self._draft(table, write_id))]
             runs = {run: made for run, made in state.runs.items() if _writer(run) != _writer(self.run_id or "")}
             version = Version(
                 number,
                 write_id,
                 sorted({*state.folders} - {*(replacing or ())}) + added,
-                state.taken_in if is_append else self._delivered(table),
+                taken_in,
                 runs | ({self.run_id: number} if self.run_id else {}),
             )
             files.create_file(self.spark, self._version_file(table, number), json.dumps(asdict(version)))
@@ -175,44 +221,45 @@ class Store:
         return written.selectExpr(*rows.columns)
 
     def _write(self, table: Table, rows: DataFrame, folder: str) -> list[str]:
-        """Write rows and list the partitions made. Dates are many, so each one's rows are brought together first."""
-        if any(table.types[name] == "date" for name in table.partition_by):
+        """Write rows and list the partitions made. Where those are many, each one's rows are brought together first."""
+        if any(table.types[name] == "date" or name in table.generated for name in table.partition_by):
             rows = rows.hint("rebalance", *table.partition_by)
         rows.write.save(folder, table.file_format, partitionBy=list(table.partition_by) or None)
         made = files.matching(self.spark, files.escape_glob(folder) + "/*=*" * len(table.partition_by))
         return [path.rpartition(folder.rpartition("/")[2])[2] for path in made]
 
-    def _scan(self, table: Table, folders: Sequence[str], delivered: Sequence[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: Sequence[str], delivered: DataFrame | None = None, *extra: str) -> DataFrame:
         parts = []
         if folders:
             base = self.path(table)
             paths, schema = [f"{base}/{folder}" for folder in folders], f"{table.ddl}, write_id string"
             parts.append(self.spark.read.load(paths, table.file_format, schema, basePath=base))
-        if delivered:
-            parts.append(_with_generated(table, self._scan_delivered(table, delivered)))
+        if delivered is not None:
+            parts.append(_with_generated(table, delivered))
         if not parts:
-            return _typed(table, self.spark.range(1).limit(0).drop("id"))
-        return reduce(DataFrame.union, (part.selectExpr(*table.types) for part in parts))
-
-    def _scan_delivered(self, table: Table, names: Sequence[str]) -> DataFrame:
-        source, (everything, all_names) = self.collected_path(table), self._deliveries[table.name]
-        if names == all_names:
-            return everything
-        layout = {"basePath": source} if any("=" in name for name in names) else {}
-        paths = [files.escape_glob(source + name) for name in names]
-        return self.spark.read.load(paths, "parquet", table.ddl, **layout)
-
-    def _delivered(self, table: Table) -> list[str]:
-        """The collector's files, by their path below the table. Listed once, so that reads and writes agree."""
+            no_file = "named_struct('file_modification_time', timestamp(NULL)) AS _metadata"
+            parts.append(_typed(table, self.spark.range(1).limit(0).selectExpr(no_file)))
+        return reduce(DataFrame.union, (part.selectExpr(*table.types, *extra) for part in parts))
+
+    def _taken_in(self, table: Table, state: Version) -> Identities:
+        listing = self._version_file(table, state.taken_in)
+        return json.loads(files.read_file(self.spark, listing)) if state.taken_in else {}
+
+    def _not_taken_in(self, table: Table, state: Version) -> DataFrame | None:
         if table not in COLLECTED_TABLES:
-            return []
-        if table.name not in self._deliveries:
-            rows = self.spark.read.load(source := self.collected_path(table), "parquet", table.ddl)
-            self._deliveries[table.name] = rows, sorted(files.below(self.spark, source, rows.inputFiles()))
-        return self._deliveries[table.name][1]
+            return None
+        listed = self.deliveries(table)
+        return listed.rows(listed.added_to(self._taken_in(table, state))) if state.taken_in else listed.all_rows
 
-    def _not_taken_in(self, table: Table, state: Version) -> list[str]:
-        return sorted({*self._delivered(table)} - {*state.taken_in})
+    def _list_deliveries(self, table: Table) -> str:
+        """Note the files that the next write takes in, if there are any, and give the write that last listed some."""
+        state = self._current(table)
+        known = self._taken_in(table, state)
+        if table not in COLLECTED_TABLES or not self.deliveries(table).other_than(known):
+            return state.taken_in
+        listing = json.dumps(known | self.deliveries(table).identities)
+        files.create_file(self.spark, self._version_file(table, self.next_write(table)), listing)
+        return self.next_write(table)
 
     def _current(self, table: Table) -> Version:
         if table.name not in self._versions:
@@ -234,8 +281,8 @@ class Store:
     def _draft(self, table: Table, write_id: str) -> str:
         return f"{self.path(table)}/{write_id.removesuffix(_APPENDED)}"
 
-    def _version_file(self, table: Table, number: int) -> str:
-        return f"{self.path(table)}/_versions/{number}.json"
+    def _version_file(self, table: Table, name: int | str) -> str:
+        return f"{self.path(table)}/_versions/{name}.json"
 
 
 def _writer(run_id: str) -> str:

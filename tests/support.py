@@ -1,6 +1,7 @@
 """Building small tables and pages, and comparing results. All hotels, rooms and pages in the tests are made up."""
 
 import itertools
+import json
 import math
 import random
 import threading
@@ -110,6 +111,16 @@ def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
 
 
+def link(name: str) -> str:
+    return f"https://stays.example/{name}.en-gb.html"
+
+
+def listing(*names: str, **request: int) -> dict:
+    """An answer of the listing API, whose hotels get the `link` of each name."""
+    body = json.dumps({"result": [{"url": f"https://stays.example/{name}.html"} for name in names]})
+    return {"endpoint": "hotels", "body": body} | request
+
+
 def page(*body: str) -> str:
     return f"<!DOCTYPE html><html><head><title>Inn</title></head><body>{''.join(body)}</body></html>"
 

@@ -16,14 +16,21 @@ from roomtide.jobs.offer_maxima import OFFER_MAXIMA, accumulate_offer_maxima
 from roomtide.jobs.region_discovery import OPEN_API_REQUESTS, run_region_discovery
 from roomtide.plans import probes, resume
 from roomtide.schemas import API_PAYLOADS, DAILY_SNAPSHOTS, HOTEL_PAGES, HOTELS, MONTH_SNAPSHOTS, ROOM_MASTER, ROOMS
+from roomtide.sources.ids import JOB_IDS
 from roomtide.streaming.availability import stream_sellout_events
 from roomtide.streaming.pages import stream_daily_snapshot
-from tests.support import CLOSED_PAGE, at, day, fail_commits_to, min_stay_page, page, room_row, rooms_page, rows_of
-
-
-def listing(*names: str, **request: int) -> dict:
-    body = json.dumps({"result": [{"url": f"https://stays.example/{name}.html"} for name in names]})
-    return {"endpoint": "hotels", "body": body} | request
+from tests.support import (
+    CLOSED_PAGE,
+    at,
+    day,
+    fail_commits_to,
+    listing,
+    min_stay_page,
+    page,
+    room_row,
+    rooms_page,
+    rows_of,
+)
 
 
 @pytest.mark.parametrize(
@@ -95,7 +102,7 @@ def test_three_days_of_ingest_cycle_streams_cascade_and_import(collector, tmp_pa
 def test_new_hotels_find_ids_below_the_very_last(collector):
     collector.add(HOTELS, {"hotel_id": 7}, {"hotel_id": 2**63 - 1})
     collector.add(API_PAYLOADS, listing("new"))
-    assert 7 < collector.run(catalogue.import_hotels).first().hotel_id < 1000
+    assert collector.run(catalogue.import_hotels).first().hotel_id in JOB_IDS[:1000]
 
 
 def test_a_stopped_daily_job_completes_and_later_arrivals_count(collector, monkeypatch):
