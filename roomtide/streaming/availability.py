@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from roomtide.operators.keyed import latest_per_key
 from roomtide.operators.readings import is_usable, night_by_night
-from roomtide.schemas import DAILY_SNAPSHOTS, INSERT_ORDER, ROOM, Table
+from roomtide.schemas import DAILY_SNAPSHOTS, INSERT_ORDER, ROOM, Table, by_hotel_block
 from roomtide.sources.store import Store
 from roomtide.streaming.runner import arrivals, run_stateful_stream, run_stream
 
 _READING = DAILY_SNAPSHOTS.pick(*ROOM, "id", "checkin", "available_rooms", "created_at")
 _HISTORY_ORDER = ["checkin", *INSERT_ORDER]
 
-LATEST_AVAILABILITY = Table(
-    "latest_availability", _READING | {"last_price": "bigint", "rows_seen": "bigint"}, upsert_key=tuple(ROOM)
+LATEST_AVAILABILITY = by_hotel_block(
+    Table("latest_availability", _READING | {"last_price": "bigint", "rows_seen": "bigint"}, upsert_key=tuple(ROOM))
 )
 READING_HISTORY = Table(
     "reading_history", _READING | {"next_checkin": "date"}, upsert_key=(*ROOM, "checkin"), partition_by=("checkin",)
@@ -44,7 +44,8 @@ def stream_latest_availability(
 ) -> DataFrame:
     """Keep `latest_availability`: each room's last usable row, its last real price and its rows so far. Return it.
 
-    Late rows are counted but never replace newer values. The state is one row per room.
+    Late rows are counted but never replace newer values. The state is one row per room, and a batch rewrites only
+    the blocks of hotels that it has rows of.
     """
     store = Store(spark, data_dir, store_dir)
     rows = arrivals(store, DAILY_SNAPSHOTS, files_per_batch).where(is_usable()).select(*_READING, "price")
@@ -54,7 +55,8 @@ def stream_latest_availability(
     def publish(changed: DataFrame, tables: Store) -> None:
         tables.upsert(LATEST_AVAILABILITY, changed.drop("price"))
 
-    return run_stateful_stream(store, "latest_availability", rooms, publish, follow).read(LATEST_AVAILABILITY)
+    published = run_stateful_stream(store, "latest_availability", rooms, publish, follow)
+    return published.read(LATEST_AVAILABILITY).select(*LATEST_AVAILABILITY.columns)
 
 
 def stream_sellout_events(

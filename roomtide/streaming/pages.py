@@ -6,9 +6,21 @@ from pyspark.sql import functions as F
 from roomtide.operators import pages
 from roomtide.operators.merge import unknown_links
 from roomtide.operators.sightings import SNAPSHOT_FIELDS, latest_daily_pages, master_rows, zero_fill
-from roomtide.schemas import DAILY_SNAPSHOTS, HOTEL_LINKS, HOTEL_PAGES, ROOM, ROOM_MASTER, SEARCH_PAGES, STAY, Table
+from roomtide.schemas import (
+    DAILY_SNAPSHOTS,
+    FETCH_ORDER,
+    HOTEL_LINKS,
+    HOTEL_PAGES,
+    ROOM,
+    ROOM_MASTER,
+    SEARCH_PAGES,
+    STAY,
+    Table,
+)
+from roomtide.session import temporary_copy
+from roomtide.sources.removals import without_removed
 from roomtide.sources.store import Store
-from roomtide.streaming.runner import arrivals, is_first_arrival, run_stateful_stream, with_batch_time
+from roomtide.streaming.runner import arrivals, is_first_arrival, run_stateful_stream, run_stream, with_batch_time
 
 LIVE_SNAPSHOTS = Table(
     "live_snapshots",
@@ -18,6 +30,7 @@ LIVE_SNAPSHOTS = Table(
     upsert_key=tuple(STAY),
     partition_by=("checkin",),
 )
+LIVE_STAYS = Table("live_stays", HOTEL_PAGES.pick(*STAY, *FETCH_ORDER), upsert_key=(*STAY,), partition_by=("checkin",))
 NEW_LINKS = Table("new_links", {"link_key": "string", "link": "string"})
 
 
@@ -31,17 +44,26 @@ def stream_daily_snapshot(
 ) -> DataFrame:
     """Keep `live_snapshots` equal to what `take_daily_snapshot` makes of all pages so far, and return it.
 
-    The state holds each stay's latest page. A newer page replaces all of the stay's rows; an older one changes none.
+    A newer page replaces all of its stay's rows; an older one changes none, however late it comes. The stream has no
+    state: `live_stays` holds each stay's winning fetch, and a batch reads and rewrites only the nights that it touches.
     """
     store = Store(spark, data_dir, store_dir)
     captured = pages.of_crawl(arrivals(store, HOTEL_PAGES, files_per_batch), "daily")
-    latest = latest_daily_pages(pages.with_state(captured, *SNAPSHOT_FIELDS))
+    return run_stream(store, "daily_snapshot", captured, _replace_stays, follow).read(LIVE_SNAPSHOTS)
 
-    def replace_stays(stays: DataFrame, tables: Store) -> None:
-        rows = zero_fill(stays, tables.read(ROOM_MASTER)).select(*LIVE_SNAPSHOTS.columns)
-        tables.upsert(LIVE_SNAPSHOTS, rows, cleared=stays)
 
-    return run_stateful_stream(store, "daily_snapshot", latest, replace_stays, follow).read(LIVE_SNAPSHOTS)
+def _replace_stays(captured: DataFrame, tables: Store) -> None:
+    """The winners are written last, so that a batch which is replayed finds the same ones."""
+    with temporary_copy(tables.spark, latest_daily_pages(pages.with_state(captured, *SNAPSHOT_FIELDS))) as arrived:
+        if arrived.isEmpty():
+            return
+        fetch = F.struct(*FETCH_ORDER)
+        standing = tables.read_partitions(LIVE_STAYS, arrived).select(*STAY, fetch.alias("standing"))
+        compared = without_removed(tables, arrived).join(standing, STAY, "left")
+        winners = compared.where(F.col("standing").isNull() | (fetch > F.col("standing")))
+        rows = zero_fill(winners, tables.read_partitions(ROOM_MASTER, arrived)).select(*LIVE_SNAPSHOTS.columns)
+        tables.upsert(LIVE_SNAPSHOTS, rows, cleared=winners)
+        tables.upsert(LIVE_STAYS, winners.select(*LIVE_STAYS.columns))
 
 
 def stream_room_master(
@@ -55,7 +77,8 @@ def stream_room_master(
     """Upsert rooms into the room master as their pages arrive, ending as `refresh_room_master` would; return it.
 
     The state holds each room's fullest sighting. A hotel's stored rooms are deactivated once, when its first page
-    arrives, and come back as they are seen; so a later batch never deactivates a room seen in an earlier one.
+    arrives, and come back as they are seen; so a later batch never deactivates a room seen in an earlier one. A batch
+    reads and rewrites only the blocks of hotels that it has pages of.
     """
     store = Store(spark, data_dir, store_dir)
     captured = pages.of_crawl(arrivals(store, HOTEL_PAGES, files_per_batch), "master")
@@ -64,9 +87,10 @@ def stream_room_master(
     with_visits = with_batch_time(sightings.unionByName(captured.select("hotel_id"), allowMissingColumns=True))
 
     def merge(best: DataFrame, tables: Store) -> None:
-        seen = best.where(F.col("room_id").isNotNull()).drop("is_first")
+        seen = without_removed(tables, best.where(F.col("room_id").isNotNull())).drop("is_first")
         first_visits = best.where(F.col("room_id").isNull() & F.col("is_first"))
-        unseen = tables.read(ROOM_MASTER).join(first_visits, "hotel_id", "left_semi").join(seen, ROOM, "left_anti")
+        stored = tables.read_partitions(ROOM_MASTER, first_visits).select(*ROOM_MASTER.columns)
+        unseen = stored.join(first_visits, "hotel_id", "left_semi").join(seen, ROOM, "left_anti")
         tables.upsert(ROOM_MASTER, seen.unionByName(unseen.withColumn("active", F.lit(False))))
 
     fullest = master_rows(with_visits, is_first=is_first_arrival())

@@ -31,7 +31,7 @@ _MAX_FILE_AGE = "36500d"
 def arrivals(store: Store, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """A collected table's new rows, with their declared schema: those delivered, and those that jobs append."""
     spark, limits = store.spark, {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    delivered = file_stream(spark, store.collected_path(table), "parquet", table.ddl, **limits)
+    delivered = file_stream(spark, store.deliveries(table).source, "parquet", table.ddl, **limits)
     # Spark puts the columns that come from folder names last, also those of folders that do not exist yet.
     in_files = table.pick(*(name for name in table.types if name not in table.partition_by))
     layout = Table(table.name, in_files | {"write_id": "string"} | table.pick(*table.partition_by))
@@ -85,9 +85,12 @@ def run_stateful_stream(store: Store, name: str, changes: DataFrame, apply: Batc
 def run_stream(store: Store, name: str, changes: DataFrame, apply: BatchStep, follow: bool = False) -> Store:
     """Apply each batch of changes to the store, and return the store as it is afterwards.
 
-    Stops once the files that were there at the start are done; with `follow`, keeps watching for more.
+    Stops once the files that were there at the start are done; with `follow`, keeps watching for more. Spark knows a
+    file by its name alone, so the stream refuses to start if one has changed since an earlier start.
     """
     spark, root = store.spark, store.root
+    for table_name, deliveries in store.listed.items():
+        deliveries.check_against(f"{root}/streams/{name}-{table_name}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply(batch, Store(spark, store.data_dir, root, run_id=f"{name}/{batch_id}"))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -21,7 +22,7 @@ from roomtide.streaming.monitoring import (
     stream_fetch_windows,
     stream_retry_matches,
 )
-from roomtide.streaming.pages import stream_daily_snapshot, stream_room_master
+from roomtide.streaming.pages import LIVE_SNAPSHOTS, LIVE_STAYS, stream_daily_snapshot, stream_room_master
 from tests.odd_tables import OddTables
 from tests.support import assert_matches_sql, at, day, min_stay_page, page, room_row, rooms_page, rows_of, run_sql
 
@@ -41,9 +42,10 @@ def test_shuffled_files_and_a_crash_after_a_write_change_nothing(collector, monk
         for table, rows in arriving:
             collector.add(table, *rows[part::4])
 
-    def commit_then_crash(*arguments, commit=files.create_file) -> None:
-        commit(*arguments)
-        raise RuntimeError("power cut")
+    def commit_then_crash(spark, path, content, create_file=files.create_file) -> None:
+        create_file(spark, path, content)
+        if re.search(r"/_versions/\d+\.json$", path):
+            raise RuntimeError("power cut")
 
     deliver(0)
     collector.run(STREAMS[name])
@@ -86,6 +88,42 @@ def test_forty_batches_never_rewrite_an_earlier_day(spark, collector):
     assert len(ever_written) == 40 and ever_written == collector.store().folders(FETCH_WINDOWS)
 
 
+def test_the_daily_stream_keeps_no_state_and_judges_pages_that_are_weeks_late(spark, collector):
+    def fetched(night: int, second: int, available: int) -> dict:
+        return {"checkin": day(night), "fetched_at": at(second), "html": rooms_page(room_row(11, "Twin", available))}
+
+    for night in range(40):
+        collector.add(HOTEL_PAGES, fetched(night, 0, 1))
+    collector.spark = spark.newSession()
+    collector.spark.conf.set("spark.sql.shuffle.partitions", "1")
+    collector.run(stream_daily_snapshot, files_per_batch=5)
+    assert not (collector.store_dir / "streams/daily_snapshot/state").exists()
+    for table in (LIVE_STAYS, LIVE_SNAPSHOTS):
+        assert len(list((collector.store_dir / table.name).glob("*/checkin=*"))) == 40
+
+    collector.add(HOTEL_PAGES, fetched(0, -1, 2), fetched(1, 1, 3))
+    changed = collector.run(stream_daily_snapshot).where("available_rooms > 1")
+    assert rows_of(changed, "checkin", "available_rooms") == [(day(1), 3)]
+    assert len(list((collector.store_dir / LIVE_SNAPSHOTS.name).glob("*/checkin=*"))) == 41
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(stream_room_master, ROOM_MASTER), (stream_latest_availability, LATEST_AVAILABILITY)]
+)
+def test_a_batch_rewrites_only_the_blocks_of_its_own_hotels(collector, job, table):
+    def deliver(available: int, *hotels: int) -> None:
+        html = rooms_page(room_row(11, "Twin", available))
+        collector.add(HOTEL_PAGES, *({"hotel_id": hotel, "crawl": "master", "html": html} for hotel in hotels))
+        collector.add(DAILY_SNAPSHOTS, *({"hotel_id": n, "room_id": 11, "available_rooms": available} for n in hotels))
+
+    deliver(1, 1, 2, 2000, 3000)
+    collector.run(job)
+    before = set(collector.store().folders(table))
+    deliver(2, 2)
+    assert collector.run(job).count() == 4
+    assert [folder.rpartition("/")[2] for folder in before - set(collector.store().folders(table))] == ["hotel_block=0"]
+
+
 def test_streams_see_committed_appends_once_and_nothing_else(spark, collector, monkeypatch):
     def append(count: int) -> None:
         values = "1 AS hotel_id", "11 AS room_id", f"{count} AS available_rooms", f"DATE '{day(count)}' AS checkin"
