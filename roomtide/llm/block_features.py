@@ -1,216 +1,131 @@
-"""Describe each text block of a page by a few numbers: its shape, its neighbours' and its place in the layout."""
+"""Describe each text block of a page by numbers: the words and links in and around it, and plain facts of its tags."""
 
-import re
-from collections import defaultdict
-from itertools import accumulate
+from collections import Counter, defaultdict
+from functools import cache
+from itertools import accumulate, compress
 
 import numpy as np
 
-from roomtide.llm.html_blocks import ARTICLE, MAIN, NAMED, Block, Element, Furniture
+from roomtide.llm.html_blocks import Block, Element
 
-FEATURES = (
-    "in_furniture",
-    "thread",
-    "region",
-    "heading",
+# A block's box is the element that groups it with others, and the outer box the next one that holds more blocks.
+# A box's share is the unlinked words directly in it against those of the page's fullest box.
+# Blocks at the side count towards none of the figures for boxes and pages.
+TEXT_FEATURES = (
     "words",
     "link_density",
     "previous_words",
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "box_share",
+    "box_link_density",
+    "box_first_words",
+    "outer_box_share",
 )
-
-_PARAGRAPH_WORDS = 15
-_SIGNATURE_WORDS = 8
-_LEAD_WORDS = 60
-_HEADING_WEIGHTS = {"h1": 8, "h2": 2}
-_ALIKE, _SIGNED = 1, 2
-# What English, German, French and Spanish pages write above their readers' comments.
-_COMMENTS_HEADING = re.compile(
-    r"(?i)(?:\d+ |reader |leave a )?(?:comments?|responses|repl(?:y|ies)|kommentare?|commentaires?|comentarios?)[\W\d]*"
+# A box's heading is that of its first block. The top heading is the page's highest; `levels_up` counts the boxes from
+# it to the one that also holds the block, and `levels_down` those from there to the block.
+TAG_FEATURES = (
+    "heading",
+    "is_paragraph",
+    "is_list_item",
+    "is_loose_text",
+    "box_blocks",
+    "box_heading",
+    "box_is_section",
+    "outer_box_heading",
+    "landmark_is_header",
+    "landmark_is_form",
+    "in_side",
+    "in_main",
+    "in_article",
+    "in_top_article",
+    "beside_top_article",
+    "in_later_article",
+    "page_has_article",
+    "top_heading",
+    "before_top_heading",
+    "levels_up",
+    "levels_down",
 )
-# And what they write above their adverts.
-_ADVERT_LABEL = re.compile(r"(?i)\W*+(?:advertisement|sponsored(?: content)?|anzeige|werbung|publicité|publicidad)\W*")
+FEATURES = TEXT_FEATURES + TAG_FEATURES
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
-    """A row of `FEATURES` per block. `heading` is 2 for the article's headline and 1 for any other heading."""
+    """A row of `FEATURES` per block, in time that is linear in the page however deeply it nests."""
     if not blocks:
         return np.empty((0, len(FEATURES)))
-    in_furniture, thread = _in_furniture(blocks), _threads(blocks)
-    aside = list(map(any, zip(in_furniture, thread)))
-    prose = [0 if is_aside else block.unlinked_words for block, is_aside in zip(blocks, aside)]
-    clear_prose = [words * (1 - share) ** 2 for words, share in zip(prose, _link_shares(blocks, aside))]
-    headline = _headline(blocks, aside, clear_prose)
-    heading = [block.is_heading + (block.element is headline) for block in blocks]
-    shape = np.array([(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)])
-    # As a neighbour, furniture is like the edge of the page: an advert says nothing about the block above it.
-    neighbour = shape * ~np.array([True, *in_furniture, True])[:, None]
-    layout = in_furniture, thread, _regions(blocks, prose, clear_prose, headline), heading
-    return np.column_stack([*layout, shape[1:-1], neighbour[:-2], neighbour[2:]])
-
-
-def _in_furniture(blocks: list[Block]) -> list[bool]:
-    """A form or an unclosed advert around the article is no furniture, and nor are the headings of its own header."""
-    holders = [block.element.furniture for block in blocks]
-    holders = [at.outer if at and at.is_article_header and b.is_heading else at for b, at in zip(blocks, holders)]
-    held_by: dict[Furniture | None, list[Block]] = defaultdict(list)
-    for block, holder in zip(blocks, holders):
-        held_by[holder].append(block)
-
-    def evidence(holder: Furniture | None) -> tuple[int, float]:
-        body = [block for block in held_by[holder] if not block.is_heading]
-        is_marked = any(block.element.claims >= MAIN for block in body)
-        has_title = any(block.element.tag == "h1" for block in held_by[holder]) and not (holder and holder.is_header)
-        return 2 * is_marked + has_title, sum(block.unlinked_words for block in body)
-
-    def is_wrapper(holder: Furniture) -> bool:
-        signs, words = evidence(holder)
-        return signs >= max(open_signs, 1) and words > open_words
-
-    def could_be_article(holder: Furniture) -> bool:
-        return holder.may_wrap and holder.holds_claim and any(block.is_heading for block in held_by[holder])
-
-    titled = {holder for block, holder in zip(blocks, holders) if holder and block.element.tag == "h1"}
-    open_signs, open_words = evidence(None)
-    see_through = {None, *filter(is_wrapper, titled)}
-    # A lesser heading is sign enough only where the page would otherwise have no article.
-    is_claimed = any(block.element.claims >= MAIN for block in held_by[None])
-    if see_through == {None} and not is_claimed and open_words <= _PARAGRAPH_WORDS:
-        likeliest = max(filter(could_be_article, filter(None, held_by)), key=evidence, default=None)
-        see_through.add(likeliest if evidence(likeliest)[1] > _PARAGRAPH_WORDS else None)
-    is_label = [not block.is_heading and bool(_ADVERT_LABEL.fullmatch(block.text)) for block in blocks]
-    return [labels_advert or holder not in see_through for labels_advert, holder in zip(is_label, holders)]
-
-
-def _threads(blocks: list[Block]) -> list[int]:
-    """Mark siblings that each open with a short line above their text: as alike, or as signed if those lines link.
-
-    Whatever a heading announces as comments counts as signed.
-    """
-    posts: dict[tuple, list[Element]] = defaultdict(list)
-    spans = []
-    for place, (block, following) in enumerate(zip(blocks, blocks[1:])):
-        if block.words > _SIGNATURE_WORDS:
-            continue
-        if block.is_heading:
-            if block.element.tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text):
-                spans.append((place, _enclosing(block).end, _SIGNED))
-        elif following.element.tag in ("blockquote", "div", "p") and (block.element.tag != "p" or block.link_density):
-            post = _enclosing(block)
-            if post.first == place and post.tag in ("article", "div", "li"):
-                posts[post.parent, post.tag].append(post)
-    for (parent, _), alike in posts.items():
-        if len(alike) > 1:
-            kind = _SIGNED if all(blocks[post.first].link_density for post in alike) else _ALIKE
-            spans += [(post.first, post.end, kind) for post in alike]
-            above = alike[0].first - 1
-            if 0 <= above <= parent.first and blocks[above].is_heading and blocks[above].element.tag != "h1":
-                spans.append((above, above + 1, kind))
-    marks, marked_up_to = [0] * len(blocks), 0
-    for first, end, kind in sorted(spans, key=lambda span: (span[0], -span[1])):
-        first, marked_up_to = max(first, marked_up_to), max(end, marked_up_to)
-        marks[first:end] = [kind] * (end - first)
-    return marks
-
-
-def _enclosing(block: Block) -> Element:
-    """The smallest element around a block that holds another."""
-    element = block.element
-    while element.parent and element.end - element.first < 2:
-        element = element.parent
-    return element
-
-
-def _link_shares(blocks: list[Block], aside: list[bool]) -> list[float]:
-    """The share of links among the blocks beside each one. It is high in sidebars and footers that have no name."""
-    is_link = (block.link_density > 0.5 and not is_aside for block, is_aside in zip(blocks, aside))
-    links = list(accumulate(is_link, initial=0))
-    return [(links[box.end] - links[box.first]) / (box.end - box.first) for box in map(_enclosing, blocks)]
-
-
-def _headline(blocks: list[Block], aside: list[bool], prose: list[float]) -> Element | None:
-    """The weightiest heading that prose follows before a menu or another article does. A site's name has none."""
-    best, headline, lead, links_in_a_row = 0.0, None, 0.0, 0
-    for block, is_aside, words in reversed(list(zip(blocks, aside, prose))):
-        element = block.element
-        links_in_a_row = links_in_a_row + 1 if block.link_density > 0.5 and not block.is_heading else 0
-        lead = 0 if links_in_a_row > 2 and not element.claims else lead + words
-        if block.is_heading and not is_aside:
-            weight = _HEADING_WEIGHTS.get(element.tag, 1) * (3 if element.article else 1) / (1 + block.link_density)
-            is_declared = element.tag == "h1" and element.article
-            score = weight * min(1 + lead + (_PARAGRAPH_WORDS if is_declared else 0), _LEAD_WORDS)
-            if score >= best:
-                best, headline = score, element
-            if element.tag == "h1" or element.article and element.article.first == element.first:
-                lead = 0
-    return headline
-
-
-def _regions(blocks: list[Block], prose: list[float], clear_prose: list[float], headline: Element | None) -> list[int]:
-    """For each block: 1 inside the article that the page marks, -1 outside the article, and 0 where that is open."""
-    # A lesser heading below much of the prose heads only a section or a teaser.
-    if headline and headline.tag != "h1":
-        above = clear_prose[: (headline.article or headline).first]
-        headline = None if 2 * sum(above) > sum(clear_prose) else headline
-    if headline and headline.article:
-        return [1 if block.element.article is headline.article else -1 for block in blocks]
-    claim, regions = _claimed(blocks, prose, headline)
-    if claim == ARTICLE or claim and not headline:
-        return regions
-    if not headline:
-        near = _densest(blocks, clear_prose)
-        return [0 if place in near else -1 for place in range(len(blocks))]
-    inside = [words * (region >= 0) for words, region in zip(clear_prose, regions)]
-    near = _around(headline, blocks, inside, 2 / 3 if claim == MAIN else 1 / 3)
-    # An element that opens with the headline, and is not the whole page, is as good as marked.
-    is_marked = near.start == headline.first and len(near) < len(blocks)
-    return [region or int(is_marked) if place in near else -1 for place, region in enumerate(regions)]
-
-
-def _claimed(blocks: list[Block], prose: list[float], headline: Element | None) -> tuple[int, list[int]]:
-    """Teasers and comments claim to be articles too, so a claim must cover the headline or much prose right below."""
-    for claim in (ARTICLE, MAIN, NAMED):
-        regions = [1 if block.element.claims & claim else -1 for block in blocks]
-        if headline and headline.tag == "h1" and headline.claims & claim:
-            return claim, regions
-        if 3 * sum(words for words, region in zip(prose, regions) if region > 0) > sum(prose):
-            start = regions.index(1)
-            lead = range(headline.first if headline and headline.tag == "h1" else start, start)
-            if sum(prose[place] > _PARAGRAPH_WORDS for place in lead[1:]) < 2:
-                is_titled = blocks[start].is_heading
-                return claim, [1 if place in lead and not is_titled else region for place, region in enumerate(regions)]
-    return 0, [0] * len(blocks)
-
-
-def _around(headline: Element, blocks: list[Block], prose: list[float], share: float) -> range:
-    """The smallest element around a headline with a share of the prose below it; half, if in one paragraph."""
-    words = list(accumulate(prose, initial=0))
-    paragraphs = list(accumulate((count > _PARAGRAPH_WORDS for count in prose), initial=0))
-    element = headline
-    while element := element.parent:
-        held = paragraphs[element.end] - paragraphs[headline.end]
-        needed = (words[-1] - words[headline.end]) * (share if held > 1 else max(share, 1 / 2))
-        if words[element.end] - words[headline.end] > needed and not _is_continued(element, blocks):
-            return range(element.first, element.end)
-    return range(len(prose))
-
-
-def _densest(blocks: list[Block], prose: list[float]) -> range:
-    """The smallest element around the longest block that has two thirds of the prose."""
-    words, element = list(accumulate(prose, initial=0)), blocks[prose.index(max(prose))].element
-    while element := element.parent:
-        if 3 * (words[element.end] - words[element.first]) > 2 * words[-1] and not _is_continued(element, blocks):
-            return range(element.first, element.end)
-    return range(len(prose))
-
-
-def _is_continued(element: Element, blocks: list[Block]) -> bool:
-    """Whether the next sibling is another section, or another element of the same class."""
-    if not element.parent or element.end >= element.parent.end or not (element.classes or element.tag == "section"):
-        return False
-    sibling = blocks[element.end].element
-    while sibling.parent and sibling.parent.first >= element.end:
-        sibling = sibling.parent
-    return sibling.tag == element.tag and (element.tag == "section" or sibling.classes == element.classes)
+    shapes = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
+    in_side = [block.in_side for block in blocks]
+    counted = [0 if is_aside else block.words for block, is_aside in zip(blocks, in_side)]
+    unlinked = [words * (1 - block.link_density) for block, words in zip(blocks, counted)]
+    unlinked_before, words_before = [0, *accumulate(unlinked)], [0, *accumulate(counted)]
+    directly_in: dict[Element, float] = defaultdict(float)
+    for block, words in zip(blocks, unlinked):
+        directly_in[block.element.box] += words
+    blocks_in = Counter(block.element.box for block in blocks)
+    fullest, outer_box = max(*directly_in.values(), 1), cache(_outer_box)
+    first_article = next(filter(None, (block.element.article for block in compress(blocks, counted))), None)
+    top = max(range(len(blocks)), key=lambda at: (not in_side[at], *_prominence(blocks[at])))
+    shared_depths = _shared_depths(blocks, top)
+
+    def link_density(box: Element) -> float:
+        words = words_before[box.end] - words_before[box.first]
+        return round(1 - (unlinked_before[box.end] - unlinked_before[box.first]) / max(words, 1), 6)
+
+    def features(at: int, block: Block) -> tuple:
+        element, box, landmark = block.element, block.element.box, block.element.landmark
+        return (
+            *shapes[at + 1],
+            *shapes[at],
+            *shapes[at + 2],
+            directly_in[box] / fullest,
+            link_density(box),
+            blocks[box.first].words,
+            directly_in[outer_box(box)] / fullest,
+            block.heading,
+            element.tag == "p",
+            element.tag == "li",
+            element is box,
+            blocks_in[box],
+            blocks[box.first].heading,
+            box.tag == "section",
+            blocks[outer_box(box).first].heading,
+            landmark.tag == "header",
+            landmark.tag == "form",
+            in_side[at],
+            element.main is not None,
+            element.article is not None,
+            element.article is blocks[top].element.article is not None,
+            blocks[top].element.article not in (None, element.article),
+            element.article not in (None, first_article),
+            first_article is not None,
+            blocks[top].heading,
+            at < top,
+            shared_depths[top] - shared_depths[at],
+            element.depth - shared_depths[at],
+        )
+
+    return np.array([features(at, block) for at, block in enumerate(blocks)], float)
+
+
+def _prominence(block: Block) -> tuple[float, bool]:
+    """A heading that is a link ranks below the next lower one."""
+    return block.heading * (1 - block.link_density / 4), block.element.article is not None
+
+
+def _outer_box(box: Element) -> Element:
+    outer = box
+    while outer.parent and outer.end - outer.first == box.end - box.first:
+        outer = outer.parent.box
+    return outer
+
+
+def _shared_depths(blocks: list[Block], one: int) -> list[int]:
+    """For each block, the depth of the innermost box that also holds a given one."""
+    depths, first, end, box = [0] * len(blocks), one, one, blocks[one].element.box
+    while box.parent:
+        for at in (*range(box.first, first), *range(end, box.end)):
+            depths[at] = box.depth
+        first, end, box = box.first, box.end, box.parent.box
+    return depths

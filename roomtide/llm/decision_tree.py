@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# A side of a split is decisive if it has one label alone, at least this many rows, and this share of its node.
+_DECISIVE_ROWS, _DECISIVE_SHARE = 30, 0.2
+
 
 @dataclass(frozen=True)
 class Split:
@@ -14,7 +17,12 @@ class Split:
 
 
 def fit_tree(features: np.ndarray, labels: np.ndarray, max_depth: int) -> Split | bool:
-    """Split greedily by Gini impurity. Ties go to the earlier feature, and an evenly divided leaf says yes."""
+    """Split off the largest decisive side, or else split by entropy.
+
+    So a rule without exceptions is learnt once, from all its rows, and not again in every branch (Buja and Lee, "Data
+    Mining Criteria for Tree-Based Regression and Classification", KDD 2001). Ties go to the earlier feature, and an
+    evenly divided leaf says yes.
+    """
     best = None
     if max_depth and labels.any() and not labels.all():
         candidates = (_best_threshold(values, labels, feature) for feature, values in enumerate(features.T))
@@ -38,7 +46,9 @@ def _best_threshold(values: np.ndarray, labels: np.ndarray, feature: int) -> tup
     if len(levels) < 2:
         return None
     rows, yes = np.cumsum(np.bincount(level_of_row))[:-1], np.cumsum(np.bincount(level_of_row, labels))[:-1]
-    other_rows, other_yes = len(labels) - rows, labels.sum() - yes
-    impurity = (yes * (1 - yes / rows) + other_yes * (1 - other_yes / other_rows)).round(9)
-    best = impurity.argmin()
-    return float(impurity[best]), feature, float(levels[best : best + 2].mean())
+    rows, yes = np.array([rows, len(labels) - rows]), np.array([yes, labels.sum() - yes])
+    entropy = -sum(count * np.log(np.maximum(count, 1) / rows) for count in (yes, rows - yes)).sum(axis=0)
+    pure_rows = (rows * (yes % rows == 0)).max(axis=0)
+    cost = np.where(pure_rows >= max(_DECISIVE_ROWS, _DECISIVE_SHARE * len(labels)), -pure_rows, entropy.round(7))
+    best = cost.argmin()
+    return float(cost[best]), feature, float(levels[best : best + 2].mean())

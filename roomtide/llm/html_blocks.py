@@ -1,7 +1,8 @@
-"""Flatten a web page into its blocks of visible text, each with what the markup around it says."""
+"""Flatten a web page into its blocks of visible text, each with the elements that it lies in."""
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -26,29 +27,14 @@ _ENDS_SIBLING = {
     "tr": {"td", "th", "tr"},
 }
 
-# Furniture is what surrounds an article. These elements, and these words in a class, id or role, announce it.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_ADVERT_NAMES = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
-_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
-    "alert announcement banner bio breadcrumb comment complementary consent contentinfo cookie copyright cta dialog "
-    "disclaimer discussion disqus feedback footer gdpr header login masthead menu modal nav navigation newsletter "
-    "notice notification pagination paywall popup recommended related replies reply respond responses search share "
-    "sidebar signup social subscribe tags teasers toolbar topbar trending widget".split()
-)
-_FURNITURE_PLURALS = frozenset(f"{name}s" for name in _FURNITURE_NAMES)
-# These also occur around the article, as a part of the layout or for want of an end tag.
-_WRAPPER_SIGNS = frozenset("form header nav sidebar widget".split())
-# Names are also run together with a place or a shape, as in "topnav" and "commentlist".
-_AFFIXES = re.compile(r"^(?:top|bottom|side|site|main|page|sub|user)|(?:area|bar|box|form|list|section|slot|unit)$")
-# A class such as "has-sidebar" or "tag-social" tells of the page's layout or topic, not of its own element.
-_DESCRIBING_CLASS = re.compile(r"(?<![\w-])(?:category|elementor|has|no|tag|with|without)[-_]\S*")
-_NAMING_ATTRIBUTES = ("role", "itemprop", "data-component", "data-testid")
-_HEADING_PARTS = HEADINGS | {"th", "thead", "tr"}
-
-# Bits for how an element claims to hold the article: by a word in its class or id, as the main part, or outright.
-_STORY_NAMES = frozenset("article entry post story".split())
-_ARTICLE_NAMES = _STORY_NAMES | {"content", "main"}
-NAMED, MAIN, ARTICLE = 1, 2, 4
+_SIDES = frozenset("aside dialog footer menu nav".split())
+_LANDMARKS = _SIDES | {"article", "form", "header", "main"}
+# These group blocks; lists, tables and quotations only lay them out.
+_BOXES = _LANDMARKS | {"center", "div", "fieldset", "section"}
+
+# Words from an inline element's names, and headings, are marked: `comment` means something else in highlighted code.
+_INLINE, _HEADED = "<", "#"
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "data-component", "data-testid")
 
 # A comment, a tag or a declaration, each of which the end of the page may cut off.
 _MARKUP = re.compile(
@@ -65,30 +51,29 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-
-@dataclass(eq=False)
-class Furniture:
-    """`outer` is the nearest furniture around this one that is not an article's own header."""
-
-    outer: "Furniture | None"
-    is_header: bool
-    is_article_header: bool
-    may_wrap: bool
-    holds_claim: bool = False
+Name = tuple[str, ...]
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
-    """An element with what it inherits. Its blocks are those from `first` up to `end`."""
+    """An element with what it inherits. Its blocks are those from `first` up to `end`.
+
+    `box`, `landmark`, `main` and `article` are the innermost of their kind, and `side` is the innermost element that is
+    at the side by its tag or by a telling name. `depth` counts the boxes.
+    """
 
     tag: str = ""
-    classes: str = ""
+    names: tuple[Name, ...] = ()
     parent: "Element | None" = None
     block_depth: int = 0
     is_hidden: bool = False
-    claims: int = 0
+    main: "Element | None" = None
+    box: "Element | None" = None
+    landmark: "Element | None" = None
     article: "Element | None" = None
-    furniture: Furniture | None = None
+    depth: int = 0
+    side: "Element | None" = None
+    has_end_tag: bool = False
     first: int = 0
     end: int = 0
 
@@ -100,17 +85,23 @@ class Block(NamedTuple):
     element: Element
 
     @property
-    def unlinked_words(self) -> float:
-        return self.words * (1 - self.link_density)
+    def heading(self) -> int:
+        """From 6 for the highest rank down to 1, or 0 for any other block."""
+        return 7 - int(self.element.tag[1]) if self.element.tag in HEADINGS else 0
 
     @property
-    def is_heading(self) -> bool:
-        return self.element.tag in HEADINGS
+    def in_side(self) -> bool:
+        """An element that lacks its end tag is taken to end where an article or the main part begins."""
+        side, part = self.element.side, self.element.article or self.element.main
+        return side is not None and (side.has_end_tag or part is None or part.depth <= side.depth)
+
 
+def text_blocks(html: str, is_telling: Callable[[Name], bool] = lambda name: False) -> list[Block]:
+    """A page's non-empty blocks in order, with references decoded and each run of white space as one space.
 
-def text_blocks(html: str) -> list[Block]:
-    """A page's non-empty blocks in order, with references decoded and each run of white space as one space."""
-    reader, place = _BlockReader(), 0
+    An inline element with a name that `is_telling` of boilerplate is a block of its own.
+    """
+    reader, place = _BlockReader(is_telling), 0
     html = _ENDLESS_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}"))
     while markup := _MARKUP.search(html, place):
         reader.add_text(unescape(html[place : markup.start()]))
@@ -128,44 +119,25 @@ def text_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
-def _names(tag: str, attributes: dict[str, str]) -> set[str]:
-    """The words by which a page calls an element. A heading's id and a long label only repeat its text."""
-    is_custom = "-" in tag
-    if not (attributes or is_custom) or tag in ("html", "body", "main"):
-        return set()
-    labels = [_DESCRIBING_CLASS.sub("", attributes.get("class", "")), *map(attributes.get, _NAMING_ATTRIBUTES)]
-    if is_custom:
-        labels.append(tag)
-    if tag != "article" and attributes.keys() & {"data-ad", "data-ad-slot", "data-ad-unit"}:
-        labels.append("ad")
-    if tag not in HEADINGS:
-        labels.append(attributes.get("id"))
-    if attributes.get("aria-label", "").count(" ") < 2:
-        labels.append(attributes.get("aria-label"))
-    names = {part.lower() for part in _NAME_PARTS.findall(" ".join(filter(None, labels)))}
-    names |= {_AFFIXES.sub("", name) for name in names}
-    return names - {"header"} if tag in _HEADING_PARTS else names
-
-
-def _furniture(tag: str, names: set[str], parent: Element) -> Furniture | None:
-    """The furniture that an element opens, or else the one that it lies in."""
-    outer, signs = parent.furniture, names & _FURNITURE_NAMES | names & _FURNITURE_PLURALS | {tag} & _FURNITURE_TAGS
-    if not signs:
-        return outer
-    return Furniture(
-        outer.outer if outer and outer.is_article_header else outer,
-        is_header=bool(signs & {"banner", "header", "masthead"}),
-        is_article_header=signs == {"header"} and bool(parent.claims or names & _STORY_NAMES),
-        may_wrap=signs <= _WRAPPER_SIGNS and (outer is None or outer.may_wrap),
-    )
+def _names(tag: str, attributes: dict[str, str]) -> tuple[Name, ...]:
+    """What a page calls an element, each name as its words. A heading's id only repeats its text."""
+    if not (attributes or "-" in tag) or tag in HEADINGS or tag in ("html", "body", "main"):
+        return ()
+    names = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES))).split()
+    names += [name.removeprefix("data-") for name in attributes if name.startswith("data-")]
+    names += [attributes.get("aria-label", ""), tag if "-" in tag else ""]
+    mark = "" if tag in _BLOCKS or "-" in tag else _INLINE
+    return tuple(tuple(mark + word.lower() for word in words) for words in map(_NAME_PARTS.findall, names) if words)
 
 
 class _BlockReader:
     """Keeps only the open elements, so time is linear in the page however badly it nests."""
 
-    def __init__(self):
+    def __init__(self, is_telling: Callable[[Name], bool]):
         self.blocks: list[Block] = []
-        self._open = [Element()]
+        page = Element()
+        page.box = page.landmark = page
+        self._is_telling, self._open = is_telling, [page]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_pieces: list[str] = []
@@ -179,18 +151,22 @@ class _BlockReader:
         if tag == "br":
             self.add_text(" ")
         elif tag not in _VOID:
+            element = self._element(tag, attributes)
+            if element.block_depth == len(self._open):
+                self.end_block()
             self._in_link = "href" in attributes if tag == "a" else self._in_link
             self._depths[tag].append(len(self._open))
-            self._open.append(self._element(tag, attributes))
+            self._open.append(element)
 
     def end_tag(self, tag: str) -> None:
         self._in_link &= tag != "a"
         if not self._depths[tag]:
             return
         depth = self._depths[tag][-1]
+        self._open[depth].has_end_tag = True
         if depth > self._open[-1].block_depth:
             self._close_from(depth)
-        elif tag in _BLOCKS or self._open[depth].furniture is not self._open[depth - 1].furniture:
+        elif tag in _BLOCKS or self._open[depth].block_depth == depth:
             self.end_block()
             self._close_from(depth)
 
@@ -204,6 +180,8 @@ class _BlockReader:
         if words := "".join(self._pieces).split():
             text, element = " ".join(words), self._block()
             linked = len("".join("".join(self._link_pieces).split()))
+            if element.tag in HEADINGS and element.box.first == len(self.blocks):
+                self._name_after(element, text)
             # Some scripts put no spaces between words.
             count = max(len(words), len(text) // 12)
             self.blocks.append(Block(text, count, linked / (len(text) - len(words) + 1), element))
@@ -217,19 +195,41 @@ class _BlockReader:
     def _element(self, tag: str, attributes: dict[str, str]) -> Element:
         parent, names = self._open[-1], _names(tag, attributes)
         is_hidden = tag in _NOT_PROSE or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        is_inline_advert = tag not in _BLOCKS and names & _ADVERT_NAMES
-        claim = {"article": ARTICLE, "main": MAIN}.get(tag, NAMED if names & _ARTICLE_NAMES else 0)
-        furniture = _furniture(tag, names, parent)
-        if claim and furniture and furniture is parent.furniture:
-            furniture.holds_claim = True
-        block_depth = len(self._open) if tag in _BLOCKS and not self._in_hidden_inline() else parent.block_depth
-        inherited = bool(parent.is_hidden or is_hidden or is_inline_advert), claim | parent.claims, parent.article
-        classes = attributes.get("class", "")
-        element = Element(tag, classes, parent, block_depth, *inherited, furniture, first=len(self.blocks))
+        is_told = any(map(self._is_telling, names))
+        is_block = (tag in _BLOCKS or is_told) and not self._in_hidden_inline()
+        element = Element(
+            tag,
+            names,
+            parent,
+            block_depth=len(self._open) if is_block else parent.block_depth,
+            is_hidden=bool(parent.is_hidden or is_hidden),
+            main=parent.main,
+            box=parent.box,
+            landmark=parent.landmark,
+            article=parent.article,
+            depth=parent.depth,
+            side=parent.side,
+            first=len(self.blocks),
+        )
+        if tag in _BOXES:
+            element.box, element.depth = element, parent.depth + 1
+        if tag in _LANDMARKS:
+            element.landmark = element
+        if tag in _SIDES or is_told:
+            element.side = element
         if tag == "article":
             element.article = element
+        if tag == "main":
+            element.main = element
         return element
 
+    def _name_after(self, heading: Element, text: str) -> None:
+        """The heading that opens a box is one of its names."""
+        if words := " ".join(_NAME_PARTS.findall(text)).lower():
+            heading.box.names += ((_HEADED + words,),)
+            if self._is_telling(heading.box.names[-1]):
+                heading.side = heading.box.side = heading.box
+
     def _block(self) -> Element:
         return self._open[self._open[-1].block_depth]
 

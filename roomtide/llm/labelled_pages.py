@@ -1,67 +1,176 @@
-"""The small labelled table that the default block classifier learns from.
+"""The small labelled table that the default block classifier learns from. Label pages of your own sites to do better.
 
-These are made-up outlines of common page layouts. `+40` stands for some forty words of the article and `-3` for
-about three of anything else; the classifier never sees the words themselves.
+The pages are made up: common parts put together at random, written with HTML's own elements, with the class names of
+common site software, or with anonymous `div`s. The words of the article are written as `+` and all others as `-`,
+which gives the labels; to the classifier they are alike.
 """
 
 import random
-import re
 
 from roomtide.llm.html_blocks import text_blocks
 
-# Each outline is filled this often, so that no threshold fits its exact counts.
-_VARIANTS = 3
-
-_MENU = "<ul><li><a href>-1</a><li><a href>-2</a><li><a href>-1</a></ul>"
-_TEASERS = "<h3>-2</h3><ul><li><a href>-7</a><li><a href>-9</a> -2<li><a href>-14</a></ul>"
-_THREAD = "<div><h3>-2</h3><div><a href>-1</a><p>-44</p></div><div><a href>-2</a> -3<p>-6</p><p>-80</p></div></div>"
-
-_ARTICLES = (
-    "<h1>+7</h1><p>+48</p><p>+21 <a href>+3</a> +30</p><h2>+3</h2><p>+66</p><p>+5</p><p>+35</p>",
-    "<h1>+2</h1><p>+19</p><ul><li>+4<li>+6<li>+2<li>+9</ul><p>+24</p><blockquote>+13</blockquote><p>+140</p>",
-    "<h1><a href>+11</a></h1><p>+90</p><p>+1</p><p>+14 <a href>+6</a></p><pre>+27</pre><p>+12</p>",
-    "<h1>+5</h1><p>+33</p><ol><li><b>+2</b><p>+25</p><li><b>+2</b><p>+8</p></ol><p>+40</p><p>+26</p>",
-)
-# These can be told from their surroundings only where the page marks its article.
-_TERSE_ARTICLES = (
-    "<h1>+1</h1><p>+1</p>",
-    "<h1>+4</h1><p>+3 <a href>+4</a></p><p>+1</p><table><tr><td>+1<td>+2</table><h2>+1</h2><p>+3</p>",
-    "<h1>+3</h1><p>+2 <a href>+3</a> +1</p><p>+8</p><p><a href>-1</a> <a href>-1</a></p><p>+2</p><p><a href>-6</a></p>",
-    "<h1>+5</h1>",
-    "<h1>+6</h1><p>+2 <a href>+28</a> +2</p><h2><a href>+3</a></h2><p>+37</p><h2><a href>+6</a></h2><p>+9</p>",
-)
-_MARKED_LAYOUTS = (
-    "<article>ARTICLE</article>",
-    f"<nav>{_MENU}</nav><div class=ad>-12</div><article>ARTICLE</article><footer>-16</footer>",
-    f"<header><h1>-2</h1><p>-6</p></header><main>ARTICLE</main><aside><p>-45</p>{_TEASERS}</aside><p>-9</p>",
-    "<div>-34</div><article>ARTICLE<div class=promo>-28</div><section id=comments><h2>-2</h2><p>-52</p><p>-4</p>"
-    "<p>-110</p><form><p>-11</p></form></section></article><h3>-1</h3><div>-60</div><div>-22</div>",
-    f"{_MENU}<div class=post>ARTICLE</div>{_MENU}<div>-18</div><div class=cookie-notice>-38</div>",
-    f"{_MENU}<article>ARTICLE{_THREAD}</article><div>-7</div>",
-    f"<main>ARTICLE{_TEASERS}</main>",
-)
-_UNMARKED_LAYOUTS = (
-    f"<div>-2</div>{_MENU}ARTICLE{_TEASERS}<div>-8</div>",
-    f"<table><tr><td>-3<tr><td>{_MENU}<td>ARTICLE<tr><td><a href>-2</a> -1 <a href>-2</a><tr><td>-13</table>",
-    f"{_MENU}<div>-4</div>{_MENU}ARTICLE<p><a href>-2</a></p><div>-5</div><div>-3 <a href>-4</a></div><div>-2</div>",
-    f"ARTICLE{_MENU}<div>-6</div>",
-    f"{_MENU}ARTICLE",
-    f"{_MENU}ARTICLE{_THREAD}{_MENU}",
-    f"<div id=header>-5</div><div id=menu>{_MENU}</div>ARTICLE<div id=sidebar><h3>-2</h3>-70</div>"
-    "<div class=comment>-41</div><div class=comment>-17</div><div id=footer>-25</div>",
-)
-_BARE_PAGES = ("+1", "<p>+6</p>", "<h1>+3</h1><p>+4</p><p>+2</p>", "<p>+200</p>", "<p>+30</p><p>+3</p>")
-
-
-def labelled_pages() -> list[tuple[str, str]]:
+# For each part of a page: its elements, and names that sites give it.
+_PARTS = {
+    "header": ("header", "header site-header masthead topbar banner"),
+    "menu": ("nav", "nav menu topnav navbar navigation breadcrumbs pagination"),
+    "notice": ("dialog", "notice notices alert cookie-bar cookie-banner cookies consent popup modal dialog paywall"),
+    "advert": ("aside", "ad ads advert advertisement ad-slot adbox amp-ad promo promos sponsored"),
+    "comments": ("section", "comments commentlist comment-list user-comments replies"),
+    "links": ("aside nav", "related recommended share social tags"),
+    "form": ("form", "newsletter subscribe signup login"),
+    "sidebar": ("aside", "sidebar side-bar rail complementary"),
+    "footer": ("footer", "footer site-footer copyright contentinfo"),
+    "article": ("article", "article post entry entry-content story content"),
+}
+_SHAPES = "area block bottom box container form left links right section top unit wrapper".split()
+_STYLES = ("elements", "names", "anonymous")
+
+
+def labelled_pages(count: int) -> list[tuple[str, str]]:
     """Rows of a page's HTML and its main text."""
-    marked = [(layout, article) for layout in _MARKED_LAYOUTS for article in _ARTICLES + _TERSE_ARTICLES]
-    unmarked = [(layout, article) for layout in _UNMARKED_LAYOUTS for article in _ARTICLES]
-    outlines = [*(layout.replace("ARTICLE", article) for layout, article in marked + unmarked), *_BARE_PAGES]
-    chance = random.Random(0)
+    pages = [_PageMaker(seed).page() for seed in range(count)]
+    return [(html, "\n\n".join(_article_blocks(html))) for html in pages]
+
+
+def _article_blocks(html: str) -> list[str]:
+    return [block.text.partition(" -")[0] for block in text_blocks(html) if block.text[0] == "+"]
+
+
+class _PageMaker:
+    def __init__(self, seed: int):
+        self.dice, self.style = random.Random(seed), _STYLES[seed % len(_STYLES)]
+        self.is_marked = self.style == "elements" or self.style == "names" and self.dice.random() < 0.5
+        self.writes_in_divs = self.is_marked and self.dice.random() < 0.12
+        self.title_tag = self.pick(*["h1"] * 10, "h2", "h2", "h2", "h3", "", "")
+        # Beside a text without a clear title, nobody could tell which `article` element is the page's own.
+        self.has_clear_title = self.title_tag in ("h1", "h2")
+
+    def page(self) -> str:
+        if self.dice.random() < 0.06:
+            return self.fragment()
+        column = self.article() + self.some(0.35, self.comments()) + self.some(0.15, self.teasers())
+        column = self.wrap(self.pick("main", "div", "") if self.is_marked else self.pick("div", ""), column)
+        sides = self.dice.sample([column, self.some(0.5, self.sidebar())], 2)
+        site = self.pick(f"<a href>{self.other(1, 3)}</a>", self.wrap(self.pick("h1", "div"), self.other(1, 3)))
+        top = [
+            self.some(0.35, self.part("notice", self.loose(self.other(8, 70)))),
+            self.some(0.6, self.part("header", site + self.pick("", f"<p>{self.other(3, 9)}", self.links(2)))),
+            self.some(0.8, self.part("menu", self.links(2))),
+            self.some(0.3, self.part("advert", self.loose(self.other(1, 70)))),
+        ]
+        footer = self.part("footer", self.some(0.5, self.links(2)) + self.loose(self.other(3, self.pick(25, 25, 200))))
+        bottom = self.some(0.15, f"<div>{self.loose(self.other(2, 70))}</div>") + self.some(0.7, footer)
+        # Sites also leave parts unclosed, and wrap whole pages in forms.
+        start = "".join(top).rpartition("</")[0] if self.is_marked and self.dice.random() < 0.08 else "".join(top)
+        middle = self.wrap(self.pick("", "", "div", "div", "div", "main"), "".join(sides))
+        return self.wrap(self.some(0.08, "form"), self.some(0.85, start) + middle + bottom)
+
+    def fragment(self) -> str:
+        """A page without an article, with nothing else, or laid out by a table."""
+        text = "".join(self.paragraph() for _ in range(self.dice.randint(1, 3)))
+        cells = self.other(1, 4), self.links(2), f"<h1>{self.main(2, 9)}</h1>{text}", self.other(3, 20)
+        bare = self.wrap(self.pick("", "body", "main", "article"), self.pick(text, self.loose(self.main(1, 3))))
+        menu = self.part("menu", self.other(1, 3))
+        furniture = self.pick(menu, self.sidebar(), self.comments(), self.sidebar() + self.comments())
+        return self.pick(bare, f"<table><td>{'<td>'.join(cells)}</table>" if self.style == "anonymous" else furniture)
+
+    def article(self) -> str:
+        title = self.wrap(self.some(0.05 * (self.title_tag == "h1"), "a href"), self.main(1, 14))
+        title = self.wrap(self.some(0.2, "div"), self.wrap(self.title_tag, title))
+        if self.style != "anonymous" and self.dice.random() < 0.25:
+            title = self.wrap("header", title + self.some(0.5, f"<p>{self.other(2, 7)}"))
+        title = title if self.title_tag else ""
+        body = [self.paragraph() for _ in range(self.pick(1, 1, 2, 3, 3, 5) * (self.dice.random() < 0.97))]
+        body += [self.section() for _ in range(self.pick(0, 0, 0, 1, 2))]
+        body.insert(self.dice.randint(0, len(body)), self.some(0.3, self.interruption()))
+        text = self.wrap(self.some(0.15, self.pick("div", "section")), "".join(body))
+        ending = self.some(0.25, self.pick(self.comments, self.comments, self.teasers, self.closing)())
+        if not self.is_marked:
+            return self.pick(*[self.part("article", title + text + ending)] * 9, title + text)
+        forms = [f"<article>{title}{text}{ending}</article>"] * 6 + [f"<main>{title}{text}{ending}</main>"] * 2
+        return self.pick(*forms, f"<main>{title}<article>{text}</article>{ending}</main>")
+
+    def paragraph(self) -> str:
+        if self.writes_in_divs and self.dice.random() < 0.8:
+            return f"<div>{self.main(6, 90)}</div>"
+        prose = self.main(*self.pick((1, 12), (13, 60), (13, 60), (30, 130)))
+        if self.dice.random() < 0.8:
+            return f"<p>{prose}</p>"
+        cells = (self.wrap(self.some(0.4, "a href"), self.main(1, 4)) for _ in range(self.dice.randint(2, 6)))
+        return self.pick(
+            f"<p>{self.main(1, self.pick(2, 30))}<a href>{self.main(1, 9)}</a></p>",
+            f"<p>{self.main(1, 2)}<a href>{self.main(3, 9)}</a></p>",
+            f"<p><a href>{self.main(15, 40)}</a></p>",
+            f"<table><tr><td>{'<td>'.join(cells)}</table>",
+            f"<ul><li>{self.main(1, 12)}<li>{self.main(1, 12)}<li>{self.main(1, 4)}<p>{prose}</p></ul>",
+            self.wrap(self.pick("blockquote", "pre", "figcaption"), prose),
+        )
+
+    def section(self) -> str:
+        heading = self.wrap(self.pick("h2", "h2", "h3"), self.wrap(self.some(0.1, "a href"), self.main(1, 9)))
+        content = heading + "".join(self.paragraph() for _ in range(self.dice.randint(1, 3)))
+        holder = self.pick("", "", "section", "section", "div") if self.is_marked else self.some(0.1, "section")
+        return self.wrap(holder, content)
+
+    def interruption(self) -> str:
+        linked, label = f"<a href>{self.other(2, 14)}</a>", f"<div>{self.other(1, 3)}</div>"
+        if self.style == "anonymous":
+            return self.part("advert", linked)
+        inline = f"<p>{self.main(9, 40)}<span class={self.pick('ad', 'advert')}>{self.other(3, 70)}</span></p>"
+        marked = self.part(self.pick("advert", "notice"), self.pick(linked, self.loose(self.other(1, 70))))
+        return self.pick(marked, marked, marked, inline, label)
+
+    def closing(self) -> str:
+        return (self.style != "anonymous") * self.part(self.pick("form", "footer"), self.loose(self.other(3, 70)))
+
+    def comments(self) -> str:
+        is_article = self.is_marked and self.has_clear_title and self.dice.random() < 0.4
+        is_signed = not (is_article or self.style == "names") or self.dice.random() < 0.5
+        author = is_signed * self.wrap(self.pick("a href", "b", "div"), self.other(1, 4))
+        texts = [f"{author}<p>{self.other(2, 80)}</p>" for _ in range(self.pick(1, 1, 2, 3, 6))]
+        level = self.pick("h2", "h3", "h3")
+        if self.dice.random() < 0.15:
+            return self.wrap(self.pick("div", "section"), self.wrap(level, f"{len(texts)} Comments") + "".join(texts))
+        posts = "".join(self.wrap("article" if is_article else "div", text) for text in texts)
+        return self.part("comments", self.some(0.8, self.wrap(level, self.other(1, 4))) + posts)
+
+    def teasers(self) -> str:
+        if self.has_clear_title and self.dice.random() < (0.5 if self.is_marked else 0.25):
+            heading = self.pick("", f"<h3>{self.other(2, 8)}</h3>", f"<h1><a href>{self.other(2, 8)}</a></h1>")
+            return f"<article>{heading}{self.some(0.8, self.loose(self.other(8, 70)))}</article>"
+        return self.part("links", self.some(0.6, f"<h3>{self.other(1, 3)}</h3>") + self.links(9))
+
+    def sidebar(self) -> str:
+        about = self.some(0.8, f"<h3>{self.other(1, 4)}</h3>") + f"<p>{self.other(6, self.pick(35, 35, 90))}</p>"
+        more = self.links(8) if self.style == "anonymous" else self.pick("", self.links(8), self.teasers())
+        return self.part("sidebar", self.some(0.8, about) + more)
+
+    def part(self, kind: str, content: str) -> str:
+        elements, names = _PARTS[kind]
+        name = self.pick(*names.split()) + self.some(0.3 * (kind != "article"), f"-{self.pick(*_SHAPES)}")
+        if self.style == "elements":
+            return self.wrap(self.pick(*elements.split()) + self.some(0.3, f" id={name}"), content)
+        return self.wrap(f"div class={name}" if self.style == "names" else "div", content)
+
+    def links(self, most_words: int) -> str:
+        items = (f"<li><a href>{self.other(1, most_words)}</a>" for _ in range(self.pick(2, 3, 6)))
+        return self.wrap("ul", "".join(items))
+
+    def loose(self, text: str) -> str:
+        return self.wrap(self.pick("", "p"), text)
+
+    def main(self, least: int, most: int) -> str:
+        return "+ " * self.dice.randint(least, most)
+
+    def other(self, least: int, most: int) -> str:
+        return "- " * self.dice.randint(least, most)
+
+    def pick[T](self, *options: T) -> T:
+        return self.dice.choice(options)
 
-    def filled(run: re.Match) -> str:
-        return f"{run[1]}word " * round(int(run[2]) * chance.uniform(0.7, 1.4))
+    def some(self, chance: float, html: str) -> str:
+        return html if self.dice.random() < chance else ""
 
-    pages = [re.sub(r"([+-])(\d+)", filled, outline) for outline in outlines * _VARIANTS]
-    return [(html, "\n\n".join(block.text for block in text_blocks(html) if block.text[0] == "+")) for html in pages]
+    @staticmethod
+    def wrap(start_tag: str, content: str) -> str:
+        return f"<{start_tag}>{content}</{start_tag.split()[0]}>" if start_tag else content

@@ -1,10 +1,16 @@
 """Extract the article from web pages.
 
 After Kohlschütter et al., "Boilerplate Detection using Shallow Text Features" (WSDM 2010): a page is a flat list of
-text blocks, and a decision tree keeps or drops each by the word count and link density of the block and its two
-neighbours. The tree also sees what the markup says about a block, where it says anything.
+text blocks, and a decision tree keeps or drops each by the word count and link density of the block and of its
+neighbours, and by plain facts of its tags. The whole tree is learnt, and so is which classes and ids tell of
+boilerplate.
 """
 
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,35 +19,53 @@ from pyspark.sql import functions as F
 from roomtide.llm.block_features import FEATURES, block_features
 from roomtide.llm.decision_tree import Split, decide, fit_tree
 from roomtide.llm.frames import valid_text, with_computed
-from roomtide.llm.html_blocks import text_blocks
+from roomtide.llm.html_blocks import Name, text_blocks
 from roomtide.llm.labelled_pages import labelled_pages
 
 BLOCK_SEPARATOR = "\n\n"
 
+# A name is telling if it is given to this many elements without main text for each one with some, and that many more.
+_TELLING_ODDS = 2
+
+
+@dataclass(frozen=True)
+class BoilerplateNames:
+    """The names that the labelled pages give to their boilerplate, and all words of those names."""
+
+    names: frozenset[Name]
+    words: frozenset[str]
+
+    def __call__(self, name: Name) -> bool:
+        """Whether it is one of them, or one of them joined only with such words, as in "ad-container"."""
+        return name in self.names or self.words.issuperset(name) and any((word,) in self.names for word in name)
+
 
-def fit_block_classifier(labelled: DataFrame | None = None, *, max_pages: int = 500, depth: int = 6) -> Split:
+@dataclass(frozen=True)
+class BlockClassifier:
+    is_telling: BoilerplateNames
+    tree: Split | bool
+
+    def main_text(self, html: str) -> str:
+        blocks = text_blocks(html, self.is_telling)
+        rows = block_features(blocks).tolist()
+        return BLOCK_SEPARATOR.join(block.text for block, row in zip(blocks, rows) if decide(self.tree, row))
+
+
+def fit_block_classifier(
+    labelled: DataFrame | None = None, *, max_pages: int = 1500, depth: int = 40, features: Sequence[str] = FEATURES
+) -> BlockClassifier:
     """Learn from a table of `html` and its main `text`, or else from the built-in one, which blocks to keep.
 
-    At most `max_pages` rows are used, chosen by hash. Rows with a null are skipped; without any, all blocks are kept.
+    At most `max_pages` rows are used, chosen by hash, and the tree sees only `features`. Rows with a null are skipped.
+    Blocks that are labelled both ways equally often are kept, and so are all blocks if there are no rows.
     """
     if labelled is None:
-        pages = labelled_pages()
-    else:
-        pages = labelled.select("html", "text").dropna().orderBy(F.xxhash64("html", "text")).take(max_pages)
-    features, labels = [], []
-    for html, text in pages:
-        blocks, wanted = text_blocks(html), set(text.split(BLOCK_SEPARATOR))
-        features.extend(block_features(blocks))
-        labels.extend(block.text in wanted for block in blocks)
-    features, labels = np.reshape(features, (-1, len(FEATURES))), np.array(labels, bool)
-    # The tree first asks for the region, so that guesses which unmarked pages need never cut into a marked article.
-    region = FEATURES.index("region")
-    rows_in = (features[:, region] == value for value in (-1, 0, 1))
-    outside, unmarked, inside = (fit_tree(features[rows], labels[rows], depth) for rows in rows_in)
-    return Split(region, -1, outside, Split(region, 0, unmarked, inside))
+        return _built_in(max_pages, depth, tuple(features))
+    pages = labelled.select("html", "text").dropna().orderBy(F.xxhash64("html", "text")).take(max_pages)
+    return _fit(pages, depth, features)
 
 
-def extract_main_text(pages: DataFrame, classifier: Split, *, html: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, classifier: BlockClassifier, *, html: str = "html") -> DataFrame:
     """Add each page's main `text`: its kept blocks in page order, joined by an empty line.
 
     Character references are decoded, and white space in a block, line breaks included, becomes one space. A null
@@ -51,12 +75,36 @@ def extract_main_text(pages: DataFrame, classifier: Split, *, html: str = "html"
     except one named `text`, which is replaced.
     """
 
-    def main_text(page: str) -> str:
-        blocks = text_blocks(page)
-        rows = block_features(blocks).tolist()
-        return BLOCK_SEPARATOR.join(block.text for block, row in zip(blocks, rows) if decide(classifier, row))
-
     def extract(batch: pa.Array) -> list[pa.Array]:
-        return [pa.array((main_text(page.as_py() or "") for page in batch), pa.string())]
+        return [pa.array((classifier.main_text(page.as_py() or "") for page in batch), pa.string())]
 
     return with_computed(pages, valid_text(html), extract, "text string")
+
+
+@cache
+def _built_in(pages: int, depth: int, features: tuple[str, ...]) -> BlockClassifier:
+    return _fit(labelled_pages(pages), depth, features)
+
+
+def _fit(pages: Sequence[tuple[str, str]], depth: int, features: Sequence[str]) -> BlockClassifier:
+    is_telling, rows, labels = _boilerplate_names(pages), [np.empty((0, len(FEATURES)))], []
+    for html, text in pages:
+        blocks, wanted = text_blocks(html, is_telling), set(text.split(BLOCK_SEPARATOR))
+        rows.append(block_features(blocks))
+        labels.extend(block.text in wanted for block in blocks)
+    visible = np.concatenate(rows) * np.isin(FEATURES, features)
+    return BlockClassifier(is_telling, fit_tree(visible, np.array(labels, bool), depth))
+
+
+def _boilerplate_names(pages: Sequence[tuple[str, str]]) -> BoilerplateNames:
+    lead = Counter()
+    for html, text in pages:
+        holds_main_text = {}
+        for block in sorted(text_blocks(html, lambda name: True), key=lambda block: block.text not in text):
+            element = block.element
+            while element and element not in holds_main_text:
+                holds_main_text[element], element = block.text in text, element.parent
+        for element, is_kept in holds_main_text.items():
+            lead.update(dict.fromkeys(element.names, -_TELLING_ODDS if is_kept else 1))
+    names = frozenset(name for name in lead if lead[name] > _TELLING_ODDS)
+    return BoilerplateNames(names, frozenset().union(*names))
