@@ -1,27 +1,20 @@
-"""Allow or block URLs by wildcard rules, all tried at once by a bit-parallel automaton.
-
-This is Shift-And (Baeza-Yates and Gonnet, CACM 1992): every position in every pattern is one bit of a multiword
-state, and one shift and two masks advance all patterns by a byte. Time never depends on how wildcards nest.
-"""
+"""Allow or block URLs by wildcard rules, all tried at once by a bit-parallel automaton."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from roomtide.llm.arrays import byte_view
 from roomtide.llm.frames import valid_text, with_computed
+from roomtide.llm.glob_automaton import GlobAutomaton
 
 ALLOW, BLOCK = "allow", "block"
 
-# Every task gets the masks, 64 bytes for each position.
-MAX_POSITIONS = 1 << 20
-_STATE_WORDS_AT_ONCE = 1 << 17
 _URL_PARTS = r"://(?P<host>[^/?#]*)(?P<path>[^?#]*)"
-_UTF8_CONTINUATION = np.arange(256) >> 6 == 2
+_MOST_ENDING_LABELS = 3
 
 
 @dataclass(frozen=True)
@@ -48,66 +41,11 @@ class Rule:
         """The rule over canonical URLs, `.host#path`. As neither part can hold a `#`, no wildcard crosses it."""
         return f"*.{self.host.encode().lower().decode()}#{self.path}*"
 
-
-class GlobAutomaton:
-    """Finds the first of many globs that matches the whole of a string."""
-
-    def __init__(self, globs: Sequence[str]):
-        steps = [len(glob.encode().replace(b"*", b"")) + 1 for glob in globs]
-        if sum(steps) > MAX_POSITIONS:
-            raise ValueError(f"the rules have more than {MAX_POSITIONS} positions")
-        self.last_positions = np.cumsum(steps) - 1
-        words = sum(steps) // 64 + 1
-        self.start, self.accept = np.zeros((2, words), np.uint64)
-        self.enter, self.stay = np.zeros((2, 256, words), np.uint64)
-        for glob, last, count in zip(globs, self.last_positions.tolist(), steps):
-            self._add(glob, last - count + 1)
-
-    def first_matches(self, strings: pa.Array) -> np.ndarray:
-        """For each string the index of the first glob that it matches, or -1."""
-        data, offsets = byte_view(strings)
-        lengths = np.diff(offsets)
-        longest_first = np.argsort(-lengths)
-        matches = np.empty(len(strings), np.int64)
-        at_once = _STATE_WORDS_AT_ONCE // len(self.start)
-        for first in range(0, len(strings), at_once):
-            rows = longest_first[first : first + at_once]
-            matches[rows] = self._first_accepted(self._run(data, offsets[rows], lengths[rows]))
-        return matches
-
-    def _add(self, glob: str, position: int) -> None:
-        def mark(masks: np.ndarray, *on_bytes) -> None:
-            masks[*on_bytes, position // 64] |= np.uint64(1 << position % 64)
-
-        mark(self.start)
-        for byte in glob.encode():
-            if byte == ord("*"):
-                mark(self.stay, slice(None))
-                continue
-            position += 1
-            if byte == ord("?"):
-                mark(self.enter, ~_UTF8_CONTINUATION)
-                mark(self.stay, _UTF8_CONTINUATION)
-            else:
-                mark(self.enter, byte)
-        mark(self.accept)
-
-    def _run(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Advance all strings in step. They come longest first, so the unfinished ones are always the first rows."""
-        states = np.tile(self.start, (len(starts), 1))
-        for place, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-            state, read = states[:unfinished], data[starts[:unfinished] + place]
-            shifted = state << 1
-            shifted[:, 1:] |= state[:, :-1] >> 63
-            state[:] = shifted & self.enter[read] | state & self.stay[read]
-        return states
-
-    def _first_accepted(self, states: np.ndarray) -> np.ndarray:
-        accepted = states & self.accept
-        word = (accepted != 0).argmax(axis=1)
-        bits = accepted[np.arange(len(accepted)), word]
-        position = 64 * word + np.bitwise_count(~bits & (bits - 1))
-        return np.where(bits != 0, np.searchsorted(self.last_positions, position), -1)
+    @property
+    def ending(self) -> str:
+        """The last whole labels, each after its dot, that every host has which the rule fits. There may be none."""
+        labels = re.split(r"[*?]", self.glob.partition("#")[0])[-1].split(".")[1:]
+        return "".join(f".{label}" for label in labels[-_MOST_ENDING_LABELS:])
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], *, url: str = "url", default: str = ALLOW) -> DataFrame:
@@ -118,18 +56,24 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], *, url: str = "url", def
     characters other than `*` wins; on a tie a blocking one, then the one listed first. Without one, `rule` is null
     and the verdict is `default`.
 
+    There may be any number of rules. Every task gets their masks, some 200 bytes a rule, and a URL is run through the
+    banks of masks that hold the rules for its host's endings, and those for hosts that end in a wildcard.
+
     Rows are judged one by one without a shuffle, whatever their length, so repeated rows stay repeated and an empty
     table stays empty. Other columns pass through, except those that the new ones replace.
     """
     ranked = sorted(rules, key=lambda rule: (-len(rule.name.replace("*", "")), rule.verdict != BLOCK))
-    automaton = GlobAutomaton([rule.glob for rule in ranked])
+    automaton = GlobAutomaton([rule.glob for rule in ranked], [rule.ending for rule in ranked])
+    ending_labels = {ending.count(".") for ending in automaton.keys.to_pylist() if ending}
     names = pa.array([None, *(rule.name for rule in ranked)], pa.string())
     verdicts = pa.array([default, *(rule.verdict for rule in ranked)])
 
     def judge(urls: pa.Array) -> list[pa.Array]:
         host, path = (part.fill_null("") for part in pc.extract_regex(urls.cast(pa.string()), _URL_PARTS).flatten())
         host = pc.ascii_lower(host)
-        winners = automaton.first_matches(pc.binary_join_element_wise(".", host, "#", path, ""))
+        dotted = pc.binary_join_element_wise(".", host, "")
+        endings = (pc.extract_regex(dotted, rf"(?P<end>(?:\.[^.]*){{{n}}})$").flatten()[0] for n in ending_labels)
+        winners = automaton.first_matches(pc.binary_join_element_wise(dotted, path, "#"), *endings)
         return [host, path, names.take(winners + 1), verdicts.take(winners + 1)]
 
     return with_computed(pages, valid_text(url), judge, "host string, path string, rule string, verdict string")
