@@ -1,67 +1,39 @@
 """The cube method of balanced sampling (Deville and Tillé, Biometrika 2004), for two totals: units and their sizes."""
 
-import itertools
-import math
 import random
 
 _SETTLED = 1e-9
-_MAX_FLIGHTS = 40
 
 
 def fly(chances: list[float], sizes: list[int], chance: random.Random) -> list[float]:
     """Push all but two inclusion probabilities to 0 or 1, keeping both totals and every expected value.
 
-    Three units at a time move along the null space of the two constraints until one is settled. Large units come
-    roughly first, among enough variety to offset them, so that those left over are small.
+    Three units at a time move along the null space of the two constraints until one is settled: the two largest, and
+    a small one to offset them. So large units settle early, and those left for the landing tend to be small.
     """
-    chances, moving = list(chances), []
-    for unit in sorted(range(len(sizes)), key=lambda unit: -sizes[unit] * 8 ** chance.random()):
-        if 0 < chances[unit] < 1:
-            moving.append(unit)
-        if len(moving) == 3:
-            a, b, c = (sizes[unit] for unit in moving)
-            direction = (1, -1, 0) if a == b == c else (b - c, c - a, a - b)
-            _step(chances, [(unit, pace) for unit, pace in zip(moving, direction) if pace], chance)
-            moving = [unit for unit in moving if 0 < chances[unit] < 1]
+    chances = list(chances)
+    undecided = sorted((unit for unit, value in enumerate(chances) if 0 < value < 1), key=sizes.__getitem__)
+    while (count := len(undecided)) > 2:
+        places = count - 1, count - 2, count // 5
+        moving = [undecided[place] for place in places]
+        a, b, c = (sizes[unit] for unit in moving)
+        direction = (1, -1, 0) if a == b == c else (b - c, c - a, a - b)
+        _step(chances, [(unit, pace) for unit, pace in zip(moving, direction) if pace], chance)
+        for place in places:
+            if chances[undecided[place]] in (0, 1):
+                del undecided[place]
     return chances
 
 
-def land(chances: list[float], sizes: list[int]) -> tuple[float, list[float]]:
-    """Settle what a flight left so as to disturb the total size least, then the count. Gives that error first."""
-    left = [unit for unit, value in enumerate(chances) if 0 < value < 1]
+def land(chances: list[float], chance: random.Random) -> list[float]:
+    """Draw the two units that a flight may leave, each with its probability, and together as seldom as those allow.
 
-    def errors(settled: tuple[float, ...]) -> tuple[float, float]:
-        moves = [(value - chances[unit], sizes[unit]) for unit, value in zip(left, settled)]
-        return abs(sum(move * size for move, size in moves)), abs(sum(move for move, _ in moves))
-
-    best = min(itertools.product((0.0, 1.0), repeat=len(left)), key=errors)
-    landed = dict(zip(left, best))
-    return errors(best)[0], [landed.get(unit, value) for unit, value in enumerate(chances)]
-
-
-def fly_and_land(chances: list[float], sizes: list[int], tolerance: float, chance: random.Random) -> list[float]:
-    """A sample whose total size is within `tolerance` of the expected one, or else the nearest that was found.
-
-    Among few units, one can be too large for the others to offset. It is then drawn on its own, the others make up
-    for its size at the expense of the count, and the flight starts again.
+    Of all such draws this disturbs both totals least: the count by less than one, the size by less than the larger.
     """
-    landings = []
-    for _ in range(_MAX_FLIGHTS):
-        flown = fly(chances, sizes, chance)
-        landings.append(land(flown, sizes))
-        if landings[-1][0] <= tolerance:
-            break
-        largest = max((unit for unit, value in enumerate(flown) if 0 < value < 1), key=sizes.__getitem__)
-        chances = _settle(chances, sizes, largest, float(chance.random() < flown[largest]))
-    return min(landings, key=lambda landing: landing[0])[1]
-
-
-def _settle(chances: list[float], sizes: list[int], unit: int, value: float) -> list[float]:
-    """Fix one unit and move the open ones alike to keep the total size. Nothing changes if they lack the room."""
-    missing, settled = (chances[unit] - value) * sizes[unit], [*chances[:unit], value, *chances[unit + 1 :]]
-    ways = [(missing > 0) - other if 0 < other < 1 else 0 for other in settled]
-    room = math.sumprod(ways, sizes)
-    return [other + way * missing / room for other, way in zip(settled, ways)] if abs(missing) < abs(room) else chances
+    landed, draw = list(chances), chance.random()
+    for unit, point in zip((unit for unit, value in enumerate(chances) if 0 < value < 1), (draw, 1 - draw)):
+        landed[unit] = float(point < chances[unit])
+    return landed
 
 
 def _step(chances: list[float], paces: list[tuple[int, int]], chance: random.Random) -> None:

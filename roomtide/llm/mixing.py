@@ -14,13 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.cube import fly, fly_and_land
+from roomtide.llm.cube import fly, land
 from roomtide.llm.frames import column, columns_except, part_offsets, save
 from roomtide.llm.words import WORD
 
-# The share of its target by which a source may miss it without a second try.
-_TOLERANCE = 0.002
-
 
 def plan_mix(
     docs: DataFrame,
@@ -40,6 +37,10 @@ def plan_mix(
     weighs nothing, or a sequence that is dealt again and again to the sources in code point order. No target exceeds
     `max_repeats` times its source; the excess is divided again by weight. The same rows and seed give the same plan.
 
+    Every document of a source is expected equally often. The source's documents come out within one of what is
+    expected, and its words within one of its documents: a small one, unless it has one too large for all others to
+    offset. Documents of equal size are ordered by a hash of id and seed.
+
     A null text has size 0, and long ones are counted whole. Null is a source of its own and sorts last. Rows of one
     id, null or not, and one source are one document of their summed size. An empty table gives an empty plan, and
     other columns are ignored.
@@ -123,8 +124,7 @@ def _fly_lane(units: pa.Table) -> pa.Table:
     (first,) = units.slice(0, 1).to_pylist()
     chances, sizes = units["chance"].to_pylist(), units["size"].to_pylist()
     chance = random.Random(first["draw"] + first["lanes"])
-    if first["lanes"] > 1:
-        chances = fly(chances, sizes, chance)
-    else:
-        chances = fly_and_land(chances, sizes, max(_TOLERANCE * first["target"], 0.5), chance)
+    chances = fly(chances, sizes, chance)
+    if first["lanes"] == 1:
+        chances = land(chances, chance)
     return units.set_column(units.column_names.index("chance"), "chance", pa.array(chances, pa.float64()))

@@ -31,9 +31,18 @@ def test_a_flight_keeps_both_totals_and_every_probability():
     assert np.allclose(flights.mean(axis=0), chances, atol=0.035)
 
 
-def test_landing_puts_size_before_count():
-    assert land([1.0, 0.1, 0.2], [7, 100, 12]) == (pytest.approx(0.4), [1, 0, 1])
-    assert land([0.9, 0.8], [0, 0]) == (0, [1, 1])
+@pytest.mark.parametrize("left", [(0.1, 0.2), (0.9, 0.7)])
+def test_a_landing_keeps_both_probabilities_and_misses_the_count_by_less_than_one(left):
+    landings = np.array([land([1.0, *left, 0.0], random.Random(seed)) for seed in range(4000)])
+    assert np.allclose(landings.mean(axis=0), [1, *left, 0], atol=0.025)
+    assert (abs(landings.sum(axis=1) - 1 - sum(left)) < 1).all()
+
+
+def test_the_whole_sampler_recovers_the_inclusion_probabilities_beside_an_oversized_document(spark):
+    docs = sized(spark, {f"source {number}": [1000, *[50] * 10] for number in range(400)})
+    plan = plan_mix(docs, (1,), share=0.3, lane_rows=8).toPandas()
+    assert plan.groupby("size")["copies"].mean().tolist() == pytest.approx([0.3, 0.3], abs=0.06)
+    assert set(plan.groupby("source")["copies"].sum()) == {3, 4}
 
 
 def test_the_excess_of_full_sources_is_shared_until_none_is_left(spark):
@@ -41,7 +50,7 @@ def test_the_excess_of_full_sources_is_shared_until_none_is_left(spark):
     plan = plan_mix(sized(spark, {"a": [1] * 400, "B": [1] * 250, "é": [10], None: [40]}), (1, 2, 3))
     assert targets(plan) == pytest.approx({"B": 550 / 3, "a": 1100 / 3, "é": 30, None: 120})
     taken = dict(plan.groupBy("source").agg(F.sum(F.col("copies") * F.col("size"))).collect())
-    assert taken == {"B": 183, "a": 367, "é": 30, None: 120}
+    assert taken["B"] in (183, 184) and taken["a"] in (366, 367) and (taken["é"], taken[None]) == (30, 120)
 
 
 def test_named_weights_and_a_mix_larger_than_the_sources_allow(spark):
@@ -72,9 +81,23 @@ def test_nulls_repeated_rows_long_texts_and_other_columns(spark):
     assert plan_mix(docs.where("doc_id < 0"), (1, 2, 3)).count() == 0
 
 
-def test_every_sample_source_comes_near_its_target(spark, corpus):
-    mix = source_mix(spark, str(corpus)).toPandas()
-    sources = mix.groupby("source").agg({"taken": "sum", "target": "first"})
-    assert sources["target"].sum() == pytest.approx(mix["size"].sum())
-    assert np.allclose(sources["taken"], sources["target"], rtol=0.005)
+def plain_targets(sizes: list[int]) -> list[float]:
+    weights, full = [place % 3 + 1 for place in range(len(sizes))], set()
+    while True:
+        rest = sum(sizes) - sum(3 * sizes[place] for place in full)
+        level = rest / sum(weight for place, weight in enumerate(weights) if place not in full)
+        wanted = [3 * sizes[place] if place in full else weight * level for place, weight in enumerate(weights)]
+        if not (above := {place for place, size in enumerate(sizes) if wanted[place] > 3 * size}):
+            return wanted
+        full |= above
+
+
+def test_every_sample_source_keeps_both_totals_to_within_its_landing(spark, sample_data):
+    mix = source_mix(spark, str(sample_data / "sf0.1")).toPandas()
+    totals = {"taken": "sum", "copies": "sum", "doc_id": "count", "size": "max", "source_size": "max", "target": "max"}
+    sources = mix.groupby("source").agg(totals)
+    assert sources["target"].tolist() == pytest.approx(plain_targets(sources["source_size"].tolist()))
+    assert (abs(sources["copies"] - sources["doc_id"] * sources["target"] / sources["source_size"]) < 1).all()
+    misses = abs(sources["taken"] - sources["target"])
+    assert (misses < sources["size"]).all() and (misses / sources["target"]).quantile(0.8) < 0.005
     assert mix["doc_id"].is_unique and (mix["taken"] <= 3 * mix["size"]).all()
