@@ -8,6 +8,7 @@ that language (Escalera et al., "On the Decoding Process in Ternary Error-Correc
 import random
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,18 @@ from roomtide.llm.arrays import runs, sliding_integers
 from roomtide.llm.frames import column, save, valid_text, with_computed
 
 UNDETERMINED = "und"
-# Every task gets the model, which this keeps below 70 MB.
-MAX_LANGUAGES = 256
 
-_LETTER = r"\p{L}"
+# Every task gets the model, and these keep its weights below 17 MB for any number of languages.
+_CODE_BITS = 63
 _FEATURE_BITS = 16
+
+_LETTER = r"\p{L}"
 # For n-grams of one to four bytes: the mask that selects them, and an odd multiplier that hashes them.
 _GRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _GRAM_MULTIPLIERS = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D], [0x27D4EB2F]], np.uint32)
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
+_DECODED_AT_ONCE = 1024
 _EPOCHS = 2
 _LEARNING_RATE = 0.7
 _SNIPPET_WORDS = (1, 2, 4, 10)
@@ -59,15 +62,28 @@ class LanguageModel:
 
 
 def make_codewords(count: int) -> np.ndarray:
-    """Every way to split up to five languages in two; for more, rows of a Hadamard matrix."""
+    """Every way to split up to five languages in two; for more, rows of a Hadamard matrix.
+
+    Past 64 languages the words grow no longer: they are those of the dual BCH codes that contain the Hadamard code.
+    """
     language = np.arange(count)[:, None]
     if count <= 5:
         bits = np.arange(1, 2 ** max(count - 1, 0)) >> language
     else:
-        bits = np.bitwise_count(language & np.arange(1, 2 ** (count - 1).bit_length()))
+        columns = np.arange(1, 2 ** (count - 1).bit_length()) if count <= _CODE_BITS + 1 else _bch_columns()
+        bits = np.bitwise_count(language & columns)
     return np.where(bits & 1, 1, -1)
 
 
+def _bch_columns() -> np.ndarray:
+    """For each non-zero x in the field of 64 elements, the six bits each of x, x^3, x^5 and x^7."""
+    powers = [1]
+    while len(powers) < _CODE_BITS:
+        powers.append(powers[-1] << 1 ^ (0b1000011 if powers[-1] >> 5 else 0))
+    exponents = np.arange(_CODE_BITS)
+    return sum(np.take(powers, odd * exponents % _CODE_BITS) << 6 * place for place, odd in enumerate((1, 3, 5, 7)))
+
+
 def fit_language_model(
     labelled: DataFrame, *, text: str = "text", language: str = "lang", max_training_rows: int = 2000
 ) -> LanguageModel:
@@ -75,6 +91,7 @@ def fit_language_model(
 
     Rows without a letter, and those labelled null or `und`, are skipped; repeats count once. The bits are fitted side
     by side, each in its own task. Only text and label affect the model, and no rows give a model of no languages.
+    There may be any number of labels. If they are more than half as many as the rows, the rarest get no row.
     """
     rows = labelled.select(column(text).cast("string").alias("text"), column(language).cast("string").alias("lang"))
     sample = save(_balanced_sample(rows.where(F.col("lang") != UNDETERMINED), max_training_rows))
@@ -114,10 +131,10 @@ def identify_languages(
         has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         predicted = np.full(len(texts), UNDETERMINED, object)
         score, lead = np.zeros(len(texts)), np.full(len(texts), np.inf)
-        if model.languages and has_letter.any():
-            margins = np.array([model.margins(texts[row].as_py()) for row in np.flatnonzero(has_letter)], float)
-            nearest, score[has_letter], lead[has_letter] = model.decode(margins)
-            predicted[has_letter] = np.array(model.languages, object)[nearest]
+        for rows in map(list, batched(np.flatnonzero(has_letter) if model.languages else (), _DECODED_AT_ONCE)):
+            margins = np.array([model.margins(texts[row].as_py()) for row in rows], float)
+            nearest, score[rows], lead[rows] = model.decode(margins)
+            predicted[rows] = np.array(model.languages, object)[nearest]
         ambiguous = lead < min_lead
         return [pa.array(predicted, pa.string()), score.round(6), ambiguous, ambiguous | ~has_letter]
 
@@ -129,14 +146,23 @@ def _balanced_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """A text's hash, scaled by its language's size, estimates its rank there; so no language needs sorting."""
     rows = rows.where(F.col("text").rlike(_LETTER))
     rows = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52))
-    sizes = save(rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"), F.min("draw").alias("least")))
-    if (languages := sizes.count()) > MAX_LANGUAGES:
-        raise ValueError(f"{languages} labels are more than the {MAX_LANGUAGES} languages that a model can hold")
+    labels = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"), F.min("draw").alias("least"))
+    sizes = save(labels.orderBy(F.desc("texts"), "lang").limit((max_rows + 1) // 2))
+    share = _even_share([texts for (texts,) in sizes.select("texts").collect()], max_rows)
     ranked = rows.join(F.broadcast(sizes), "lang").selectExpr("(draw - least) * texts AS rank", "lang", "text")
-    chosen = ranked.where(F.col("rank") <= max_rows / max(languages, 1)).distinct()
+    chosen = ranked.where(F.col("rank") <= share).distinct()
     return chosen.orderBy("rank", "lang", "text").limit(max_rows).select("lang", valid_text("text").alias("text"))
 
 
+def _even_share(sizes: list[int], rows: int) -> float:
+    """The rows for each language, if what the small ones cannot use goes to the others."""
+    for served, size in enumerate(sorted(sizes)):
+        if size >= (share := rows / (len(sizes) - served)):
+            return share
+        rows -= size
+    return max(sizes, default=0)
+
+
 def _ngram_vector(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of a text and the roots of their shares, which make a vector of length one."""
     words = text.lower().encode().translate(_LETTERS_ONLY).split()
