@@ -46,7 +46,8 @@ def remove_repeated_passages(
 
     Words are runs of anything but ASCII white space, compared unchanged, and windows are judged on the input. Gives
     every row with its `text` cut, each removed word taking the white space after it along. Adds `n_words`, `n_removed`
-    and `repeats`: spans of words, each as long as it keeps to one first occurrence, with that one's id and start.
+    and `repeats`: spans of words with the id and start of their first occurrence. If that is in the same text, a span
+    goes on while the words agree. If it is in another, a new span also begins where a still earlier one takes over.
 
     Null and empty texts have no words and stay as they are; long ones are read whole. A null id counts as the greatest.
     Between rows of one id only the start decides, so repeated rows do not cut each other. An empty table stays empty.
@@ -171,12 +172,33 @@ class _Lane:
         breaks[1:] |= (np.diff(at) != 1) | (source_ids[1:] != source_ids[:-1]) | (np.diff(source_starts) != 1)
         first = np.flatnonzero(breaks)
         lengths = np.diff(first, append=len(at)) + self.window - 1
+        shifts = (self.places[at[first]] - source_starts[first]) * (source_ids[first] == self.ids[at[first]])
+        lengths = self._extend_within_texts(at[first], lengths, shifts)
+        first, lengths = first[lengths > 0], lengths[lengths > 0]
         fields = (self.places[at[first]], lengths, source_ids[first], source_starts[first])
         names = ["start", "length", "source_id", "source_start"]
         repeats = pa.StructArray.from_arrays([field.astype(np.int64) for field in fields], names)
         by_text = np.searchsorted(at[first], offsets_of(self.words.counts))
         return pa.ListArray.from_arrays(by_text.astype(np.int32), repeats)
 
+    def _extend_within_texts(self, starts: np.ndarray, lengths: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+        """Lengthen the spans that repeat their own text `shifts` words earlier. Those they swallow get length 0."""
+        words, lengths = self.words.hashes, lengths.copy()
+        runs_on = np.diff(starts) == lengths[:-1] - self.window + 1
+        ends, done = starts + lengths, 0
+        for span in np.flatnonzero(runs_on & (shifts[:-1] > 0)).tolist():
+            if span < done:
+                continue
+            end, shift, limit = starts[span], shifts[span], starts[span] + self.remaining[starts[span]]
+            while end < limit:
+                ahead = min(2 * end - starts[span] + self.window, limit)
+                if len(differing := np.flatnonzero(words[end:ahead] != words[end - shift : ahead - shift])):
+                    limit = end + differing[0]
+                end = min(ahead, limit)
+            done = np.searchsorted(ends, end, "right")
+            lengths[span], lengths[span + 1 : done] = max(lengths[span], end - starts[span]), 0
+        return lengths
+
 
 def _find_hits(key: tuple, probes: pa.Table) -> pa.Table:
     """Tell each lane which of its runs equal a block and occur in more than one place."""

@@ -44,6 +44,8 @@ def test_random_texts_against_brute_force(spark, window, vocabulary):
         for start, length, source_id, source_start in row.repeats:
             assert (source_id, source_start) < (row.doc_id, start)
             assert words[row.doc_id][start:][:length] == words[source_id][source_start:][:length]
+            if source_id == row.doc_id:
+                assert words[source_id][start + length :][:1] != words[source_id][source_start + length :][:1]
 
 
 def test_a_window_is_found_at_every_alignment_and_a_shorter_run_never(spark):
@@ -63,7 +65,7 @@ def test_repeats_are_maximal_and_the_rest_keeps_its_spacing(spark):
     assert rows_of(remove_repeated_passages(documents(spark, rows))) == [
         (1, f"a b c {passage}", 60, 0, []),
         (2, " d\n\ne\tf  g ", 61, 57, [(2, 57, 1, 3)]),
-        (3, "w ", 50, 49, [(start, 20, 3, 0) for start in range(1, 31)]),
+        (3, "w ", 50, 49, [(1, 49, 3, 0)]),
     ]
 
 
