@@ -12,10 +12,12 @@ import json
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ from roomtide.sources import files
 
 _INDEX = "slot long, shard long, byte_offset long, sequence_id long, n_tokens long, doc_ids array<long>"
 
+# Hadoop's URI schemes that PyArrow can open too, with its own name for each.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"} | {same: same for same in ("abfs", "abfss", "file", "gs", "hdfs", "s3", "viewfs")}
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -64,15 +69,17 @@ def write_training_shards(
 ) -> DataFrame:
     """Join the documents in order of id, cut them into sequences, and write those in the order that `key` gives.
 
-    `folder` is new, and an absolute path or a URI that both Spark and PyArrow can write to. The shards are written in
-    `waves`, so that only that fraction of the ids is in a shuffle at once. Returns the index: each `slot` with its
-    `shard`, `byte_offset`, `sequence_id`, `n_tokens` and `doc_ids`. The same rows and key give the same bytes.
+    `folder` is new and means what it means to Spark; one that PyArrow cannot reach is refused before any work. The
+    shards are written in `waves`, so that only that fraction of the ids is in a shuffle at once. Returns the index:
+    each `slot` with its `shard`, `byte_offset`, `sequence_id`, `n_tokens` and `doc_ids`. The same rows and key give the
+    same bytes.
 
     Every document ends in `end_id`, which also fills up the last sequence; a null or empty text is that id alone, and
     a long one spans sequences. Every row is written, also a repeated one. Null ids come first, and ties go by a hash
     of the text. An empty table gives a manifest of no shards. Other columns are ignored.
     """
     spark = docs.sparkSession
+    uri = _reachable_by_tasks(spark, folder)
     if files.count_files(spark, folder, "*"):
         raise FileExistsError(f"{folder} is not empty")
     rows = docs.select(column(doc_id).cast("long").alias("doc_id"), valid_text(text).alias("text"))
@@ -83,7 +90,7 @@ def write_training_shards(
     per_wave = -(-shards // waves)
     for first in range(0, shards, per_wave):
         pieces = _pieces_in(range(first, first + per_wave), stream, layout, manifest)
-        index = pieces.groupBy("shard").applyInArrow(lambda shard: _write_shard(shard, folder, manifest), _INDEX)
+        index = pieces.groupBy("shard").applyInArrow(lambda shard: _write_shard(shard, uri, manifest), _INDEX)
         with writing(spark):
             index.write.mode("append").parquet(f"{folder}/index")
     files.create_file(spark, f"{folder}/manifest.json", json.dumps(asdict(manifest)))
@@ -92,7 +99,7 @@ def write_training_shards(
 
 def read_training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every `slot` with its `ids` as they are stored, for audits and statistics."""
-    manifest = read_manifest(folder)
+    manifest = Manifest(**json.loads(files.read_file(spark, f"{folder}/manifest.json")))
     if not manifest.shards:
         return spark.createDataFrame([], "slot long, ids binary")
 
@@ -110,9 +117,9 @@ def read_training_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iterate_sequences(folder: str, start_slot: int = 0) -> Iterator[np.ndarray]:
-    """For a trainer: the sequences in training order from a slot on, after one seek."""
+    """For a trainer: the sequences in training order from a slot on, after one seek. A plain path is local here."""
     manifest = read_manifest(folder)
-    file_system, root = FileSystem.from_uri(folder)
+    file_system, root = FileSystem.from_uri(arrow_uri(folder))
     first, skipped = divmod(min(start_slot, manifest.sequences), manifest.shard_sequences)
     for shard in range(first, manifest.shards):
         with file_system.open_input_file(_shard_path(root, shard)) as stored:
@@ -121,11 +128,32 @@ def iterate_sequences(folder: str, start_slot: int = 0) -> Iterator[np.ndarray]:
 
 
 def read_manifest(folder: str) -> Manifest:
-    file_system, root = FileSystem.from_uri(folder)
+    file_system, root = FileSystem.from_uri(arrow_uri(folder))
     with file_system.open_input_stream(f"{root}/manifest.json") as stored:
         return Manifest(**json.loads(stored.read()))
 
 
+def arrow_uri(folder: str) -> str:
+    """What PyArrow calls a local path or one of Hadoop's URIs."""
+    if not (scheme := urlsplit(folder).scheme):
+        return Path(folder).absolute().as_uri()
+    if scheme not in _SCHEMES:
+        raise ValueError(f"shards cannot be kept on {scheme}; use one of {', '.join(sorted(_SCHEMES))}")
+    return _SCHEMES[scheme] + folder[len(scheme) :]
+
+
+def _reachable_by_tasks(spark: SparkSession, folder: str) -> str:
+    """Make the folder through Spark, and give a URI under which PyArrow is seen to find it."""
+    # A foreign scheme is refused even where Hadoop has no file system for it either.
+    arrow_uri(folder)
+    uri = arrow_uri(files.qualified(spark, folder))
+    files.make_folder(spark, folder)
+    file_system, root = FileSystem.from_uri(uri)
+    if file_system.get_file_info(root).type != FileType.Directory:
+        raise ValueError(f"PyArrow does not find the folder {folder} at {uri}")
+    return uri
+
+
 def _pieces_in(shards: range, stream: DataFrame, layout: StreamLayout, manifest: Manifest) -> DataFrame:
     permutation = FeistelPermutation(manifest.sequences, manifest.key)
 
@@ -141,7 +169,7 @@ def _pieces_in(shards: range, stream: DataFrame, layout: StreamLayout, manifest:
     return stream.mapInArrow(assign_slots, schema).repartitionById(shuffle_partitions(stream.sparkSession), "shard")
 
 
-def _write_shard(pieces: pa.Table, folder: str, manifest: Manifest) -> pa.Table:
+def _write_shard(pieces: pa.Table, uri: str, manifest: Manifest) -> pa.Table:
     """A retried task writes the same bytes, and a file gets its name only once it is whole."""
     pieces = pieces.sort_by([("slot", "ascending"), ("offset", "ascending")])
     ids, lengths = unpack(pieces["ids"], manifest.dtype)
@@ -149,7 +177,7 @@ def _write_shard(pieces: pa.Table, folder: str, manifest: Manifest) -> pa.Table:
     slots, tokens = pieces["slot"].to_numpy()[starts], np.add.reduceat(lengths, starts)
     padded = np.insert(ids, np.repeat(np.cumsum(tokens), manifest.sequence_length - tokens), manifest.end_id)
 
-    file_system, root = FileSystem.from_uri(folder)
+    file_system, root = FileSystem.from_uri(uri)
     draft = f"{root}/_draft-{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft) as stored:
         stored.write(pa.py_buffer(padded))

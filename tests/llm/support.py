@@ -33,6 +33,13 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def split_mix(value: int) -> int:
+    value %= 2**64
+    for shift, multiplier in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+        value = (value ^ value >> shift) * multiplier % 2**64
+    return value
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(list(rows), "doc_id long, text string")
 
