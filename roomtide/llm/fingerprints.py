@@ -33,7 +33,8 @@ def fingerprint(text: Column) -> Column:
     """The digest of a whole text, as UTF-8, however long it is.
 
     Null counts as empty, and empty and very short texts have digests like any other. Equal texts have equal digests.
-    As a function of one value, it is not affected by other columns, repeated rows or an empty table.
+    A bucket whose count ties with a quartile counts as below it. As a function of one value, the digest is not affected
+    by other columns, repeated rows or an empty table.
     """
 
     @F.arrow_udf("string")

@@ -71,3 +71,20 @@ def test_every_copy_is_packed_and_repeats_come_later(after, ids_of):
 def test_an_empty_table_runs_through(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("near_dedup", [1, 2, 3]),
+        ("substring_dedup", [1, 2, 3, 3]),
+        ("mixing", [None, 1, 2, 3, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_alone_on_nulls_empty_texts_repeated_rows_and_ties(spark, name, kept):
+    rows = [(1, None, None, None, None), (2, "", "aa", None, 0)]
+    rows += [(doc_id, prose(0, 30), "aa", None, None) for doc_id in (None, 3, 3, 4)]
+    odd = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
+    assert ids(dict(STAGES)[name](spark, odd, "unused").collect()) == Counter(kept)

@@ -1,14 +1,18 @@
 import itertools
+import math
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from roomtide.llm.packing import hilbert_index, pack_along_curve
+from roomtide.llm.packing import curve_key, hilbert_index, pack_along_curve
 from roomtide.llm.queries import packed_pieces, read_table
-from tests.llm.support import documents, prose, with_clashing_columns
+from roomtide.llm.words import split_words
+from tests.llm.support import documents, prose, split_mix, with_clashing_columns
 from tests.support import rows_of
 
 
@@ -68,3 +72,15 @@ def test_the_query_accounts_for_every_id_of_the_sample(spark, corpus, ids_of):
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
         packed[piece.doc_id] += piece.length
     assert packed == {doc_id: len(of_doc) for doc_id, of_doc in ids.items()}
+
+
+def test_the_key_equals_a_plain_projection_of_word_counts(spark):
+    def cell(text: str | None, axis: int) -> int:
+        counts = Counter(int(word) >> 54 for word in split_words(pa.array([text], pa.string())).hashes)
+        total = sum(count if split_mix(3 * bucket + axis + 1) % 2 else -count for bucket, count in counts.items())
+        return round((2**20 - 1) / (1 + math.exp(-1.7 * total / (math.hypot(*counts.values()) or 1))))
+
+    texts = [None, "a a b", *(prose(seed, 10 * seed, "abc") for seed in range(20))]
+    expected = hilbert_index(np.array([[cell(text, axis) for axis in range(3)] for text in texts]), 20)
+    keys = documents(spark, enumerate(texts)).select("doc_id", curve_key(F.col("text"), 3))
+    assert rows_of(keys) == list(enumerate(expected))

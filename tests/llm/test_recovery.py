@@ -6,6 +6,7 @@ from roomtide.llm import queries
 from tests.support import losing_shuffle_output, rows_of
 
 NAMES = ["repeated_passages", "source_mix", "training_order", "document_duplicates", "packed_pieces"]
+NAMES += ["token_alignments", "embedding_clusters"]
 
 
 @pytest.fixture(scope="module")

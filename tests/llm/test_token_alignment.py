@@ -59,7 +59,7 @@ def plain_alignment():
 
 
 def odd_texts() -> list[str | None]:
-    parts = [*"  \n\t\xa0\0aA1é漢😀'.ﬁ", "'s", " the", "ing", "unbelievable", "<|endoftext|>", "<s>", "<0x41>", "2024"]
+    parts = [*"  \n\t\xa0\0aA1é漢😀'.ﬁ", "'s", " the", "ing", "believable", "<|endoftext|>", "<s>", "<0x41>", "2024"]
     dice = random.Random(0)
     texts = ["".join(dice.choices(parts, k=dice.randrange(20))) for _ in range(300)]
     return [None, "", " ", "a▁b", prose(1, 30_000), "x" * 70_000, *texts, *texts[:20], None]
