@@ -22,7 +22,8 @@ from roomtide.llm.tokenizer import load_encoder
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are in no clear language, and fill in missing labels.
 
-    The model learns from the labels that the documents have. Repeated rows are judged alike.
+    The model learns from the labels that the documents have. Repeated rows are judged alike, and a text for which two
+    languages tie is in no clear one.
     """
     identified = identify_languages(_boxed(docs, "text", "lang"), fit_language_model(docs)).where("NOT rejected")
     label = F.coalesce("lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))
@@ -50,14 +51,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, so that the sources, null last, weigh 1, 2, 3, 1, ... in words.
 
-    A null text has no words. Repeated rows are taken or left together.
+    A null text has no words. Repeated rows are taken or left together, and ties in size go by a hash of the id.
     """
     plan = plan_mix(docs, SOURCE_WEIGHTS, max_repeats=3)
     return _unboxed(apply_mix(_boxed(docs, "doc_id", "source"), plan), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, a null text as empty, into sequences of 2048 ids. Repeats get a `copy` number and lie apart."""
+    """Pack every row, a null text as empty, into sequences of 2048 ids. Repeats get a `copy` number and lie apart.
+
+    Ties on the curve go by id, null first, and then by a hash of the text.
+    """
     repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
     numbered = docs.select("doc_id", "text", (F.row_number().over(repeats) - 1).alias("copy"))
     return pack_along_curve(numbered, load_encoder(spark), end_id=END_OF_DOCUMENT, copy="copy")
