@@ -100,7 +100,8 @@ def cascade_delete_hotels(spark: SparkSession, data_dir: str, store_dir: str | N
 
     The hotels are first listed in `removed_hotels`, so that no page or payload brings them back. The hotel table is
     written last, so a stop never leaves rows of a hotel that is gone. Partitions that lose no row are left as they
-    are. Returns the row counts of each table.
+    are. Rows of a hotel that went into another share that one's fate until `merge_duplicate_hotels` moves them.
+    Returns the row counts of each table.
     """
     store = Store(spark, data_dir, store_dir)
     return delete_closed_hotels(store, store.read_captures(HOTEL_PAGES))
@@ -110,8 +111,10 @@ def delete_closed_hotels(store: Store, captured: DataFrame) -> DataFrame:
     """The cascade, judging by these pages and by all that earlier runs have seen."""
     hotels, closed = store.read(HOTELS), _update_states(store, captured).where("is_closed")
     record_removals(store, hotels.join(closed, "hotel_id", "left_semi"), CLOSED)
-    removed = store.read(REMOVED_HOTELS).select("hotel_id", (F.col("reason") == CLOSED).alias("is_closed"))
-    fates = materialize(hotels.select("hotel_id").join(removed, "hotel_id", "left").fillna(False))
+    removed = store.read(REMOVED_HOTELS)
+    verdicts = hotels.join(removed, "hotel_id", "left").selectExpr("hotel_id", f"reason <=> '{CLOSED}' AS is_closed")
+    inherited = removed.join(verdicts.withColumnRenamed("hotel_id", "successor_id"), "successor_id")
+    fates = materialize(verdicts.union(inherited.join(hotels, "hotel_id", "left_anti").select(verdicts.columns)))
 
     def rewrite(table: Table) -> DataFrame:
         before, staying = store.read(table), fates.where(~F.col("is_closed"))

@@ -51,7 +51,7 @@ def test_rows_delivered_after_a_job_are_all_read(collector, job, table, options)
     collector.run(job, **options)
     before = collector.stored(table, key)
     collector.add(table, {key: 501, "room_id": 11}, {key: 502, "room_id": 11, "created_at": at(30 * 24 * 3600)})
-    assert collector.stored(table, key) == [*before, (501,), (502,)]
+    assert collector.stored(table, key) == sorted([*before, (501,), (502,)])
 
 
 @pytest.mark.parametrize(
