@@ -383,3 +383,59 @@ def audit_sellouts(tables):
 @pytest.mark.parametrize("name", EXAMPLES)
 def test_worked_example(results, name):
     assert_same_rows(*results[name].result())
+
+
+@example
+def lead_time_curve(collector):
+    collector.add(HOTELS, *({"hotel_id": hotel, "star": 3} for hotel in (1, 2, 3, 4)))
+    counts = [(1, "Twin", 0, 9), (1, "Twin", 0, 1), (1, "Twin", 1, 3), (1, "Loft", 1, 1), (1, "Loft", 1, -1)]
+    counts += [(2, "Twin", 0, 2), (3, "Twin", 0, 5), (4, "Twin", 0, 0), (9, "Twin", -1, 7)]
+    for hotel, name, lead, free in counts:
+        row = {"hotel_id": hotel, "room_type": name, "checkin": day(lead), "max_available_rooms": free}
+        collector.add(MONTH_SNAPSHOTS, row)
+    return [(3, 0, 3, 0.75, 1.0), (3, 1, 1, 1.0, 1.0), (-1, -1, 1, 1.0, 1.0)]
+
+
+@example
+def link_parameters(collector):
+    links = ["a?q=&q=x+y%21&%71=z&Q=1=2&flag&p=100%&b=%FF#r=1", "a#?q=1", None]
+    collector.add(HOTELS, *({"hotel_id": hotel, "link": link} for hotel, link in enumerate(links)))
+    return [(0, "q", "x y!", 2), (0, "Q", "1=2", 1), (0, "p", "100%", 1), (0, "b", "\N{REPLACEMENT CHARACTER}", 1)]
+
+
+@example
+def normalize_hotels(collector):
+    collector.add(
+        HOTELS,
+        {"hotel_id": 1, "coordinates": " -90 ,180.0", "score": " 8,5", "images": "['a,b', ' ', 'c', 'c']"},
+        {"hotel_id": 2, "coordinates": "0,0", "score": "10.1", "images": "b, a,,"},
+        {"hotel_id": 3, "coordinates": "90.1,5", "score": "10"},
+    )
+    return [(1, -90.0, 180.0, 8.5, ["a,b", "c", "c"]), (2, None, None, None, ["b", "a"]), (3, None, None, 10.0, [])]
+
+
+@example
+def unique_key_violations(collector):
+    collector.add(HOTEL_LINKS, *({"link": "x" * length + end} for length in (254, 255) for end in "ab"))
+    collector.add(DAILY_SNAPSHOTS, *({"room_id": room} for room in (0, 0, 0, None, None)), {"room_id": 0, "nights": 2})
+    collector.add(MONTH_SNAPSHOTS, *({"room_type": "Twin", "created_at": at(hour * 3600)} for hour in (0, 11, 12)))
+    collector.add(FACILITIES, *({"title": title} for title in ("", "", "Pool", "pool")))
+    return [
+        ("hotel_links", "x" * 255, 2),
+        ("daily_snapshots", "1|0|2024-11-11|2024-11-12", 3),
+        ("month_snapshots", "1|Twin|2024-11-11|2024-11-12|2024-11-11", 2),
+        ("facilities", "", 2),
+    ]
+
+
+@example
+def suggest_room_matches(collector):
+    collector.add(ROOM_MASTER, {"room_id": 12, "room_type": "Twin A"}, {"room_id": 11, "room_type": "Twin B"})
+    names = ["Twin A", " TWIN\xa0 a", "Twin C", "Twin C", "Twin Axxx", "Twin Axxxx"]
+    collector.add(DAILY_SNAPSHOTS, *({"room_type": name} for name in names), {"room_type": "Twin D", "room_id": 5})
+    return [
+        (1, " TWIN\xa0 a", 1, 12, "Twin A", 0),
+        (1, "Twin C", 2, 11, "Twin B", 1),
+        (1, "Twin Axxx", 1, 12, "Twin A", 3),
+        (1, "Twin Axxxx", 1, None, None, None),
+    ]
