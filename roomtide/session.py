@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Recording a Python call site for every expression slows down building the large plans that read pages.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session, and a class loader per session slows down compiling the generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
