@@ -1,6 +1,8 @@
 """Counts that quality rules judge a text by, each a built-in expression over one text that is not null."""
 
 from collections.abc import Callable
+from functools import reduce
+from string import whitespace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ REPEAT_WINDOW = 5
 
 # In these patterns, `\s` is the ASCII white space that parts words.
 _SYMBOL = r"[#*$%&|<>]"
-_LETTERLESS_WORD = r"(?<!\S)[^\s\p{L}]++(?!\S)"
+_LETTERLESS_WORD = r"\s[^\s\p{L}]++(?!\S)"
 _BULLET_LINE = r"^\s*+[-*•‣◦▪]\s"
 _ELLIPSIS_LINE = r"(?:\.\.\.|…)\s*+\z"
 
@@ -30,7 +32,11 @@ def _lines_like(pattern: str) -> Callable[[Column], Column]:
 
 
 def _word_characters(text: Column) -> Column:
-    return F.length(F.regexp_replace(text, r"\s+", ""))
+    return F.length(reduce(lambda rest, space: F.replace(rest, F.lit(space)), whitespace, text))
+
+
+def _letterless_words(text: Column) -> Column:
+    return F.regexp_count(F.concat(F.lit(" "), text), F.lit(_LETTERLESS_WORD))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -72,7 +78,7 @@ MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_symbols": _matches(_SYMBOL),
     "n_capitals": _matches(r"\p{Lu}"),
     "n_garbled": _matches(r"[\x00-\x08\x0E-\x1F�]"),
-    "n_letterless_words": _matches(_LETTERLESS_WORD),
+    "n_letterless_words": _letterless_words,
     "n_lines": _lines_like(WORD),
     "n_bullet_lines": _lines_like(_BULLET_LINE),
     "n_ellipsis_lines": _lines_like(_ELLIPSIS_LINE),
