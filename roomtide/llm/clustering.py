@@ -4,7 +4,6 @@ One pass finds the principal axes, and one stores each vector with the sketch th
 Each round then scans that table and shuffles only a sum per task and centroid, however uneven the clusters are.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +18,8 @@ from roomtide.llm.frames import column, save, with_computed
 from roomtide.llm.rotation import Rotation, nearest_centroids
 
 _ASSIGNMENT = "cluster long, distance long, n_measured long"
+# The squared distance between two points of this norm is just below 2^63.
+_LONGEST_POINT = 1.5e9
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ def cluster_vectors(
     clusters: int,
     rounds: int = 10,
     scale: float = 64,
-    leading: int = 16,
+    leading: int | None = None,
     seed: int = 1,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
@@ -48,11 +49,12 @@ def cluster_vectors(
 
     The centroids start as the points with the smallest SHA-256 of "seed:id", in that order; there are fewer if there
     are fewer points. A round assigns each point to its nearest centroid, the first on a tie, and moves each centroid
-    that got points to the floor of their mean. After the last round the points are assigned once more.
+    that got points to the floor of their mean. After the last round the points are assigned once more. By default the
+    leading coordinates explain nine tenths of the variance; their number changes the work, never the result.
 
-    Left out are vectors that are null, of another length, or hold a component that is null, not finite or so large
-    that a distance might not fit in 64 bits (some three million, at 64 dimensions and scale 64). A null id is the last
-    to become a centroid. Repeated rows each count, an empty table has no clusters, and other columns are ignored.
+    Left out are vectors that are null, have another length or a component that is null or not finite, or are so long
+    that a distance might not fit in 64 bits (a norm of 23 million at scale 64). A null id is the last to become a
+    centroid. Repeated rows each count, an empty table has no clusters, and other columns are ignored.
     """
     if min(dimensions, clusters) < 1 or min(rounds, leading) < 0:
         raise ValueError("dimensions and clusters must be positive, and rounds and leading not negative")
@@ -69,9 +71,10 @@ def cluster_vectors(
 
 
 def _integer_points(vectors: DataFrame, vec_id: str, embedding: str, dimensions: int, scale: float) -> DataFrame:
-    components, limit = column(embedding).cast("array<double>"), math.isqrt(2**61 // dimensions) - 1
+    components = column(embedding).cast("array<double>")
+    squares = F.aggregate(components, F.lit(0.0), lambda total, x: total + x * x)
     # In Spark, NaN is greater than every number.
-    is_usable = (F.size(components) == dimensions) & F.forall(components, lambda x: F.abs(x * scale) <= limit)
+    is_usable = (F.size(components) == dimensions) & (squares * scale**2 <= _LONGEST_POINT**2)
     point = F.transform(components, lambda x: F.floor(x * scale).cast("int"))
     return vectors.where(is_usable).select(column(vec_id).alias("vec_id"), point.alias("point"))
 

@@ -11,6 +11,7 @@ import numpy as np
 
 # Far more than rounding can add to a bound, as a share of the squared lengths that it is computed from.
 _ROUNDING = 1e-5
+_UNEXPLAINED = 0.1
 _VALUES_AT_ONCE = 1 << 20
 
 
@@ -23,11 +24,16 @@ class Rotation:
     leading: int
 
     @classmethod
-    def from_moments(cls, moments: np.ndarray, leading: int) -> "Rotation":
-        """`moments` is the sum over all points, each with a 1 appended, of its outer product with itself."""
+    def from_moments(cls, moments: np.ndarray, leading: int | None = None) -> "Rotation":
+        """`moments` is the sum over all points, each with a 1 appended, of its outer product with itself.
+
+        By default as many axes lead as explain nine tenths of the variance.
+        """
         means = moments / max(moments[-1, -1], 1)
         mean = means[-1, :-1]
-        _, axes = np.linalg.eigh(means[:-1, :-1] - np.outer(mean, mean))
+        variances, axes = np.linalg.eigh(means[:-1, :-1] - np.outer(mean, mean))
+        if leading is None:
+            leading = int((np.cumsum(variances) > _UNEXPLAINED * variances.sum()).sum())
         return cls(mean, np.ascontiguousarray(axes[:, ::-1]), min(leading, len(mean)))
 
     def sketch(self, points: np.ndarray) -> np.ndarray:

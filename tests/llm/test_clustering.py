@@ -48,7 +48,9 @@ def test_the_query_equals_plain_k_means(spark, corpus):
     assert rows_of(result) == expected
 
 
-@pytest.mark.parametrize(("leading", "partitions", "most_measured"), [(0, 1, 12), (6, 7, 2), (99, 3, 1.1)])
+@pytest.mark.parametrize(
+    ("leading", "partitions", "most_measured"), [(0, 1, 12), (6, 7, 2), (None, 2, 3), (99, 3, 1.1)]
+)
 def test_the_sketch_saves_work_on_structured_vectors_and_changes_nothing(spark, leading, partitions, most_measured):
     dice = np.random.default_rng(0)
     vectors = dice.normal(size=(600, 5)) @ dice.normal(size=(5, 32)) + dice.normal(3, 0.05, size=(600, 32))
@@ -89,6 +91,12 @@ def test_unusable_vectors_are_left_out_and_a_null_id_is_the_last_seed(spark):
     assert rows_of(found.assignments, "vec_id", "cluster", "distance") == [(None, 1, 0), (20, 0, 0)]
 
 
+def test_the_longest_vectors_are_still_clustered_exactly(spark):
+    rows = list(enumerate([[2.3e7, 0.5], [-2.3e7, 0.0], [-2.3e7, 0.25], [1.0, 1.0]]))
+    found = cluster_vectors(embeddings(spark, rows), dimensions=2, clusters=1, rounds=0)
+    assert rows_of(found.assignments, "vec_id", "cluster", "distance") == plain_k_means(rows, 1, 0)[0]
+
+
 def test_an_empty_table_has_no_clusters(spark):
     found = cluster_vectors(embeddings(spark, []), dimensions=4, clusters=3)
     assert found.assignments.isEmpty() and found.clusters.isEmpty()
