@@ -29,7 +29,7 @@ _SIZES = dict.fromkeys(("n_a", "n_b", "n_groups", "n_links"), "long")
 
 # What follows an id in `groups`: within a side, after A's side, after B's side, and at the end of the text.
 _SEPARATORS = (",", "|", ";", "")
-_PORTION_BYTES, _PORTION_ROWS = 2 << 20, 8192
+_PORTION_BYTES, _PORTION_ROWS = 1 << 20, 8192
 
 
 @dataclass(frozen=True)
