@@ -56,7 +56,7 @@ def cluster_vectors(
     that a distance might not fit in 64 bits (a norm of 23 million at scale 64). A null id is the last to become a
     centroid. Repeated rows each count, an empty table has no clusters, and other columns are ignored.
     """
-    if min(dimensions, clusters) < 1 or min(rounds, leading) < 0:
+    if min(dimensions, clusters) < 1 or min(rounds, leading or 0) < 0:
         raise ValueError("dimensions and clusters must be positive, and rounds and leading not negative")
     points = _integer_points(vectors, vec_id, embedding, dimensions, scale)
     rotation = Rotation.from_moments(_moments(points, dimensions), leading)
