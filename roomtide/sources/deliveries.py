@@ -1,6 +1,7 @@
 """The files that the collector has delivered to a table, each known by its name, size and modification time."""
 
 import json
+import threading
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -11,6 +12,8 @@ from roomtide.sources import files
 
 Identities = dict[str, list[int]]
 
+_FULL_RECORD_EVERY = 100
+
 
 class ChangedDeliveryError(RuntimeError):
     """A file whose rows have been used was delivered again under its old name."""
@@ -53,9 +56,33 @@ class Deliveries:
         paths = [files.escape_glob(self.source + name) for name in names]
         return self.spark.read.load(paths, "parquet", self.table.ddl, **layout)
 
-    def check_against(self, folder: str) -> None:
-        """Fail if a file has changed since the last call with this folder, and note any new files there."""
-        last = files.last_number(self.spark, lambda number: f"{folder}/{number}.json")
-        known = json.loads(files.read_file(self.spark, f"{folder}/{last}.json")) if last else {}
-        if self.added_to(known):
-            files.create_file(self.spark, f"{folder}/{last + 1}.json", json.dumps(known | self.identities))
+
+class DeliveryWatch:
+    """The files of a table that a stream has met, over all its starts. Checks the `listed` ones at once.
+
+    `folder` holds numbered records of new files. Every hundredth lists all, so a start reads no more than a hundred.
+    """
+
+    def __init__(self, listed: Deliveries, folder: str):
+        self._spark, self._source, self._table, self._folder = listed.spark, listed.source, listed.table, folder
+        self._lock = threading.Lock()
+        self._last = files.last_number(self._spark, self._record)
+        self._known: Identities = {}
+        for number in range(max(self._last - self._last % _FULL_RECORD_EVERY, 1), self._last + 1):
+            self._known |= json.loads(files.read_file(self._spark, self._record(number)))
+        self._note(listed)
+
+    def check(self) -> None:
+        """List the files again: fail if one has changed, and note the new ones."""
+        with self._lock:
+            self._note(Deliveries(self._spark, self._source, self._table))
+
+    def _note(self, listed: Deliveries) -> None:
+        if added := {name: listed.identities[name] for name in listed.added_to(self._known)}:
+            number, known = self._last + 1, self._known | added
+            record = added if number % _FULL_RECORD_EVERY else known
+            files.create_file(self._spark, self._record(number), json.dumps(record))
+            self._last, self._known = number, known
+
+    def _record(self, number: int) -> str:
+        return f"{self._folder}/{number}.json"

@@ -33,14 +33,14 @@ def below(spark: SparkSession, path: str, uris: Iterable[str]) -> list[str]:
 
 
 def sizes_and_times(spark: SparkSession, path: str, names: Sequence[str]) -> dict[str, list[int]]:
-    """The size and modification time of files named as by `below`, from one listing per folder."""
+    """The size and modification time of those files, named as by `below`, that are still there."""
     found = {}
     for folder in {name.rpartition("/")[0] for name in names}:
         file_system, location = locate(spark, path + folder)
         for status in file_system.listStatus(location):
             name = f"{folder}/{status.getPath().getName()}" if any(names) else ""
             found[name] = [status.getLen(), status.getModificationTime()]
-    return {name: found[name] for name in names}
+    return {name: found[name] for name in names if name in found}
 
 
 def qualified(spark: SparkSession, path: str) -> str:

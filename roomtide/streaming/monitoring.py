@@ -7,7 +7,7 @@ from roomtide.functions.dates import seconds_between, shifted, time_slot
 from roomtide.operators import pages
 from roomtide.schemas import CHAIN, FETCH_ORDER, HOTEL_PAGES, PROBE, Table
 from roomtide.sources.store import Store
-from roomtide.streaming.runner import arrivals, first_deliveries, run_stateful_stream, run_stream
+from roomtide.streaming.runner import arrivals, once_per_page, run_stream
 
 THROTTLED_STATUSES = ("http_429", "http_403")
 RETRY_SECONDS = 3600
@@ -75,11 +75,11 @@ def stream_fetch_windows(
 ) -> DataFrame:
     """Keep `fetch_windows`: each crawl's pages, failures and throttling in the hour from every quarter hour.
 
-    The state remembers the pages seen, so that each counts once. Returns the table.
+    Each page counts once: those seen are kept in a table by run, and the stream has no state. Returns the windows.
     """
     store = Store(spark, data_dir, store_dir)
-    fetches = first_deliveries(arrivals(store, HOTEL_PAGES, files_per_batch).select(*FETCH_ORDER, "crawl", "status"))
-    store = run_stateful_stream(store, "fetch_windows", fetches, _add_to_windows, follow)
+    fetches = arrivals(store, HOTEL_PAGES, files_per_batch).select(*FETCH_ORDER, "run_date", "crawl", "status")
+    store = run_stream(store, "fetch_windows", fetches, once_per_page(FETCH_WINDOWS, _add_to_windows), follow)
     return store.read(FETCH_WINDOWS).select(*FETCH_WINDOWS.columns)
 
 
@@ -113,11 +113,12 @@ def stream_crawl_sessions(
 ) -> DataFrame:
     """Keep `crawl_sessions`: a crawl's visits to a hotel, each ended by more than ten minutes without a page.
 
-    Open visits are included, and a late page can join two into one. Returns them with the `nights` they covered.
+    Open visits are included, and a late page can join two into one. The stream has no state; each page counts once, as
+    in `stream_fetch_windows`. Returns the visits with the `nights` they covered.
     """
     store = Store(spark, data_dir, store_dir)
-    fetches = arrivals(store, HOTEL_PAGES, files_per_batch).select(*_VISITOR, *FETCH_ORDER, "checkin", "status")
-    store = run_stateful_stream(store, "crawl_sessions", first_deliveries(fetches), _merge_sessions, follow)
+    fetches = arrivals(store, HOTEL_PAGES, files_per_batch).select(*CHAIN, *FETCH_ORDER, "checkin", "status")
+    store = run_stream(store, "crawl_sessions", fetches, once_per_page(CRAWL_SESSIONS, _merge_sessions), follow)
     sessions = store.read(CRAWL_SESSIONS).drop("last_day").withColumnRenamed("checkins", "nights")
     return sessions.withColumn("nights", F.size("nights").cast("bigint"))
 

@@ -9,13 +9,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.schemas import Table
+from roomtide.schemas import HOTEL_PAGES, Table
 from roomtide.session import default_settings, temporary_copy
 from roomtide.sources import files
+from roomtide.sources.deliveries import DeliveryWatch
 from roomtide.sources.store import Store
 
 BatchStep = Callable[[DataFrame, Store], None]
 
+FILE_CHECK_SECONDS = 60
+
 # Without watermarks state is never dropped, so it is kept on disk and checkpointed by its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -61,10 +64,27 @@ def is_first_arrival() -> Column:
     return F.min("batch_time") == F.max("batch_time")
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however far apart its repeats arrive."""
-    seen = with_batch_time(rows).groupBy(*rows.columns).agg(is_first_arrival().alias("is_first"))
-    return seen.where("is_first").drop("is_first")
+def counted_pages(target: Table) -> Table:
+    """The pages that a stream has counted in its table."""
+    return Table(f"{target.name}_pages", HOTEL_PAGES.pick("page_id", "run_date"), partition_by=("run_date",))
+
+
+def once_per_page(target: Table, apply: BatchStep) -> BatchStep:
+    """Give `apply` each page once, however far apart its copies arrive, without any stream state.
+
+    A batch is compared only with the counted pages of the runs that it has pages of. Its own are recorded last, so a
+    batch that is replayed finds the same ones new.
+    """
+    counted = counted_pages(target)
+
+    def apply_to_new_pages(batch: DataFrame, tables: Store) -> None:
+        with temporary_copy(tables.spark, batch.distinct()) as arrived:
+            new = arrived.join(tables.read_partitions(counted, arrived), "page_id", "left_anti")
+            if not new.isEmpty():
+                apply(new, tables)
+                tables.append(counted, new.select(*counted.columns))
+
+    return apply_to_new_pages
 
 
 def run_stateful_stream(store: Store, name: str, changes: DataFrame, apply: BatchStep, follow: bool = False) -> Store:
@@ -86,13 +106,18 @@ def run_stream(store: Store, name: str, changes: DataFrame, apply: BatchStep, fo
     """Apply each batch of changes to the store, and return the store as it is afterwards.
 
     Stops once the files that were there at the start are done; with `follow`, keeps watching for more. Spark knows a
-    file by its name alone, so the stream refuses to start if one has changed since an earlier start.
+    file by its name alone, so the stream fails if one has changed. That is checked at the start, and with `follow`
+    also before each batch and every minute.
     """
     spark, root = store.spark, store.root
-    for table_name, deliveries in store.listed.items():
-        deliveries.check_against(f"{root}/streams/{name}-{table_name}")
+    watches = [DeliveryWatch(listed, f"{root}/streams/{name}-{table}") for table, listed in store.listed.items()]
+
+    def check_files() -> None:
+        for watch in watches if follow else ():
+            watch.check()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        check_files()
         apply(batch, Store(spark, store.data_dir, root, run_id=f"{name}/{batch_id}"))
 
     writer = changes.writeStream.outputMode("update").foreachBatch(on_batch)
@@ -101,7 +126,8 @@ def run_stream(store: Store, name: str, changes: DataFrame, apply: BatchStep, fo
     with default_settings(spark, _STATE_SETTINGS):
         query = writer.start(checkpointLocation=f"{root}/streams/{name}")
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(FILE_CHECK_SECONDS):
+            check_files()
     finally:
         query.stop()
     return Store(spark, store.data_dir, root)
