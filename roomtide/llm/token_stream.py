@@ -1,7 +1,7 @@
 """Documents as one long stream of token ids, which is cut into sequences of equal length.
 
-Spark sorts the documents into ranges. Each range is tokenized and numbered on its own, and one total per range then
-gives every token its place in the whole. So the stream does not depend on how the rows were partitioned.
+Spark sorts the documents into ranges of about equal bytes. Each range is tokenized and numbered on its own, and one
+total per range then gives every token its place in the whole. So the stream does not depend on where the ranges end.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,10 +16,14 @@ from pyspark.sql.types import StructType
 from roomtide.llm.arrays import offsets_of, pack, portions, ranges, unpack
 from roomtide.llm.frames import part_offsets, save
 from roomtide.llm.tokenizer import Encoder
+from roomtide.session import shuffle_partitions
 
 _ENCODED = "place long, doc_tokens long, ids binary"
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _TEXT_BYTES_AT_ONCE = 3 << 20
+_ROW_BYTES = 64
+# Together these keep the sample near two million keys. Past 8 TB the ranges grow longer instead of more numerous.
+_MOST_RANGES, _KEYS_PER_RANGE = 1 << 16, 32
 
 
 @dataclass(frozen=True)
@@ -78,12 +82,34 @@ def encode_in_order(
                 yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | encoded)
                 place += offsets[-1]
 
-    keys = [*order, "text_hash"]
-    ordered = docs.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ordered = sort_into_ranges(docs.withColumn("text_hash", F.xxhash64("text")), [*order, "text_hash"])
     schema = StructType([*docs.drop("text").schema, *StructType.fromDDL(_ENCODED)])
     stream = save(ordered.drop("text_hash").mapInArrow(encode, schema).withColumn("part", F.spark_partition_id()))
     return stream, StreamLayout(part_offsets(stream, F.col("doc_tokens")), dtype, sequence_length)
 
 
+def sort_into_ranges(docs: DataFrame, keys: Sequence[str], range_bytes: int = 128 << 20) -> DataFrame:
+    """Sort all rows into partitions of about `range_bytes` of `text`, and into no fewer than the session's shuffles.
+
+    Long texts lie close together on a curve, so ranges of equal rows would be uneven. The ends are therefore taken from
+    a sample drawn in proportion to size, by a hash of `doc_id` and text. Only that sample's keys are computed twice.
+    """
+    size, key = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES, F.struct(*keys)
+    (total,) = docs.agg(F.zeroifnull(F.sum(size))).first()
+    count = min(max(total // range_bytes + 1, shuffle_partitions(docs.sparkSession)), _MOST_RANGES)
+    stride = total // (count * _KEYS_PER_RANGE) + 1
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(stride)) < size)
+    sample = drawn.agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    starts = sample.selectExpr(f"transform(sequence(0L, {count - 1}), n -> get(keys, int(n * size(keys) div {count})))")
+
+    # Each row finds the last start that it has reached by bisection.
+    placed = docs.withColumn("range", F.lit(0))
+    for bit in reversed(range((count - 1).bit_length())):
+        further = F.col("range") + (1 << bit)
+        is_reached = F.get(starts.scalar(), further) <= key
+        placed = placed.withColumn("range", F.when(is_reached, further).otherwise(F.col("range")))
+    return placed.repartitionById(count, "range").sortWithinPartitions(*keys).drop("range")
+
+
 def piece_schema(stream: DataFrame) -> StructType:
     return StructType([*stream.drop("part", "place", "doc_tokens", "ids").schema, *StructType.fromDDL(_PIECE)])
