@@ -70,6 +70,32 @@ def cluster_vectors(
     return Clustering(assignments, _summary(assignments, centroids))
 
 
+def assign_to_clusters(
+    vectors: DataFrame,
+    clusters: DataFrame,
+    *,
+    scale: float = 64,
+    leading: int | None = None,
+    vec_id: str = "vec_id",
+    embedding: str = "embedding",
+) -> DataFrame:
+    """Assign further vectors to the `clusters` of an earlier clustering at this `scale`, without moving a centroid.
+
+    Gives the columns of `Clustering.assignments` in one pass without a shuffle, and also works on a stream. The
+    principal axes are those of the centroids. Ties, unusable vectors, repeated rows and other columns are treated as in
+    `cluster_vectors`. An empty table stays empty, but there must be at least one cluster.
+    """
+    listed = clusters.select("cluster", "centroid").toArrow().sort_by("cluster")
+    if not len(listed) or (leading or 0) < 0:
+        raise ValueError("there must be a cluster to assign to, and leading must not be negative")
+    centroids = _matrix(listed["centroid"].combine_chunks())
+    extended = np.column_stack([centroids, np.ones(len(centroids))])
+    rotation = Rotation.from_moments(extended.T @ extended, leading)
+    points = _integer_points(vectors, vec_id, embedding, centroids.shape[1], scale)
+    assigned = _assigned(_with_sketches(points, rotation), centroids, rotation)
+    return assigned.withColumn("cluster", F.lit(listed["cluster"].to_numpy())[F.col("cluster")])
+
+
 def _integer_points(vectors: DataFrame, vec_id: str, embedding: str, dimensions: int, scale: float) -> DataFrame:
     components = column(embedding).cast("array<double>")
     squares = F.aggregate(components, F.lit(0.0), lambda total, x: total + x * x)
