@@ -15,11 +15,10 @@ from pyspark.sql.types import StructType
 
 from roomtide.llm.arrays import pack, unpack
 from roomtide.llm.frames import column, save, with_computed
-from roomtide.llm.rotation import Rotation, nearest_centroids
+from roomtide.llm.rotation import CentroidSearch, Rotation, moments_of
+from roomtide.llm.wide_integers import from_digits, long_or_null, to_digits, whole_numbers
 
 _ASSIGNMENT = "cluster long, distance long, n_measured long"
-# The squared distance between two points of this norm is just below 2^63.
-_LONGEST_POINT = 1.5e9
 
 
 @dataclass(frozen=True)
@@ -27,6 +26,9 @@ class Clustering:
     """`assignments` has each vector's `vec_id`, `cluster`, squared `distance` and the centroids it was `n_measured` to.
 
     `clusters` has each `cluster` with its `centroid`, its `size`, and its `inertia`, the sum of its distances.
+
+    A distance of 2^63 or more is null, and so is its cluster's inertia. If a centroid has a component that large, the
+    components of all are strings of decimal digits.
     """
 
     assignments: DataFrame
@@ -52,13 +54,13 @@ def cluster_vectors(
     that got points to the floor of their mean. After the last round the points are assigned once more. By default the
     leading coordinates explain nine tenths of the variance; their number changes the work, never the result.
 
-    Left out are vectors that are null, have another length or a component that is null or not finite, or are so long
-    that a distance might not fit in 64 bits (a norm of 23 million at scale 64). A null id is the last to become a
-    centroid. Repeated rows each count, an empty table has no clusters, and other columns are ignored.
+    Left out are only vectors that are null, have another length, or have a component that is null or, once scaled, not
+    finite. However long the others are, they are clustered exactly. A null id is the last to become a centroid.
+    Repeated rows each count, an empty table has no clusters, and other columns are ignored.
     """
     if min(dimensions, clusters) < 1 or min(rounds, leading or 0) < 0:
         raise ValueError("dimensions and clusters must be positive, and rounds and leading not negative")
-    points = _integer_points(vectors, vec_id, embedding, dimensions, scale)
+    points = _scaled(vectors, vec_id, embedding, dimensions, scale)
     rotation = Rotation.from_moments(_moments(points, dimensions), leading)
     sketched = save(_with_sketches(points, rotation))
     centroids = _first_centroids(sketched, clusters, seed).reshape(-1, dimensions)
@@ -88,20 +90,17 @@ def assign_to_clusters(
     listed = clusters.select("cluster", "centroid").toArrow().sort_by("cluster")
     if not len(listed) or (leading or 0) < 0:
         raise ValueError("there must be a cluster to assign to, and leading must not be negative")
-    centroids = _matrix(listed["centroid"].combine_chunks())
-    extended = np.column_stack([centroids, np.ones(len(centroids))])
-    rotation = Rotation.from_moments(extended.T @ extended, leading)
-    points = _integer_points(vectors, vec_id, embedding, centroids.shape[1], scale)
+    centroids = whole_numbers(np.array([[*map(int, one)] for one in listed["centroid"].to_pylist()], object))
+    rotation = Rotation.from_moments(moments_of(centroids), leading)
+    points = _scaled(vectors, vec_id, embedding, centroids.shape[1], scale)
     assigned = _assigned(_with_sketches(points, rotation), centroids, rotation)
     return assigned.withColumn("cluster", F.lit(listed["cluster"].to_numpy())[F.col("cluster")])
 
 
-def _integer_points(vectors: DataFrame, vec_id: str, embedding: str, dimensions: int, scale: float) -> DataFrame:
-    components = column(embedding).cast("array<double>")
-    squares = F.aggregate(components, F.lit(0.0), lambda total, x: total + x * x)
-    # In Spark, NaN is greater than every number.
-    is_usable = (F.size(components) == dimensions) & (squares * scale**2 <= _LONGEST_POINT**2)
-    point = F.transform(components, lambda x: F.floor(x * scale).cast("int"))
+def _scaled(vectors: DataFrame, vec_id: str, embedding: str, dimensions: int, scale: float) -> DataFrame:
+    point = F.transform(column(embedding).cast("array<double>"), lambda x: x * scale)
+    # In Spark, NaN is greater than infinity.
+    is_usable = (F.size(column(embedding)) == dimensions) & F.forall(point, lambda x: F.abs(x) < np.inf)
     return vectors.where(is_usable).select(column(vec_id).alias("vec_id"), point.alias("point"))
 
 
@@ -109,8 +108,7 @@ def _moments(points: DataFrame, dimensions: int) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((dimensions + 1, dimensions + 1))
         for batch in batches:
-            extended = np.column_stack([_matrix(batch["point"]), np.ones(len(batch))])
-            sums += extended.T @ extended
+            sums += moments_of(_floors(batch["point"]))
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
     partial = points.select("point").mapInArrow(add_up, "cell long, value double")
@@ -122,7 +120,8 @@ def _moments(points: DataFrame, dimensions: int) -> np.ndarray:
 
 def _with_sketches(points: DataFrame, rotation: Rotation) -> DataFrame:
     def sketch(lists: pa.Array) -> list[pa.Array]:
-        both = _matrix(lists), rotation.sketch(_matrix(lists))
+        floors = _floors(lists)
+        both = floors, rotation.sketch(floors)
         return [pack(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1]) for rows in both]
 
     return with_computed(points, F.col("point"), sketch, "point binary, sketch binary")
@@ -131,55 +130,57 @@ def _with_sketches(points: DataFrame, rotation: Rotation) -> DataFrame:
 def _first_centroids(sketched: DataFrame, count: int, seed: int) -> np.ndarray:
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     first = sketched.select(draw.alias("draw"), "point").orderBy(F.asc_nulls_last("draw"), "point").limit(count)
-    return unpack(first.toArrow()["point"], np.int32)[0].copy()
+    return whole_numbers(unpack(first.toArrow()["point"], np.float64)[0])
 
 
 def _moved(sketched: DataFrame, centroids: np.ndarray, rotation: Rotation) -> np.ndarray:
-    centroid_sketches = rotation.sketch(centroids)
+    """Each point gets a last component of 1, so that a centroid's sum also counts its points."""
+    search, shape = CentroidSearch(centroids, rotation), (len(centroids), centroids.shape[1] + 1)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, sizes = np.zeros(centroids.shape, np.int64), np.zeros(len(centroids), np.int64)
+        by_type = {}
         for batch in batches:
-            points, sketches = _unpacked(batch)
-            nearest, _, _ = nearest_centroids(points, sketches, centroids, centroid_sketches)
-            np.add.at(totals, nearest, points.astype(np.int64))
-            sizes += np.bincount(nearest, minlength=len(sizes))
-        cells = {"cell": np.arange(totals.size), "total": totals.ravel(), "size": sizes.repeat(totals.shape[1])}
-        yield pa.record_batch(cells)
+            for found in search.nearest(*_unpacked(batch)):
+                if (kind := found.points.dtype) not in by_type:
+                    by_type[kind] = np.zeros(shape, kind)
+                np.add.at(by_type[kind], found.centroids, np.insert(found.points, shape[1] - 1, 1, axis=1))
+        for sums in by_type.values():
+            yield from to_digits(sums)
 
-    partial = sketched.drop("vec_id").mapInArrow(add_up, "cell long, total long, size long").where("size > 0")
-    sums = partial.groupBy("cell").agg(F.expr("sum(total::decimal(28, 0)) AS total"), F.expr("sum(size) AS size"))
-    cells, means = sums.selectExpr("cell", "(total - pmod(total, size)) div size").toArrow().columns
-    moved = centroids.copy()
-    moved.flat[cells.to_numpy()] = means.to_numpy()
-    return moved
+    partial = sketched.drop("vec_id").mapInArrow(add_up, "cell long, place long, digit long")
+    totals = from_digits(partial.groupBy("cell", "place").agg(F.sum("digit").alias("digit")).toArrow(), shape)
+    sizes = totals[:, -1:]
+    return whole_numbers(np.where(sizes > 0, totals[:, :-1] // np.maximum(sizes, 1), centroids))
 
 
 def _assigned(sketched: DataFrame, centroids: np.ndarray, rotation: Rotation) -> DataFrame:
-    centroid_sketches = rotation.sketch(centroids)
+    search = CentroidSearch(centroids, rotation)
     schema = StructType([sketched.schema["vec_id"], *StructType.fromDDL(_ASSIGNMENT)])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = nearest_centroids(*_unpacked(batch), centroids, centroid_sketches)
-            yield pa.record_batch([batch["vec_id"], *found], schema.names)
+            for found in search.nearest(*_unpacked(batch)):
+                results = found.centroids, long_or_null(found.distances), found.n_measured
+                yield pa.record_batch([batch["vec_id"].take(found.rows), *results], schema.names)
 
     return sketched.mapInArrow(assign, schema).withColumn("cluster", F.col("cluster").cast("int"))
 
 
 def _summary(assignments: DataFrame, centroids: np.ndarray) -> DataFrame:
-    listed = pa.table({"cluster": np.arange(len(centroids)), "centroid": list(centroids)})
-    clusters = assignments.sparkSession.createDataFrame(listed, "cluster int, centroid array<int>")
-    inertia = F.sum(F.col("distance").cast("decimal(28, 0)"))
+    components, kind = (centroids.astype(str), "string") if centroids.dtype == object else (centroids, "long")
+    listed = pa.table({"cluster": np.arange(len(centroids)), "centroid": components.tolist()})
+    clusters = assignments.sparkSession.createDataFrame(listed, f"cluster int, centroid array<{kind}>")
+    inertia = F.when(F.count("distance") == F.count("*"), F.sum(F.col("distance").cast("decimal(28, 0)")))
     totals = assignments.groupBy("cluster").agg(F.count("*").alias("size"), inertia.alias("inertia"))
-    zeros = {name: F.zeroifnull(name) for name in ("size", "inertia")}
+    zeros = {name: F.nvl2("size", name, F.lit(0)) for name in ("size", "inertia")}
     return save(clusters.join(totals, "cluster", "left").withColumns(zeros))
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+def _floors(lists: pa.Array) -> np.ndarray:
+    """The floor of a double is a double again, so these are exact at any size."""
+    return np.floor(lists.flatten().to_numpy()).reshape(len(lists), -1)
 
 
 def _unpacked(batch: pa.RecordBatch) -> list[np.ndarray]:
-    stored = (batch["point"], np.int32), (batch["sketch"], np.float32)
+    stored = (batch["point"], np.float64), (batch["sketch"], np.float32)
     return [unpack(values, kind)[0].reshape(len(batch), -1) for values, kind in stored]

@@ -110,10 +110,11 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's cluster among 16 after three rounds of k-means, with the inertias and a digest of its centroid."""
     found = cluster_vectors(read_table(spark, data_dir, "embeddings"), dimensions=64, clusters=16, rounds=3)
+    inertia = F.when(F.count("inertia") == F.count("*"), F.sum("inertia"))
     sixteen = found.clusters.select(
         "cluster",
         F.col("inertia").try_cast("long").alias("cluster_inertia"),
-        found.clusters.agg(F.sum("inertia").try_cast("long")).scalar().alias("inertia"),
+        found.clusters.agg(inertia.try_cast("long")).scalar().alias("inertia"),
         F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
     )
     members = found.assignments.join(F.broadcast(sixteen), "cluster")

@@ -5,14 +5,19 @@ coordinates add is at least the squared difference of their norms, by the triang
 each point gives a lower bound, and only centroids whose bound can beat a measured distance are measured too.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+from roomtide.llm.wide_integers import whole_numbers
+
 # Far more than rounding can add to a bound, as a share of the squared lengths that it is computed from.
 _ROUNDING = 1e-5
 _UNEXPLAINED = 0.1
 _VALUES_AT_ONCE = 1 << 20
+# A short point is nearer to any short centroid than to one beyond the rivals, and less than 2^63 from those, squared.
+_SHORT_NORM, _RIVAL_NORM = 7e8, 2.2e9
 
 
 @dataclass(frozen=True)
@@ -38,27 +43,66 @@ class Rotation:
 
     def sketch(self, points: np.ndarray) -> np.ndarray:
         """Each point's leading rotated coordinates, and last the norm of its others."""
-        rotated = (points - self.mean) @ self.axes
-        residual = np.linalg.norm(rotated[:, self.leading :], axis=1)
-        return np.column_stack([rotated[:, : self.leading], residual]).astype(np.float32)
+        with np.errstate(over="ignore", invalid="ignore"):
+            rotated = (np.asarray(points, float) - self.mean) @ self.axes
+            residual = _norms(rotated[:, self.leading :])
+            return np.column_stack([rotated[:, : self.leading], residual]).astype(np.float32)
+
+
+@dataclass(frozen=True)
+class Nearest:
+    """Some `rows` of a batch as integer `points`, each with its centroid, squared distance and centroids measured."""
+
+    rows: np.ndarray
+    points: np.ndarray
+    centroids: np.ndarray
+    distances: np.ndarray
+    n_measured: np.ndarray
+
+
+class CentroidSearch:
+    """Short points are measured in 64-bit integers and all others in Python's own, so any finite point is exact."""
+
+    def __init__(self, centroids: np.ndarray, rotation: Rotation):
+        self._centroids, self._sketches, self._norms = centroids, rotation.sketch(centroids), _norms(centroids)
+
+    def nearest(self, points: np.ndarray, sketches: np.ndarray) -> Iterator[Nearest]:
+        is_short = np.maximum(_norms(points), self._norms.min()) <= _SHORT_NORM
+        for is_chosen, reach, kind in (is_short, _RIVAL_NORM, np.int64), (~is_short, np.inf, object):
+            if len(rows := np.flatnonzero(is_chosen)):
+                rivals, exact = np.flatnonzero(self._norms <= reach), whole_numbers(points[rows]).astype(kind)
+                candidates = self._centroids[rivals].astype(kind), self._sketches[rivals]
+                nearest, distances, measured = nearest_centroids(exact, sketches[rows], *candidates)
+                yield Nearest(rows, exact, rivals[nearest.astype(int)], distances, measured.astype(int))
+
+
+def moments_of(points: np.ndarray) -> np.ndarray:
+    """What `Rotation.from_moments` takes. Points that are not short would drown the others, and get no say."""
+    short = points[_norms(points) <= _SHORT_NORM].astype(float)
+    extended = np.column_stack([short, np.ones(len(short))])
+    return extended.T @ extended
 
 
 def lower_bounds(sketches: np.ndarray, centroid_sketches: np.ndarray) -> np.ndarray:
     """For each point and centroid, the projected squared distance plus the squared difference of residual norms."""
     sketches, centroid_sketches = sketches.astype(float), centroid_sketches.astype(float)
-    squares = (sketches**2).sum(axis=1, keepdims=True) + (centroid_sketches**2).sum(axis=1)
-    return squares * (1 - _ROUNDING) - 2 * sketches @ centroid_sketches.T
+    with np.errstate(invalid="ignore"):
+        squares = (sketches**2).sum(axis=1, keepdims=True) + (centroid_sketches**2).sum(axis=1)
+        bounds = squares * (1 - _ROUNDING) - 2 * sketches @ centroid_sketches.T
+    # A sketch that has overflowed rules nothing out.
+    return np.nan_to_num(bounds, copy=False, posinf=0)
 
 
 def nearest_centroids(
     points: np.ndarray, sketches: np.ndarray, centroids: np.ndarray, centroid_sketches: np.ndarray
 ) -> np.ndarray:
     """Three rows: each point's nearest centroid, the first on a tie; its squared distance; the centroids measured."""
-    results = np.empty((3, len(points)), np.int64)
+    kind, unmeasured = (object, np.inf) if points.dtype == object else (np.int64, np.iinfo(np.int64).max)
+    results = np.empty((3, len(points)), kind)
     for rows in _blocks(len(points), max(centroids.shape)):
         block, bounds = points[rows], lower_bounds(sketches[rows], centroid_sketches)
         every, likeliest = np.arange(len(block)), bounds.argmin(axis=1)
-        distances = np.full(bounds.shape, np.iinfo(np.int64).max)
+        distances = np.full(bounds.shape, unmeasured, kind)
         distances[every, likeliest] = to_beat = _squared_distances(block, centroids[likeliest])
 
         survives = bounds <= to_beat[:, None]
@@ -71,10 +115,15 @@ def nearest_centroids(
 
 
 def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    differences = np.subtract(points, centroids, dtype=np.int64)
+    differences = points - centroids
     return np.einsum("ij,ij->i", differences, differences)
 
 
+def _norms(points: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return np.linalg.norm(np.asarray(points, float), axis=1)
+
+
 def _blocks(rows: int, width: int) -> list[slice]:
     at_once = max(_VALUES_AT_ONCE // width, 1)
     return [slice(first, first + at_once) for first in range(0, rows, at_once)]

@@ -2,13 +2,15 @@ import hashlib
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from roomtide.llm import queries
-from roomtide.llm.clustering import cluster_vectors
-from roomtide.llm.rotation import Rotation, lower_bounds, nearest_centroids
+from roomtide.llm.clustering import assign_to_clusters, cluster_vectors
+from roomtide.llm.rotation import CentroidSearch, Rotation, lower_bounds, moments_of, nearest_centroids
+from roomtide.llm.wide_integers import from_digits, to_digits, whole_numbers
 from tests.llm.support import with_clashing_columns
 from tests.support import in_order, rows_of
 
@@ -85,18 +87,65 @@ def test_means_round_down_ties_go_to_the_first_centroid_and_an_empty_one_stays(s
 
 
 def test_unusable_vectors_are_left_out_and_a_null_id_is_the_last_seed(spark):
-    unusable = [None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1e30, 0.0]]
+    unusable = [None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1e308, 0.0]]
     rows = [(None, [1.0, 1.0]), (20, [0.0, 0.0]), *enumerate(unusable)]
     found = cluster_vectors(with_clashing_columns(embeddings(spark, rows)), dimensions=2, clusters=2, rounds=0)
     assert rows_of(found.assignments, "vec_id", "cluster", "distance") == [(None, 1, 0), (20, 0, 0)]
 
 
-def test_the_longest_vectors_are_still_clustered_exactly(spark):
+def test_distances_just_below_64_bits_are_exact(spark):
     rows = list(enumerate([[2.3e7, 0.5], [-2.3e7, 0.0], [-2.3e7, 0.25], [1.0, 1.0]]))
     found = cluster_vectors(embeddings(spark, rows), dimensions=2, clusters=1, rounds=0)
     assert rows_of(found.assignments, "vec_id", "cluster", "distance") == plain_k_means(rows, 1, 0)[0]
 
 
+@pytest.mark.parametrize("outliers", [[3e7], [1e12], [3e38, 2.9e38, -1e30, 1e17, 5e7, -1.2e7]])
+def test_the_query_keeps_outliers_of_any_size_and_equals_plain_k_means(spark, tmp_path, outliers):
+    def long_or_none(value: int) -> int | None:
+        return value if value < 2**63 else None
+
+    vectors = np.random.default_rng(2).normal(size=(90, 64))
+    vectors[: len(outliers), 5] = outliers
+    rows = list(enumerate(vectors.tolist()))
+    embeddings(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    assigned, centroids = plain_k_means(rows, 16, 3)
+    inertias = [sum(distance for _, cluster, distance in assigned if cluster == at) for at in range(16)]
+    digests = [sha256(",".join(map(str, centroid))) for centroid in centroids]
+    assert rows_of(queries.embedding_clusters(spark, str(tmp_path))) == [
+        (vec_id, cluster, *map(long_or_none, (distance, inertias[cluster], sum(inertias))), digests[cluster])
+        for vec_id, cluster, distance in assigned
+    ]
+
+
+def test_a_distance_beyond_64_bits_is_null_and_a_centroid_beyond_them_is_written_out(spark):
+    rows = embeddings(spark, [(1, [2.0**80, 1.0]), (2, [3.0, -2.0])])
+    found = cluster_vectors(rows, dimensions=2, clusters=1, rounds=1, scale=1)
+    assert rows_of(found.clusters) == [(0, [str(2**79 + 1), "-1"], 2, None)]
+    assert rows_of(found.assignments) == [(1, 0, None, 1), (2, 0, None, 1)]
+    between = assign_to_clusters(embeddings(spark, [(3, [2.0**79, 1.0])]), found.clusters, scale=1)
+    assert rows_of(between) == [(3, 0, 5, 1)]
+
+
+@pytest.mark.parametrize("exponents", [(0, 3), (8, 10), (9, 11), (0, 20), (0, 306)])
+def test_the_search_equals_brute_force_at_every_magnitude(exponents):
+    dice = np.random.default_rng(3)
+    points = np.floor(dice.uniform(-1, 1, (400, 4)) * 10 ** dice.uniform(*exponents, (400, 1)))
+    points[7] = points[2]
+    rotation, exact = Rotation.from_moments(moments_of(points), 2), [[*map(int, point)] for point in points]
+    groups = CentroidSearch(whole_numbers(points[:20]), rotation).nearest(points, rotation.sketch(points))
+    found = sorted(row for group in groups for row in zip(group.rows, group.distances.tolist(), group.centroids))
+    assert found == [
+        (row, *min((sum((x - c) ** 2 for x, c in zip(point, one)), at) for at, one in enumerate(exact[:20])))
+        for row, point in enumerate(exact)
+    ]
+
+
+def test_digits_add_up_to_the_sum_of_their_numbers():
+    short, wide = np.array([[0, -1], [2**23, -(2**62)]]), np.array([[10**40, 1], [-(2**23) - 1, -(7**99)]], object)
+    digits = pa.Table.from_batches([*to_digits(short), *to_digits(wide)])
+    assert from_digits(digits, (2, 2)).tolist() == (short + wide).tolist()
+
+
 def test_an_empty_table_has_no_clusters(spark):
     found = cluster_vectors(embeddings(spark, []), dimensions=4, clusters=3)
     assert found.assignments.isEmpty() and found.clusters.isEmpty()
