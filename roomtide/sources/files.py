@@ -43,6 +43,11 @@ def sizes_and_times(spark: SparkSession, path: str, names: Sequence[str]) -> dic
     return {name: found[name] for name in names if name in found}
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The URI of the place that Spark takes a path to mean."""
     file_system, location = locate(spark, path)

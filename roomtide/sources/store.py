@@ -60,6 +60,7 @@ class Store:
         self.data_dir = str(data_dir).rstrip("/")
         self.run_id = run_id
         self.listed: dict[str, Deliveries] = {}
+        self.appended_to: dict[str, Table] = {}
         self._store_dir = store_dir
         self._name = uuid.uuid4().hex
         self._versions: dict[str, Version] = {}
@@ -155,7 +156,8 @@ class Store:
 
         Such columns let a job report on its rows without computing them twice; `read` never shows them.
         """
-        return self._commit(table, rows, replacing=None)
+        self.appended_to[table.name] = table
+        return self._commit(table, rows, replacing=None, takes_in=False)
 
     def take_in(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in place of those in the collector's new and changed files."""
@@ -181,6 +183,13 @@ class Store:
             keys = changes.select(place) if cleared is None else changes.select(place).union(cleared.select(place))
             return self._rewrite(table, changes, keys, lambda stored: stored.join(keys, place, "left_anti"))
 
+    def merge_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """Move the rows of some of a version's folders, unchanged, into one per partition. Deliveries are not read."""
+        rows = self._scan(table, folders)
+        if not folders:
+            return rows
+        return self._commit(table, rows if table.partition_by else rows.hint("rebalance"), folders, takes_in=False)
+
     def _rewrite(
         self, table: Table, rows: DataFrame, touched: DataFrame, keep: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -197,15 +206,17 @@ class Store:
         partitions = _partitions(table, rows)
         return [folder for folder in folders if unquote(folder.partition("/")[2]) in partitions]
 
-    def _commit(self, table: Table, rows: DataFrame, replacing: Sequence[str] | None) -> DataFrame:
-        """An append replaces None. Any other write replaces some folders and all files delivered so far."""
+    def _commit(
+        self, table: Table, rows: DataFrame, replacing: Sequence[str] | None, takes_in: bool = True
+    ) -> DataFrame:
+        """An append replaces None, any other write some folders. One that `takes_in` replaces the deliveries too."""
         rows, state = _typed(table, rows), self._current(table)
         if earlier := self.version_written(table):
             write_id = self._load(table, earlier).write_id
         else:
             number, is_append = state.number + 1, replacing is None
             write_id = f"write_id={self.next_write(table)}{_APPENDED if is_append else ''}"
-            taken_in = state.taken_in if is_append else self._list_deliveries(table)
+            taken_in = self._list_deliveries(table) if takes_in else state.taken_in
             added = [write_id + partition for partition in self._write(table, rows, self._draft(table, write_id))]
             runs = {run: made for run, made in state.runs.items() if _writer(run) != _writer(self.run_id or "")}
             version = Version(

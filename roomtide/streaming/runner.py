@@ -13,11 +13,13 @@ from roomtide.schemas import HOTEL_PAGES, Table
 from roomtide.session import default_settings, temporary_copy
 from roomtide.sources import files
 from roomtide.sources.deliveries import DeliveryWatch
+from roomtide.sources.small_folders import merge_small_folders
 from roomtide.sources.store import Store
 
 BatchStep = Callable[[DataFrame, Store], None]
 
 FILE_CHECK_SECONDS = 60
+MERGE_AT_FOLDERS = 24
 
 # Without watermarks state is never dropped, so it is kept on disk and checkpointed by its changes.
 _STATE_SETTINGS = {
@@ -107,7 +109,7 @@ def run_stream(store: Store, name: str, changes: DataFrame, apply: BatchStep, fo
 
     Stops once the files that were there at the start are done; with `follow`, keeps watching for more. Spark knows a
     file by its name alone, so the stream fails if one has changed. That is checked at the start, and with `follow`
-    also before each batch and every minute.
+    also before each batch and every minute. The small folders that batches append are merged as they pile up.
     """
     spark, root = store.spark, store.root
     watches = [DeliveryWatch(listed, f"{root}/streams/{name}-{table}") for table, listed in store.listed.items()]
@@ -118,7 +120,10 @@ def run_stream(store: Store, name: str, changes: DataFrame, apply: BatchStep, fo
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         check_files()
-        apply(batch, Store(spark, store.data_dir, root, run_id=f"{name}/{batch_id}"))
+        tables = Store(spark, store.data_dir, root, run_id=f"{name}/{batch_id}")
+        apply(batch, tables)
+        for table in tables.appended_to.values():
+            merge_small_folders(Store(spark, store.data_dir, root), table, MERGE_AT_FOLDERS, last_write_only=True)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(on_batch)
     if not follow:
