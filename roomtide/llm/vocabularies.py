@@ -1,6 +1,7 @@
 """Tokenizers of different libraries behind one interface that also tells which bytes each token stands for."""
 
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
+from roomtide.llm.arrays import byte_view, pack
 from roomtide.llm.tokenizer import byte_of_character, load_encoder
 
 DEFAULT_PIECES = "piece_bpe_32k.model"
@@ -44,7 +46,10 @@ def load_byte_level(spark: SparkSession, path: str | None = None) -> Vocabulary:
 
 
 def load_sentence_pieces(spark: SparkSession, path: str | None = None) -> Vocabulary:
-    """A SentencePiece model that adds the leading space itself, by default the one in the folder `TOKENIZER_DIR`."""
+    """A SentencePiece model that adds the leading space itself, by default the one in the folder `TOKENIZER_DIR`.
+
+    Unless some piece reaches from a word into the space after it, each distinct word of a batch is encoded only once.
+    """
     model = SentencePieceProcessor(model_file=str(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_PIECES)))
     shared_model = spark.sparkContext.broadcast(model)
 
@@ -52,8 +57,27 @@ def load_sentence_pieces(spark: SparkSession, path: str | None = None) -> Vocabu
         piece = model.id_to_piece(token)
         return bytes.fromhex(piece[3:5]) if model.is_byte(token) else piece.replace("▁", " ").encode()
 
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(shared_model.value.encode(text), np.uint32) for text in texts.to_pylist()]
-        return np.concatenate(ids), np.array([len(of_text) for of_text in ids])
+    token_bytes = [decoded(token) for token in range(model.vocab_size())]
+    spans_words = any(re.search(b"[^ ] ", piece) for piece in token_bytes)
 
-    return Vocabulary(encode, pa.array([decoded(token) for token in range(model.vocab_size())]))
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts, bounds = (texts, np.arange(len(texts) + 1)) if spans_words else _split_after_words(texts)
+        distinct = parts.dictionary_encode()
+        encoded = shared_model.value.encode(distinct.dictionary.to_pylist(), num_threads=1)
+        ids = pa.array(encoded, pa.list_(pa.uint32())).take(distinct.indices)
+        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[bounds])
+
+    return Vocabulary(encode, pa.array(token_bytes))
+
+
+def _split_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Split at the first space after each word, which the model adds again. Also gives the offsets between texts."""
+    data, offsets = byte_view(with_leading_space(texts))
+    is_space = data == 0x20
+    is_cut = np.concatenate([[False], is_space[1:] & ~is_space[:-1], [False]])
+    # A space that ends its text would leave an empty part, to which the model adds none.
+    is_cut[offsets[1:] - 1] = False
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    parts = pack(data[~is_cut[:-1]], cuts - np.arange(len(cuts)))
+    return parts.view(pa.string()), np.searchsorted(cuts, offsets)

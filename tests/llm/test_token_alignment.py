@@ -84,6 +84,15 @@ def test_every_output_equals_a_byte_by_byte_alignment(spark, tokenizers, plain_a
         assert np.frombuffer(row.pairs, "<u4").tolist() == [row.a_ids[a] * 32000 + row.b_ids[b] for a, b in row.links]
 
 
+def test_pieces_encoded_word_by_word_are_those_of_the_whole_text(tokenizers, corpus):
+    model = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_PIECES)))
+    spacings = ("".join(parts) for n in range(7) for parts in itertools.product([" ", "\n", "in", "é"], repeat=n))
+    sample = pq.read_table(corpus / "documents.parquet")["text"].to_pylist()
+    texts = [text or "" for text in (*spacings, f"a{' ' * 77}b{' ' * 33}", *odd_texts(), *sample)]
+    ids, counts = tokenizers.b.encode(pa.array(texts))
+    assert [of_text.tolist() for of_text in np.split(ids, np.cumsum(counts)[:-1])] == model.encode(texts)
+
+
 def test_tokens_that_end_together_make_a_cut_and_are_not_linked_across_it():
     links = merge_in_lockstep(np.array([2, 4, 6, 7]), np.array([3, 4, 5, 6, 7]), np.array([0, 6, 6, 7]))
     assert list(zip(links.a, links.b)) == [(0, 0), (1, 0), (1, 1), (2, 2), (2, 3), (3, 4)]
