@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from roomtide.llm.arrays import offsets_of, portions, runs, unpack
 from roomtide.llm.frames import columns_except, save, with_computed
 from roomtide.llm.token_alignment import TokenizerPair
+from roomtide.session import default_settings
 
 _TALLIES_PER_TASK = 1 << 21
-_PORTION_BYTES, _PORTION_ROWS = 8 << 20, 1 << 16
+_PORTION_BYTES, _PORTION_ROWS = 1 << 20, 1 << 16
+# A row holds kilobytes of pairs, and Spark's batches of thousands of rows lie in memory in several copies.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def count_pairs(aligned: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
@@ -34,7 +40,7 @@ def count_pairs(aligned: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
 
     tallies = aligned.select("pairs").mapInArrow(tally, "code long, count long")
     ids = f"int(code div {len(tokenizers.b)}) AS a_id", f"int(code % {len(tokenizers.b)}) AS b_id"
-    counts = save(tallies.groupBy("code").agg(F.sum("count").alias("count")).selectExpr(*ids, "count"))
+    counts = _save_in_small_batches(tallies.groupBy("code").agg(F.sum("count").alias("count")).selectExpr(*ids, "count"))
     # One row per id of a vocabulary.
     highest = F.broadcast(counts.groupBy("b_id").agg(F.max("count").alias("highest")))
     return counts.join(highest, "b_id").selectExpr("a_id", "b_id", "count", "count = highest AS is_best")
@@ -47,6 +53,7 @@ def score_links(
 
     The commonest pairs, at most `max_shared_pairs` of 13 to 17 bytes, go to every task. Links of any others are looked
     up by a join, in which no key is hot, as they are rare. The result is the same wherever that line is drawn.
+    The scored rows are saved at once, so the memory needed does not depend on how the caller goes on to use them.
 
     A pair that `counts` lacks has the count 0, and a row without links gets zeros. Repeated rows stay repeated and an
     empty table stays empty. Other columns pass through, except those that the new ones replace.
@@ -74,11 +81,17 @@ def score_links(
     box = F.struct(F.lit(0).alias("pairs"), *columns_except(aligned, ["pairs", "n_best", "count_sum"]))
     boxed = aligned.select(box.alias("box"), "pairs")
     scored = with_computed(boxed, F.col("pairs"), score, "n_best long, count_sum long, rare array<long>").drop("pairs")
+    scored = _save_in_small_batches(scored.withColumn("row", F.monotonically_increasing_id()))
     if least_shared:
         scored = _with_rare_links(scored, coded.where(F.col("count") < least_shared))
     return scored.select("box.*", "n_best", "count_sum").drop("pairs")
 
 
+def _save_in_small_batches(rows: DataFrame) -> DataFrame:
+    with default_settings(rows.sparkSession, _SMALL_BATCHES):
+        return save(rows)
+
+
 def _least_shared_count(counts: DataFrame, max_pairs: int) -> int:
     """The smallest power of two that at most `max_pairs` counts reach, or 0 if there are no more pairs than that."""
     magnitudes = counts.groupBy(F.length(F.bin("count"))).agg(F.count("*")).collect()
@@ -89,8 +102,7 @@ def _least_shared_count(counts: DataFrame, max_pairs: int) -> int:
     return 0
 
 
-def _with_rare_links(scored: DataFrame, rare_counts: DataFrame) -> DataFrame:
-    rows = save(scored.withColumn("row", F.monotonically_increasing_id()))
+def _with_rare_links(rows: DataFrame, rare_counts: DataFrame) -> DataFrame:
     links = rows.select("row", F.explode("rare").alias("code")).join(rare_counts, "code")
     rest = links.groupBy("row").agg(F.count_if("is_best").alias("more_n_best"), F.sum("count").alias("more_count_sum"))
     totals = {name: F.col(name) + F.zeroifnull(f"more_{name}") for name in ("n_best", "count_sum")}

@@ -159,3 +159,17 @@ def test_the_query_equals_the_plain_version(spark, sample_data, plain_alignment)
         for doc, one, scores in zip(docs, alignments, plain_scores(alignments)[1])
     ]
     assert rows_of(queries.token_alignments(spark, str(sample_data / "sf0.001"))) == expected
+
+
+def test_links_are_scored_in_small_batches_however_the_result_is_used(spark, monkeypatch):
+    def guarded(pairs, *limits, portions=token_pairs.portions):
+        if pairs.nbytes > 4 << 20:
+            raise MemoryError(f"a batch of {pairs.nbytes} bytes")
+        return portions(pairs, *limits)
+
+    monkeypatch.setattr(token_pairs, "portions", guarded)
+    vocabulary = Vocabulary(None, pa.nulls(10))
+    aligned = spark.range(0, 1000, 1, 1).selectExpr("unhex(repeat('0F000000', 3000 + int(id % 2))) AS pairs")
+    counts = spark.sql("SELECT 1 AS a_id, 5 AS b_id, 2L AS count, true AS is_best")
+    scored = score_links(aligned, counts, TokenizerPair(vocabulary, vocabulary))
+    assert rows_of(scored) == [(3000, 6000)] * 500 + [(3001, 6002)] * 500
