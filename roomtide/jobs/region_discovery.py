@@ -28,7 +28,8 @@ def run_region_discovery(
 
     request = ["region_id", "page_number"]
     payloads = answers.select(*request, "payload_id", F.col("hotels").isNotNull().alias("is_usable")).distinct()
-    outcomes = (
+    # Once their size is known, few outcomes are joined without moving the many planned requests.
+    outcomes = materialize(
         payloads.join(added, "payload_id", "left")
         .groupBy(*request)
         .agg(

@@ -19,6 +19,8 @@ RESULTS_PER_PAGE = 25
 RESULTS_PER_SEARCH = 1000
 API_PAGES = 59
 
+_REGIONS_PER_TASK = 2000
+
 # The listing API's query, with slots for the checkout date, region id, page number and checkin date.
 API_QUERY = (
     "checkout_date=%s&order_by=popularity&filter_by_currency=AED&include_adjacency=true&room_number=1"
@@ -56,6 +58,8 @@ def plan_api_requests(
     regions = read_imported_region_ids(store) if imported_regions else read_region_ids(store, regions_file)
     page_numbers = F.sequence(F.lit(1), F.lit(API_PAGES))
     checkin, checkout = F.lit(str(night)), F.lit(str(night + timedelta(days=1)))
+    # Spark sizes tasks by the bytes of the ids, but their requests take over a thousand times as many.
+    regions = regions.repartition(regions.count() // _REGIONS_PER_TASK + 1)
     requests = regions.withColumn("page_number", F.explode(page_numbers))
     query = F.format_string(API_QUERY, checkout, "region_id", "page_number", checkin)
     return store.replace(API_REQUESTS, requests.withColumn("query_string", query))

@@ -14,7 +14,7 @@ from roomtide.jobs.integrity import DEPENDENT_TABLES, cascade_delete_hotels
 from roomtide.jobs.master_crawl import MASTER_REQUESTS, MASTER_RETRIES, run_master_crawl
 from roomtide.jobs.offer_maxima import OFFER_MAXIMA, accumulate_offer_maxima
 from roomtide.jobs.region_discovery import OPEN_API_REQUESTS, run_region_discovery
-from roomtide.plans import probes, resume
+from roomtide.plans import discovery, probes, resume
 from roomtide.schemas import API_PAYLOADS, DAILY_SNAPSHOTS, HOTEL_PAGES, HOTELS, MONTH_SNAPSHOTS, ROOM_MASTER, ROOMS
 from roomtide.sources.ids import JOB_IDS
 from roomtide.streaming.availability import stream_sellout_events
@@ -215,3 +215,12 @@ def test_a_repair_rewrites_only_the_nights_that_it_changes(collector, job, damag
     collector.run(job).collect()
     assert set(collector.store().folders(DAILY_SNAPSHOTS)) == folders
     assert collector.stored(DAILY_SNAPSHOTS, *room) == [tuple(room.values())] * rows_left
+
+
+def test_the_requests_of_many_regions_are_not_planned_by_one_task(spark, collector):
+    body = json.dumps({"result": [{"region_id": region} for region in range(5000)]})
+    collector.add(API_PAYLOADS, {"endpoint": "regions", "body": body}, listing("inn", region_id=7, page_number=2))
+    report = collector.run(run_region_discovery)
+    assert rows_of(report.groupBy("state").count()) == [("answered", 1), ("pending", 5000 * 59 - 1)]
+    planned = spark.read.parquet(*collector.store().folders(discovery.API_REQUESTS))
+    assert max(rows for _, rows in planned.groupBy("_metadata.file_name").count().collect()) <= 2000 * 59
