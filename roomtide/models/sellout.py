@@ -15,7 +15,7 @@ from roomtide import defaults
 from roomtide.models import training
 from roomtide.operators.readings import as_observed, is_usable, night_by_night, readings
 from roomtide.schemas import DAILY_SNAPSHOTS, ROOM
-from roomtide.session import materialize
+from roomtide.session import materialize, small_tasks, task_count
 from roomtide.sources.store import Store
 
 MODEL = "sellout"
@@ -42,7 +42,7 @@ def predict_sellout(
     `probability` given to that from earlier nights alone. The area under the ROC curve is in `sellout_model`.
     """
     store = Store(spark, data_dir, store_dir)
-    examples = materialize(_with_features(readings(as_observed(store.read(DAILY_SNAPSHOTS)))))
+    examples = _room_by_room(as_observed(store.read(DAILY_SNAPSHOTS)), _with_features)
     model = _fit(examples.where(F.col("checkin") < first_night))
     held_out = _predict(model, examples.where(F.col("checkin") >= first_night))
     means = held_out.agg(F.avg("label").alias("share_sold_out"), F.avg("probability").alias("mean_probability"))
@@ -66,6 +66,13 @@ def score_next_night(spark: SparkSession, data_dir: str, store_dir: str | None =
     return _predict(model, _features_after(readings(snapshots), latest_night)).select(*ROOM, "checkin", "probability")
 
 
+def _room_by_room(snapshots: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Save what `describe` makes of the readings. A task sorts its rooms' nights several times, so it gets few."""
+    tasks = task_count(snapshots)
+    with small_tasks(snapshots.sparkSession, tasks):
+        return materialize(describe(readings(snapshots).repartition(tasks, *ROOM)))
+
+
 def _fit(examples: DataFrame) -> PipelineModel | None:
     stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=1e-4, tol=1e-4)]
     return training.fit(stages, examples)

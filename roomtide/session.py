@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,14 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_ROWS_PER_TASK = 250_000
+# Spark sizes tasks by compressed bytes, and a row of small numbers takes some fifteen times as many in a sort.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+}
+
 
 def session_builder(app_name: str = "roomtide") -> SparkSession.Builder:
     """A builder with the recommended settings; master and resources are left to the caller."""
@@ -34,7 +42,7 @@ def session_builder(app_name: str = "roomtide") -> SparkSession.Builder:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session has not chosen itself."""
     unchosen = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unchosen:
@@ -50,6 +58,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks to keep every core busy, and for none to get more of these narrow rows as the table grows."""
+    return max(rows.count() // _ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def small_tasks(spark: SparkSession, tasks: int) -> AbstractContextManager:
+    """Settings that keep the sorts in a block small, unless the session has chosen its own. See `task_count`."""
+    partitions = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(tasks, shuffle_partitions(spark))}
+    return default_settings(spark, _SMALL_TASKS | partitions)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext

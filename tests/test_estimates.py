@@ -9,6 +9,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from roomtide import session
 from roomtide.defaults import HOLDOUT_FIRST_NIGHT, HOLDOUT_LAST_NIGHT
 from roomtide.expected_sql import expected_sql
 from roomtide.models import availability, prices, segments, sellout, training
@@ -211,3 +212,30 @@ def test_segments_are_tight_and_their_profiles_are_written(sample):
     assert (distances.argmin(axis=1) == segment).all()
     assert distances.min(axis=1).sum() < 0.15 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
     assert np.array([row[2] for row in collector.stored(segments.SEGMENT_PROFILES)]) == pytest.approx(means)
+
+
+@pytest.fixture
+def rooms_per_task(collector, monkeypatch) -> list[int]:
+    """Deliver 400 rooms, for tasks of 100 rows. Gives the most rooms in one task of each step that `sellout` saves."""
+    most = []
+
+    def materialize(rows):
+        saved = session.materialize(rows)
+        rooms = saved.select("_metadata.file_name", "room_id").distinct().groupBy("file_name").count()
+        most.append(max(count for _, count in rooms.collect()))
+        return saved
+
+    rows = (
+        {"room_id": room, "checkin": HOLDOUT_FIRST_NIGHT + timedelta(night), "available_rooms": (room + night) % 3}
+        for room in range(1, 401)
+        for night in range(-3, 2)
+    )
+    collector.add(DAILY_SNAPSHOTS, *rows)
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(sellout, "materialize", materialize)
+    return most
+
+
+def test_sellout_features_are_computed_for_few_rooms_at_a_time(collector, rooms_per_task):
+    assert collector.run(sellout.predict_sellout).count() == 800
+    assert max(rooms_per_task) <= 40
