@@ -61,9 +61,10 @@ def score_next_night(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     store = Store(spark, data_dir, store_dir)
     snapshots = as_observed(store.read(DAILY_SNAPSHOTS))
-    model = training.load(store, MODEL) or _fit(materialize(_with_features(readings(snapshots))))
+    model = training.load(store, MODEL) or _fit(_room_by_room(snapshots, _with_features))
     latest_night = snapshots.where(is_usable()).agg(F.max("checkin")).scalar()
-    return _predict(model, _features_after(readings(snapshots), latest_night)).select(*ROOM, "checkin", "probability")
+    coming = _room_by_room(snapshots, lambda room_readings: _features_after(room_readings, latest_night))
+    return _predict(model, coming).select(*ROOM, "checkin", "probability")
 
 
 def _room_by_room(snapshots: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -239,3 +239,8 @@ def rooms_per_task(collector, monkeypatch) -> list[int]:
 def test_sellout_features_are_computed_for_few_rooms_at_a_time(collector, rooms_per_task):
     assert collector.run(sellout.predict_sellout).count() == 800
     assert max(rooms_per_task) <= 40
+
+
+def test_the_next_night_is_fitted_and_scored_for_few_rooms_at_a_time(collector, rooms_per_task):
+    assert collector.run(sellout.score_next_night).count() == 400
+    assert len(rooms_per_task) == 2 and max(rooms_per_task) <= 40
