@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from roomtide.jobs import backfill, catalogue, compaction, hotels, integrity, room_ids, rooms, snapshots
 from roomtide.jobs.cycle import STAGES, run_crawl_cycle
@@ -312,3 +313,23 @@ def test_senseless_options_are_refused_before_anything_is_written(collector, job
     with pytest.raises(ValueError):
         collector.run(job, **options)
     assert not collector.store_dir.exists()
+
+
+def test_validation_writes_both_verdicts_without_sorting_the_rows(spark, collector, monkeypatch):
+    open_files = []
+
+    def save(writer, *target, write=DataFrameWriter.save, **options):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, *target, **options)
+
+    twin = {"room_id": 11, "room_type": "Twin", "price": 80}
+    collector.add(HOTELS, {})
+    collector.add(ROOM_MASTER, twin)
+    collector.add(DAILY_SNAPSHOTS, *(twin | {"id": row, "available_rooms": (-1) ** row} for row in range(3)))
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    collector.run(integrity.validate_snapshots)
+    verdicts = collector.stored(integrity.CHECKED_SNAPSHOTS, "id", "verdict")
+    assert verdicts == [(0, "clean"), (1, "quarantined"), (2, "clean")]
+    # Spark sorts a task's rows unless it may keep more files open than they have partitions.
+    assert min(open_files) > 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
