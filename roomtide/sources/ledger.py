@@ -22,8 +22,9 @@ def unseen(
 ) -> DataFrame:
     """The rows of `Store.read_captures` whose key is not among the `seen`, and that `eligible` leaves.
 
-    Only narrow columns are compared. They tell the oldest file that holds anything new, and older files are not opened
-    again. What must be left out of the others is little, so Spark can do that without moving the pages.
+    Only narrow columns are compared. They tell the oldest file and the earliest fetch that hold anything new. Older
+    files are not opened again, and the scan drops earlier fetches, also where a file holds old and new ones. What must
+    be left out of the others is little, so Spark can do that without moving the pages.
     """
 
     def due(rows: DataFrame) -> DataFrame:
@@ -33,10 +34,11 @@ def unseen(
 
     if (wanted := due(captured)) is captured:
         return captured
-    (oldest,) = wanted.agg(F.min("arrived_at")).first()
+    oldest, earliest = wanted.agg(F.min("arrived_at"), F.min("fetched_at").cast("string")).first()
     if oldest is None:
         return captured.limit(0)
-    recent = captured.where(F.col("arrived_at") >= oldest)
+    may_be_new = F.col("fetched_at").isNull() | (F.col("fetched_at") >= F.lit(earliest).cast("timestamp_ntz"))
+    recent = captured.where((F.col("arrived_at") >= oldest) & may_be_new)
     return recent.join(materialize(recent.select(key).subtract(due(recent).select(key))), key, "left_anti")
 
 

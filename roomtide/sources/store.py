@@ -306,7 +306,8 @@ def _partition_name(table: Table) -> str:
 
 
 def _partitions(table: Table, rows: DataFrame) -> set[str]:
-    return {name for (name,) in rows.selectExpr(_partition_name(table)).distinct().collect()}
+    partitions = rows.select(*table.partition_by).distinct()
+    return {name for (name,) in partitions.selectExpr(_partition_name(table)).collect()}
 
 
 def _typed(table: Table, rows: DataFrame) -> DataFrame:
