@@ -54,10 +54,10 @@ def repair_snapshot_history(
     already_written, master = store.version_written(DAILY_SNAPSHOTS), store.read(ROOM_MASTER)
     stored = store.read(DAILY_SNAPSHOTS, already_written - 1 if already_written else None)
 
-    named = with_master_names(stored.withColumn("given", F.struct("id", *_REPAIRED.values())), master)
     # Only rows with an id get a name, so the rows that call for an id are the same before and after.
-    keyed = materialize(with_master_ids(named, id_repairs(stored, master, first_id_night, last_id_night)))
-    priced = _with_corrected_prices(keyed, master)
+    master_ids = materialize(id_repairs(stored, master, first_id_night, last_id_night))
+    keyed = materialize(with_master_ids(with_master_names(stored, master), master_ids))
+    priced = _with_corrected_prices(_with_given(keyed), master)
     fills = materialize(plan_fills(priced, master, as_of, first_night, last_night, seed))
     filled = with_fills(store, priced.where(in_outage), fills, "lowest", "highest")
     repaired = filled.unionByName(priced.where(f"({in_outage}) IS NOT TRUE"), allowMissingColumns=True)
@@ -85,11 +85,23 @@ def repair_snapshot_history(
     )
 
 
+def _with_given(keyed: DataFrame) -> DataFrame:
+    """Add the values that each row was stored with. The repairs' marks tell them, so no copy is carried along."""
+    room_type = F.when(~F.col("was_named"), F.col("room_type")).alias("room_type")
+    given = F.struct("id", room_type, F.col("old_room_id").alias("room_id"), "price")
+    return keyed.withColumn("given", given).drop("was_named", "old_room_id")
+
+
 def _with_corrected_prices(snapshots: DataFrame, room_master: DataFrame) -> DataFrame:
+    """Only rows that cost at least the lowest misread price are joined, and only once however often they are used."""
     key = [*ROOM, "checkin", "checkout", "price"]
     misread = find_misread_prices(as_observed(snapshots), room_master).withColumn("checkout", F.col("checkin") + 1)
     corrections = materialize(misread.select(*key, F.round("corrected_price").cast("bigint").alias("corrected")))
-    return snapshots.join(corrections, key, "left").withColumn("price", F.coalesce("corrected", "price"))
+    (lowest,) = corrections.agg(F.min("price")).first()
+    is_suspect = F.col("price") >= F.lit(lowest)
+    suspects = snapshots.where(is_suspect).join(corrections, key, "left")
+    corrected = materialize(suspects.withColumn("price", F.coalesce("corrected", "price")).drop("corrected"))
+    return snapshots.where(~is_suspect.eqNullSafe(True)).unionByName(corrected)
 
 
 def _differs(name: str) -> Column:

@@ -79,13 +79,11 @@ def recover_room_names(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def with_master_names(snapshots: DataFrame, room_master: DataFrame) -> DataFrame:
-    named = room_master.where(has_room_id() & ~is_blank("room_type"))
-    return (
-        snapshots.join(named.select(*ROOM, F.col("room_type").alias("master_type")), ROOM, "left")
-        .withColumn("was_named", F.col("room_type").isNull() & F.col("master_type").isNotNull())
-        .withColumn("room_type", F.coalesce("room_type", "master_type"))
-        .drop("master_type")
-    )
+    """Every row, and whether it `was_named` from the master. Those that have a name already are not joined."""
+    has_name = F.col("room_type").isNotNull()
+    names = room_master.where(has_room_id() & ~is_blank("room_type")).select(*ROOM, "room_type")
+    looked_up = snapshots.where(~has_name).drop("room_type").join(names, ROOM, "left").withColumn("was_named", has_name)
+    return snapshots.where(has_name).withColumn("was_named", F.lit(False)).unionByName(looked_up)
 
 
 def recoverable_room_keys(

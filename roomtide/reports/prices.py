@@ -75,9 +75,12 @@ def find_misread_prices(snapshots: DataFrame, room_master: DataFrame, min_ratio:
         lambda wider, narrower: F.when(narrower < wider * min_ratio, narrower).otherwise(wider),
     )
     corrected = (F.col("price").cast("decimal(19,0)") / MISREAD_FACTOR).cast("decimal(19,2)")
+    usual, limit = materialize(levels.select(*ROOM, usual_price.alias("usual_price"))), F.col("usual_price") * min_ratio
+    (lowest_limit,) = usual.agg(F.min(limit)).first()
     return (
-        priced.join(levels.select(*ROOM, usual_price.alias("usual_price")), ROOM)
-        .where(F.col("price") >= F.col("usual_price") * min_ratio)
+        priced.where(F.col("price") >= F.lit(lowest_limit))
+        .join(usual, ROOM)
+        .where(F.col("price") >= limit)
         .select(*ROOM, "checkin", "price", "usual_price", corrected.alias("corrected_price"))
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from roomtide.cli import find_jobs
 from roomtide.jobs.cycle import STAGES
 from roomtide.schemas import DAILY_SNAPSHOTS, HOTELS, ROOM_MASTER
+from roomtide.session import default_settings
 
 JOBS = find_jobs()
 BATCH_JOBS = [name for name in JOBS if not name.startswith("stream_") and name != "ingest_page_files"]
@@ -115,3 +116,17 @@ def test_filters_and_columns_reach_the_scan(plans_of, sample_data):
     (plan,) = plans_of("room_stats", sample_data / "sf0.001")
     (columns, filters), *_ = re.findall(r"FileScan parquet \[([^\]]*checkin[^\]]*)\].*PushedFilters: \[([^\]]*)", plan)
     assert "room_type" not in columns and "GreaterThanOrEqual(checkin,2024-09-28)" in filters
+
+
+@pytest.mark.parametrize(
+    ("name", "condition"),
+    [("recover_room_names", "IsNull(room_type)"), ("misread_prices", ">= 2400.0")]
+    + [("repair_snapshot_history", each) for each in ("IsNull(room_type)", "GreaterThanOrEqual(price,8050)")],
+)
+def test_rows_that_need_no_repair_are_left_out_before_its_join(spark, plans_of, collector, name, condition):
+    twin = {"room_id": 11, "room_type": "Twin", "available_rooms": 1, "price": 80}
+    collector.add(ROOM_MASTER, twin)
+    collector.add(DAILY_SNAPSHOTS, twin, twin | {"checkin": date(2024, 9, 1), "room_type": None, "price": 8050})
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        scans = re.findall("FileScan .*", "\n".join(plans_of(name, collector.data_dir)))
+    assert any(condition in scan for scan in scans)
