@@ -40,7 +40,8 @@ def count_pairs(aligned: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
 
     tallies = aligned.select("pairs").mapInArrow(tally, "code long, count long")
     ids = f"int(code div {len(tokenizers.b)}) AS a_id", f"int(code % {len(tokenizers.b)}) AS b_id"
-    counts = _save_in_small_batches(tallies.groupBy("code").agg(F.sum("count").alias("count")).selectExpr(*ids, "count"))
+    totals = tallies.groupBy("code").agg(F.sum("count").alias("count"))
+    counts = _save_in_small_batches(totals.selectExpr(*ids, "count"))
     # One row per id of a vocabulary.
     highest = F.broadcast(counts.groupBy("b_id").agg(F.max("count").alias("highest")))
     return counts.join(highest, "b_id").selectExpr("a_id", "b_id", "count", "count = highest AS is_best")
